@@ -1,0 +1,86 @@
+"""Deleting rows from a stored table while rewriting as little of it as possible."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadstone.audit import Counts
+from loadstone.operators.joins import matching
+from loadstone.operators.type1 import delete_keys, delete_where
+from loadstone.plans.base import Load, QueryLoad, Work
+from loadstone.plans.preflight import Preflight
+from loadstone.sources.tables import Draft
+
+
+def remove_all(draft: Draft) -> int:
+    """Empty the table and return how many rows it had."""
+    return draft.take_all().count()
+
+
+def remove_where(draft: Draft, condition: Column) -> int:
+    """Delete the rows that meet a condition, and count them."""
+    return _remove(draft, draft.read().where(condition), lambda rows: delete_where(rows, condition))
+
+
+def remove_keys(draft: Draft, key_source: DataFrame, keys: Sequence[str]) -> int:
+    """Delete the rows whose key is in ``key_source``, and count them. Null matches nothing."""
+    doomed = matching(draft.read(), key_source, keys, nulls_match=False)
+    return _remove(draft, doomed, lambda rows: delete_keys(rows, key_source, keys))
+
+
+def _remove(draft: Draft, doomed: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> int:
+    """A narrow first pass finds the slices that lose rows, and only those are rewritten."""
+    if not draft.sliced_by:
+        rows = draft.take_all()
+        return rows.count() - draft.append(survivors(rows)).count
+    losses = dict(doomed.groupBy(draft.sliced_by).count().collect())
+    if losses:
+        draft.append(survivors(draft.take(draft.sliced_by, losses)))
+    return sum(losses.values())
+
+
+@dataclass(frozen=True, kw_only=True)
+class Purge(Load):
+    """Delete the rows that meet a condition, keeping the table and its columns.
+
+    Attributes:
+        where: A SQL predicate or a Column. Without one, every row is deleted.
+    """
+
+    where: str | Column | None = None
+
+    def prepare(self, check: Preflight) -> Column | None:
+        condition = F.expr(self.where) if isinstance(self.where, str) else self.where
+        if condition is not None and check.target is not None:
+            with check.attempt():
+                check.warehouse.table(self.target).read().where(condition)
+        return condition
+
+    def write(self, condition: Column | None, work: Work) -> Counts:
+        if condition is None:
+            return Counts(deleted=remove_all(work.draft))
+        return Counts(deleted=remove_where(work.draft, condition))
+
+
+@dataclass(frozen=True, kw_only=True)
+class DeleteByKey(QueryLoad):
+    """Delete every row whose key is in the query's result.
+
+    Attributes:
+        keys: The key columns. A key that holds a null matches nothing.
+    """
+
+    keys: Sequence[str]
+
+    def inspect(self, batch: DataFrame | None, check: Preflight) -> None:
+        check.lists(keys=self.keys)
+        check.target_has(self.keys)
+        check.source_has(batch, self.keys, "the key list")
+
+    def write(self, batch: DataFrame, work: Work) -> Counts:
+        key_list = work.scratch.freeze(batch.select(*self.keys).distinct())
+        return Counts(deleted=remove_keys(work.draft, key_list, self.keys))
