@@ -24,7 +24,7 @@ from loadstone.jobs.common import (
     table_path,
 )
 from loadstone.operators.type1 import on_dates
-from loadstone.plans.deletes import DeleteByKey, Purge
+from loadstone.plans.housekeeping import DeleteByKey, Purge
 from loadstone.plans.type1 import DateRangeLoad, FlagLoad, Type1Load, Upsert
 from loadstone.warehouse import Warehouse
 

@@ -21,7 +21,7 @@ from loadstone.operators.keys import greatest_key, with_surrogate_key
 from loadstone.operators.type2 import UPDATED, Dimension, action_counts, open_versions
 from loadstone.operators.type3 import Type3Dimension
 from loadstone.plans.base import RECEIPTS, Control, Load, QueryLoad, Work, enforce
-from loadstone.plans.deletes import remove_all
+from loadstone.plans.housekeeping import remove_all
 from loadstone.plans.preflight import Preflight
 from loadstone.plans.type2 import (
     DimensionLoad,

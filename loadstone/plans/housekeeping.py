@@ -1,4 +1,4 @@
-"""Deleting rows from a stored table while rewriting as little of it as possible."""
+"""Housekeeping: deleting rows while rewriting as little as possible, and merging small files."""
 
 from __future__ import annotations
 
@@ -84,3 +84,27 @@ class DeleteByKey(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         key_list = work.scratch.freeze(batch.select(*self.keys).distinct())
         return Counts(deleted=remove_keys(work.draft, key_list, self.keys))
+
+
+@dataclass(frozen=True, kw_only=True)
+class Defragment(Load):
+    """Rewrite a table that many appends have scattered into well-sized files. No row changes.
+
+    Attributes:
+        sections: The sections to rewrite; all of them by default.
+    """
+
+    sections: Sequence[str] = ()
+
+    def prepare(self, check: Preflight) -> None:
+        table = check.warehouse.table(self.target)
+        for section in self.sections:
+            check.require(table.exists(section), f"{self.target} has no section {section}")
+
+    def write(self, _prepared: None, work: Work) -> Counts:
+        draft = work.draft
+        for section in self.sections or draft.folder_names():
+            rows = draft.read(section)
+            draft.clear(section)
+            draft.append(rows.hint("rebalance"), section)
+        return Counts()

@@ -67,8 +67,8 @@ def run_deliveries(
         delivered_at: Its column that says when each row was delivered. It may not be null.
         backlog: Names this set of deliveries. Progress counts only within the same backlog.
     """
-    rows = warehouse.read(source)
-    times = [moment for (moment,) in rows.select(delivered_at).distinct().collect()]
+    rows, arrival = warehouse.read(source), F.col(delivered_at).cast("timestamp_ntz")
+    times = [moment for (moment,) in rows.select(arrival).distinct().collect()]
     if None in times:
         abort_on([Problem(Failure.INVALID_SETTING, f"{source} has rows without {delivered_at}")])
     batch_ids = {f"{backlog} at {moment.isoformat()}": moment for moment in sorted(times)}
@@ -77,7 +77,7 @@ def run_deliveries(
     counts = {}
     for batch_id, moment in batch_ids.items():
         if moment >= resume_at:
-            delivery = rows.where(F.col(delivered_at) == timestamp_literal(moment))
+            delivery = rows.where(arrival == timestamp_literal(moment))
             timed = replace(run, load_ts=moment, invocation_id=f"{run.invocation_id}@{moment}")
             counts[moment] = load.run(warehouse.with_rows(source, delivery), timed, batch_id)
     return counts

@@ -17,7 +17,7 @@ from loadstone.functions.columns import without
 from loadstone.functions.times import date_literal
 from loadstone.operators.type1 import on_dates
 from loadstone.plans.base import Control, QueryLoad, Work, append_reconciled, enforce
-from loadstone.plans.deletes import remove_all, remove_keys, remove_where
+from loadstone.plans.housekeeping import remove_all, remove_keys, remove_where
 from loadstone.plans.preflight import Flag, Preflight, is_on
 from loadstone.sources.tables import REJECTS
 

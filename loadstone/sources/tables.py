@@ -172,6 +172,10 @@ class Draft:
         """How many written folders a reader of this value has to open."""
         return len(self._section(ROWS).holding(column, [value]).folders)
 
+    def folder_names(self) -> dict[str, tuple[str, ...]]:
+        """The written folders that make up each section."""
+        return {name: tuple(section.folders) for name, section in self._sections.items()}
+
     def append(
         self,
         rows: DataFrame,
@@ -279,6 +283,19 @@ class Table:
             draft.publish()
         return self
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the published table no longer reads, for its owner to expire.
+
+        Ask while no load of the table is running, and let earlier readers finish first.
+        """
+        unused = []
+        for section, in_use in self.draft().folder_names().items():
+            base = self.folder / section
+            for load in base.names(f"{_LOAD}=*"):
+                slices = [f"{load}/{name}" for name in (base / load).names(f"{_SLICE}=*")]
+                unused += [f"{base.uri}/{name}" for name in slices or [load] if name not in in_use]
+        return unused
+
     def _define(self, schema: T.StructType, sliced_by: str | None, adopted: str | None) -> Table:
         draft = self.draft()
         draft.define(schema, sliced_by, adopted)

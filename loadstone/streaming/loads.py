@@ -20,7 +20,7 @@ from loadstone.operators.keys import latest_per_key
 from loadstone.operators.stamps import HASH_KEY, RECORDED_TS, stamp
 from loadstone.operators.type1 import align
 from loadstone.plans.base import QueryLoad, Work
-from loadstone.plans.deletes import remove_keys
+from loadstone.plans.housekeeping import remove_keys
 from loadstone.plans.preflight import Preflight
 from loadstone.sources.tables import REJECTS
 
