@@ -12,12 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadstone.functions.times import from_epoch_micros
+
 INTEGER = r"-?[0-9]+"
 NUMBER = INTEGER + r"(\.[0-9]+)?([eE][+-]?[0-9]{1,4})?"
-ISO_INSTANT = (
-    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?)"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)\z"
-)
+ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
 
@@ -124,10 +123,10 @@ def json_kind(value: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO 8601 text with ``Z`` or an offset as a ``timestamp_ntz`` in UTC; otherwise null."""
-    local, sign, hours, minutes = (F.regexp_extract(text, ISO_INSTANT, n) for n in range(1, 5))
-    ahead = F.zeroifnull(hours.try_cast("int")) * 60 + F.zeroifnull(minutes.try_cast("int"))
-    offset = F.make_dt_interval(mins=F.when(sign == "-", -ahead).otherwise(ahead))
-    return _if_real_year(F.translate(local, ",", ".").try_cast("timestamp_ntz") - offset)
+    pointed = F.replace(_if_matches(text, ISO_INSTANT), F.lit(","), F.lit("."))
+    with_seconds = F.regexp_replace(pointed, r"\A.{16}(?!:)", "$0:00")
+    in_utc = from_epoch_micros(F.unix_micros(with_seconds.try_cast("timestamp")))
+    return _computed_once(in_utc, _if_real_year)
 
 
 def from_variant(value: Column, data_type: T.DataType, *, quoted_numbers: bool = False) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 
 def timestamp_literal(moment: datetime | None) -> Column:
@@ -36,13 +37,13 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds since 1970 began; a date counts as its midnight."""
-    seconds = seconds_between(timestamp_literal(EPOCH), moment.cast("timestamp_ntz"))
-    return (seconds * 1_000_000).cast("bigint")
+    elapsed = moment.cast("timestamp_ntz") - timestamp_literal(EPOCH)
+    return F.call_function("div", elapsed, F.expr(MICROSECOND))
 
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of ``epoch_micros``."""
-    return timestamp_literal(EPOCH) + micros * F.expr("INTERVAL 1 MICROSECOND")
+    return timestamp_literal(EPOCH) + micros * F.expr(MICROSECOND)
 
 
 def hour_start(moment: Column) -> Column:

@@ -123,7 +123,9 @@ def load_raw_lines(
 ) -> DataFrame:
     """Archive the lines below each file's header, unparsed. A purged stage may well be empty."""
     whole_lines = Delimited(delimiter=None, skip_header=1)
-    load = FileLoad(target="raw_lines", stage=stage, file_format=whole_lines, force=force, purge=purge, allow_empty=True)
+    load = FileLoad(
+        target="raw_lines", stage=stage, file_format=whole_lines, force=force, purge=purge, allow_empty=True
+    )
     return _land(warehouse, "file_name string, line string", load)
 
 

@@ -12,7 +12,6 @@ from loadstone.context import RunContext
 from loadstone.functions.times import timestamp_literal
 from loadstone.jobs import sql_parts as sql
 from loadstone.jobs.common import (
-    CUSTOMER_COLUMNS,
     CUSTOMER_VALUES,
     CUSTOMER_VERSIONS,
     LOAD_TS,

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.audit import ABORTED, ALL_PASSED, SUCCESS
 from loadstone.functions.times import date_literal, seconds_between
-from loadstone.operators.joins import attach
-from loadstone.operators.running import KeyedScan, total
+from loadstone.operators.joins import attach, matching, unmatched
+from loadstone.operators.running import KeyedScan, keys_larger_than, sum_before, sum_of_key
 from loadstone.operators.type1 import on_dates
 
 COUNT_COLUMNS = {"inserted": "ins_rec_cnts", "updated": "upd_rec_cnts", "deleted": "del_rec_cnts"}
 
+BUSY_MODEL_RUNS = 10_000
+
 _MODEL_DAY = ["model_name", "etl_run_dt"]
 _MIN_RUNS_FOR_RATE = 4
 
@@ -77,42 +78,50 @@ def pending_runs(log: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def volume_anomalies(log: DataFrame, days: int = 14, min_runs: int = 5, factor: float = 4) -> DataFrame:
+def volume_anomalies(
+    log: DataFrame, days: int = 14, min_runs: int = 5, factor: float = 4, busy_model: int = BUSY_MODEL_RUNS
+) -> DataFrame:
     """Completed runs that inserted over ``factor`` times more, or fewer, rows than is usual.
 
     The ``baseline`` is the exact median of the model's completed runs in the ``days`` before, of
-    which there must be at least ``min_runs``.
+    which there must be at least ``min_runs``. ``busy_model`` is the number of runs above which a
+    model's volumes are ranked rather than listed; it does not affect the result.
     """
-    volume = F.col("ins_rec_cnts")
+    volume, model = F.col("ins_rec_cnts"), ["model_name"]
     runs = log.where(_is_completed() & volume.isNotNull())
-    later_days = F.sequence(F.date_add("etl_run_dt", 1), F.date_add("etl_run_dt", days))
-    recent = (
-        runs.select("model_name", volume, F.explode(later_days).alias("etl_run_dt"))
-        .groupBy(*_MODEL_DAY, volume.alias("value"))
-        .count()
-    )
-    baselines = _medians(recent, _MODEL_DAY).where(F.col("size") >= min_runs)
+    busy = keys_larger_than(runs, model, busy_model)
+    baselines = _listed_medians(unmatched(runs, busy, model, nulls_match=True), days)
+    if not busy.isEmpty():
+        baselines = baselines.union(_ranked_medians(matching(runs, busy, model, nulls_match=True), days))
     baseline = F.col("_usual.median")
     return (
-        attach(runs, baselines, _MODEL_DAY, "_usual", nulls_match=False)
+        attach(runs, baselines.where(F.col("size") >= min_runs), _MODEL_DAY, "_usual", nulls_match=False)
         .where((volume > baseline * factor) | (volume < baseline / factor))
         .select("audit_sk", *_MODEL_DAY, volume, baseline.alias("baseline"))
     )
 
 
-def _medians(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's exact ``median`` and ``size`` from the ``count`` of each ``value``.
+def _listed_medians(runs: DataFrame, days: int) -> DataFrame:
+    """Per model and day, the ``median`` and ``size`` of the sorted list of recent volumes."""
+    daily = runs.groupBy(*_MODEL_DAY).agg(F.collect_list("ins_rec_cnts").alias("volumes"))
+    before = Window.partitionBy("model_name").orderBy(F.unix_date("etl_run_dt")).rangeBetween(-days, -1)
+    listed = daily.withColumn("recent", F.sort_array(F.flatten(F.collect_list("volumes").over(before))))
+    size = F.size("recent")
+    lower, upper = (F.get("recent", F.shiftright(n, 1)).cast("double") for n in (size - 1, size))
+    return listed.select(*_MODEL_DAY, ((lower + upper) / 2).alias("median"), size.alias("size"))
 
-    A value is in the middle if at most half of the group lies on either side of it. Running totals
-    settle that without gathering a group's values in memory.
-    """
-    count = F.col("count")
-    scan = KeyedScan.sized_for(frequencies, keys)
-    ranked = scan.add(frequencies, ["value"], below=total(count), above=total(count, ahead=True))
-    below, above = F.zeroifnull("below"), F.zeroifnull("above")
-    size = below + count + above
-    middle = ranked.where(2 * F.greatest(below, above) <= size)
-    return middle.groupBy(*keys).agg(F.avg("value").alias("median"), F.max(size).alias("size"))
+
+def _ranked_medians(runs: DataFrame, days: int) -> DataFrame:
+    """The same without holding any list: a middle value has at most half on either side of it."""
+    later_days = F.sequence(F.date_add("etl_run_dt", 1), F.date_add("etl_run_dt", days))
+    recent = runs.select("model_name", "ins_rec_cnts", F.explode(later_days).alias("etl_run_dt"))
+    frequencies, count = recent.groupBy(*_MODEL_DAY, "ins_rec_cnts").count(), F.col("count")
+    ranked = KeyedScan.sized_for(recent, _MODEL_DAY).add(
+        frequencies, ["ins_rec_cnts"], below=sum_before(count), size=sum_of_key(count)
+    )
+    below, size = F.zeroifnull("below"), F.col("size")
+    middle = ranked.where(2 * F.greatest(below, size - below - count) <= size)
+    return middle.groupBy(*_MODEL_DAY).agg(F.avg("ins_rec_cnts").alias("median"), F.max(size).alias("size"))
 
 
 def timed_runs(log: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.columns import same_values, without
 from loadstone.functions.hashing import row_hash
 from loadstone.operators.keys import latest_per_key
-from loadstone.operators.running import KeyedScan, nearest
+from loadstone.operators.running import KeyedScan, following, previous
 from loadstone.operators.type2 import Dimension
 from loadstone.operators.type3 import Type3Dimension
 
@@ -99,8 +99,8 @@ def type3_from_extracts(extracts: Extracts, dimension: Type3Dimension) -> DataFr
     """The rows that type 3 loads of the extracts would leave in an empty table."""
     keys = dimension.keys
     by_extract = Window.partitionBy(*keys).orderBy(EXTRACT)
-    previous = F.lag(F.struct(*dimension.tracked)).over(by_extract)
-    changes = extracts.rows.withColumn("_previous", previous).where(
+    before = F.lag(F.struct(*dimension.tracked)).over(by_extract)
+    changes = extracts.rows.withColumn("_previous", before).where(
         ~same_values(dimension.tracked, F.col("_previous"))
     )
 
@@ -142,11 +142,10 @@ def type2_from_changes(
     needed = timed.select(*columns, *without([changed_at, *order], columns))
     states = latest_per_key(needed, [*keys, changed_at], order)
 
-    compared = scan.add(states, [changed_at], _previous=nearest(F.struct(changed_at, *tracked)))
+    compared = scan.add(states, [changed_at], _previous=previous(F.struct(changed_at, *tracked)))
     starts = compared.where(~same_values(tracked, F.col("_previous"))).select(
         *columns, F.col(changed_at).alias(dimension.valid_from)
     )
-    next_start = nearest(F.col(dimension.valid_from), ahead=True)
-    versions = scan.add(starts, [dimension.valid_from], _end=next_start)
+    versions = scan.add(starts, [dimension.valid_from], _end=following(F.col(dimension.valid_from)))
     ended = versions.withColumns(dimension.ending_at(F.col("_end"))).drop("_end")
     return dimension.with_hash(ended, columns)

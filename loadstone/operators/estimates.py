@@ -102,10 +102,8 @@ def screen_orphan_keys(
 
     word = F.pmod(F.xxhash64(*keys), F.lit(word_count)).alias("_word")
     dice = F.xxhash64(F.lit("bits"), *keys)
-    bits = [
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(dice, 6 * n).bitwiseAND(63).cast("int"))
-        for n in range(_BITS_PER_KEY)
-    ]
+    places = [F.shiftright(dice, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = parent.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
     probed = keyed.select("*", word).join(F.broadcast(words), "_word", "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.columns import all_of, none_null, without
 from loadstone.functions.times import epoch_micros
 from loadstone.operators.joins import attach, matching, unmatched
-from loadstone.operators.running import KeyedScan, greatest, nearest
+from loadstone.operators.running import KeyedScan, following, greatest_before, keys_larger_than, last_seen
 from loadstone.operators.type2 import Dimension
 from loadstone.sources.scratch import freeze
 
@@ -44,14 +44,13 @@ def with_version_at(
     keys = dimension.keys
     keyed = versions.where(none_null(keys))
     scan = KeyedScan.sized_for(keyed, keys)
-    spans = freeze(_spans(keyed, dimension, columns, scan))
+    spans = _spans(keyed, dimension, columns, scan)
     timed = facts.withColumn("_at", epoch_micros(F.col(moment)))
 
     if scan.largest_key <= long_history:
         found = _join_spans(timed, spans, keys)
     else:
-        sizes = keyed.groupBy(*keys).agg(F.count("*").alias("_versions"))
-        long_keys = freeze(sizes.where(F.col("_versions") > long_history))
+        long_keys = keys_larger_than(keyed, keys, long_history)
         short, long = (
             [side(rows, long_keys, keys, nulls_match=False) for rows in (timed, spans)]
             for side in (unmatched, matching)
@@ -63,9 +62,9 @@ def with_version_at(
 def _spans(
     versions: DataFrame, dimension: Dimension, columns: Sequence[str], scan: KeyedScan
 ) -> DataFrame:
-    """Each key's timeline, cut wherever a version starts or ends, with the winner of each piece.
+    """Disjoint spans from ``_start`` to ``_end``, in microseconds, each with its winning ``_version``.
 
-    A piece runs from ``_start`` to ``_end`` in microseconds, and ``_version`` is null in a gap.
+    A version that overlaps no other is a span as it is, which in a sound dimension is all of them.
     """
     keys, order = dimension.keys, dimension.version_order
     intervals = versions.select(
@@ -78,22 +77,29 @@ def _spans(
     placed = scan.add(
         intervals,
         ["_start", dimension.surrogate_key],
-        _reach=greatest(F.col("_end")),
-        _next_start=nearest(F.col("_start"), ahead=True),
+        _reach=greatest_before(F.col("_end")),
+        _next_start=following(F.col("_start")),
     )
-    overlapping = placed.where("_start < _reach OR _next_start < _end")
+    overlaps = F.expr("(_start < _reach OR _next_start < _end) IS TRUE")
+    judged = freeze(placed.select(*keys, "_start", "_end", "_version", overlaps.alias("_overlaps")))
+    spans, overlapping = judged.where("NOT _overlaps").drop("_overlaps"), judged.where("_overlaps")
+    return spans if overlapping.isEmpty() else spans.unionByName(freeze(_untangled(overlapping, scan)))
 
+
+def _untangled(intervals: DataFrame, scan: KeyedScan) -> DataFrame:
+    """Overlapping versions, cut wherever one starts or ends, with the winner of each piece."""
     edges = F.array(
         F.struct("_start", "_version"),
         F.struct(F.col("_end").alias("_start"), F.lit(None).alias("_version")),
     )
     cuts = (
-        intervals.select(*keys, F.inline(edges))
-        .unionByName(_still_valid_at_ends(overlapping, keys))
-        .groupBy(*keys, "_start")
+        intervals.select(*scan.keys, F.inline(edges))
+        .unionByName(_still_valid_at_ends(intervals, scan.keys))
+        .groupBy(*scan.keys, "_start")
         .agg(F.max("_version").alias("_version"))
     )
-    return scan.add(cuts, ["_start"], _end=nearest(F.col("_start"), ahead=True))
+    pieces = scan.add(cuts, ["_start"], _end=following(F.col("_start")))
+    return pieces.where(F.col("_version").isNotNull())
 
 
 def _still_valid_at_ends(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,26 +132,24 @@ def _still_valid_at_ends(intervals: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def _join_spans(facts: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Facts with their ``_version``. Each is compared with all spans of its key."""
-    renamed = spans.where(F.col("_version").isNotNull()).withColumnsRenamed(
-        {key: f"_span_{key}" for key in keys}
-    )
+    renamed = spans.withColumnsRenamed({key: f"_span_{key}" for key in keys})
     same_key = all_of(F.col(key) == F.col(f"_span_{key}") for key in keys)
     joined = facts.join(renamed, same_key & F.expr("_start <= _at AND _at < _end"), "left")
     return joined.select(*facts.columns, "_version")
 
 
 def _merge_spans(facts: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Facts with their ``_version``. Each distinct moment takes the last span to start by then."""
+    """Facts with their ``_version``. Each distinct moment tries the last span to start by then."""
     moments = facts.select(*keys, "_at").distinct().withColumn("_is_fact", F.lit(True))
     starts = spans.select(
         *keys,
         F.col("_start").alias("_at"),
         F.lit(False).alias("_is_fact"),
-        F.struct("_start", "_version").alias("_span"),
+        F.struct("_end", "_version").alias("_span"),
     )
     events = freeze(starts.unionByName(moments, allowMissingColumns=True))
     scan = KeyedScan.sized_for(events, keys)
-    merged = scan.add(events, ["_at", "_is_fact"], _latest=nearest(F.col("_span")))
-    answers = merged.where("_is_fact").select(*keys, "_at", "_latest._version")
+    merged = scan.add(events, ["_at", "_is_fact"], _latest=last_seen(F.col("_span")))
+    answers = merged.where("_is_fact AND _at < _latest._end").select(*keys, "_at", "_latest._version")
     found = attach(facts, answers, [*keys, "_at"], "_answer", nulls_match=False)
     return found.select(*facts.columns, "_answer._version")

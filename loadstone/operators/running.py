@@ -11,10 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadstone.functions.columns import any_of
 from loadstone.operators.joins import attach
 from loadstone.operators.keys import shuffle_partitions
 from loadstone.sources.scratch import freeze
@@ -24,46 +23,86 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _BLOCK = "_block"
 _BLOCKS_PER_PARTITION = 4
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over a key's earlier rows, or with ``ahead`` over its later rows.
+    """A window function that can also be computed block by block.
 
-    The row itself is left out, and the result is null if no other row has a value.
+    Attributes:
+        value: Its input.
+        over: Applies it in an ordered window, either to rows or to the summaries of blocks.
+        summary: Reduces a block to one value, given the input and each row's position.
+        merge: Combines the result within a block with the result across blocks.
     """
 
     value: Column
-    ahead: bool
-    over_rows: Callable[[Column], Column]
-    over_block: Callable[[Column, Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def nearest(value: Column, *, ahead: bool = False) -> Running:
-    """The closest non-null value. Wrap it in a struct to get the adjacent row's, null or not."""
-    pick = F.min_by if ahead else F.max_by
+def previous(value: Column) -> Running:
+    """The preceding row's value, which must not be null; wrap it in a struct if it can be."""
+    return Running(value, lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)
+
+
+def following(value: Column) -> Running:
+    """The next row's value, which must not be null."""
+    return Running(value, lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)
+
+
+def last_of_key(value: Column) -> Running:
+    """The value of the key's last row, which must not be null."""
+    return Running(value, _framed(F.last, _ALL_ROWS), F.max_by, _prefer_carried)
+
+
+def last_seen(value: Column) -> Running:
+    """The latest non-null value among the earlier rows."""
     return Running(
         value,
-        ahead,
-        over_rows=lambda column: F.last(column, ignorenulls=True),
-        over_block=lambda column, position: pick(column, F.when(column.isNotNull(), position)),
-        merge=F.coalesce,
+        _framed(lambda column: F.last(column, ignorenulls=True), _EARLIER_ROWS),
+        lambda column, position: F.max_by(column, F.when(column.isNotNull(), position)),
+        F.coalesce,
     )
 
 
-def greatest(value: Column, *, ahead: bool = False) -> Running:
-    """The greatest value."""
-    return Running(value, ahead, F.max, lambda column, _: F.max(column), F.greatest)
+def greatest_before(value: Column) -> Running:
+    """The greatest value among the earlier rows."""
+    return Running(value, _framed(F.max, _EARLIER_ROWS), lambda column, _: F.max(column), F.greatest)
 
 
-def total(value: Column, *, ahead: bool = False) -> Running:
-    """The sum of the values."""
+def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows; null if none of them has a value."""
     return Running(
-        value, ahead, F.sum, lambda column, _: F.sum(column), lambda a, b: F.coalesce(a + b, a, b)
+        value,
+        _framed(F.sum, _EARLIER_ROWS),
+        lambda column, _: F.sum(column),
+        lambda within, carried: F.coalesce(within + carried, within, carried),
     )
 
 
+def sum_of_key(value: Column) -> Running:
+    """The sum over all of the key's rows."""
+    return Running(value, _framed(F.sum, _ALL_ROWS), lambda column, _: F.sum(column), _prefer_carried)
+
+
+def _framed(aggregate: Callable, frame: tuple[int, int]) -> Callable[[Column, WindowSpec], Column]:
+    return lambda column, window: aggregate(column).over(window.rowsBetween(*frame))
+
+
+def _prefer_carried(within: Column, carried: Column) -> Column:
+    return F.coalesce(carried, within)
+
+
+def keys_larger_than(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """The keys with more rows than that, frozen so that joins know how few they are."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return freeze(sizes.where(F.col("_rows") > size).select(*keys))
+
+
 @dataclass(frozen=True)
 class KeyedScan:
     """Computes ``Running`` columns per key. Null is a key of its own.
@@ -90,21 +129,18 @@ class KeyedScan:
         return cls(keys, largest, largest > max(floor, overall / shuffle_partitions(rows)))
 
     def add(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
-        """Add the running columns. ``order`` must tell the rows of a key apart."""
+        """Add the running columns, all from one sort. ``order`` must tell a key's rows apart."""
         if not self.split:
-            return rows.withColumns(
-                {name: _over(item, item.value, self.keys, order) for name, item in columns.items()}
-            )
+            by_key = Window.partitionBy(*self.keys).orderBy(*order)
+            return rows.withColumns({name: item.over(item.value, by_key) for name, item in columns.items()})
 
         blocks = self._cut(rows, order)
-        block_key = [*self.keys, _BLOCK]
-        # Only a key that spans a cut has anything to carry: at most two rows for each block.
+        # Only a block's first and last key can span a cut, so this has two rows per block at most.
         carried = F.broadcast(self._carried(blocks, order, columns))
-        merged = {
-            name: item.merge(_over(item, item.value, block_key, order), F.col("_carried")[name])
-            for name, item in columns.items()
-        }
-        joined = attach(blocks, carried, block_key, "_carried", nulls_match=True)
+        by_block = Window.partitionBy(*self.keys, _BLOCK).orderBy(*order)
+        within = blocks.withColumns({name: item.over(item.value, by_block) for name, item in columns.items()})
+        merged = {name: item.merge(F.col(name), F.col("_carried")[name]) for name, item in columns.items()}
+        joined = attach(within, carried, [*self.keys, _BLOCK], "_carried", nulls_match=True)
         return joined.withColumns(merged).drop(_BLOCK, "_carried")
 
     def _cut(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -113,22 +149,13 @@ class KeyedScan:
         ranged = rows.repartitionByRange(count, *self.keys, *order)
         return freeze(ranged.withColumn(_BLOCK, F.spark_partition_id()))
 
-    def _carried(
-        self, blocks: DataFrame, order: Sequence[str], columns: dict[str, Running]
-    ) -> DataFrame:
-        """Per key and block, the aggregates over the key's other blocks."""
-        position = F.struct(*order)
-        summaries = blocks.groupBy(*self.keys, _BLOCK).agg(
-            *[item.over_block(item.value, position).alias(name) for name, item in columns.items()]
-        )
-        carried = summaries.withColumns(
-            {name: _over(item, F.col(name), self.keys, [_BLOCK]) for name, item in columns.items()}
+    def _carried(self, blocks: DataFrame, order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        """The functions applied across blocks, for the first and last key of each block."""
+        key = F.struct(*self.keys)
+        edges = blocks.groupBy(_BLOCK).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+        at_edges = blocks.join(F.broadcast(edges), _BLOCK).where(key.isin(F.col("_first"), F.col("_last")))
+        summaries = at_edges.groupBy(*self.keys, _BLOCK).agg(
+            *[item.summary(item.value, F.struct(*order)).alias(name) for name, item in columns.items()]
         )
-        return carried.where(any_of(F.col(name).isNotNull() for name in columns))
-
-
-def _over(item: Running, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
-    """Looking ahead reverses the order, as a frame that ends at the last row is quadratic."""
-    ordering = [F.desc(name) if item.ahead else F.asc(name) for name in order]
-    frame = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-    return item.over_rows(value).over(frame)
+        by_key = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        return summaries.withColumns({name: item.over(F.col(name), by_key) for name, item in columns.items()})

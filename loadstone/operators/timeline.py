@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import same_values, without
-from loadstone.functions.times import date_literal, timestamp_literal
+from loadstone.functions.times import MICROSECOND, date_literal, timestamp_literal
 from loadstone.operators.keys import latest_per_key
-from loadstone.operators.running import KeyedScan, greatest, nearest
+from loadstone.operators.running import KeyedScan, greatest_before, last_seen, previous
 from loadstone.operators.type2 import ACTION, UPDATED, Dimension
 
 SURVIVING_KEY = "surviving_sk"
@@ -38,7 +38,7 @@ def interval_findings(versions: DataFrame, dimension: Dimension) -> DataFrame:
     )
     extent = F.struct(end.isNull().alias("endless"), end.alias("end"))
     scan = KeyedScan.sized_for(intervals, dimension.keys)
-    scanned = scan.add(intervals, dimension.version_order, _reach=greatest(extent))
+    scanned = scan.add(intervals, dimension.version_order, _reach=greatest_before(extent))
     rules = {
         "overlap": F.col("_reach.endless") | (start < F.col("_reach.end")),
         "gap": start > F.col("_reach.end"),
@@ -56,14 +56,13 @@ def with_surviving_key(versions: DataFrame, dimension: Dimension, tracked: Seque
     A gap, an overlap or an open end breaks a chain.
     """
     scan = KeyedScan.sized_for(versions, dimension.keys)
-    previous = F.col("_previous")
-    touches = previous[dimension.valid_to] == F.col(dimension.valid_from)
-    continues = same_values(tracked, previous) & touches.eqNullSafe(True)
-    before = nearest(F.struct(dimension.valid_to, *tracked))
+    touches = F.col("_previous")[dimension.valid_to] == F.col(dimension.valid_from)
+    continues = same_values(tracked, F.col("_previous")) & touches.eqNullSafe(True)
+    before = previous(F.struct(dimension.valid_to, *tracked))
     marked = scan.add(versions, dimension.version_order, _previous=before).select(
         *versions.columns, F.when(~continues, F.col(dimension.surrogate_key)).alias("_head")
     )
-    chained = scan.add(marked, dimension.version_order, _earlier=nearest(F.col("_head")))
+    chained = scan.add(marked, dimension.version_order, _earlier=last_seen(F.col("_head")))
     return chained.select(*versions.columns, F.coalesce("_head", "_earlier").alias(SURVIVING_KEY))
 
 
@@ -141,4 +140,4 @@ def daily_totals(
 
 def _next_midnight(moment: Column) -> Column:
     """The first date that starts at or after the moment."""
-    return F.date_add((moment - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
+    return F.date_add((moment - F.expr(MICROSECOND)).cast("date"), 1)

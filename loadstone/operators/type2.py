@@ -18,7 +18,7 @@ from loadstone.functions.hashing import row_hash
 from loadstone.functions.times import timestamp_literal
 from loadstone.operators.joins import attach, unmatched
 from loadstone.operators.keys import greatest_key, with_surrogate_key
-from loadstone.operators.running import KeyedScan, greatest, nearest
+from loadstone.operators.running import KeyedScan, last_of_key, previous
 from loadstone.operators.stamps import HASH_KEY
 from loadstone.operators.type1 import align
 
@@ -159,13 +159,9 @@ def open_versions(rows: DataFrame, dimension: Dimension, start: Column, last_key
     )
 
 
-def new_versions(
-    versions: DataFrame, batch: DataFrame, dimension: Dimension, load_ts: datetime, last_key: int
-) -> DataFrame:
-    """Versions for the batch rows whose key has no active one: new, changed and returning keys."""
-    active = versions.where(dimension.is_active())
-    pending = unmatched(batch, active, dimension.keys, nulls_match=True)
-    return open_versions(pending, dimension, timestamp_literal(load_ts), last_key)
+def awaiting_version(versions: DataFrame, batch: DataFrame, dimension: Dimension) -> DataFrame:
+    """The batch rows whose key has no active version: after closing, new, changed and returning keys."""
+    return unmatched(batch, versions.where(dimension.is_active()), dimension.keys, nulls_match=True)
 
 
 def apply_batch(
@@ -183,7 +179,8 @@ def apply_batch(
     batch = align(batch, versions.drop(*dimension.control_columns).schema)
     kept = close_versions(versions, batch, dimension, tracked, load_ts, close_missing=close_missing)
     last_key = greatest_key(versions, dimension.surrogate_key)
-    return kept.unionByName(new_versions(kept, batch, dimension, load_ts, last_key))
+    pending = awaiting_version(kept, batch, dimension)
+    return kept.unionByName(open_versions(pending, dimension, timestamp_literal(load_ts), last_key))
 
 
 def change_plan(
@@ -231,16 +228,11 @@ def with_current_and_previous(
 ) -> DataFrame:
     """Type 6: give every version its key's latest value and the preceding version's value."""
     scan = scan or KeyedScan.sized_for(versions, dimension.keys)
-    values = F.struct(*dimension.version_order, *columns)
-    scanned = scan.add(
-        versions,
-        dimension.version_order,
-        _previous=nearest(values),
-        _last=greatest(values, ahead=True),
-    )
-    derived = {}
-    for column in columns:
-        current, previous = type6_columns(column)
-        derived[current] = F.coalesce(F.col("_last"), values)[column]
-        derived[previous] = F.col("_previous")[column]
-    return scanned.withColumns(derived).drop("_previous", "_last")
+    values, order = F.struct(*columns), dimension.version_order
+    scanned = scan.add(versions, order, _last=last_of_key(values), _previous=previous(values))
+    derived = {
+        name: F.col(source)[column]
+        for column in columns
+        for name, source in zip(type6_columns(column), ("_last", "_previous"), strict=True)
+    }
+    return scanned.withColumns(derived).drop("_last", "_previous")

@@ -16,6 +16,11 @@ IS_READABLE = "is_readable"
 
 _NODES = "array<struct<path: string, value: variant>>"
 
+# Patterns over valid JSON text: a string that is a value, and a number outside all strings.
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_STRING_VALUE = rf'("{_IN_STRING}"\s*+:)|("){_IN_STRING}(")'
+_NUMBER_VALUE = rf'\G(?<kept>(?:"{_IN_STRING}"|[^"0-9-]++)*+)[-+.0-9eE]++'
+
 
 @dataclass(frozen=True)
 class Member:
@@ -94,13 +99,17 @@ def path_census(rows: DataFrame, payload: str, seen_at: str) -> DataFrame:
     """Every ``path`` and ``kind`` of value in the readable payloads, at any depth.
 
     Each comes with its ``value_count``, the ``payload_count`` of rows that hold it, and when it
-    was ``first_seen`` and ``last_seen``. A payload is walked inside its own row, so only the
-    pre-aggregated census is shuffled.
+    was ``first_seen`` and ``last_seen``. Payloads come in few shapes, so they are first grouped by
+    shape and only one of each is walked.
     """
-    readable = _with_document(rows, payload).where(F.col("_document").isNotNull())
-    depth_bound = F.regexp_count(F.col(payload).cast("string"), F.lit(r"[{\[]"))
-    walked = readable.select(seen_at, _labels(F.col("_document"), depth_bound).alias("labels"))
-
+    depth_bound = F.regexp_count("shape", F.lit(r"[{\[]"))
+    shapes = (
+        _with_document(rows, payload)
+        .where(F.col("_document").isNotNull())
+        .groupBy(_shape(F.col(payload).cast("string")).alias("shape"))
+        .agg(F.count("*").alias("payloads"), F.min(seen_at).alias("first"), F.max(seen_at).alias("last"))
+        .withColumn("labels", _labels(F.parse_json("shape"), depth_bound))
+    )
     labels = F.col("labels")
     sightings = F.transform(
         labels,
@@ -108,17 +117,21 @@ def path_census(rows: DataFrame, payload: str, seen_at: str) -> DataFrame:
             label.alias("label"), (~label.eqNullSafe(F.get(labels, index - 1))).alias("is_first")
         ),
     )
-    census = (
-        walked.select(seen_at, F.inline(sightings))
+    return (
+        shapes.select("payloads", "first", "last", F.inline(sightings))
         .groupBy("label.path", "label.kind")
         .agg(
-            F.count("*").alias("value_count"),
-            F.count_if("is_first").alias("payload_count"),
-            F.min(seen_at).alias("first_seen"),
-            F.max(seen_at).alias("last_seen"),
+            F.sum("payloads").alias("value_count"),
+            F.sum(F.when(F.col("is_first"), F.col("payloads"))).alias("payload_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
-    return census
+
+
+def _shape(text: Column) -> Column:
+    """Valid JSON text with every string value emptied and every number set to 0."""
+    return F.regexp_replace(F.regexp_replace(text, _STRING_VALUE, "$1$2$3"), _NUMBER_VALUE, "${kept}0")
 
 
 def _labels(document: Column, depth_bound: Column) -> Column:

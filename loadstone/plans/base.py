@@ -16,7 +16,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -228,17 +227,17 @@ def unique_keys(rows: DataFrame, keys: Sequence[str], where: str = "the batch")
     return Control(Failure.DUPLICATE_KEYS, detail, repeated_keys(rows, keys))
 
 
-def append_reconciled(
+def write_reconciled(
     draft: Draft, batch: DataFrame, *, spans_slices: bool = True
 ) -> tuple[Written, Control]:
-    """Append a batch, and return the control that the stored rows equal it.
+    """Write a batch for the caller to include, and return the control that the stored rows equal it.
 
     The sum of the batch's row hashes is observed during the write and compared with that of the
     rows as read back. This costs one scan and no shuffle, does not run the query again, and notices
     a lost or repeated row as well as a value that the target's type could not hold.
     """
     fingerprint = checksum(row_digest(batch.schema, batch.columns))
-    written = draft.append(batch, metrics={"checksum": fingerprint}, spans_slices=spans_slices)
+    written = draft.write(batch, metrics={"checksum": fingerprint}, spans_slices=spans_slices)
     as_sent = [F.col(field.name).try_cast(field.dataType) for field in batch.schema.toNullable()]
     stored = written.rows.select(*as_sent).toDF(*batch.columns).agg(fingerprint.alias("checksum"))
     differs = stored.where(F.col("checksum") != F.lit(written.metrics["checksum"]))

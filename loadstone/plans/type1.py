@@ -16,10 +16,10 @@ from loadstone.errors import Failure
 from loadstone.functions.columns import without
 from loadstone.functions.times import date_literal
 from loadstone.operators.type1 import on_dates
-from loadstone.plans.base import Control, QueryLoad, Work, append_reconciled, enforce
+from loadstone.plans.base import Control, QueryLoad, Work, enforce, write_reconciled
 from loadstone.plans.housekeeping import remove_all, remove_keys, remove_where
 from loadstone.plans.preflight import Flag, Preflight, is_on
-from loadstone.sources.tables import REJECTS
+from loadstone.sources.tables import REJECTS, Written
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -48,20 +48,23 @@ class _DeleteThenInsert(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         return self._change(batch.toDF(*work.draft.schema.names) if self.by_position else batch, work)
 
-    def _insert(self, batch: DataFrame, work: Work, deleted: int) -> Counts:
-        written, is_intact = append_reconciled(work.draft, batch)
+    def _written(self, batch: DataFrame, work: Work) -> Written:
+        written, is_intact = write_reconciled(work.draft, batch)
         enforce(is_intact)
-        return Counts(inserted=written.count, deleted=deleted)
+        return written
+
+    def _insert(self, batch: DataFrame, work: Work, deleted: int) -> Counts:
+        return Counts(inserted=work.draft.include(self._written(batch, work)).count, deleted=deleted)
 
     def _replace_date(self, batch: DataFrame, work: Work, column: str, day: date) -> Counts:
         """Rows of another date are refused, since a rerun would insert them a second time."""
         if without([column], batch.columns):
             batch = batch.withColumn(column, date_literal(day))
         deleted = remove_where(work.draft, on_dates(column, day))
-        written, is_intact = append_reconciled(work.draft, batch, spans_slices=False)
+        written, is_intact = write_reconciled(work.draft, batch, spans_slices=False)
         strays = written.rows.where(~on_dates(column, day))
         enforce(is_intact, Control(Failure.WRONG_DATE, f"rows whose {column} is not {day}", strays))
-        return Counts(inserted=written.count, deleted=deleted)
+        return Counts(inserted=work.draft.include(written).count, deleted=deleted)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -104,11 +107,10 @@ class Type1Load(_DeleteThenInsert):
             return self._insert(batch, work, deleted=remove_all(work.draft))
         if is_on(self.snapshot):
             return self._replace_date(batch, work, self.date_column, work.run.business_date)
-        if self.key_source:
-            key_source = work.warehouse.read(self.key_source)
-        else:
-            key_source = batch = work.scratch.freeze(batch) if self.query else batch
-        return self._insert(batch, work, deleted=remove_keys(work.draft, key_source, self.keys))
+        written = self._written(batch, work)
+        key_source = work.warehouse.read(self.key_source) if self.key_source else written.rows
+        deleted = remove_keys(work.draft, key_source, self.keys)
+        return Counts(inserted=work.draft.include(written).count, deleted=deleted)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -190,8 +192,7 @@ class DateRangeLoad(_DeleteThenInsert):
         draft.append(replaced.where(~in_range))
         batch = work.scratch.freeze(batch) if self.query else batch
         draft.append(batch.where(~in_range), REJECTS)
-        written, is_intact = append_reconciled(draft, batch.where(in_range))
-        enforce(is_intact)
+        written = draft.include(self._written(batch.where(in_range), work))
 
         inserted, deleted = (self._per_date(rows.where(in_range)) for rows in (written.rows, replaced))
         by_date = {day: Counts(inserted.get(day, 0), 0, deleted.get(day, 0)) for day in days}

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from loadstone.audit import Counts
 from loadstone.errors import Failure, LoadAborted, Problem
 from loadstone.functions.columns import fields_of, without
+from loadstone.functions.times import timestamp_literal
 from loadstone.operators import type2
 from loadstone.operators.keys import greatest_key
 from loadstone.operators.reconcile import digest_mismatches
@@ -121,7 +122,7 @@ class Type2Load(DimensionLoad):
             raise LoadAborted(Problem(Failure.EMPTY_SOURCE, detail))
         enforce(unique_keys(batch, dimension.keys))
 
-        counts = self._store_versions(batch, work)
+        counts = self._store_versions(batch, work, greatest_key(draft.read(), dimension.surrogate_key))
 
         active = draft.read().where(dimension.is_active())
         compared = [*dimension.keys, *self._tracked(draft.schema)]
@@ -147,14 +148,16 @@ class Type2Load(DimensionLoad):
             versions, batch, self.dimension, tracked, work.run.load_ts, close_missing=self._is_full
         )
 
-    def _store_versions(self, batch: DataFrame, work: Work) -> Counts:
+    def _open(self, versions: DataFrame, batch: DataFrame, work: Work, last_key: int) -> DataFrame:
+        pending = work.scratch.freeze(type2.awaiting_version(versions, batch, self.dimension))
+        return type2.open_versions(pending, self.dimension, timestamp_literal(work.run.load_ts), last_key)
+
+    def _store_versions(self, batch: DataFrame, work: Work, last_key: int) -> Counts:
         draft, dimension = work.draft, self.dimension
-        last_key = greatest_key(draft.read(), dimension.surrogate_key)
         spans_slices = bool(without([draft.sliced_by or ""], [dimension.active]))
         judged = self._close(draft.take(dimension.active, [ACTIVE]), batch, work)
         kept = draft.append(judged, metrics=type2.action_counts(), spans_slices=spans_slices)
-        new = type2.new_versions(kept.rows, batch, dimension, work.run.load_ts, last_key)
-        added = draft.append(new, spans_slices=spans_slices)
+        added = draft.append(self._open(kept.rows, batch, work, last_key), spans_slices=spans_slices)
         return Counts(added.count, kept.metrics[UPDATED], kept.metrics[DELETED])
 
 
@@ -181,7 +184,7 @@ class Type6Load(Type2Load):
         derived = [name for column in self.carried for name in type2.type6_columns(column)]
         return [*self.dimension.control_columns, *derived]
 
-    def _store_versions(self, batch: DataFrame, work: Work) -> Counts:
+    def _store_versions(self, batch: DataFrame, work: Work, last_key: int) -> Counts:
         draft, dimension = work.draft, self.dimension
         draft.add_columns(
             StructField(name, field.dataType)
@@ -190,8 +193,7 @@ class Type6Load(Type2Load):
         )
         stored = draft.take_all()
         kept = self._close(stored, batch, work)
-        last_key = greatest_key(stored, dimension.surrogate_key)
-        new = type2.new_versions(kept, batch, dimension, work.run.load_ts, last_key)
+        new = self._open(kept, batch, work, last_key)
         versions = type2.with_current_and_previous(
             kept.unionByName(new, allowMissingColumns=True),
             dimension,

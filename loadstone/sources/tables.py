@@ -20,6 +20,7 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -82,6 +83,8 @@ class Written:
     rows: DataFrame
     count: int
     metrics: Mapping[str, object]
+    section: str
+    folders: tuple[str, ...]
 
 
 class Draft:
@@ -176,7 +179,17 @@ class Draft:
         """The written folders that make up each section."""
         return {name: tuple(section.folders) for name, section in self._sections.items()}
 
-    def append(
+    def append(self, rows: DataFrame, section: str = ROWS, **options: Any) -> Written:
+        """``write`` rows and ``include`` them."""
+        return self.include(self.write(rows, section, **options))
+
+    def include(self, written: Written) -> Written:
+        """Make written rows part of their section."""
+        layout = self._section(written.section)
+        self._sections[written.section] = replace(layout, folders=(*layout.folders, *written.folders))
+        return written
+
+    def write(
         self,
         rows: DataFrame,
         section: str = ROWS,
@@ -184,7 +197,7 @@ class Draft:
         metrics: Mapping[str, Column] | None = None,
         spans_slices: bool = True,
     ) -> Written:
-        """Write rows, matched to the section's columns by name, into a new folder.
+        """Write rows, matched to the section's columns by name, into a folder of their own.
 
         Args:
             rows: May have extra columns, which ``metrics`` can use but which are not stored.
@@ -216,9 +229,8 @@ class Draft:
         if not measured["_count"]:
             folder.discard()
             added = []
-        self._sections[section] = replace(layout, folders=(*layout.folders, *added))
-        written = replace(layout, adopted=None, folders=tuple(added))
-        return Written(self._read(section, written), measured["_count"], measured)
+        new = replace(layout, adopted=None, folders=tuple(added))
+        return Written(self._read(section, new), measured["_count"], measured, section, new.folders)
 
     def publish(self) -> None:
         """Make the draft the table's current state, all sections at once."""

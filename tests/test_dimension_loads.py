@@ -204,7 +204,8 @@ def test_the_key_map_follows_versions_through_repeated_compaction(warehouse, run
 
 def test_a_placeholder_is_added_once_and_gives_way_to_the_real_member(warehouse):
     table = stored(warehouse, [(7, 1, "a", "", "N", day(1), day(2))])
-    facts = offer(warehouse, [(1, day(1)), (2, day(3)), (2, None), (None, day(1))], "id int, at timestamp_ntz")
+    sightings = [(1, day(1)), (2, day(3)), (2, None), (None, day(1))]
+    facts = offer(warehouse, sightings, "id int, at timestamp_ntz")
     load = InferMembers(target="t", sources=["batch"], dimension=DIMENSION, seen_at="at")
     assert [load.run(facts, on(4)) for _ in range(2)] == [Counts(inserted=1), Counts()]
     DELTA.run(offer(warehouse, [(2, "b", "")], BATCH), on(5))

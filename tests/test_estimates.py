@@ -62,7 +62,7 @@ def test_lag_quantiles_hold_their_rank(awkward_spark, tables):
         fetch(
             tables,
             """SELECT txn_date, list(lag ORDER BY lag)
-            FROM (SELECT txn_date, floor((epoch_us(exported_ts) - epoch_us(txn_ts)) / 1e6) AS lag FROM txn_stg)
+            FROM (SELECT *, floor((epoch_us(exported_ts) - epoch_us(txn_ts)) / 1e6) AS lag FROM txn_stg)
             WHERE txn_date IS NOT NULL AND lag IS NOT NULL GROUP BY 1""",
         )
     )
@@ -115,7 +115,8 @@ def test_the_forecast_beats_each_model_s_median_on_later_runs(spark, tables):
     assert bag(row[1:3] for row in forecast) == bag(run[:2] for run in runs if run[1] >= FORECAST_FROM)
     assert all(0 < row.predicted_seconds < math.inf for row in forecast)
     error = median(abs(row.predicted_seconds / row.actual_seconds - 1) for row in forecast)
-    naive = median(abs(median(past.get(row.model_name, everything)) / row.actual_seconds - 1) for row in forecast)
+    usual = {row.model_name: median(past.get(row.model_name, everything)) for row in forecast}
+    naive = median(abs(usual[row.model_name] / row.actual_seconds - 1) for row in forecast)
     assert error < naive
 
 

@@ -74,7 +74,8 @@ def put(stage: InternalStage, *files: tuple) -> InternalStage:
 def test_every_line_is_loaded_or_rejected_as_the_rules_say(
     spark, warehouse, tmp_path, medium_tables, stage_name, job, target, header_lines, rule, odd_lines
 ):
-    files = dict(fetch(medium_tables, f"SELECT file_name, content FROM stage_files WHERE stage_name = '{stage_name}'"))
+    sample = f"SELECT file_name, content FROM stage_files WHERE stage_name = '{stage_name}'"
+    files = dict(fetch(medium_tables, sample))
     files["odd name/x=1/é+%[1].txt"] = "\n" * header_lines + "\r\n\r\n".join(odd_lines)
     files["empty"] = ""
     loaded = job(warehouse, write_stage(spark, tmp_path / "the stage", files))
@@ -85,13 +86,15 @@ def test_every_line_is_loaded_or_rejected_as_the_rules_say(
         for number, line in numbered_records(content, header_lines)
     ]
     good = [(name, *outcome) for name, _, _, outcome in verdicts if isinstance(outcome, tuple)]
-    rejects = warehouse.read(f"{target}.rejects").select("file_name", "file_line", "raw_record", "reject_reason")
+    rejects = warehouse.read(f"{target}.rejects").select(
+        "file_name", "file_line", "raw_record", "reject_reason"
+    )
     assert bag(rejects) == bag(verdict for verdict in verdicts if isinstance(verdict[3], str))
     assert bag(loaded.drop("run_no")) == bag(good)
     assert bag(warehouse.read(f"{target}.loaded_files").select("file_name")) == bag(zip(files))
 
 
-def test_a_file_that_is_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path, warehouse, run):
+def test_a_file_of_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path, warehouse, run):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     lines = ["title", "n", *(str(n) if n % 100 else "" for n in range(3, 1200)), "bad", 'a"b']
@@ -103,12 +106,14 @@ def test_a_file_that_is_read_in_many_splits_keeps_its_header_and_line_numbers(sp
     FileLoad(target="t", stage=stage, file_format=two_headers).run(warehouse, run)
     good = [(n, n) for n in range(3, 1200) if n % 100]
     assert bag(table.read()) == bag(good)
-    assert bag(two_headers.validate(stage, "n int")) == bag([("big", len(good), 1, 1, 1200), ("none", 0, 0, 0, None)])
+    report = two_headers.validate(stage, "n int")
+    assert bag(report) == bag([("big", len(good), 1, 1, 1200), ("none", 0, 0, 0, None)])
 
 
 def test_other_column_types_and_compressed_files(any_spark, tmp_path, warehouse, run):
     schema = "f double, b boolean, t timestamp_ntz, x binary"
-    lines = ["1e3;TRUE;2024-10-06 02:15:00.5;0aff", "-2;n;2024-01-01T00:00:00;", "1f;;;", ";maybe;;", ";;noon;", ";;;abc"]
+    lines = ["1e3;TRUE;2024-10-06 02:15:00.5;0aff", "-2;n;2024-01-01T00:00:00;"]
+    lines += ["1f;;;", ";maybe;;", ";;noon;", ";;;abc"]
     (tmp_path / "stage").mkdir()
     (tmp_path / "stage/a.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     table = warehouse.table("t").create(schema)
@@ -133,7 +138,8 @@ def test_spark_s_own_formats_load_exactly(spark, tmp_path, warehouse, name):
 def test_records_that_span_lines_go_through_spark_s_csv_reader(spark, tmp_path, warehouse, run):
     stage = write_stage(spark, tmp_path / "stage", {"a.csv": '1,"two\nlines"\nx,bad\n'})
     table = warehouse.table("t").create("id int, note string")
-    FileLoad(target="t", stage=stage, file_format=SparkFormat("csv", {"multiLine": "true"})).run(warehouse, run)
+    multi_line = SparkFormat("csv", {"multiLine": "true"})
+    FileLoad(target="t", stage=stage, file_format=multi_line).run(warehouse, run)
     assert bag(table.read()) == bag([(1, "two\nlines")])
     assert bag(table.read("rejects").select("file_name", "reject_reason")) == bag([("a.csv", "malformed")])
 

@@ -28,9 +28,9 @@ def test_the_nightly_example_from_start_to_report(spark, small_tables, tmp_path,
     loadstone = command_line("nightly.toml", data=small_tables, warehouse=tmp_path)
     assert loadstone("validate") == 1
     assert "customer_dim2 does not exist" in capsys.readouterr().err
-    assert [loadstone("init"), loadstone("validate"), loadstone("load", "--models", "customer_int")] == [0] * 3
+    assert loadstone("init") == loadstone("validate") == loadstone("load", "--models", "customer_int") == 0
     assert loadstone("check") == 1
-    assert [loadstone("load", "--load-ts=2024-11-09T02:00"), loadstone("check"), loadstone("report")] == [0] * 3
+    assert loadstone("load", "--load-ts=2024-11-09T02:00") == loadstone("check") == loadstone("report") == 0
 
     warehouse = Warehouse(spark, str(tmp_path))
     assert bag(warehouse.read("customer_dim2")) == bag(fetch(small_tables, SCD2_FULL_SQL))

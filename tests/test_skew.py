@@ -9,12 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone import Dimension
-from loadstone.operators import joins, reconcile, type2
+from loadstone.jobs.common import read
+from loadstone.jobs.monitoring import AUDIT_VOLUME_ANOMALIES_SQL
+from loadstone.operators import joins, reconcile, running, type2
+from loadstone.operators.audit_reports import volume_anomalies
 from loadstone.operators.keys import latest_per_key, with_surrogate_key
 from loadstone.operators.lookup import with_version_at
-from loadstone.operators.running import KeyedScan, greatest, nearest, total
+from loadstone.operators.running import KeyedScan
 from loadstone.sources.scratch import local_frame
 from tests.helpers import bag, day, final_plan
+from tests.sample_tables import fetch
 
 DIMENSION = Dimension(["id"], "sk", hash_column=None)
 
@@ -49,20 +53,21 @@ def test_running_columns_equal_brute_force(spark, split):
     rows = [
         (chance.choice([None, None, 1, n]), n, chance.choice([None] * 20 + [-3, 0, 5])) for n in range(400)
     ]
-    value = F.col("value")
+    n, value = F.col("n"), F.col("value")
     columns = {
-        f"{make.__name__}_{ahead}": make(value, ahead=ahead)
-        for ahead in (False, True)
-        for make in (nearest, greatest, total)
+        **{make.__name__: make(n) for make in (running.previous, running.following, running.last_of_key)},
+        **{make.__name__: make(value) for make in (running.last_seen, running.greatest_before)},
+        **{make.__name__: make(value) for make in (running.sum_before, running.sum_of_key)},
     }
     frame = local_frame(spark, rows, "id int, n int, value int")
     expected = []
     for row in rows:
-        others = [other for other in rows if other[0] == row[0] and other[2] is not None]
-        earlier = [other[2] for other in others if other[1] < row[1]]
-        later = [other[2] for other in reversed(others) if other[1] > row[1]]
-        figures = [(seen[-1], max(seen), sum(seen)) if seen else (None,) * 3 for seen in (earlier, later)]
-        expected.append((*row, *figures[0], *figures[1]))
+        group = [other for other in rows if other[0] == row[0]]
+        numbers, place = [None, *(other[1] for other in group), None], group.index(row)
+        seen, values = ([v for *_, v in part if v is not None] for part in (group[:place], group))
+        so_far = (seen[-1], max(seen), sum(seen)) if seen else (None,) * 3
+        neighbours = numbers[place], numbers[place + 2], numbers[-2]
+        expected.append((*row, *neighbours, *so_far, sum(values) if values else None))
     assert bag(KeyedScan(["id"], 0, split).add(frame, ["n"], **columns)) == bag(expected)
 
 
@@ -71,7 +76,8 @@ def test_point_in_time_lookup_equals_brute_force_on_tangled_history(any_spark, l
     chance = random.Random(2)
 
     def moment():
-        return datetime(1970, 1, 1) + timedelta(days=chance.randint(-20, 20), microseconds=chance.randint(0, 1))
+        offset = timedelta(days=chance.randint(-20, 20), microseconds=chance.randint(0, 1))
+        return datetime(1970, 1, 1) + offset
 
     def key():
         return chance.choice([None, 0, chance.randint(1, 40), chance.randint(1, 40)])
@@ -96,6 +102,11 @@ def test_point_in_time_lookup_equals_brute_force_on_tangled_history(any_spark, l
     assert bag(found) == bag((*fact, winner(*fact)) for fact in facts)
 
 
+def test_a_busy_model_gets_the_same_medians_by_ranking(awkward_spark, harsh_tables):
+    anomalies = volume_anomalies(read(awkward_spark, harsh_tables, "etl_audit"), busy_model=35)
+    assert bag(anomalies) == bag(fetch(harsh_tables, AUDIT_VOLUME_ANOMALIES_SQL))
+
+
 def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
     finer = spark.newSession()
     finer.conf.set("spark.sql.shuffle.partitions", "50")

@@ -24,12 +24,14 @@ TIMES = [
     *("2024-01-01T00:00:00-08", "2024-01-01T00:00:00", "2024-01-01", "2024-02-30T00:00:00Z"),
     *("2024-01-01T00:00:00+25:00", "2024-01-01T00:00:61Z", "now"),
 ]
-NUMBERS = ["7", '"7"', "7.0", '"-7.125"', "1e2", '" 7"', '"NaN"', "true", "null", "[7]", 2**31, 2**63, "1e400"]
+NUMBERS = ["7", '"7"', "7.0", '"-7.125"', "1e2", '" 7"', '"NaN"', "true", "null", "[7]"]
+NUMBERS += [2**31, 2**63, "1e400"]
 ODD_PAYLOADS = [
     *(None, "", " {} ", "[{}]", '"{}"', "{} {}", "{},{}", "{}]", '{"a":1,"a":1}', '{"a":{"b":1,"b":2}}'),
     '{"Type":"x","type":5,"paid":"true","customer":[1],"lines":{"0":1}}',
     '{"type":"","paid":false,"lines":[null,3,[],{"sku":1,"Qty":1}]}',
     '{"a.b":{"\\u00e9\\"":[[[]],{"":null}]},"a":{"b":1}}',
+    '{"k:1,-2" :"v\\":", "\\\\":[ "a" , -1.5E+3,true,"7"],"e9":false}',
     '{"deep":' + "[" * 150 + "1" + "]" * 150 + "}",
     *(f'{{"ts":"{text}"}}' for text in TIMES),
     *(f'{{"total":{n},"customer":{{"key":{n}}},"lines":[{{"qty":{n},"price":{n}}}]}}' for n in NUMBERS),
@@ -92,7 +94,13 @@ def test_typed_events(any_spark, staged):
 def test_flattened_lines(any_spark, staged):
     folder, documents = staged
     assert bag(events.variant_flatten(any_spark, folder)) == bag(
-        (event_id, n, member(line, "sku", str), integer(member(line, "qty"), 32), money(member(line, "price")))
+        (
+            event_id,
+            n,
+            member(line, "sku", str),
+            integer(member(line, "qty"), 32),
+            money(member(line, "price")),
+        )
         for event_id, _, event in documents
         for n, line in enumerate(member(event, "lines", list) or [])
     )
@@ -131,10 +139,11 @@ def test_unreadable_payloads_are_set_aside_with_their_id(warehouse, run):
 
 
 def test_a_column_that_is_already_a_variant(spark, warehouse, run):
-    texts = local_frame(spark, [(1, '{"a":{"b":2}}'), (2, "[]")], "id int, body string")
+    texts = local_frame(spark, [(1, '{"a":{"b":2},"huge":1e400}'), (2, "[]")], "id int, body string")
     variants = texts.withColumn("body", F.parse_json("body"))
     table = warehouse.table("t").create("n int")
     load = VariantLoad(target="t", sources=["v"], payload="body", members={"n": Member("$.a.b", "int")})
     load.run(warehouse.with_rows("v", variants), run)
     assert (bag(table.read()), table.read("rejects").count()) == (bag([(2,)]), 1)
-    assert bag(path_census(variants, "body", "id").select("path")) == bag([("$",), ("$.a",), ("$.a.b",)])
+    paths = path_census(variants, "body", "id").select("path")
+    assert bag(paths) == bag(zip(["$", "$.a", "$.a.b", "$.huge"]))
