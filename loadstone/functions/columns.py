@@ -43,6 +43,12 @@ def conformed(rows: DataFrame, schema: Iterable[StructField]) -> list[Column]:
     ]
 
 
+def typed_like(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Cast the columns that rows share with a schema, so they compare and hash as they will be stored."""
+    shared = among(schema.names, rows.columns)
+    return rows.withColumns({name: F.col(name).cast(schema[name].dataType) for name in shared})
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

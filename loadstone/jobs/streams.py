@@ -89,7 +89,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _caught_up(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    feed.catch_up(warehouse, tonight())
+    feed.catch_up(warehouse, tonight)
     return warehouse.read(feed.load.target)
 
 

@@ -41,9 +41,15 @@ def matching(
 
 
 def unmatched(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], *, nulls_match: bool, few_rows: bool = False
 ) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
+    """The rows whose key does not occur in ``others``.
+
+    An anti join cannot broadcast its left side. If ``rows`` is likely to be the smaller by far,
+    ``few_rows`` first narrows ``others`` to its keys, which can spare shuffling ``others`` at all.
+    """
+    if few_rows:
+        others = matching(others.select(*keys), rows, keys, nulls_match=nulls_match)
     return _filter_by_keys(rows, others, keys, nulls_match, "left_anti")
 
 

@@ -159,9 +159,12 @@ def open_versions(rows: DataFrame, dimension: Dimension, start: Column, last_key
     )
 
 
-def awaiting_version(versions: DataFrame, batch: DataFrame, dimension: Dimension) -> DataFrame:
+def awaiting_version(
+    versions: DataFrame, batch: DataFrame, dimension: Dimension, *, is_delta: bool = False
+) -> DataFrame:
     """The batch rows whose key has no active version: after closing, new, changed and returning keys."""
-    return unmatched(batch, versions.where(dimension.is_active()), dimension.keys, nulls_match=True)
+    active = versions.where(dimension.is_active())
+    return unmatched(batch, active, dimension.keys, nulls_match=True, few_rows=is_delta)
 
 
 def apply_batch(

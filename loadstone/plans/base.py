@@ -114,13 +114,21 @@ class Load(ABC):
         try:
             counts, entries = self._store(warehouse, run, started, batch_id)
         except Exception as error:
-            self._audit_abort(warehouse, run, started, error)
+            self.audit_abort(warehouse, run, started, error)
             raise
         warehouse.audit.append(entries)
         logger.info("%s: %s", self.model_name, counts)
         self.clean_up(warehouse)
         return counts
 
+    def audit_abort(self, warehouse: Warehouse, run: RunContext, started: datetime, error: Exception) -> None:
+        """Record a failed attempt under its first problem. That takes a valid business date."""
+        failure = error.problems[0].failure if isinstance(error, LoadAborted) else Failure.UNEXPECTED
+        logger.warning("%s: aborted: %s", self.model_name, failure)
+        if run.business_date is not None:
+            entry = AuditEntry.ending_now(run, self.model_name, started, description=failure, passed=False)
+            warehouse.audit.append([entry])
+
     def _store(
         self, warehouse: Warehouse, run: RunContext, started: datetime, batch_id: str | None
     ) -> tuple[Counts, list[AuditEntry]]:
@@ -152,17 +160,6 @@ class Load(ABC):
             deleted=sum(entry.del_rec_cnts for entry in entries),
         )
 
-    def _audit_abort(
-        self, warehouse: Warehouse, run: RunContext, started: datetime, error: Exception
-    ) -> None:
-        failure = error.problems[0].failure if isinstance(error, LoadAborted) else Failure.UNEXPECTED
-        logger.warning("%s: aborted: %s", self.model_name, failure)
-        if run.business_date is not None:
-            entry = AuditEntry.ending_now(
-                run, self.model_name, started, description=failure, passed=False
-            )
-            warehouse.audit.append([entry])
-
 
 @dataclass(frozen=True, kw_only=True)
 class QueryLoad(Load):

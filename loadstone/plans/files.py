@@ -27,6 +27,8 @@ RUN_NO = "run_no"
 # Where a record came from. A target or a transform may use any of these besides the files' columns.
 ORIGIN_SCHEMA = f"{FILE_NAME} string, {FILE_MODIFIED} timestamp_ntz, {FILE_LINE} bigint, {RUN_NO} int"
 
+_RUNS = "file_runs"
+
 
 @dataclass(frozen=True, kw_only=True)
 class FileLoad(Load):
@@ -80,9 +82,11 @@ class FileLoad(Load):
 
     def write(self, files: StagedFiles, work: Work) -> Counts:
         draft = work.draft
-        run_no = draft.notes["file_runs"] = draft.notes.get("file_runs", 0) + 1
+        run_no = draft.notes[_RUNS] = draft.notes.get(_RUNS, 0) + 1
         if draft.has(LOADED_FILES) and not is_on(self.force):
             files = files.excluding(draft.read(LOADED_FILES))
+        facts = {RUN_NO: F.lit(run_no), "load_ts": timestamp_literal(work.run.load_ts)}
+        draft.append(files.listing().withColumns(facts).hint("rebalance"), LOADED_FILES)
         if not files.names:
             return Counts()
 
@@ -97,14 +101,13 @@ class FileLoad(Load):
 
         good = records.where(is_good).drop(REJECT_REASON, RAW_RECORD)
         written = draft.append(self._reshaped(good, draft.schema))
-        facts = {RUN_NO: F.lit(run_no), "load_ts": timestamp_literal(work.run.load_ts)}
-        draft.append(files.listing().withColumns(facts).hint("rebalance"), LOADED_FILES)
         return Counts(inserted=written.count)
 
     def clean_up(self, warehouse: Warehouse) -> None:
-        table = warehouse.table(self.target)
-        if is_on(self.purge) and table.exists(LOADED_FILES):
-            self.stage.purge(table.read(LOADED_FILES))
+        """Purge only what this run took: a file that was skipped for its name may hold new rows."""
+        if is_on(self.purge):
+            published = warehouse.table(self.target).draft()
+            self.stage.purge(published.read(LOADED_FILES).where(F.col(RUN_NO) == published.notes[_RUNS]))
 
     @property
     def _format(self) -> FileFormat | None:

@@ -8,11 +8,10 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadstone.audit import Counts
 from loadstone.errors import Failure
-from loadstone.functions.columns import among, conformed, fields_of, none_null, without
+from loadstone.functions.columns import among, conformed, none_null, typed_like, without
 from loadstone.functions.times import timestamp_literal
 from loadstone.operators import backfill, timeline
 from loadstone.operators.backfill import EXTRACT, Extracts
@@ -34,12 +33,6 @@ from loadstone.sources.tables import REJECTS
 KEY_MAP = "key_map"
 
 
-def _typed_like(rows: DataFrame, target: StructType, columns: Sequence[str]) -> DataFrame:
-    """Values are compared and hashed as the target will hold them."""
-    fields = fields_of(target, columns)
-    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in fields})
-
-
 @dataclass(frozen=True, kw_only=True)
 class Type2Backfill(DimensionLoad):
     """Replace a dimension with what full loads of an archive of extracts would have made of it.
@@ -64,7 +57,7 @@ class Type2Backfill(DimensionLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension, keys = work.draft, self.dimension, self.dimension.keys
         columns, tracked = self._business_schema(draft.schema).names, self._tracked(draft.schema)
-        archive = _typed_like(batch, draft.schema, columns)
+        archive = typed_like(batch, draft.schema)
         extracts = Extracts.from_archive(archive, keys, columns, self.date_column, self.order)
         versions = work.scratch.freeze(backfill.type2_from_extracts(extracts, dimension, tracked))
         numbered = with_surrogate_key(versions, dimension.surrogate_key, keys, wave=EXTRACT)
@@ -101,7 +94,7 @@ class Type3Backfill(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         columns = without(among(draft.schema.names, batch.columns), dimension.control_columns)
-        archive = _typed_like(batch, draft.schema, columns)
+        archive = typed_like(batch, draft.schema)
         extracts = Extracts.from_archive(archive, dimension.keys, columns, self.date_column, self.order)
         deleted = remove_all(draft)
         written = draft.append(backfill.type3_from_extracts(extracts, dimension))
@@ -136,7 +129,7 @@ class ChangeHistoryLoad(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         columns = without(draft.schema.names, dimension.control_columns)
-        changes = _typed_like(batch, draft.schema, columns)
+        changes = typed_like(batch, draft.schema)
         versions = backfill.type2_from_changes(changes, dimension, columns, self.changed_at, self.order)
         if among([dimension.surrogate_key], draft.schema.names):
             identity = [*dimension.keys, dimension.valid_from]

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from loadstone.audit import SUCCESS, Counts
 from loadstone.context import RunContext
-from loadstone.errors import Failure, Problem, abort_on
+from loadstone.errors import Failure, LoadAborted, Problem, abort_on
 from loadstone.functions.times import timestamp_literal
 from loadstone.plans.base import Load
 from loadstone.warehouse import Warehouse
 
 
-def check_loads(loads: Sequence[Load], warehouse: Warehouse, run: RunContext) -> None:
-    """Validate the settings, tables and columns of all loads, and raise all problems together."""
+def check_loads(loads: Sequence[Load], warehouse: Warehouse, run: RunContext, *, audit: bool = False) -> None:
+    """Validate the settings, tables and columns of all loads, and raise all problems together.
+
+    With ``audit``, each load that has problems is also logged as aborted.
+    """
     names = Counter(load.model_name for load in loads)
     problems = [
         Problem(Failure.INVALID_SETTING, f"{count} loads are named {name}")
@@ -27,8 +30,10 @@ def check_loads(loads: Sequence[Load], warehouse: Warehouse, run: RunContext) ->
         if count > 1
     ]
     for load in loads:
-        for problem in load.problems(warehouse, run):
-            problems.append(replace(problem, detail=f"{load.model_name}: {problem.detail}"))
+        found = load.problems(warehouse, run)
+        if found and audit:
+            load.audit_abort(warehouse, run, run.now(), LoadAborted(*found))
+        problems += [replace(problem, detail=f"{load.model_name}: {problem.detail}") for problem in found]
     abort_on(problems)
 
 
@@ -41,8 +46,9 @@ def run_loads(
     loads that completed for the date are skipped, unless ``rerun`` is set.
     """
     run = run.pinned()
-    check_loads(loads, warehouse, run)
     batch_id = f"business date {run.business_date}"
+    due = [load for load in loads if rerun or load.last_batch_id(warehouse) != batch_id]
+    check_loads(due, warehouse, run, audit=True)
     return {load.model_name: load.run(warehouse, run, batch_id, rerun=rerun) for load in loads}
 
 

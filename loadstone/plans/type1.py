@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadstone.audit import Counts
 from loadstone.context import parse_date
 from loadstone.errors import Failure
-from loadstone.functions.columns import without
+from loadstone.functions.columns import typed_like, without
 from loadstone.functions.times import date_literal
 from loadstone.operators.type1 import on_dates
 from loadstone.plans.base import Control, QueryLoad, Work, enforce, write_reconciled
@@ -34,7 +34,7 @@ class _DeleteThenInsert(QueryLoad):
 
     @abstractmethod
     def _change(self, batch: DataFrame, work: Work) -> Counts:
-        """Apply a batch that has the target's column names."""
+        """Apply a batch that has the target's column names and types."""
 
     def inspect(self, batch: DataFrame | None, check: Preflight) -> None:
         if batch is None or check.target is None:
@@ -46,7 +46,9 @@ class _DeleteThenInsert(QueryLoad):
             check.target_has(batch.columns)
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
-        return self._change(batch.toDF(*work.draft.schema.names) if self.by_position else batch, work)
+        schema = work.draft.schema
+        named = batch.toDF(*schema.names) if self.by_position else batch
+        return self._change(typed_like(named, schema), work)
 
     def _written(self, batch: DataFrame, work: Work) -> Written:
         written, is_intact = write_reconciled(work.draft, batch)
@@ -188,13 +190,13 @@ class DateRangeLoad(_DeleteThenInsert):
         days = [first + timedelta(n) for n in range((last - first).days + 1)]
         in_range = on_dates(self.date_column, first, last)
 
-        replaced = draft.take(self.date_column, days)
-        draft.append(replaced.where(~in_range))
+        deleted = self._per_date(draft.read().where(in_range))
+        remove_where(draft, in_range)
         batch = work.scratch.freeze(batch) if self.query else batch
         draft.append(batch.where(~in_range), REJECTS)
         written = draft.include(self._written(batch.where(in_range), work))
 
-        inserted, deleted = (self._per_date(rows.where(in_range)) for rows in (written.rows, replaced))
+        inserted = self._per_date(written.rows)
         by_date = {day: Counts(inserted.get(day, 0), 0, deleted.get(day, 0)) for day in days}
         return Counts(inserted=written.count, deleted=sum(deleted.values()), by_date=by_date)
 

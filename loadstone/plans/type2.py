@@ -149,8 +149,9 @@ class Type2Load(DimensionLoad):
         )
 
     def _open(self, versions: DataFrame, batch: DataFrame, work: Work, last_key: int) -> DataFrame:
-        pending = work.scratch.freeze(type2.awaiting_version(versions, batch, self.dimension))
-        return type2.open_versions(pending, self.dimension, timestamp_literal(work.run.load_ts), last_key)
+        pending = type2.awaiting_version(versions, batch, self.dimension, is_delta=not self._is_full)
+        start = timestamp_literal(work.run.load_ts)
+        return type2.open_versions(work.scratch.freeze(pending), self.dimension, start, last_key)
 
     def _store_versions(self, batch: DataFrame, work: Work, last_key: int) -> Counts:
         draft, dimension = work.draft, self.dimension

@@ -5,12 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from loadstone.audit import Counts
-from loadstone.functions.columns import fields_of, without
+from loadstone.functions.columns import typed_like, without
 from loadstone.operators import type3
-from loadstone.operators.type1 import align
 from loadstone.operators.type2 import INSERTED, UPDATED, action_counts
 from loadstone.operators.type3 import Type3Dimension
 from loadstone.plans.base import QueryLoad, Work, enforce, unique_keys
@@ -56,8 +54,7 @@ class Type3Load(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         draft.add_columns(dimension.missing_history(draft.schema))
-        values = batch.drop(*dimension.control_columns)
-        batch = work.scratch.freeze(align(values, StructType(fields_of(draft.schema, values.columns))))
+        batch = work.scratch.freeze(typed_like(batch.drop(*dimension.control_columns), draft.schema))
         enforce(unique_keys(batch, dimension.keys))
 
         rows = type3.apply_batch(draft.take_all(), batch, dimension, work.run.business_date)

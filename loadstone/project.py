@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
+from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +77,10 @@ class WarehouseSettings:
     audit_table: str = "etl_audit"
     time_zone: str = "UTC"
 
+    def __post_init__(self):
+        if self.time_zone not in available_timezones():
+            raise ValueError(f"{self.time_zone!r} is not a time zone")
+
 
 @dataclass(frozen=True)
 class TableDefinition:

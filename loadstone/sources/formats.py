@@ -10,7 +10,7 @@ Every format yields the declared columns together with
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,7 @@ from loadstone.functions.parsing import (
     parse_json_members,
     parse_text,
 )
-from loadstone.sources.scratch import Scratch, as_schema
+from loadstone.sources.scratch import Scratch, as_schema, freeze
 from loadstone.sources.stages import FILE_MODIFIED, FILE_NAME, SPLIT_START, Stage, StagedFiles
 
 FILE_LINE = "file_line"
@@ -110,19 +110,7 @@ class LineFormat(FileFormat):
         return stage.open("text", options={"lineSep": "\n"})
 
     def records(self, files: StagedFiles, schema: StructType, scratch: Scratch) -> DataFrame:
-        lines = scratch.freeze(self._parsed_lines(files, schema))
-        sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("_lines"))
-        # One row for each further split of a large file: no more than the job has input tasks.
-        offsets = _with_lines_before(sizes).where("_before > 0").drop("_lines")
-        numbered = lines.where("_is_record").join(F.broadcast(offsets), _SPLIT, "left")
-        return numbered.select(
-            *schema.names,
-            FILE_NAME,
-            FILE_MODIFIED,
-            (F.zeroifnull("_before") + F.col("_line")).alias(FILE_LINE),
-            REJECT_REASON,
-            RAW_RECORD,
-        )
+        return self._numbered_records(self._parsed_lines(files, schema), scratch.freeze)
 
     def validate(self, stage: Stage, schema: StructType | str) -> DataFrame:
         """Judge a stage's files without loading them.
@@ -132,57 +120,56 @@ class LineFormat(FileFormat):
         """
         schema = as_schema(schema)
         files = self.open(stage, schema)
-        reason = F.col(REJECT_REASON)
-        tallies = {
-            "good_records": F.col("_is_record") & reason.isNull(),
-            "malformed": reason == MALFORMED,
-            "bad_values": reason == BAD_VALUE,
-        }
-        splits = (
-            self._parsed_lines(files, schema)
-            .groupBy(*_SPLIT)
+        verdicts = self._parsed_lines(files, schema).drop(*schema.names, RAW_RECORD)
+        records = self._numbered_records(verdicts, freeze)
+        line, reason = F.col(FILE_LINE), F.col(REJECT_REASON)
+        return (
+            records.unionByName(files.listing(), allowMissingColumns=True)
+            .groupBy(FILE_NAME)
             .agg(
-                F.count("*").alias("_lines"),
-                F.min(F.when(reason.isNotNull(), F.col("_line"))).alias("_first_bad"),
-                *[F.count_if(holds).alias(name) for name, holds in tallies.items()],
+                F.count_if(line.isNotNull() & reason.isNull()).alias("good_records"),
+                F.count_if(reason == MALFORMED).alias("malformed"),
+                F.count_if(reason == BAD_VALUE).alias("bad_values"),
+                F.min(F.when(reason.isNotNull(), line)).alias("first_bad_line"),
             )
         )
-        every_file = _with_lines_before(splits).unionByName(files.listing(), allowMissingColumns=True)
-        return every_file.groupBy(FILE_NAME).agg(
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in tallies],
-            F.min(F.col("_before") + F.col("_first_bad")).alias("first_bad_line"),
-        )
 
     def _parsed_lines(self, files: StagedFiles, schema: StructType) -> DataFrame:
-        """All lines, each with its number ``_line`` in its split and whether it ``_is_record``."""
+        """Every line judged as a record, with a ``_serial`` that counts up within its split."""
         text, fields = F.col("_text"), F.col("_fields")
-        in_read_order = Window.partitionBy(*_SPLIT).orderBy("_read")
-        numbered = files.rows.select(
+        carriage_return = F.col("value").endswith("\r").cast("int")
+        lines = files.rows.select(
             *_SPLIT,
             FILE_MODIFIED,
-            F.left("value", F.length("value") - F.col("value").endswith("\r").cast("int")).alias("_text"),
-            F.monotonically_increasing_id().alias("_read"),
-        ).withColumn("_line", F.row_number().over(in_read_order))
-
-        is_record = (text != "") & ((F.col(SPLIT_START) > 0) | (F.col("_line") > self.skip_header))
-        typed = numbered.withColumn("_fields", F.when(is_record, self._cut(text, schema))).withColumns(
+            F.left("value", F.length("value") - carriage_return).alias("_text"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
+        typed = lines.withColumn("_fields", self._cut(text, schema)).withColumns(
             {column.name: self._convert(fields[n], column) for n, column in enumerate(schema)}
         )
         lost_value = any_of(
             fields[n].isNotNull() & F.col(name).isNull() for n, name in enumerate(schema.names)
         )
-        reason = F.when(is_record & fields.isNull(), MALFORMED).when(lost_value, BAD_VALUE)
-        verdict = {
-            "_is_record": is_record,
-            REJECT_REASON: reason,
-            RAW_RECORD: F.when(reason.isNotNull(), text),
-        }
-        return typed.withColumns(verdict).drop("_text", "_read", "_fields")
-
-
-def _with_lines_before(splits: DataFrame) -> DataFrame:
-    so_far = F.sum("_lines").over(Window.partitionBy(FILE_NAME).orderBy(SPLIT_START))
-    return splits.withColumn("_before", so_far - F.col("_lines"))
+        reason = F.when(fields.isNull(), MALFORMED).when(lost_value, BAD_VALUE)
+        verdict = {REJECT_REASON: reason, RAW_RECORD: F.when(reason.isNotNull(), text), "_empty": text == ""}
+        return typed.withColumns(verdict).drop("_text", "_fields")
+
+    def _numbered_records(self, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Turn serials into line numbers, then drop header lines and empty lines.
+
+        Serials hold only for one reading, so the lines are stored first. The offsets have one row
+        per split; once their size is known, Spark can broadcast them and shuffles no line.
+        """
+        lines = store(lines)
+        splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
+        last_line = F.sum("_lines").over(Window.partitionBy(FILE_NAME).orderBy(SPLIT_START))
+        offsets = store(splits.select(*_SPLIT, (last_line - F.col("_last")).alias("_offset")))
+        return (
+            lines.join(offsets, _SPLIT)
+            .withColumn(FILE_LINE, F.col("_serial") + F.col("_offset"))
+            .where(~F.col("_empty") & (F.col(FILE_LINE) > self.skip_header))
+            .drop(SPLIT_START, "_serial", "_offset", "_empty")
+        )
 
 
 @dataclass(frozen=True, kw_only=True)

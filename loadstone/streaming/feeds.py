@@ -7,7 +7,8 @@ target's rows, so a batch that is replayed after a stop is recognised and change
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -61,25 +62,32 @@ class Feed:
     checkpoint: str | None = None
 
     def start(
-        self, warehouse: Warehouse, run: RunContext, interval: str | None = None
+        self, warehouse: Warehouse, new_run: Callable[[], RunContext], interval: str | None = None
     ) -> StreamingQuery:
-        """Start or resume. Poll at an interval such as '1 minute', or else stop once caught up."""
+        """Start or resume the stream.
+
+        Args:
+            warehouse: The tables.
+            new_run: Gives each micro-batch its run, so that the business date can move on.
+            interval: How often to poll, such as '1 minute'. Without it, stop once caught up.
+        """
         table = warehouse.table(self.load.target)
         checkpoint = self.checkpoint or f"{table.folder.uri}/streams/{self.load.model_name}"
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         source = self.load.sources[0]
 
         def apply(rows: DataFrame, number: int) -> None:
-            view, batch_id = warehouse.with_rows(source, rows), f"{checkpoint} batch {number}"
-            numbered = replace(run, invocation_id=f"{run.invocation_id}#{number}")
+            # Batches are numbered per checkpoint, and the query's id lasts as long as that does.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            view, batch_id = warehouse.with_rows(source, rows), f"stream {query_id} batch {number}"
             if self.delivered_at:
-                run_deliveries(self.load, view, numbered, source, self.delivered_at, batch_id)
+                run_deliveries(self.load, view, new_run(), source, self.delivered_at, batch_id)
             else:
-                self.load.run(view, numbered, batch_id)
+                self.load.run(view, new_run(), batch_id)
 
         writer = self.stream.writeStream.foreachBatch(apply).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()
 
-    def catch_up(self, warehouse: Warehouse, run: RunContext) -> None:
+    def catch_up(self, warehouse: Warehouse, new_run: Callable[[], RunContext]) -> None:
         """Load everything that has arrived since the last time, then return."""
-        self.start(warehouse, run).awaitTermination()
+        self.start(warehouse, new_run).awaitTermination()

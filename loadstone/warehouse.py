@@ -88,12 +88,14 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) ->
     """
     if not tables:
         return spark.sql(text)
+    # The views are global because a micro-batch belongs to its stream's own session.
+    database = spark.conf.get("spark.sql.globalTempDatabase")
     views = {name: f"source_{uuid.uuid4().hex}" for name in tables}
     try:
         for name, view in views.items():
-            tables[name].createTempView(view)
-        bindings = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+            tables[name].createGlobalTempView(view)
+        bindings = ", ".join(f"`{name}` AS (SELECT * FROM {database}.{view})" for name, view in views.items())
         return spark.sql(f"WITH {bindings} SELECT * FROM (\n{text.strip().removesuffix(';')}\n)")
     finally:
         for view in views.values():
-            spark.catalog.dropTempView(view)
+            spark.catalog.dropGlobalTempView(view)

@@ -169,9 +169,12 @@ def test_files_are_purged_only_after_their_rows_are_stored(spark, warehouse, run
         load.run(warehouse, run)
     assert stage.listing().count() == 2
     replace(load, max_rejects=1).run(warehouse, run)
+    assert stage.listing().isEmpty()
+    put(stage, ("a/1", "7", day(2)))
+    load.run(warehouse, run)
     put(stage, ("b", "2", day(2)))
     status = file_jobs.file_status(warehouse, "t", stage)
-    assert bag(status) == bag([("a/1", 1, 1, False), ("a/empty", 1, 0, False), ("b", 0, 0, True)])
+    assert bag(status) == bag([("a/1", 1, 1, True), ("a/empty", 1, 0, False), ("b", 0, 0, True)])
 
 
 def test_all_problems_of_a_file_load_are_reported_together(spark, tmp_path, warehouse, run):
@@ -185,6 +188,12 @@ def test_all_problems_of_a_file_load_are_reported_together(spark, tmp_path, ware
             stage.manifest()
 
 
+def test_an_empty_stage_can_be_allowed(spark, warehouse):
+    stage = InternalStage(spark)
+    assert file_jobs.load_raw_lines(warehouse, stage, purge="Y").isEmpty()
+    assert file_jobs.file_status(warehouse, "raw_lines", stage).isEmpty()
+
+
 def test_the_manifest_lists_empty_files_and_whole_seconds(awkward_spark):
     files = [("a b/é.gz", "é\r\n", datetime(2024, 10, 6, 2, 15, 7, 999_999)), ("empty", "", day(1))]
     assert bag(put(InternalStage(awkward_spark), *files).manifest()) == bag(

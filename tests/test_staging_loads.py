@@ -112,6 +112,8 @@ def test_a_sequence_is_validated_before_anything_is_loaded(warehouse, table, run
     with pytest.raises(LoadAborted, match="(?s)2 loads are named t.*u: table u.*nope"):
         run_loads(loads, offer(warehouse, [(1, "a")], SCHEMA), run)
     assert bag(table.read()) == bag([(0, "old")])
+    aborts = [("u", Failure.TARGET_MISSING), ("t", Failure.SCHEMA_MISMATCH)]
+    assert audit_trail(warehouse, "model_name", "audit_chk_desc") == aborts
 
 
 def test_a_failure_stops_later_loads_and_a_restart_skips_completed_ones(warehouse, table, run):

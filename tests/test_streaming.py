@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from loadstone.jobs import streams
 from loadstone.jobs.common import open_warehouse, table_path, tonight
 from loadstone.jobs.type2 import CHANGE_FEED_LOAD
 from loadstone.streaming.feeds import Feed, parquet_stream
+from loadstone.streaming.loads import AppendOnce
 from tests.helpers import audit_trail, bag
 from tests.sample_tables import fetch
 
@@ -28,7 +30,7 @@ def fail_after_first_write(feed: Feed, warehouse) -> None:
     """The batch is stored but Spark does not record it as done, so it will be replayed."""
     log, warehouse.audit = warehouse.audit, UnreachableLog(warehouse.audit.table)
     with pytest.raises(StreamingQueryException, match="unreachable"):
-        feed.catch_up(warehouse, tonight())
+        feed.catch_up(warehouse, tonight)
     warehouse.audit = log
 
 
@@ -54,9 +56,9 @@ def test_shuffled_files_a_replay_and_a_restart(spark, harsh_tables, tmp_path, lo
     for file in early:
         shutil.copy(file, tmp_path)
     fail_after_first_write(feed, warehouse)
-    feed.catch_up(warehouse, tonight())
+    feed.catch_up(warehouse, tonight)
     shutil.copy(late, tmp_path)
-    polling = feed.start(warehouse, tonight(), interval="100 milliseconds")
+    polling = feed.start(warehouse, tonight, interval="100 milliseconds")
     polling.processAllAvailable()
     polling.stop()
 
@@ -77,11 +79,23 @@ def test_deliveries_apply_once_each_and_one_from_the_past_stops_the_stream(spark
     pq.write_table(changes.filter(pc.field("batch_ts") < times[4]), tmp_path / "early.parquet")
     fail_after_first_write(feed, warehouse)
     pq.write_table(changes.filter(pc.field("batch_ts") >= times[4]), tmp_path / "late.parquet")
-    feed.catch_up(warehouse, tonight())
+    feed.catch_up(warehouse, tonight)
     expected = bag(fetch(harsh_tables, streams.STREAM_SCD2_DELTA_SQL))
     assert bag(warehouse.read("customer_dim2").drop("hash_key")) == expected
     assert audit_trail(warehouse, "model_status") == len(times) * [("SUCCESS",)]
 
     pq.write_table(changes.filter(pc.field("batch_ts") == times[0]), tmp_path / "stale.parquet")
     with pytest.raises(StreamingQueryException, match="PRECEDES"):
-        feed.catch_up(warehouse, tonight())
+        feed.catch_up(warehouse, tonight)
+
+
+def test_a_sql_model_over_a_stream_and_a_checkpoint_that_is_replaced(spark, warehouse, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    table = warehouse.table("t").create("id bigint, twice bigint")
+    load = AppendOnce(target="t", sources=["new"], query="SELECT *, id * 2 AS twice FROM new", record_id="id")
+    for number in (1, 2):
+        pq.write_table(pa.table({"id": [number, number]}), folder / f"{number}.parquet")
+        stream = parquet_stream(spark, str(folder), "id bigint")
+        Feed(stream, load, checkpoint=str(tmp_path / f"checkpoint-{number}")).catch_up(warehouse, tonight)
+    assert bag(table.read()) == bag([(1, 2), (2, 4)])
