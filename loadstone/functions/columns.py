@@ -33,30 +33,30 @@ def fields_of(schema: StructType, names: Sequence[str]) -> list[StructField]:
     return [by_name[name.lower()] for name in names]
 
 
-def conformed(rows: DataFrame, schema: Iterable[StructField]) -> list[Column]:
-    """The projection that gives rows a schema by name; columns that they lack become null."""
-    return [
-        (F.col(field.name) if among([field.name], rows.columns) else F.lit(None))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in schema
-    ]
-
-
 def typed_like(rows: DataFrame, schema: StructType) -> DataFrame:
     """Cast the columns that rows share with a schema, so they compare and hash as they will be stored."""
-    shared = among(schema.names, rows.columns)
-    return rows.withColumns({name: F.col(name).cast(schema[name].dataType) for name in shared})
+    held = {field.name: field.dataType for field in rows.schema}
+    shared = [schema[name] for name in among(schema.names, held)]
+    casts = {f.name: F.col(f.name).cast(f.dataType) for f in shared if held.get(f.name) != f.dataType}
+    return rows.withColumns(casts) if casts else rows
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows with exactly a schema's columns, matched by name. Those that they lack become null."""
+    rows = typed_like(rows, schema)
+    if lacking := without(schema.names, rows.columns):
+        rows = rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in lacking})
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    """The conjunction of one or more conditions."""
+    return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
 
 
 def none_null(names: Iterable[str]) -> Column:
@@ -66,7 +66,7 @@ def none_null(names: Iterable[str]) -> Column:
 
 def same_values(names: Iterable[str], other: Column) -> Column:
     """Whether the struct ``other`` exists and equals the row in these columns; null equals null."""
-    return other.isNotNull() & all_of(F.col(name).eqNullSafe(other[name]) for name in names)
+    return all_of([other.isNotNull(), *(F.col(name).eqNullSafe(other[name]) for name in names)])
 
 
 def yes_no(condition: Column) -> Column:

@@ -73,17 +73,15 @@ def row_hash(schema: T.StructType, names: Sequence[str]) -> Column:
     Each value is written with its length, as in ``1:7|N|0:`` for 7, null and empty text, so no
     value can pass for a null or for a column boundary.
     """
+    # Looking short lengths up instead of printing them saves about a quarter of the time.
+    short_forms = F.split(F.lit(" ".join(f"{length}:" for length in range(_SHORT_TEXT))), " ")
+    separator, colon, null_mark, nothing = map(F.lit, (SEPARATOR, ":", NULL_MARK, ""))
     parts = []
-    for position, text in enumerate(_texts(schema, names)):
-        parts += [_lead_in(F.length(text), SEPARATOR if position else ""), F.coalesce(text, F.lit(""))]
-    return F.md5(F.concat(*parts))
-
-
-def _lead_in(length: Column, separator: str) -> Column:
-    """What precedes a value. Looking short lengths up instead of printing them saves a quarter."""
-    printed = F.split(F.lit(" ".join(f"{separator}{n}:" for n in range(_SHORT_TEXT))), " ")
-    long_form = F.concat(F.lit(separator), length.cast("string"), F.lit(":"))
-    return F.coalesce(F.get(printed, length), long_form, F.lit(separator + NULL_MARK))
+    for text in _texts(schema, names):
+        length = F.length(text)
+        lead_in = F.coalesce(F.get(short_forms, length), F.concat(length, colon), null_mark)
+        parts += [separator, lead_in, F.coalesce(text, nothing)]
+    return F.md5(F.concat(*parts[1:]))
 
 
 def concat_hash(schema: T.StructType, names: Sequence[str]) -> Column:

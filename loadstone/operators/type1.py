@@ -39,7 +39,7 @@ def align(batch: DataFrame, schema: StructType, *, by_position: bool = False) ->
         batch = batch.toDF(*schema.names)
     elif unknown := without(batch.columns, schema.names):
         raise ValueError(f"the target has no columns {unknown}")
-    return batch.select(*conformed(batch, schema))
+    return conformed(batch, schema)
 
 
 def insert(target: DataFrame, batch: DataFrame, *, by_position: bool = False) -> DataFrame:

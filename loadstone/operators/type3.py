@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -87,7 +87,7 @@ def shift_history(
     """
     incoming = F.col("_incoming")
 
-    def changed(names: Sequence[str]):
+    def changed(names: Sequence[str]) -> Column:
         return incoming.isNotNull() & ~same_values(names, incoming)
 
     any_changed = changed(dimension.tracked)
@@ -109,7 +109,7 @@ def new_members(
     """Target rows for the batch keys that the target lacks, with null history."""
     unseen = unmatched(batch, target, dimension.keys, nulls_match=True)
     dated = unseen.withColumn(dimension.update_date, date_literal(run_date))
-    return dated.select(*conformed(dated, target.schema), F.lit(INSERTED).alias(ACTION))
+    return conformed(dated, target.schema).withColumn(ACTION, F.lit(INSERTED))
 
 
 def apply_batch(

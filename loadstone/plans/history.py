@@ -242,7 +242,7 @@ class InferMembers(QueryLoad):
         stored = draft.read()
         unknown = orphans(named, stored, keys)
         placeholders = open_versions(
-            unknown.select(*conformed(unknown, stored.drop(dimension.surrogate_key).schema)),
+            conformed(unknown, stored.drop(dimension.surrogate_key).schema),
             dimension,
             F.col(dimension.valid_from),
             greatest_key(stored, dimension.surrogate_key),

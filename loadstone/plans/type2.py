@@ -30,6 +30,7 @@ from loadstone.sources.tables import Draft
 DELTA, FULL = "DELTA", "FULL"
 
 _LOADED_THROUGH = "loaded_through"
+_LAST_KEY = "last_surrogate_key"
 
 
 def loaded_through(draft: Draft) -> datetime | None:
@@ -122,7 +123,9 @@ class Type2Load(DimensionLoad):
             raise LoadAborted(Problem(Failure.EMPTY_SOURCE, detail))
         enforce(unique_keys(batch, dimension.keys))
 
-        counts = self._store_versions(batch, work, greatest_key(draft.read(), dimension.surrogate_key))
+        last_key = self._last_key(draft)
+        counts = self._store_versions(batch, work, last_key)
+        draft.notes[_LAST_KEY] = {"version": draft.version + 1, "key": last_key + counts.inserted}
 
         active = draft.read().where(dimension.is_active())
         compared = [*dimension.keys, *self._tracked(draft.schema)]
@@ -142,6 +145,13 @@ class Type2Load(DimensionLoad):
             raise LoadAborted(Problem(Failure.BACKDATED, f"{load_ts} is before {latest}"))
         set_loaded_through(draft, load_ts)
 
+    def _last_key(self, draft: Draft) -> int:
+        """The previous load's note spares scanning the history, unless the table has changed since."""
+        note = draft.notes.get(_LAST_KEY, {})
+        if note.get("version") == draft.version:
+            return note["key"]
+        return greatest_key(draft.read(), self.dimension.surrogate_key)
+
     def _close(self, versions: DataFrame, batch: DataFrame, work: Work) -> DataFrame:
         tracked = self._tracked(work.draft.schema)
         return type2.close_versions(

@@ -17,9 +17,9 @@ records, which become visible in the same step. Published folders are never chan
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -78,13 +78,18 @@ class _Section:
 
 @dataclass(frozen=True)
 class Written:
-    """The outcome of a write: the rows as read back, and what was measured on the way out."""
+    """The outcome of a write: its new folders, and what was measured on the way out."""
 
-    rows: DataFrame
     count: int
     metrics: Mapping[str, object]
     section: str
     folders: tuple[str, ...]
+    _read: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as read back."""
+        return self._read()
 
 
 class Draft:
@@ -216,7 +221,7 @@ class Draft:
         observation = Observation()
         aggregates = {"_count": F.count("*"), **(metrics or {})}
         observed = rows.observe(observation, *[agg.alias(name) for name, agg in aggregates.items()])
-        stored = observed.select(*conformed(rows, layout.schema))
+        stored = conformed(observed, layout.schema)
         if layout.sliced_by:
             label = F.concat(F.lit(f"{layout.sliced_by}-"), F.col(layout.sliced_by).cast("string"))
             stored.withColumn(_SLICE, label).write.partitionBy(_SLICE).parquet(folder.uri)
@@ -230,7 +235,7 @@ class Draft:
             folder.discard()
             added = []
         new = replace(layout, adopted=None, folders=tuple(added))
-        return Written(self._read(section, new), measured["_count"], measured, section, new.folders)
+        return Written(measured["_count"], measured, section, new.folders, lambda: self._read(section, new))
 
     def publish(self) -> None:
         """Make the draft the table's current state, all sections at once."""
