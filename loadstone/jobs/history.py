@@ -21,26 +21,28 @@ from loadstone.jobs.common import (
     loaded,
     open_warehouse,
     read,
+    tonight,
 )
 from loadstone.operators import timeline
 from loadstone.operators.joins import attach
 from loadstone.operators.keys import greatest_key, latest_per_key
 from loadstone.operators.lookup import with_version_at
 from loadstone.operators.type3 import Type3Dimension
+from loadstone.plans.facts import InferMembers, KeyedFactLoad, RekeyFacts
 from loadstone.plans.history import (
     KEY_MAP,
     ChangeHistoryLoad,
     CompactHistory,
-    InferMembers,
     Rollback,
     Type2Backfill,
     Type3Backfill,
 )
-from loadstone.plans.staging import StagingLoad
+from loadstone.warehouse import Warehouse
 
 HISTORY_START = date(2024, 7, 1)
 MONTH_STARTS = [datetime(2024, month, 1) for month in (8, 9, 10, 11)]
 ROLLBACK_CUT_OFF = datetime(2024, 11, 1)
+COMPACTION = CompactHistory(target="customer_dim2", dimension=CUSTOMER_VERSIONS, tracked=["c_mktsegment"])
 
 _VALIDITY = ["active_ind", "valid_from_ts", "valid_to_ts"]
 _BY_VERSION = "PARTITION BY c_custkey ORDER BY valid_from_ts, customer_sk"
@@ -164,12 +166,9 @@ SCD2_ROLLBACK_SQL = f"""
 def scd2_compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the dimension to its changes of segment, and count the versions behind each row."""
     warehouse = open_warehouse(spark, data_dir, "customer_dim2")
-    load = CompactHistory(
-        target="customer_dim2", dimension=CUSTOMER_VERSIONS, tracked=["c_mktsegment"]
-    )
-    compacted = loaded(warehouse, load).select("customer_sk", "c_custkey", "c_mktsegment", *_VALIDITY)
+    compacted = loaded(warehouse, COMPACTION).select("customer_sk", "c_custkey", "c_mktsegment", *_VALIDITY)
     absorbed = (
-        warehouse.table(load.target)
+        warehouse.table(COMPACTION.target)
         .read(KEY_MAP)
         .groupBy(F.col(timeline.SURVIVING_KEY).alias("customer_sk"))
         .agg(F.count("*").alias("version_count"))
@@ -177,7 +176,7 @@ def scd2_compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.join(absorbed, "customer_sk")
 
 
-SCD2_COMPACT_HISTORY_SQL = f"""
+_CHAINS = f"""
     WITH marked AS (
         SELECT *, (lag(valid_to_ts) OVER history = valid_from_ts
             AND lag(c_mktsegment) OVER history IS NOT DISTINCT FROM c_mktsegment) IS NOT TRUE AS head
@@ -185,6 +184,9 @@ SCD2_COMPACT_HISTORY_SQL = f"""
     chained AS (
         SELECT *, count_if(head) OVER history AS chain, row_number() OVER history AS n
         FROM marked WINDOW history AS ({_BY_VERSION}))
+"""
+SCD2_COMPACT_HISTORY_SQL = f"""
+    {_CHAINS}
     SELECT arg_min(customer_sk, n) AS customer_sk, c_custkey, c_mktsegment,
         arg_max(active_ind, n) AS active_ind, min(valid_from_ts) AS valid_from_ts,
         arg_max_null(valid_to_ts, n) AS valid_to_ts, count(*) AS version_count
@@ -271,21 +273,25 @@ SCD2_DAILY_BALANCES_SQL = f"""
 """
 
 
-def _keyed_records(ledger: DataFrame, versions: DataFrame) -> DataFrame:
-    records = distinct_records(ledger, "c_custkey", "txn_ts")
-    wanted = ["customer_sk", "c_mktsegment"]
-    return with_version_at(records, versions, CUSTOMER_VERSIONS, "txn_ts", wanted)
+def _store_keyed_records(warehouse: Warehouse) -> DataFrame:
+    warehouse.table("txn_keyed").create(
+        "record_id bigint, c_custkey bigint, txn_ts timestamp_ntz, customer_sk bigint, c_mktsegment string"
+    )
+    load = KeyedFactLoad(
+        target="txn_keyed",
+        sources=["txn_stg"],
+        query=lambda ledger: distinct_records(ledger, "c_custkey", "txn_ts"),
+        versions="customer_dim2",
+        dimension=CUSTOMER_VERSIONS,
+        happened_at="txn_ts",
+        looked_up=["customer_sk", "c_mktsegment"],
+    )
+    return loaded(warehouse, load)
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each ledger record with the customer version that was valid when it happened."""
-    warehouse = open_warehouse(spark, data_dir)
-    warehouse.table("txn_keyed").create(
-        "record_id bigint, c_custkey bigint, txn_ts timestamp_ntz, customer_sk bigint, "
-        "c_mktsegment string"
-    )
-    sources = ["txn_stg", "customer_dim2"]
-    return loaded(warehouse, StagingLoad(target="txn_keyed", sources=sources, query=_keyed_records))
+    return _store_keyed_records(open_warehouse(spark, data_dir))
 
 
 FACT_KEY_LOOKUP_SQL = f"""
@@ -297,6 +303,24 @@ FACT_KEY_LOOKUP_SQL = f"""
 """
 
 
+def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key the ledger's records, compact the dimension, and point the records at the surviving versions."""
+    warehouse = open_warehouse(spark, data_dir, COMPACTION.target)
+    _store_keyed_records(warehouse)
+    COMPACTION.run(warehouse, tonight())
+    return loaded(warehouse, RekeyFacts(target="txn_keyed", versions=COMPACTION.target, column="customer_sk"))
+
+
+FACT_REKEY_SQL = f"""
+    {_CHAINS},
+    moves AS (
+        SELECT customer_sk, first(customer_sk) OVER (PARTITION BY c_custkey, chain ORDER BY n) AS survivor
+        FROM chained)
+    SELECT record_id, c_custkey, txn_ts, survivor AS customer_sk, c_mktsegment
+    FROM ({FACT_KEY_LOOKUP_SQL}) LEFT JOIN moves USING (customer_sk)
+"""
+
+
 def revenue_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the transactions by their customer's region at the time of sale and by the region now."""
     versions = read(spark, data_dir, "customer_dim2")

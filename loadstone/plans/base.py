@@ -29,7 +29,7 @@ from loadstone.functions.hashing import checksum, row_digest
 from loadstone.operators.integrity import repeated_keys, row_counts
 from loadstone.operators.stamps import STAMPS
 from loadstone.plans.preflight import Preflight
-from loadstone.sources.scratch import Scratch
+from loadstone.sources.scratch import scratch_scope
 from loadstone.sources.tables import Draft, Written
 from loadstone.warehouse import Warehouse, run_sql
 
@@ -40,12 +40,11 @@ RECEIPTS = "receipts"
 
 @dataclass(frozen=True)
 class Work:
-    """What a load works with: the run, the draft of its target, and scratch space."""
+    """What a load works with: the tables, the run, and the draft of its target."""
 
     warehouse: Warehouse
     run: RunContext
     draft: Draft
-    scratch: Scratch
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -80,7 +79,8 @@ class Load(ABC):
     def problems(self, warehouse: Warehouse, run: RunContext) -> list[Problem]:
         """Why the load would be refused before it touches any data."""
         check = Preflight(warehouse, run.pinned(), self.target)
-        self.prepare(check)
+        with scratch_scope():
+            self.prepare(check)
         return check.problems
 
     def last_batch_id(self, warehouse: Warehouse) -> str | None:
@@ -132,11 +132,11 @@ class Load(ABC):
     def _store(
         self, warehouse: Warehouse, run: RunContext, started: datetime, batch_id: str | None
     ) -> tuple[Counts, list[AuditEntry]]:
-        with warehouse.table(self.target).draft() as draft, Scratch(warehouse.spark) as scratch:
+        with warehouse.table(self.target).draft() as draft, scratch_scope():
             check = Preflight(warehouse, run, self.target)
             prepared = self.prepare(check)
             abort_on(check.problems)
-            counts = self.write(prepared, Work(warehouse, run, draft, scratch))
+            counts = self.write(prepared, Work(warehouse, run, draft))
             entries = [
                 AuditEntry.ending_now(replace(run, run_date=day), self.model_name, started, part)
                 for day, part in (counts.by_date or {run.business_date: counts}).items()

@@ -90,7 +90,7 @@ class FileLoad(Load):
         if not files.names:
             return Counts()
 
-        records = self._format.records(files, self._file_schema(draft.schema), work.scratch)
+        records = self._format.records(files, self._file_schema(draft.schema))
         records = records.withColumn(RUN_NO, F.lit(run_no))
         is_good = F.col(REJECT_REASON).isNull()
         bad = records.where(~is_good).select(RUN_NO, FILE_NAME, FILE_LINE, REJECT_REASON, RAW_RECORD)

@@ -10,26 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.audit import Counts
-from loadstone.errors import Failure
-from loadstone.functions.columns import among, conformed, none_null, typed_like, without
-from loadstone.functions.times import timestamp_literal
+from loadstone.functions.columns import among, typed_like, without
 from loadstone.operators import backfill, timeline
 from loadstone.operators.backfill import EXTRACT, Extracts
-from loadstone.operators.integrity import orphans
-from loadstone.operators.keys import greatest_key, with_surrogate_key
-from loadstone.operators.type2 import UPDATED, Dimension, action_counts, open_versions
+from loadstone.operators.joins import attach, matching
+from loadstone.operators.keys import with_surrogate_key
+from loadstone.operators.type2 import UPDATED, Dimension, action_counts
 from loadstone.operators.type3 import Type3Dimension
-from loadstone.plans.base import RECEIPTS, Control, Load, QueryLoad, Work, enforce
-from loadstone.plans.housekeeping import remove_all
+from loadstone.plans.base import RECEIPTS, Load, QueryLoad, Work, enforce
+from loadstone.plans.housekeeping import remove_all, remove_keys
 from loadstone.plans.preflight import Preflight
 from loadstone.plans.type2 import (
     DimensionLoad,
     active_rows_match,
     loaded_through,
+    reserve_surrogate_keys,
     set_loaded_through,
 )
-from loadstone.sources.tables import REJECTS
+from loadstone.sources.scratch import freeze
+from loadstone.sources.tables import REJECTS, Draft
 
+CHANGES = "changes"
 KEY_MAP = "key_map"
 
 
@@ -59,7 +60,7 @@ class Type2Backfill(DimensionLoad):
         columns, tracked = self._business_schema(draft.schema).names, self._tracked(draft.schema)
         archive = typed_like(batch, draft.schema)
         extracts = Extracts.from_archive(archive, keys, columns, self.date_column, self.order)
-        versions = work.scratch.freeze(backfill.type2_from_extracts(extracts, dimension, tracked))
+        versions = freeze(backfill.type2_from_extracts(extracts, dimension, tracked))
         numbered = with_surrogate_key(versions, dimension.surrogate_key, keys, wave=EXTRACT)
 
         deleted = remove_all(draft)
@@ -103,10 +104,12 @@ class Type3Backfill(QueryLoad):
 
 @dataclass(frozen=True, kw_only=True)
 class ChangeHistoryLoad(QueryLoad):
-    """Rebuild type 2 history from a change log, dated by the time of each change.
+    """Merge changes into type 2 history that is dated by the time of change, not of loading.
 
-    Changes without a time replace the target's ``rejects`` section. Versions are numbered afresh
-    if the target has the dimension's surrogate key column.
+    The batch is added to the target's ``changes`` section, and the history of its keys is derived
+    anew from there. So a late change falls into its true place, whatever the order of batches. If
+    the target has the surrogate key column, a version keeps its key as long as its start stands.
+    The replaced versions count as deleted. Changes without a time go to ``rejects``.
 
     Attributes:
         dimension: The target's key and control columns.
@@ -129,17 +132,28 @@ class ChangeHistoryLoad(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         columns = without(draft.schema.names, dimension.control_columns)
-        changes = typed_like(batch, draft.schema)
+        is_timed = F.col(self.changed_at).isNotNull()
+        draft.append(batch.where(~is_timed), REJECTS)
+        needed = batch.where(is_timed).select(*columns, *without([self.changed_at, *self.order], columns))
+        earlier = draft.read(CHANGES) if draft.has(CHANGES) else None
+        changes = arrived = draft.append(typed_like(needed, draft.schema), CHANGES).rows
+        if earlier is not None:
+            changes = arrived.union(matching(earlier, arrived, dimension.keys, nulls_match=True))
+
         versions = backfill.type2_from_changes(changes, dimension, columns, self.changed_at, self.order)
         if among([dimension.surrogate_key], draft.schema.names):
-            identity = [*dimension.keys, dimension.valid_from]
-            versions = with_surrogate_key(work.scratch.freeze(versions), dimension.surrogate_key, identity)
-
-        deleted = remove_all(draft)
-        draft.clear(REJECTS)
-        draft.append(batch.where(F.col(self.changed_at).isNull()), REJECTS)
+            versions = self._numbered(versions, draft)
+        deleted = remove_keys(draft, arrived, dimension.keys, nulls_match=True)
         return Counts(inserted=draft.append(versions, spans_slices=False).count, deleted=deleted)
 
+    def _numbered(self, versions: DataFrame, draft: Draft) -> DataFrame:
+        key, identity = self.dimension.surrogate_key, [*self.dimension.keys, self.dimension.valid_from]
+        matched = attach(versions, draft.read().select(*identity, key), identity, "_known", nulls_match=True)
+        keyed = freeze(matched.select(*versions.columns, F.col("_known")[key].alias(key)))
+        new = keyed.where(F.col(key).isNull()).drop(key)
+        numbered = with_surrogate_key(new, key, identity, reserve_surrogate_keys(draft, self.dimension))
+        return numbered.unionByName(keyed.where(F.col(key).isNotNull()))
+
 
 @dataclass(frozen=True, kw_only=True)
 class Rollback(Load):
@@ -195,7 +209,8 @@ class CompactHistory(Load):
     def write(self, _prepared: None, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         old, new = dimension.surrogate_key, timeline.SURVIVING_KEY
-        chained = work.scratch.freeze(timeline.with_surviving_key(draft.take_all(), dimension, self.tracked))
+        reserve_surrogate_keys(draft, dimension)
+        chained = freeze(timeline.with_surviving_key(draft.take_all(), dimension, self.tracked))
         merged = F.col("version_count") - 1
         written = draft.append(
             timeline.merge_chains(chained, dimension),
@@ -210,43 +225,3 @@ class CompactHistory(Load):
         draft.clear(KEY_MAP)
         draft.append(key_map, KEY_MAP)
         return Counts(updated=written.metrics["grown"], deleted=written.metrics["absorbed"])
-
-
-@dataclass(frozen=True, kw_only=True)
-class InferMembers(QueryLoad):
-    """Add a placeholder version for each key that facts name but the dimension has never held.
-
-    A placeholder is active and has only its key; the member's real arrival closes it like any other
-    change. Stored versions are not rewritten.
-
-    Attributes:
-        dimension: The target's key and control columns.
-        seen_at: The time of a fact. A placeholder starts at its key's earliest, or else at the
-            load time.
-    """
-
-    dimension: Dimension
-    seen_at: str
-
-    def inspect(self, batch: DataFrame | None, check: Preflight) -> None:
-        check.lists(keys=self.dimension.keys)
-        check.target_has([*self.dimension.keys, *self.dimension.control_columns])
-        check.source_has(batch, [*self.dimension.keys, self.seen_at])
-
-    def write(self, batch: DataFrame, work: Work) -> Counts:
-        draft, dimension, keys = work.draft, self.dimension, self.dimension.keys
-        first_seen = F.coalesce(F.min(self.seen_at), timestamp_literal(work.run.load_ts))
-        named = work.scratch.freeze(
-            batch.where(none_null(keys)).groupBy(*keys).agg(first_seen.alias(dimension.valid_from))
-        )
-        stored = draft.read()
-        unknown = orphans(named, stored, keys)
-        placeholders = open_versions(
-            conformed(unknown, stored.drop(dimension.surrogate_key).schema),
-            dimension,
-            F.col(dimension.valid_from),
-            greatest_key(stored, dimension.surrogate_key),
-        )
-        written = draft.append(placeholders, spans_slices=False)
-        enforce(Control(Failure.ORPHANS, "keys still unknown", orphans(named, draft.read(), keys)))
-        return Counts(inserted=written.count)

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.audit import Counts
-from loadstone.operators.joins import matching
-from loadstone.operators.type1 import delete_keys, delete_where
+from loadstone.operators.joins import matching, unmatched
+from loadstone.operators.type1 import delete_where
 from loadstone.plans.base import Load, QueryLoad, Work
 from loadstone.plans.preflight import Preflight
+from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import Draft
 
 
@@ -26,21 +27,32 @@ def remove_where(draft: Draft, condition: Column) -> int:
     return _remove(draft, draft.read().where(condition), lambda rows: delete_where(rows, condition))
 
 
-def remove_keys(draft: Draft, key_source: DataFrame, keys: Sequence[str]) -> int:
-    """Delete the rows whose key is in ``key_source``, and count them. Null matches nothing."""
-    doomed = matching(draft.read(), key_source, keys, nulls_match=False)
-    return _remove(draft, doomed, lambda rows: delete_keys(rows, key_source, keys))
+def remove_keys(
+    draft: Draft, key_source: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
+) -> int:
+    """Delete the rows whose key is in ``key_source``, and count them."""
+    doomed = matching(draft.read(), key_source, keys, nulls_match=nulls_match)
+    return _remove(draft, doomed, lambda rows: unmatched(rows, key_source, keys, nulls_match=nulls_match))
 
 
-def _remove(draft: Draft, doomed: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> int:
-    """A narrow first pass finds the slices that lose rows, and only those are rewritten."""
+def rewrite_affected(draft: Draft, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Count the affected rows in a narrow pass, and rewrite only the slices that hold any."""
     if not draft.sliced_by:
-        rows = draft.take_all()
-        return rows.count() - draft.append(survivors(rows)).count
-    losses = dict(doomed.groupBy(draft.sliced_by).count().collect())
-    if losses:
-        draft.append(survivors(draft.take(draft.sliced_by, losses)))
-    return sum(losses.values())
+        if count := affected.count():
+            draft.append(change(draft.take_all()))
+        return count
+    per_slice = dict(affected.groupBy(draft.sliced_by).count().collect())
+    if per_slice:
+        draft.append(change(draft.take(draft.sliced_by, per_slice)))
+    return sum(per_slice.values())
+
+
+def _remove(draft: Draft, doomed: DataFrame, survivors: Callable[[DataFrame], DataFrame]) -> int:
+    """Without slices to spare, the survivors' number gives the count and saves the first pass."""
+    if draft.sliced_by:
+        return rewrite_affected(draft, doomed, survivors)
+    rows = draft.take_all()
+    return rows.count() - draft.append(survivors(rows)).count
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -82,7 +94,7 @@ class DeleteByKey(QueryLoad):
         check.source_has(batch, self.keys, "the key list")
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
-        key_list = work.scratch.freeze(batch.select(*self.keys).distinct())
+        key_list = freeze(batch.select(*self.keys).distinct())
         return Counts(deleted=remove_keys(work.draft, key_list, self.keys))
 
 

@@ -19,6 +19,7 @@ from loadstone.operators.type1 import on_dates
 from loadstone.plans.base import Control, QueryLoad, Work, enforce, write_reconciled
 from loadstone.plans.housekeeping import remove_all, remove_keys, remove_where
 from loadstone.plans.preflight import Flag, Preflight, is_on
+from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import REJECTS, Written
 
 
@@ -192,7 +193,7 @@ class DateRangeLoad(_DeleteThenInsert):
 
         deleted = self._per_date(draft.read().where(in_range))
         remove_where(draft, in_range)
-        batch = work.scratch.freeze(batch) if self.query else batch
+        batch = freeze(batch) if self.query else batch
         draft.append(batch.where(~in_range), REJECTS)
         written = draft.include(self._written(batch.where(in_range), work))
 

@@ -25,12 +25,14 @@ from loadstone.operators.type1 import align
 from loadstone.operators.type2 import ACTIVE, DELETED, INSERTED, UPDATED, Dimension
 from loadstone.plans.base import Control, QueryLoad, Work, enforce, unique_keys
 from loadstone.plans.preflight import Flag, Preflight, is_on
+from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import Draft
 
 DELTA, FULL = "DELTA", "FULL"
 
 _LOADED_THROUGH = "loaded_through"
 _LAST_KEY = "last_surrogate_key"
+_RESERVED_KEYS = "reserved_surrogate_keys"
 
 
 def loaded_through(draft: Draft) -> datetime | None:
@@ -44,6 +46,24 @@ def set_loaded_through(draft: Draft, moment: datetime | None) -> None:
     draft.notes[_LOADED_THROUGH] = moment and moment.isoformat()
 
 
+def last_surrogate_key(draft: Draft, dimension: Dimension) -> int:
+    """The key after which new versions are numbered.
+
+    The previous load's note spares scanning the history, unless the table has changed since.
+    """
+    note = draft.notes.get(_LAST_KEY, {})
+    if note.get("version") == draft.version:
+        return note["key"]
+    in_use = greatest_key(draft.read(), dimension.surrogate_key)
+    return max(in_use, draft.notes.get(_RESERVED_KEYS, in_use))
+
+
+def reserve_surrogate_keys(draft: Draft, dimension: Dimension) -> int:
+    """Keep the keys issued so far from being issued again once their rows are gone; return the last."""
+    draft.notes[_RESERVED_KEYS] = last_surrogate_key(draft, dimension)
+    return draft.notes[_RESERVED_KEYS]
+
+
 def active_rows_match(
     batch: DataFrame, active: DataFrame, columns: Sequence[str], *, both_ways: bool
 ) -> Control:
@@ -117,13 +137,13 @@ class Type2Load(DimensionLoad):
         draft, dimension = work.draft, self.dimension
         self._claim_load_time(draft, work.run.load_ts)
         values = batch.drop(*self._filled_columns)
-        batch = work.scratch.freeze(align(values, self._business_schema(draft.schema)))
+        batch = freeze(align(values, self._business_schema(draft.schema)))
         if self._is_full and not is_on(self.force_delete) and batch.isEmpty():
             detail = "a full load of an empty batch closes every version; set force_delete to allow it"
             raise LoadAborted(Problem(Failure.EMPTY_SOURCE, detail))
         enforce(unique_keys(batch, dimension.keys))
 
-        last_key = self._last_key(draft)
+        last_key = last_surrogate_key(draft, dimension)
         counts = self._store_versions(batch, work, last_key)
         draft.notes[_LAST_KEY] = {"version": draft.version + 1, "key": last_key + counts.inserted}
 
@@ -145,13 +165,6 @@ class Type2Load(DimensionLoad):
             raise LoadAborted(Problem(Failure.BACKDATED, f"{load_ts} is before {latest}"))
         set_loaded_through(draft, load_ts)
 
-    def _last_key(self, draft: Draft) -> int:
-        """The previous load's note spares scanning the history, unless the table has changed since."""
-        note = draft.notes.get(_LAST_KEY, {})
-        if note.get("version") == draft.version:
-            return note["key"]
-        return greatest_key(draft.read(), self.dimension.surrogate_key)
-
     def _close(self, versions: DataFrame, batch: DataFrame, work: Work) -> DataFrame:
         tracked = self._tracked(work.draft.schema)
         return type2.close_versions(
@@ -161,7 +174,7 @@ class Type2Load(DimensionLoad):
     def _open(self, versions: DataFrame, batch: DataFrame, work: Work, last_key: int) -> DataFrame:
         pending = type2.awaiting_version(versions, batch, self.dimension, is_delta=not self._is_full)
         start = timestamp_literal(work.run.load_ts)
-        return type2.open_versions(work.scratch.freeze(pending), self.dimension, start, last_key)
+        return type2.open_versions(freeze(pending), self.dimension, start, last_key)
 
     def _store_versions(self, batch: DataFrame, work: Work, last_key: int) -> Counts:
         draft, dimension = work.draft, self.dimension

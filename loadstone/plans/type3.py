@@ -14,6 +14,7 @@ from loadstone.operators.type3 import Type3Dimension
 from loadstone.plans.base import QueryLoad, Work, enforce, unique_keys
 from loadstone.plans.preflight import Flag, Preflight, is_on
 from loadstone.plans.type2 import active_rows_match
+from loadstone.sources.scratch import freeze
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -54,7 +55,7 @@ class Type3Load(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         draft.add_columns(dimension.missing_history(draft.schema))
-        batch = work.scratch.freeze(typed_like(batch.drop(*dimension.control_columns), draft.schema))
+        batch = freeze(typed_like(batch.drop(*dimension.control_columns), draft.schema))
         enforce(unique_keys(batch, dimension.keys))
 
         rows = type3.apply_batch(draft.take_all(), batch, dimension, work.run.business_date)

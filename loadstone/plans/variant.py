@@ -12,6 +12,7 @@ from loadstone.audit import Counts
 from loadstone.operators.variant import IS_READABLE, Member, typed_elements, typed_rows
 from loadstone.plans.base import QueryLoad, Work
 from loadstone.plans.preflight import Preflight
+from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import REJECTS
 
 
@@ -38,7 +39,7 @@ class VariantLoad(QueryLoad):
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, is_readable = work.draft, F.col(IS_READABLE)
-        parsed = work.scratch.freeze(typed_rows(batch, self.payload, self.members, self.carried))
+        parsed = freeze(typed_rows(batch, self.payload, self.members, self.carried))
         draft.clear(REJECTS)
         draft.append(parsed.where(~is_readable).select(*self.carried, self.payload), REJECTS)
         draft.clear()

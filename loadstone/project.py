@@ -21,7 +21,7 @@ from loadstone.functions.sql import register_sql_functions
 from loadstone.operators.type2 import Dimension
 from loadstone.operators.type3 import Type3Dimension
 from loadstone.operators.variant import Member
-from loadstone.plans import history, housekeeping, staging, type1, type2, validation, variant
+from loadstone.plans import facts, history, housekeeping, staging, type1, type2, validation, variant
 from loadstone.plans.base import Load
 from loadstone.plans.files import FileLoad
 from loadstone.plans.type3 import Type3Load
@@ -48,7 +48,9 @@ LOAD_TYPES = {
     "change_history": history.ChangeHistoryLoad,
     "rollback": history.Rollback,
     "compact_history": history.CompactHistory,
-    "infer_members": history.InferMembers,
+    "keyed_facts": facts.KeyedFactLoad,
+    "rekey_facts": facts.RekeyFacts,
+    "infer_members": facts.InferMembers,
     "purge": housekeeping.Purge,
     "delete_by_key": housekeeping.DeleteByKey,
     "defragment": housekeeping.Defragment,

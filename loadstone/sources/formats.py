@@ -10,7 +10,7 @@ Every format yields the declared columns together with
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,7 @@ from loadstone.functions.parsing import (
     parse_json_members,
     parse_text,
 )
-from loadstone.sources.scratch import Scratch, as_schema, freeze
+from loadstone.sources.scratch import as_schema, freeze
 from loadstone.sources.stages import FILE_MODIFIED, FILE_NAME, SPLIT_START, Stage, StagedFiles
 
 FILE_LINE = "file_line"
@@ -46,7 +46,7 @@ class FileFormat(ABC):
         """List the stage's files."""
 
     @abstractmethod
-    def records(self, files: StagedFiles, schema: StructType, scratch: Scratch) -> DataFrame:
+    def records(self, files: StagedFiles, schema: StructType) -> DataFrame:
         """The files' records. They can be read several times without being parsed again."""
 
 
@@ -71,10 +71,10 @@ class SparkFormat(FileFormat):
         keep_bad = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
         return stage.open(self.source, widened, {**self.options, **keep_bad})
 
-    def records(self, files: StagedFiles, schema: StructType, scratch: Scratch) -> DataFrame:
+    def records(self, files: StagedFiles, schema: StructType) -> DataFrame:
         rows = files.rows.drop(SPLIT_START)
         if self._is_text:
-            rows = scratch.freeze(rows)
+            rows = freeze(rows)
         else:
             rows = rows.withColumn(RAW_RECORD, F.lit(None).cast("string"))
         reason = F.when(F.col(RAW_RECORD).isNotNull(), MALFORMED)
@@ -109,8 +109,8 @@ class LineFormat(FileFormat):
     def open(self, stage: Stage, schema: StructType) -> StagedFiles:
         return stage.open("text", options={"lineSep": "\n"})
 
-    def records(self, files: StagedFiles, schema: StructType, scratch: Scratch) -> DataFrame:
-        return self._numbered_records(self._parsed_lines(files, schema), scratch.freeze)
+    def records(self, files: StagedFiles, schema: StructType) -> DataFrame:
+        return self._numbered_records(self._parsed_lines(files, schema))
 
     def validate(self, stage: Stage, schema: StructType | str) -> DataFrame:
         """Judge a stage's files without loading them.
@@ -121,7 +121,7 @@ class LineFormat(FileFormat):
         schema = as_schema(schema)
         files = self.open(stage, schema)
         verdicts = self._parsed_lines(files, schema).drop(*schema.names, RAW_RECORD)
-        records = self._numbered_records(verdicts, freeze)
+        records = self._numbered_records(verdicts)
         line, reason = F.col(FILE_LINE), F.col(REJECT_REASON)
         return (
             records.unionByName(files.listing(), allowMissingColumns=True)
@@ -154,16 +154,16 @@ class LineFormat(FileFormat):
         verdict = {REJECT_REASON: reason, RAW_RECORD: F.when(reason.isNotNull(), text), "_empty": text == ""}
         return typed.withColumns(verdict).drop("_text", "_fields")
 
-    def _numbered_records(self, lines: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _numbered_records(self, lines: DataFrame) -> DataFrame:
         """Turn serials into line numbers, then drop header lines and empty lines.
 
         Serials hold only for one reading, so the lines are stored first. The offsets have one row
         per split; once their size is known, Spark can broadcast them and shuffles no line.
         """
-        lines = store(lines)
+        lines = freeze(lines)
         splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
         last_line = F.sum("_lines").over(Window.partitionBy(FILE_NAME).orderBy(SPLIT_START))
-        offsets = store(splits.select(*_SPLIT, (last_line - F.col("_last")).alias("_offset")))
+        offsets = freeze(splits.select(*_SPLIT, (last_line - F.col("_last")).alias("_offset")))
         return (
             lines.join(offsets, _SPLIT)
             .withColumn(FILE_LINE, F.col("_serial") + F.col("_offset"))

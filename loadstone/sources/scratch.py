@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from loadstone.sources.folders import Folder, FreshFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,36 +32,30 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, location)
 
 
-def _store(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.uri)
-    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
-
-
 def freeze(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them from a written table, which cuts their lineage."""
-    return _store(rows, FreshFolder(shared_folder(rows.sparkSession), "frozen-"))
-
+    """Compute rows once and return them from a written table.
 
-class Scratch:
-    """Frozen results that are needed only inside a ``with`` block and are removed after it."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folders: list[FreshFolder] = []
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_error) -> None:
-        for folder in self._folders:
+    That cuts their lineage, tells Spark their size, and gives every reader the same rows.
+    """
+    spark = rows.sparkSession
+    folder = FreshFolder(shared_folder(spark), "frozen-")
+    _SCOPE.get([]).append(folder)
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, whatever was frozen inside it. Every load runs in one."""
+    folders: list[FreshFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
             folder.discard()
 
-    def freeze(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once. Spark then knows their size, and every reader sees the same rows."""
-        folder = FreshFolder(shared_folder(self._spark), "frozen-")
-        self._folders.append(folder)
-        return _store(rows, folder)
-
 
 def as_schema(schema: StructType | str) -> StructType:
     """A schema from itself or from DDL text."""

@@ -22,6 +22,7 @@ from loadstone.operators.type1 import align
 from loadstone.plans.base import QueryLoad, Work
 from loadstone.plans.housekeeping import remove_keys
 from loadstone.plans.preflight import Preflight
+from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import REJECTS
 
 APPLIED_CHANGES = "applied_changes"
@@ -101,7 +102,7 @@ class LatestChangeUpsert(QueryLoad):
         held = F.col("_applied")
         is_later = F.struct(*self.order) > F.struct(*[held[name].alias(name) for name in self.order])
         compared = attach(changes, applied, keys, "_applied", nulls_match=False)
-        winners = work.scratch.freeze(compared.where(held.isNull() | is_later).drop("_applied"))
+        winners = freeze(compared.where(held.isNull() | is_later).drop("_applied"))
 
         deleted = remove_keys(draft, winners, keys)
         inserted = draft.append(winners).count
@@ -141,7 +142,7 @@ class RunningTotals(QueryLoad):
         if self.record_id:
             no_ids = batch.select(self.record_id).where("false")
             counted = draft.read(COUNTED_IDS) if draft.has(COUNTED_IDS) else no_ids
-            batch = work.scratch.freeze(unseen_records(batch, counted, self.record_id))
+            batch = freeze(unseen_records(batch, counted, self.record_id))
             draft.append(batch.select(self.record_id), COUNTED_IDS)
 
         columns, is_new = [*self.groups, *self.measures], F.col("_is_new")

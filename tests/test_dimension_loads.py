@@ -11,14 +11,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from loadstone import Counts, Dimension, Failure, RunContext, Type3Dimension, Warehouse
-from loadstone.plans.history import (
-    ChangeHistoryLoad,
-    CompactHistory,
-    InferMembers,
-    Rollback,
-    Type2Backfill,
-    Type3Backfill,
-)
+from loadstone.plans.facts import InferMembers, RekeyFacts
+from loadstone.plans.history import ChangeHistoryLoad, CompactHistory, Rollback, Type2Backfill, Type3Backfill
 from loadstone.plans.sequences import audited_deliveries, run_deliveries, run_loads
 from loadstone.plans.type2 import Type2Load, Type6Load
 from loadstone.plans.type3 import Type3Load
@@ -202,6 +196,21 @@ def test_the_key_map_follows_versions_through_repeated_compaction(warehouse, run
     assert bag(table.read("key_map")) == bag([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5)])
 
 
+def test_compaction_retires_absorbed_keys_and_facts_are_repointed(spark, warehouse):
+    table = stored(warehouse, [(1, 1, "a", "x", "N", day(1), day(2)), (2, 1, "a", "y", "Y", day(2), None)])
+    sales = local_frame(spark, [(1, "east"), (2, "west"), (3, "west"), (None, "west")], "k int, shop string")
+    facts = warehouse.table("facts").create_from(sales, "shop")
+    east = {name for name in facts.read().inputFiles() if "shop-east" in name}
+    CompactHistory(target="t", dimension=DIMENSION, tracked=["tier"]).run(warehouse, on(3))
+    DELTA.run(offer(warehouse, [(7, "b", "")], BATCH), on(4))
+    assert bag(table.read().select("sk", "id")) == bag([(1, 1), (3, 7)])
+
+    rekey = RekeyFacts(target="facts", versions="t", column="k")
+    assert [rekey.run(warehouse, on(5)) for _ in range(2)] == [Counts(updated=1), Counts()]
+    assert bag(facts.read().select("k")) == bag(zip([1, 1, 3, None]))
+    assert east and east < set(facts.read().inputFiles())
+
+
 def test_a_placeholder_is_added_once_and_gives_way_to_the_real_member(warehouse):
     table = stored(warehouse, [(7, 1, "a", "", "N", day(1), day(2))])
     sightings = [(1, day(1)), (2, day(3)), (2, None), (None, day(1))]
@@ -226,6 +235,22 @@ def test_late_changes_fall_into_place_and_undated_ones_are_set_aside(warehouse,
     assert bag(table.read("rejects")) == bag([undated])
 
 
+def test_a_late_batch_revives_or_voids_versions_and_the_others_keep_their_keys(warehouse, table, run):
+    load = ChangeHistoryLoad(target="t", sources=["batch"], dimension=DIMENSION, changed_at="at", order=["n"])
+
+    def keys_after(*changes):
+        rows = [(key, tier, "", day(number), number) for key, tier, number in changes]
+        load.run(offer(warehouse, rows, f"{BATCH}, at timestamp_ntz, n int"), run)
+        return {(row.id, row.tier, row.valid_from_ts.day): row.sk for row in table.read().collect()}
+
+    before = keys_after((None, "a", 1), (None, "a", 5), (1, "a", 3), (2, "a", 1))
+    after = keys_after((None, "b", 3), (1, "a", 2))
+    assert set(before) == {(None, "a", 1), (1, "a", 3), (2, "a", 1)}
+    assert set(after) == {(None, "a", 1), (None, "b", 3), (None, "a", 5), (1, "a", 2), (2, "a", 1)}
+    assert all(after[version] == before[version] for version in after.keys() & before.keys())
+    assert {after[version] for version in after.keys() - before.keys()} == {4, 5, 6}
+
+
 def test_type3_shifts_history_counts_real_changes_and_equals_its_backfill(warehouse):
     table, rebuilt = (warehouse.table(name).create(MEMBERS) for name in ("t", "u"))
     batches = [[(None, tier, f"note {n}")] for n, tier in enumerate(["a", "b", None, "d", "d"], 1)]

@@ -13,7 +13,7 @@ from loadstone import Warehouse, audit
 from loadstone.audit import AuditEntry, AuditLog
 from loadstone.plans.housekeeping import Defragment
 from loadstone.plans.staging import freeze_query
-from loadstone.sources.scratch import Scratch, freeze, local_frame, shared_folder
+from loadstone.sources.scratch import freeze, local_frame, scratch_scope, shared_folder
 from loadstone.sources.tables import ConcurrentLoad
 from tests.helpers import audit_trail, bag
 
@@ -113,8 +113,8 @@ def test_scratch_lies_in_the_shared_folder_and_is_removed_after_use(spark):
     folder = shared_folder(spark)
     assert spark.conf.get("spark.checkpoint.dir") in freeze(spark.range(1)).inputFiles()[0]
     before = folder.names()
-    with Scratch(spark) as scratch:
-        assert scratch.freeze(spark.range(3)).count() == 3
+    with scratch_scope():
+        assert freeze(spark.range(3)).count() == 3
     assert folder.names() == before
 
 
