@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from loadstone.context import RunContext
 from loadstone.errors import LoadAborted
 from loadstone.operators import audit_reports
+from loadstone.plans.files import FileLoad
 from loadstone.plans.sequences import check_loads, run_loads
-from loadstone.plans.validation import run_checks
+from loadstone.plans.validation import CHECKS_MODEL, run_checks
 from loadstone.project import Project
 from loadstone.session import build_session
 
@@ -43,6 +44,25 @@ def load(project: Project, run: RunContext, options: argparse.Namespace) -> int:
     return 0
 
 
+def stream(project: Project, run: RunContext, options: argparse.Namespace) -> int:
+    """Run one load on the files that have reached its first source since the last time."""
+
+    def new_run() -> RunContext:
+        return RunContext(options.run_date or run.now().date(), time_zone=run.time_zone)
+
+    feed = project.feed(options.model, options.delivered_at)
+    feed.start(project.warehouse, new_run, options.interval).awaitTermination()
+    return 0
+
+
+def files(project: Project, _run: RunContext, options: argparse.Namespace) -> int:
+    """List the files in each file load's stage, with size, MD5 and modification time."""
+    for file_load in project.loads:
+        if isinstance(file_load, FileLoad):
+            _show(file_load.model_name, file_load.stage.manifest(), options.rows)
+    return 0
+
+
 def check(project: Project, run: RunContext, _options: argparse.Namespace) -> int:
     """Run and audit the data checks; exit with status 1 if any fails."""
     results = run_checks(project.checks, project.warehouse, run)
@@ -52,18 +72,20 @@ def check(project: Project, run: RunContext, _options: argparse.Namespace) -> in
 
 def report(project: Project, run: RunContext, options: argparse.Namespace) -> int:
     """Show each model's record, the runs that are overdue, and unusual volumes."""
-    log, last = project.warehouse.audit.read(), run.business_date
-    reports: dict[str, DataFrame] = {
-        "Models": audit_reports.run_summary(log),
-        "Pending runs": audit_reports.pending_runs(log, last - timedelta(options.days - 1), last),
-        "Unusual volumes": audit_reports.volume_anomalies(log),
-    }
-    for title, rows in reports.items():
-        print(title)
-        rows.orderBy(*rows.columns).show(options.rows, truncate=False)
+    log = project.warehouse.audit.read()
+    loads, last = log.where(F.col("model_name") != CHECKS_MODEL), run.business_date
+    first = last - timedelta(options.days - 1)
+    _show("Models", audit_reports.run_summary(log), options.rows)
+    _show("Pending runs", audit_reports.pending_runs(loads, first, last), options.rows)
+    _show("Unusual volumes", audit_reports.volume_anomalies(log), options.rows)
     return 0
 
 
+def _show(title: str, rows: DataFrame, count: int) -> None:
+    print(title)
+    rows.orderBy(*rows.columns).show(count, truncate=False)
+
+
 def _variable(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -72,12 +94,13 @@ def _variable(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadstone", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    for command in (init, validate, load, check, report):
+    for command in (init, validate, load, stream, files, check, report):
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command, load_ts=None)
         add = options.add_argument
         add("project", help="the project's TOML file")
-        add("--run-date", type=date.fromisoformat, required=command is not init, help="business date")
+        needs_date = command not in (init, stream, files)
+        add("--run-date", type=date.fromisoformat, required=needs_date, help="business date")
         add("--var", type=_variable, action="append", default=[], metavar="NAME=VALUE")
         add("--master", help="Spark master; by default the launcher's")
         if command in (validate, load):
@@ -85,9 +108,14 @@ def _parser() -> argparse.ArgumentParser:
             add("--load-ts", type=datetime.fromisoformat, help="load time; by default now")
         if command is load:
             add("--rerun", action="store_true", help="repeat loads that have completed")
+        if command is stream:
+            add("--model", required=True, help="the load to feed")
+            add("--interval", help="keep polling this often, such as '1 minute'; else stop when caught up")
+            add("--delivered-at", metavar="COLUMN", help="load each delivery on its own, at its own time")
         if command is report:
             add("--days", type=int, default=7, help="how many business dates are due")
-            add("--rows", type=int, default=50, help="how many rows of each report to print")
+        if command in (files, report):
+            add("--rows", type=int, default=50, help="how many rows of each table to print")
     return parser
 
 

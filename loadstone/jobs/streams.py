@@ -30,6 +30,7 @@ LEDGER_SCHEMA = (
 )
 FEED_SCHEMA = f"change_id bigint, batch_ts timestamp_ntz, changed_ts timestamp_ntz, {CUSTOMER_SCHEMA}"
 
+RECORD_COLUMNS = ["record_id", "txn_id", "line_no", "c_custkey", "txn_date", "amount"]
 RECORDS_SCHEMA = (
     "hash_key string, record_id bigint, txn_id bigint, line_no int, c_custkey bigint, "
     "txn_date date, amount decimal(18,2)"
@@ -84,8 +85,8 @@ TOTALS_LOAD = RunningTotals(
 )
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, "txn_stg"), LEDGER_SCHEMA)
+def _ledger(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return parquet_stream(spark, table_path(data_dir, "txn_stg"), LEDGER_SCHEMA).select(*columns)
 
 
 def _caught_up(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -97,12 +98,11 @@ def stream_to_integration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each ledger record to a hashed table exactly once, however often it is sent."""
     warehouse = open_warehouse(spark, data_dir)
     warehouse.table(RECORDS_LOAD.target).create(RECORDS_SCHEMA)
-    return _caught_up(warehouse, Feed(_ledger(spark, data_dir), RECORDS_LOAD))
+    return _caught_up(warehouse, Feed(_ledger(spark, data_dir, *RECORD_COLUMNS), RECORDS_LOAD))
 
 
-_RECORD_COLUMNS = ["record_id", "txn_id", "line_no", "c_custkey", "txn_date", "amount"]
 STREAM_TO_INTEGRATION_SQL = f"""
-    SELECT {sql.md5_of(*_RECORD_COLUMNS)} AS hash_key, {", ".join(_RECORD_COLUMNS)}
+    SELECT {sql.md5_of(*RECORD_COLUMNS)} AS hash_key, {", ".join(RECORD_COLUMNS)}
     FROM {sql.RECORDS}
 """
 
@@ -160,7 +160,7 @@ def stream_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running list of the keys in arriving transactions that are no active customer's."""
     warehouse = open_warehouse(spark, data_dir)
     warehouse.table(ORPHANS_LOAD.target).create(ORPHANS_SCHEMA)
-    return _caught_up(warehouse, Feed(_ledger(spark, data_dir), ORPHANS_LOAD))
+    return _caught_up(warehouse, Feed(_ledger(spark, data_dir, "c_custkey", "exported_ts"), ORPHANS_LOAD))
 
 
 STREAM_ORPHAN_CHECK_SQL = f"""
@@ -174,7 +174,8 @@ def stream_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals to reconcile with the sender, correcting them as late records arrive."""
     warehouse = open_warehouse(spark, data_dir)
     warehouse.table(TOTALS_LOAD.target).create(TOTALS_SCHEMA)
-    return _caught_up(warehouse, Feed(_ledger(spark, data_dir), TOTALS_LOAD))
+    ledger = _ledger(spark, data_dir, "record_id", "txn_ts", "exported_ts", "amount")
+    return _caught_up(warehouse, Feed(ledger, TOTALS_LOAD))
 
 
 STREAM_CONTROL_TOTALS_SQL = f"""

@@ -40,6 +40,14 @@ def _with_sliced_copy(spark: SparkSession, data_dir: str, name: str) -> Warehous
     return warehouse
 
 
+def _with_transactions(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A warehouse in which each named target starts as the transactions, laid out as they are."""
+    warehouse = open_warehouse(spark, data_dir)
+    for name in names:
+        warehouse.table(name).adopt(table_path(data_dir, "txn_fact"))
+    return warehouse
+
+
 def _fact_columns(ledger: DataFrame) -> DataFrame:
     return ledger.select(*TXN_COLUMNS)
 
@@ -98,8 +106,7 @@ SCD1_KEYED_SQL = f"""
 
 def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the transaction lines that the ledger names with the ledger's rows."""
-    warehouse = open_warehouse(spark, data_dir)
-    warehouse.table("txn_fact").adopt(table_path(data_dir, "txn_fact"))
+    warehouse = _with_transactions(spark, data_dir, "txn_fact")
     load = Upsert(target="txn_fact", sources=["txn_stg"], query=_fact_columns, keys=TXN_KEY)
     return loaded(warehouse, load)
 
@@ -122,11 +129,10 @@ def type1_flag_load(spark: SparkSession, data_dir: str) -> DataFrame:
         },
         "append": {"query": _fact_columns},
     }
-    warehouse = open_warehouse(spark, data_dir)
+    warehouse = _with_transactions(spark, data_dir, *(f"txn_fact_{mode}" for mode in modes))
     results = []
     for mode, settings in modes.items():
         load = FlagLoad(target=f"txn_fact_{mode}", sources=["txn_stg"], **settings)
-        warehouse.table(load.target).adopt(table_path(data_dir, "txn_fact"))
         results.append(loaded(warehouse, load).withColumn("load_mode", F.lit(mode)))
     return (
         reduce(DataFrame.union, results)
@@ -171,8 +177,7 @@ SCD1_DATE_CATCHUP_SQL = f"""
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ledger's rows to the transactions, matching columns by position."""
-    warehouse = open_warehouse(spark, data_dir)
-    warehouse.table("txn_fact").adopt(table_path(data_dir, "txn_fact"))
+    warehouse = _with_transactions(spark, data_dir, "txn_fact")
     return loaded(warehouse, FlagLoad(target="txn_fact", sources=["txn_stg"], query=_fact_columns))
 
 
@@ -204,8 +209,7 @@ def _departed_customers(versions: DataFrame) -> DataFrame:
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the transactions of customers who no longer have an active version."""
-    warehouse = open_warehouse(spark, data_dir)
-    warehouse.table("txn_fact").adopt(table_path(data_dir, "txn_fact"))
+    warehouse = _with_transactions(spark, data_dir, "txn_fact")
     load = DeleteByKey(
         target="txn_fact", sources=["customer_dim2"], query=_departed_customers, keys=CUSTOMER_KEY
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import none_null
 from loadstone.functions.hashing import row_digest
 from loadstone.operators.integrity import orphans
+from loadstone.sources.scratch import freeze, local_frame
 
 # Sketch sizes as powers of two. They give standard errors of about 0.8% and 0.006.
 DISTINCT_SKETCH_BITS = 14
@@ -50,15 +52,16 @@ def successive_overlap(
 ) -> DataFrame:
     """For each date and its ``previous_date``, estimates of intersection over union.
 
-    ``compared`` maps each result column to the columns whose distinct values are compared. Only
-    one sketch of fixed size per date reaches the final window.
+    ``compared`` maps each result column to the columns whose distinct values are compared. The
+    table is read once, into one sketch of fixed size per date and result column.
     """
     sketches = [
         F.theta_sketch_agg(row_digest(rows.schema, columns), OVERLAP_SKETCH_BITS).alias(name)
         for name, columns in compared.items()
     ]
-    per_date = rows.where(F.col(date_column).isNotNull()).groupBy(date_column).agg(*sketches)
-    before = F.lag(F.struct(date_column, *compared)).over(Window.orderBy(date_column))
+    per_date = freeze(rows.where(F.col(date_column).isNotNull()).groupBy(date_column).agg(*sketches))
+    dates = sorted(day for (day,) in per_date.select(date_column).collect())
+    pairs = local_frame(rows.sparkSession, pairwise(dates), f"previous_date date, {date_column} date")
     previous = F.col("_previous")
 
     def overlap(name: str) -> Column:
@@ -67,10 +70,9 @@ def successive_overlap(
         both = F.theta_intersection(F.theta_intersection(name, previous[name]), either)
         return (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias(name)
 
-    paired = per_date.withColumn("_previous", before).where(previous.isNotNull())
-    return paired.select(
-        date_column, previous[date_column].alias("previous_date"), *map(overlap, compared)
-    )
+    earlier = per_date.select(F.col(date_column).alias("previous_date"), F.struct("*").alias("_previous"))
+    paired = pairs.join(per_date, date_column).join(earlier, "previous_date")
+    return paired.select(date_column, "previous_date", *map(overlap, compared))
 
 
 def quantile_estimates(

@@ -22,6 +22,7 @@ from loadstone.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+CHECKS_MODEL = "validation"
 REPORT_SCHEMA = "check_name string, failures bigint, audit_chk_fl string"
 
 
@@ -125,7 +126,7 @@ class NoOrphans:
 
 
 def run_checks(
-    checks: Mapping[str, Check], warehouse: Warehouse, run: RunContext, model_name: str = "validation"
+    checks: Mapping[str, Check], warehouse: Warehouse, run: RunContext, model_name: str = CHECKS_MODEL
 ) -> DataFrame:
     """Run all checks as one query, audit each, and report its ``failures`` and pass flag.
 

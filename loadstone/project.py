@@ -16,17 +16,18 @@ from zoneinfo import available_timezones
 
 from pyspark.sql import SparkSession
 
-from loadstone.errors import Failure, Problem, abort_on
+from loadstone.errors import Failure, LoadAborted, Problem, abort_on
 from loadstone.functions.sql import register_sql_functions
 from loadstone.operators.type2 import Dimension
 from loadstone.operators.type3 import Type3Dimension
 from loadstone.operators.variant import Member
 from loadstone.plans import facts, history, housekeeping, staging, type1, type2, validation, variant
-from loadstone.plans.base import Load
+from loadstone.plans.base import Load, QueryLoad
 from loadstone.plans.files import FileLoad
 from loadstone.plans.type3 import Type3Load
 from loadstone.sources.formats import Delimited, JsonLines, SparkFormat
 from loadstone.sources.stages import Stage
+from loadstone.streaming.feeds import DEFAULT_BATCH_BYTES, Feed, parquet_stream
 from loadstone.streaming.loads import AppendOnce, LatestChangeUpsert, RunningTotals
 from loadstone.warehouse import Warehouse
 
@@ -103,6 +104,7 @@ class Project:
 
     warehouse: Warehouse
     time_zone: str
+    sources: Mapping[str, str]
     tables: Mapping[str, TableDefinition]
     loads: Sequence[Load]
     checks: Mapping[str, validation.Check]
@@ -131,6 +133,17 @@ class Project:
         abort_on(Problem(Failure.INVALID_SETTING, f"no load is named {n}") for n in sorted(unknown))
         return [load for load in self.loads if not names or load.model_name in names]
 
+    def feed(self, name: str, delivered_at: str | None = None) -> Feed:
+        """The named load, fed by the Parquet files that arrive in its first source's folder."""
+        (load,) = self.select([name])
+        path = self.sources.get(load.sources[0]) if isinstance(load, QueryLoad) else None
+        if path is None:
+            raise LoadAborted(Problem(Failure.INVALID_SETTING, f"{name} does not start from a source path"))
+        schema = self.warehouse.read(load.sources[0]).schema
+        # A limit on the size of a micro-batch could cut a delivery in two.
+        limit = None if delivered_at else DEFAULT_BATCH_BYTES
+        return Feed(parquet_stream(self.warehouse.spark, path, schema, limit), load, delivered_at)
+
 
 class _Reader:
     """Turns parsed TOML into objects, noting each mistake and carrying on."""
@@ -153,9 +166,9 @@ class _Reader:
         abort_on(self._problems)
 
         register_sql_functions(self._spark, settings.time_zone)
-        sources = document.get("sources")
+        sources = document.get("sources", {})
         warehouse = Warehouse(self._spark, settings.location, sources, settings.audit_table)
-        return Project(warehouse, settings.time_zone, tables, list(loads.values()), checks)
+        return Project(warehouse, settings.time_zone, sources, tables, list(loads.values()), checks)
 
     def _expanded(self, value: Any) -> Any:
         if isinstance(value, dict):

@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def encoded_uri(self) -> str:
+        """The location as Spark's ``_metadata.file_path`` spells it, with percent escapes."""
+        return self._path_type(self.uri).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is at this location."""
         return self._system.exists(self._path)

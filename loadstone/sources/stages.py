@@ -58,7 +58,9 @@ class StagedFiles:
         """The files whose name is not in ``known``. Spark does not open the others."""
         unseen = self.listing().join(known, FILE_NAME, "left_anti")
         names = [name for (name,) in unseen.collect()]
-        return StagedFiles(names, self.rows.where(F.col(FILE_NAME).isin(names)))
+        # One SQL list instead of isin(), which calls the JVM for each name. Hex needs no escaping.
+        wanted = "', '".join(name.encode().hex().upper() for name in names)
+        return StagedFiles(names, self.rows.where(f"hex({FILE_NAME}) IN ('{wanted}')"))
 
 
 class Stage:
@@ -83,20 +85,20 @@ class Stage:
         options: Mapping[str, str] | None = None,
     ) -> StagedFiles:
         """List the files for a Spark data source. A missing stage aborts."""
-        if not self.folder.exists():
-            raise LoadAborted(Problem(Failure.STAGE_MISSING, f"{self.folder.uri} does not exist"))
+        if not self.folder.exists() or self.folder.is_file():
+            raise LoadAborted(Problem(Failure.STAGE_MISSING, f"there is no folder {self.folder.uri}"))
         reader = self.folder.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
         content = reader.load(self.folder.uri, source, schema, **(options or {}))
 
-        root_length = len(self._split_uri()[1]) + 1
-        names = [unquote(urlsplit(uri).path)[root_length:] for uri in content.inputFiles()]
-        path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        modified = F.unix_micros("_metadata.file_modification_time")
+        root = self.folder.encoded_uri().removesuffix("/") + "/"
+        root_path = urlsplit(root).path
+        names = [unquote(urlsplit(uri).path.removeprefix(root_path)) for uri in content.inputFiles()]
+        name = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
+        unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
         rows = content.withColumns(
             {
-                FILE_NAME: F.substr(decoded, F.lit(root_length + 1)),
-                FILE_MODIFIED: from_epoch_micros(modified),
+                FILE_NAME: F.when(name.contains("%"), unescaped).otherwise(name),
+                FILE_MODIFIED: from_epoch_micros(F.unix_micros("_metadata.file_modification_time")),
                 SPLIT_START: F.col("_metadata.file_block_start"),
             }
         )
@@ -173,7 +175,7 @@ class InternalStage(Stage):
         files.select(FILE_NAME, content, modified).foreachPartition(write_all)
 
     def purge(self, loaded: DataFrame) -> None:
-        """Remove the files, of those that were put here, whose ``file_name`` is in ``loaded``."""
+        """Remove the files of this stage's own folder whose ``file_name`` is in ``loaded``."""
         system, root = self._task_file_system()
 
         def remove_all(rows):

@@ -213,7 +213,7 @@ class Draft:
                 a small file in every slice. Turn it off for rows of one or two slices.
         """
         layout = self._sections.setdefault(section, _Section(rows.schema.toNullable()))
-        folder = FreshFolder(self._folder / section, f"{_LOAD}=w")
+        folder = FreshFolder(self._folder / section, f"{_LOAD}=")
         self._unpublished.append(folder)
         if layout.sliced_by and spans_slices and layout.sliced_by in rows.columns:
             rows = rows.hint("rebalance", layout.sliced_by)
@@ -231,9 +231,6 @@ class Draft:
             added = [folder.name]
 
         measured = observation.get
-        if not measured["_count"]:
-            folder.discard()
-            added = []
         new = replace(layout, adopted=None, folders=tuple(added))
         return Written(measured["_count"], measured, section, new.folders, lambda: self._read(section, new))
 

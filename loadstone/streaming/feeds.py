@@ -49,7 +49,8 @@ class Feed:
     """A stream that stands in for the first source of a load.
 
     Attributes:
-        stream: The streaming DataFrame.
+        stream: The streaming DataFrame. Select the needed columns here, since Spark cannot prune
+            them from inside a micro-batch.
         load: Runs once for each micro-batch, with its usual checks and audit row.
         delivered_at: If given, the load runs once for each value of this time column in a
             micro-batch, oldest first and at that load time. Deliveries must then arrive whole.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import shutil
 from pathlib import Path
 
 import pytest
 
 from loadstone import LoadAborted, Warehouse
 from loadstone.cli import main
+from loadstone.jobs.streams import STREAM_SCD1_UPSERT_SQL
 from loadstone.jobs.type2 import SCD2_FULL_SQL
 from loadstone.plans.validation import ColumnsExist, NoOrphans, NotEmpty, Rows, UniqueKeys, run_checks
 from loadstone.project import Project
@@ -39,18 +42,32 @@ def test_the_nightly_example_from_start_to_report(spark, small_tables, tmp_path,
     assert loadstone("load", "--models", "nope") == 1
 
 
-def test_the_files_example(spark, tmp_path):
+def test_the_files_example(spark, tmp_path, capsys):
     drop = tmp_path / "drop"
     drop.mkdir()
     (drop / "a.csv").write_text("header\n5,Ada,15,1.50,RETAIL\n")
     (drop / "b.txt").write_text('title\nheader\n1|1|\\N|08.11.2024|2.50|"as is\n')
     loadstone = command_line("files.toml", drop=drop, warehouse=tmp_path / "warehouse")
-    assert [loadstone("init"), loadstone("load")] == [0, 0]
+    assert loadstone("init") == loadstone("load") == loadstone("files") == 0
+    assert hashlib.md5((drop / "b.txt").read_bytes()).hexdigest() in capsys.readouterr().out
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert bag(warehouse.read("customer_regions")) == bag([("a.csv", 5, "ASIA")])
     assert bag(warehouse.read("ledger_lines").select("c_custkey", "memo")) == bag([(None, '"as is')])
 
 
+def test_the_streams_example_loads_what_has_arrived_since_the_last_time(spark, harsh_tables, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    loadstone = command_line("streams.toml", data=harsh_tables, feed=arrivals, warehouse=tmp_path)
+    assert loadstone("init") == 0
+    for file in Path(harsh_tables, "customer_feed.parquet").iterdir():
+        shutil.copy(file, arrivals)
+        assert loadstone("stream", "--model=customer_dim1") == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert bag(warehouse.read("customer_dim1")) == bag(fetch(harsh_tables, STREAM_SCD1_UPSERT_SQL))
+    assert audit_trail(warehouse, "model_status") == 3 * [("SUCCESS",)]
+
+
 def test_all_mistakes_in_a_project_file_are_reported_together(spark, tmp_path):
     project = tmp_path / "project.toml"
     project.write_text(
