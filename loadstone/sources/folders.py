@@ -5,12 +5,18 @@ from __future__ import annotations
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A local file system renames over an existing file, so threads of one process take turns.
 _RENAME_LOCK = threading.Lock()
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched from the JVM in one call rather than two for every file."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [uri for uri in strings.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
+
+
 class Folder:
     """A location that can be listed, read and added to, but not emptied."""
 

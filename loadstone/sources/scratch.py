@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +29,17 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not location:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='loadstone-')}")
+        context.setCheckpointDir(Path(_local_folder().name).as_uri())
         location = context.getCheckpointDir()
     return Folder(spark, location)
 
 
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder of this process's own, which goes away when the process ends."""
+    return TemporaryDirectory(prefix="loadstone-", ignore_cleanup_errors=True)
+
+
 def freeze(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them from a written table.
 

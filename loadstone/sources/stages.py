@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.errors import Failure, LoadAborted, Problem
 from loadstone.functions.times import epoch_micros, from_epoch_micros
-from loadstone.sources.folders import Folder, FreshFolder
+from loadstone.sources.folders import Folder, FreshFolder, input_files
 from loadstone.sources.scratch import as_schema, local_frame, shared_folder
 
 FILE_NAME = "file_name"
@@ -92,7 +92,7 @@ class Stage:
 
         root = self.folder.encoded_uri().removesuffix("/") + "/"
         root_path = urlsplit(root).path
-        names = [unquote(urlsplit(uri).path.removeprefix(root_path)) for uri in content.inputFiles()]
+        names = [unquote(urlsplit(uri).path.removeprefix(root_path)) for uri in input_files(content)]
         name = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
         unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
         rows = content.withColumns(
