@@ -72,9 +72,8 @@ def digest_mismatches(
     It shuffles eight bytes a row, which makes it the check that loads run on their own output.
     """
     sent, held = (rows.select(row_digest(rows.schema, columns).alias("digest")) for rows in (source, target))
-    if not both_ways:
-        held = matching(held, sent, ["digest"], nulls_match=True)
-    return copy_counts(sent, held, ["digest"]).where("target_rows = 0 OR source_rows = 0")
+    is_mismatch = "target_rows = 0 OR source_rows = 0" if both_ways else "target_rows = 0"
+    return copy_counts(sent, held, ["digest"]).where(is_mismatch)
 
 
 def one_sided_hashes(

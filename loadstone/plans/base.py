@@ -211,11 +211,20 @@ class Control:
     offenders: DataFrame
 
 
-def enforce(*controls: Control) -> None:
-    """Evaluate the controls as one query, and abort with all that fail."""
-    counted = row_counts({str(n): control.offenders for n, control in enumerate(controls)})
-    found = sorted((int(n), count) for n, count in counted.collect() if count)
-    abort_on(Problem(controls[n].failure, f"{controls[n].detail}: {count}", count) for n, count in found)
+def enforce(*controls: Control, **measured: DataFrame) -> dict[str, int]:
+    """Evaluate the controls as one query, and abort with all that fail.
+
+    Any ``measured`` tables are counted in the same query, and their sizes are returned by name.
+    """
+    numbered = {str(number): control for number, control in enumerate(controls)}
+    offenders = {number: control.offenders for number, control in numbered.items()}
+    counts = dict(row_counts({**offenders, **measured}).collect())
+    abort_on(
+        Problem(control.failure, f"{control.detail}: {counts[number]}", counts[number])
+        for number, control in numbered.items()
+        if counts[number]
+    )
+    return {name: counts[name] for name in measured}
 
 
 def unique_keys(rows: DataFrame, keys: Sequence[str], where: str = "the batch") -> Control:

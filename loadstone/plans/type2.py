@@ -18,6 +18,7 @@ from loadstone.errors import Failure, LoadAborted, Problem
 from loadstone.functions.columns import fields_of, without
 from loadstone.functions.times import timestamp_literal
 from loadstone.operators import type2
+from loadstone.operators.joins import matching
 from loadstone.operators.keys import greatest_key
 from loadstone.operators.reconcile import digest_mismatches
 from loadstone.operators.running import KeyedScan
@@ -34,6 +35,9 @@ _LOADED_THROUGH = "loaded_through"
 _LAST_KEY = "last_surrogate_key"
 _RESERVED_KEYS = "reserved_surrogate_keys"
 
+# A delta is small if it has under this share of the active rows, and few enough to broadcast.
+_SMALL_SHARE, _SMALL_ROWS = 0.1, 250_000
+
 
 def loaded_through(draft: Draft) -> datetime | None:
     """The load time of the newest load that made the table's history."""
@@ -72,6 +76,37 @@ def active_rows_match(
     return Control(Failure.HASH_MISMATCH, "rows on which batch and target differ", mismatches)
 
 
+@dataclass(frozen=True, kw_only=True)
+class _Change:
+    """A batch that has passed its checks, and the steps that apply it."""
+
+    batch: DataFrame
+    dimension: Dimension
+    tracked: Sequence[str]
+    load_ts: datetime
+    last_key: int
+    is_full: bool
+    is_small: bool
+
+    def close(self, versions: DataFrame) -> DataFrame:
+        return type2.close_versions(
+            versions, self.batch, self.dimension, self.tracked, self.load_ts, close_missing=self.is_full
+        )
+
+    def new_versions(self, after_closing: DataFrame) -> DataFrame:
+        pending = freeze(type2.awaiting_version(self._concerned(after_closing), self.batch, self.dimension))
+        return type2.open_versions(pending, self.dimension, timestamp_literal(self.load_ts), self.last_key)
+
+    def is_reflected_in(self, active: DataFrame) -> Control:
+        compared = [*self.dimension.keys, *self.tracked]
+        return active_rows_match(self.batch, self._concerned(active), compared, both_ways=self.is_full)
+
+    def _concerned(self, versions: DataFrame) -> DataFrame:
+        """For a small delta, only its keys' versions. If Spark broadcasts those, nothing large shuffles."""
+        keys = self.dimension.keys
+        return matching(versions, self.batch, keys, nulls_match=True) if self.is_small else versions
+
+
 @dataclass(frozen=True, kw_only=True)
 class DimensionLoad(QueryLoad):
     """The settings of loads that make type 2 versions.
@@ -135,53 +170,47 @@ class Type2Load(DimensionLoad):
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
-        self._claim_load_time(draft, work.run.load_ts)
-        values = batch.drop(*self._filled_columns)
-        batch = freeze(align(values, self._business_schema(draft.schema)))
-        if self._is_full and not is_on(self.force_delete) and batch.isEmpty():
-            detail = "a full load of an empty batch closes every version; set force_delete to allow it"
-            raise LoadAborted(Problem(Failure.EMPTY_SOURCE, detail))
-        enforce(unique_keys(batch, dimension.keys))
-
-        last_key = last_surrogate_key(draft, dimension)
-        counts = self._store_versions(batch, work, last_key)
-        draft.notes[_LAST_KEY] = {"version": draft.version + 1, "key": last_key + counts.inserted}
+        change = self._admit(batch, draft, work.run.load_ts)
+        counts = self._store_versions(change, draft)
+        draft.notes[_LAST_KEY] = {"version": draft.version + 1, "key": change.last_key + counts.inserted}
+        set_loaded_through(draft, change.load_ts)
 
         active = draft.read().where(dimension.is_active())
-        compared = [*dimension.keys, *self._tracked(draft.schema)]
-        controls = [active_rows_match(batch, active, compared, both_ways=self._is_full)]
+        controls = [change.is_reflected_in(active)]
         if is_on(self.check_duplicates):
             controls.append(unique_keys(active, dimension.keys, "the active versions"))
         enforce(*controls)
         return counts
 
-    @property
-    def _is_full(self) -> bool:
-        return self.strategy.upper() == FULL
-
-    def _claim_load_time(self, draft: Draft, load_ts: datetime) -> None:
+    def _admit(self, batch: DataFrame, draft: Draft, load_ts: datetime) -> _Change:
+        """Compute the batch once, and refuse it before anything is written if it is not sound."""
         latest = loaded_through(draft)
         if latest and load_ts < latest:
             raise LoadAborted(Problem(Failure.BACKDATED, f"{load_ts} is before {latest}"))
-        set_loaded_through(draft, load_ts)
 
-    def _close(self, versions: DataFrame, batch: DataFrame, work: Work) -> DataFrame:
-        tracked = self._tracked(work.draft.schema)
-        return type2.close_versions(
-            versions, batch, self.dimension, tracked, work.run.load_ts, close_missing=self._is_full
+        dimension, is_full = self.dimension, self.strategy.upper() == FULL
+        batch = freeze(align(batch.drop(*self._filled_columns), self._business_schema(draft.schema)))
+        active = draft.read().where(dimension.is_active())
+        sizes = enforce(unique_keys(batch, dimension.keys), batch=batch, active=active)
+        if is_full and not sizes["batch"] and not is_on(self.force_delete):
+            detail = "a full load of an empty batch closes every version; set force_delete to allow it"
+            raise LoadAborted(Problem(Failure.EMPTY_SOURCE, detail))
+        return _Change(
+            batch=batch,
+            dimension=dimension,
+            tracked=self._tracked(draft.schema),
+            load_ts=load_ts,
+            last_key=last_surrogate_key(draft, dimension),
+            is_full=is_full,
+            is_small=not is_full and sizes["batch"] < min(sizes["active"] * _SMALL_SHARE, _SMALL_ROWS),
         )
 
-    def _open(self, versions: DataFrame, batch: DataFrame, work: Work, last_key: int) -> DataFrame:
-        pending = type2.awaiting_version(versions, batch, self.dimension, is_delta=not self._is_full)
-        start = timestamp_literal(work.run.load_ts)
-        return type2.open_versions(freeze(pending), self.dimension, start, last_key)
-
-    def _store_versions(self, batch: DataFrame, work: Work, last_key: int) -> Counts:
-        draft, dimension = work.draft, self.dimension
-        spans_slices = bool(without([draft.sliced_by or ""], [dimension.active]))
-        judged = self._close(draft.take(dimension.active, [ACTIVE]), batch, work)
+    def _store_versions(self, change: _Change, draft: Draft) -> Counts:
+        flag = self.dimension.active
+        spans_slices = (draft.sliced_by or "").lower() != flag.lower()
+        judged = change.close(draft.take(flag, [ACTIVE]))
         kept = draft.append(judged, metrics=type2.action_counts(), spans_slices=spans_slices)
-        added = draft.append(self._open(kept.rows, batch, work, last_key), spans_slices=spans_slices)
+        added = draft.append(change.new_versions(kept.rows), spans_slices=spans_slices)
         return Counts(added.count, kept.metrics[UPDATED], kept.metrics[DELETED])
 
 
@@ -208,21 +237,19 @@ class Type6Load(Type2Load):
         derived = [name for column in self.carried for name in type2.type6_columns(column)]
         return [*self.dimension.control_columns, *derived]
 
-    def _store_versions(self, batch: DataFrame, work: Work, last_key: int) -> Counts:
-        draft, dimension = work.draft, self.dimension
+    def _store_versions(self, change: _Change, draft: Draft) -> Counts:
         draft.add_columns(
             StructField(name, field.dataType)
             for field in fields_of(draft.schema, self.carried)
             for name in without(type2.type6_columns(field.name), draft.schema.names)
         )
         stored = draft.take_all()
-        kept = self._close(stored, batch, work)
-        new = self._open(kept, batch, work, last_key)
+        kept = change.close(stored)
         versions = type2.with_current_and_previous(
-            kept.unionByName(new, allowMissingColumns=True),
-            dimension,
+            kept.unionByName(change.new_versions(kept), allowMissingColumns=True),
+            self.dimension,
             self.carried,
-            KeyedScan.sized_for(stored, dimension.keys),
+            KeyedScan.sized_for(stored, self.dimension.keys),
         )
         metrics = draft.append(versions, metrics=type2.action_counts(), spans_slices=False).metrics
         return Counts(metrics[INSERTED], metrics[UPDATED], metrics[DELETED])

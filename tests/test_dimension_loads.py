@@ -96,6 +96,13 @@ def test_a_delta_leaves_absent_keys_open_and_never_rewrites_closed_versions(ware
     assert closed_files and closed_files < set(table.read().inputFiles())
 
 
+def test_a_small_delta_on_a_large_dimension(warehouse):
+    table = stored(warehouse, [(n, n or None, "a", "", "Y", day(1), None) for n in range(100)])
+    batch = offer(warehouse, [(None, "a", ""), (1, "b", ""), (2, "a", ""), (500, "a", "")], BATCH)
+    assert DELTA.run(batch, on(2)) == Counts(inserted=2, updated=1)
+    assert bag(table.read().where("sk >= 100").select("id", "tier")) == bag([(1, "b"), (500, "a")])
+
+
 def test_several_active_versions_are_judged_separately_unless_they_are_checked(warehouse):
     table = stored(warehouse, [(sk, 1, tier, "", "Y", day(1), None) for sk, tier in enumerate("aab")])
     batch = offer(warehouse, [(1, "a", "")], BATCH)
