@@ -64,6 +64,7 @@ def run_deliveries(
 
     Progress is published with the target's rows, so after a stop at any point each delivery is
     still applied and audited exactly once. Its time follows the invocation id in the audit log.
+    Progress is the time of the last delivery applied, so older ones may not be added afterwards.
 
     Args:
         load: A load that reads ``source``. It sees the rows of one delivery at a time.

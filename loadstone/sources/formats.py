@@ -54,7 +54,8 @@ class FileFormat(ABC):
 class SparkFormat(FileFormat):
     """Any of Spark's own readers, such as 'parquet', 'orc' or 'xml', with its options.
 
-    It also covers CSV and JSON whose records span lines, under Spark's more lenient rules.
+    It also covers CSV and JSON whose records span lines, under Spark's more lenient rules. A text
+    record that the reader cannot parse is rejected as malformed.
     """
 
     source: str

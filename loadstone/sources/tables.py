@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import Any
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +55,14 @@ class _Section:
         if column.lower() != (self.sliced_by or "").lower():
             return self
         labels = {_NULL_SLICE if value is None else f"{self.sliced_by}-{value}" for value in values}
-        folders = [name for name in self.folders if unquote(name.rpartition("=")[2]) in labels]
-        return replace(self, folders=tuple(folders))
+        # Spark's escaping of folder names lies over the label's own.
+        held = [name for name in self.folders if unquote_plus(unquote(name.rpartition("=")[2])) in labels]
+        return replace(self, folders=tuple(held))
+
+    def label(self) -> Column:
+        """A row's slice in plain ASCII. The prefix keeps empty text from being filed as null."""
+        label = F.concat(F.lit(f"{self.sliced_by}-"), F.col(self.sliced_by).cast("string"))
+        return F.url_encode(label)
 
     def read(self, spark: SparkSession, base: str) -> DataFrame:
         parts = [spark.read.schema(self.schema).parquet(self.adopted)] if self.adopted else []
@@ -71,7 +77,7 @@ class _Section:
         rows = spark.read.schema(schema).option("basePath", base).parquet(*paths)
         if self.sliced_by:
             # Taking the column from the folder name lets a filter on it skip whole folders.
-            value = F.substr(F.col(_SLICE), F.lit(len(self.sliced_by) + 2))
+            value = F.substr(F.url_decode(_SLICE), F.lit(len(self.sliced_by) + 2))
             rows = rows.withColumn(self.sliced_by, value.cast(self.schema[self.sliced_by].dataType))
         return rows.drop(*levels)
 
@@ -223,8 +229,7 @@ class Draft:
         observed = rows.observe(observation, *[agg.alias(name) for name, agg in aggregates.items()])
         stored = conformed(observed, layout.schema)
         if layout.sliced_by:
-            label = F.concat(F.lit(f"{layout.sliced_by}-"), F.col(layout.sliced_by).cast("string"))
-            stored.withColumn(_SLICE, label).write.partitionBy(_SLICE).parquet(folder.uri)
+            stored.withColumn(_SLICE, layout.label()).write.partitionBy(_SLICE).parquet(folder.uri)
             added = [f"{folder.name}/{name}" for name in folder.names(f"{_SLICE}=*")]
         else:
             stored.write.parquet(folder.uri)

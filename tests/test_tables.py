@@ -54,7 +54,7 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_slices_keep_awkward_values_exactly(spark, warehouse):
-    values = [None, "", " ", "Y", "a/b=c", "50%", "x+y", "é", "{*}", "__HIVE_DEFAULT_PARTITION__"]
+    values = [None, "", " ", "Y", "a/b=c", "50%", "x+y", "é😀\0", "{*}", "__HIVE_DEFAULT_PARTITION__"]
     rows = list(enumerate(values))
     table = warehouse.table("t").create_from(local_frame(spark, rows, "id int, Flag string"), "flag")
     assert bag(table.read()) == bag(rows)
