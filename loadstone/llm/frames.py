@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import copy_context
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,14 +64,21 @@ def materialize(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized in the block when it ends. Yields a ``materialize`` for what must stay."""
+    outside = copy_context()
+    with scratch_scope():
+        yield partial(outside.run, materialize)
+
+
 def keeps_only_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step materialize its result and then remove the working tables that it wrote."""
 
     @wraps(step)
     def run(*args, **kwargs) -> DataFrame:
-        outside = copy_context()
-        with scratch_scope():
-            return outside.run(materialize, step(*args, **kwargs))
+        with working_tables() as keep:
+            return keep(step(*args, **kwargs))
 
     return run
 

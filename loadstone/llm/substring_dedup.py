@@ -43,6 +43,7 @@ from loadstone.llm.frames import (
     outside_spans,
     packed,
     unpacked,
+    working_tables,
 )
 from loadstone.llm.repeats import distinct_texts, repeated_marks, text_bytes, text_digest
 
@@ -124,8 +125,10 @@ def remove_repeated_substrings(docs: DataFrame, windows: Windows = Windows()) ->
 @keeps_only_result
 def _removed_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     """Per ``digest``, the ``first_id`` with that text and the ``spans``, or null, that this document loses."""
-    texts = distinct_texts(docs).withColumn("first_id", _id_or_last("first_id"))
-    pieces = _split_crowded(_pieces(texts, windows), windows)
+    with working_tables() as keep:
+        whole = distinct_texts(docs).withColumn("first_id", _id_or_last("first_id"))
+        texts, pieces = keep(whole.drop("text")), keep(_pieces(whole, windows))
+    pieces = _split_crowded(pieces, windows)
     distinct = pieces.groupBy("route", "piece").agg(F.min("first_id").alias("least"), F.max("first_id").alias("most"))
     owners = materialize(_window_owners(distinct, windows.length))
     lost = pieces.join(owners, "piece").where("owner < first_id")
@@ -133,7 +136,6 @@ def _removed_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     return texts.join(spans, "text_id", "left").select("digest", "first_id", "spans")
 
 
-@keeps_only_result
 def _pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     """For each repeated anchor: ``text_id, first_id``, its hash ``route``, and the ``piece`` that starts ``at``."""
     total = texts.agg(F.sum("n_bytes")).first()[0] or 0
