@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstone.llm.frames import keeps_only_result, materialize
+from loadstone.llm.frames import keeps_only_result, lookup, materialize
 
 # Vectors are summed in rings of nearly equal distance, this many to each factor of e. A group of any
 # size so shrinks to a few hundred rows before it is shuffled or sorted.
@@ -121,7 +121,8 @@ def _starts(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
 def _concentrated(vectors: DataFrame, fits: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
     """One concentration step of every fit, in one pass over the vectors."""
     size, keys = len(floors), ["group", "start", "earlier_log_det"]
-    paired = vectors.join(fits.drop("earlier_log_det").withColumnRenamed("log_det", "earlier_log_det"), "group")
+    earlier = fits.drop("earlier_log_det").withColumnRenamed("log_det", "earlier_log_det")
+    paired = lookup(vectors, earlier, ["group"])
     ring = F.floor(_RINGS * F.log1p(squared_distance(size))).alias("ring")
     rings = paired.groupBy(*keys, ring).agg(*_summed(size))
     fit = Window.partitionBy("group", "start")
