@@ -35,6 +35,6 @@ def approx_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the transactions for unknown customers; a few may be missed, but none is accused wrongly."""
+    """Screen the transactions for unknown customers, comparing keys rather than rows."""
     facts, customers = read(spark, data_dir, "txn_fact"), read(spark, data_dir, "customer_dim1")
     return estimates.screen_orphan_keys(facts, customers, CUSTOMER_KEY)

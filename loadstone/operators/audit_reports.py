@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.audit import ABORTED, ALL_PASSED, SUCCESS
 from loadstone.functions.times import date_literal, seconds_between
-from loadstone.operators.joins import attach, matching, unmatched
-from loadstone.operators.running import KeyedScan, keys_larger_than, sum_before, sum_of_key
+from loadstone.operators.joins import attach
+from loadstone.operators.running import KeyedScan, sum_before, sum_of_key
 from loadstone.operators.type1 import on_dates
 
 COUNT_COLUMNS = {"inserted": "ins_rec_cnts", "updated": "upd_rec_cnts", "deleted": "del_rec_cnts"}
 
-BUSY_MODEL_RUNS = 10_000
-
 _MODEL_DAY = ["model_name", "etl_run_dt"]
 _MIN_RUNS_FOR_RATE = 4
 
@@ -78,21 +76,15 @@ def pending_runs(log: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def volume_anomalies(
-    log: DataFrame, days: int = 14, min_runs: int = 5, factor: float = 4, busy_model: int = BUSY_MODEL_RUNS
-) -> DataFrame:
+def volume_anomalies(log: DataFrame, days: int = 14, min_runs: int = 5, factor: float = 4) -> DataFrame:
     """Completed runs that inserted over ``factor`` times more, or fewer, rows than is usual.
 
     The ``baseline`` is the exact median of the model's completed runs in the ``days`` before, of
-    which there must be at least ``min_runs``. ``busy_model`` is the number of runs above which a
-    model's volumes are ranked rather than listed; it does not affect the result.
+    which there must be at least ``min_runs``.
     """
-    volume, model = F.col("ins_rec_cnts"), ["model_name"]
+    volume = F.col("ins_rec_cnts")
     runs = log.where(_is_completed() & volume.isNotNull())
-    busy = keys_larger_than(runs, model, busy_model)
-    baselines = _listed_medians(unmatched(runs, busy, model, nulls_match=True), days)
-    if not busy.isEmpty():
-        baselines = baselines.union(_ranked_medians(matching(runs, busy, model, nulls_match=True), days))
+    baselines = _recent_medians(runs, days)
     baseline = F.col("_usual.median")
     return (
         attach(runs, baselines.where(F.col("size") >= min_runs), _MODEL_DAY, "_usual", nulls_match=False)
@@ -101,18 +93,11 @@ def volume_anomalies(
     )
 
 
-def _listed_medians(runs: DataFrame, days: int) -> DataFrame:
-    """Per model and day, the ``median`` and ``size`` of the sorted list of recent volumes."""
-    daily = runs.groupBy(*_MODEL_DAY).agg(F.collect_list("ins_rec_cnts").alias("volumes"))
-    before = Window.partitionBy("model_name").orderBy(F.unix_date("etl_run_dt")).rangeBetween(-days, -1)
-    listed = daily.withColumn("recent", F.sort_array(F.flatten(F.collect_list("volumes").over(before))))
-    size = F.size("recent")
-    lower, upper = (F.get("recent", F.shiftright(n, 1)).cast("double") for n in (size - 1, size))
-    return listed.select(*_MODEL_DAY, ((lower + upper) / 2).alias("median"), size.alias("size"))
-
+def _recent_medians(runs: DataFrame, days: int) -> DataFrame:
+    """Per model and day, the ``median`` and ``size`` of recent volumes, without holding a list of them.
 
-def _ranked_medians(runs: DataFrame, days: int) -> DataFrame:
-    """The same without holding any list: a middle value has at most half on either side of it."""
+    A middle value has at most half of the values on either side of it.
+    """
     later_days = F.sequence(F.date_add("etl_run_dt", 1), F.date_add("etl_run_dt", days))
     recent = runs.select("model_name", "ins_rec_cnts", F.explode(later_days).alias("etl_run_dt"))
     frequencies, count = recent.groupBy(*_MODEL_DAY, "ins_rec_cnts").count(), F.col("count")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +18,6 @@ DISTINCT_SKETCH_BITS = 14
 OVERLAP_SKETCH_BITS = 13
 QUANTILE_ACCURACY = 5_000
 
-MAX_SCREEN_WORDS = 4_000_000
-_KEYS_PER_WORD = 2
-_BITS_PER_KEY = 8
-
 
 def distinct_estimates(rows: DataFrame, group: str, counted: Mapping[str, Sequence[str]]) -> DataFrame:
     """Exact ``row_count`` and estimated distinct counts per group, and for the table (``is_total``).
@@ -86,28 +81,11 @@ def quantile_estimates(
     )
 
 
-def screen_orphan_keys(
-    child: DataFrame, parent: DataFrame, keys: Sequence[str], max_words: int = MAX_SCREEN_WORDS
-) -> DataFrame:
-    """Child keys that certainly have no parent, with their exact ``row_count``.
+def screen_orphan_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The child keys that have no parent, with their ``row_count``. Keys that hold a null are ignored.
 
-    The parent's keys are folded into a Bloom filter of 64-bit words, which is broadcast, so only
-    the orphans among the child's rows are shuffled. About one orphan key in 2,000 goes unnoticed.
-    A parent that needs more than ``max_words`` is compared exactly instead, by a shuffled join of
-    the two sets of keys. Keys that hold a null are ignored.
+    Both tables shrink to one row per key before anything is shuffled, which is cheap enough to
+    miss none.
     """
-    keyed = child.select(*keys).where(none_null(keys))
-    row_count = F.count("*").alias("row_count")
-    word_count = parent.count() // _KEYS_PER_WORD + 1
-    if word_count > max_words or keyed.dtypes != parent.select(*keys).dtypes:
-        return orphans(keyed.groupBy(*keys).agg(row_count), parent, keys)
-
-    word = F.pmod(F.xxhash64(*keys), F.lit(word_count)).alias("_word")
-    dice = F.xxhash64(F.lit("bits"), *keys)
-    places = [F.shiftright(dice, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    words = parent.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
-    probed = keyed.select("*", word).join(F.broadcast(words), "_word", "left")
-    is_absent = F.zeroifnull("_bits").bitwiseAND(mask) != mask
-    return probed.where(is_absent).groupBy(*keys).agg(row_count)
+    counted = child.where(none_null(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return orphans(counted, parent, keys)

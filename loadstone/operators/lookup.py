@@ -2,8 +2,9 @@
 
 Joining facts to versions by key and time would multiply facts wherever versions overlap, and
 compare every fact of a busy key with all of its versions. Instead the dimension is first resolved
-into spans that do not overlap. Facts of keys with a short history are then joined to those spans
-directly, and facts of keys with a long one are merged with them in time order.
+into spans that do not overlap. Facts and spans are then sorted together by key and time, and each
+fact takes the last span that started before it. That costs one sort whatever a key's number of
+versions, and a hot key is cut into blocks of time.
 """
 
 from __future__ import annotations
@@ -13,50 +14,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.columns import all_of, none_null, without
+from loadstone.functions.columns import none_null, without
 from loadstone.functions.times import epoch_micros
-from loadstone.operators.joins import attach, matching, unmatched
-from loadstone.operators.running import KeyedScan, following, greatest_before, keys_larger_than, last_seen
+from loadstone.operators.running import KeyedScan, following, greatest_before, last_seen
 from loadstone.operators.type2 import Dimension
 from loadstone.sources.scratch import freeze
 
-LONG_HISTORY = 256
-
 _TIME_BITS = 62
 _END_OF_TIME = 2**_TIME_BITS
 
 
 def with_version_at(
-    facts: DataFrame,
-    versions: DataFrame,
-    dimension: Dimension,
-    moment: str,
-    columns: Sequence[str],
-    long_history: int = LONG_HISTORY,
+    facts: DataFrame, versions: DataFrame, dimension: Dimension, moment: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add columns of the version whose interval holds each fact's ``moment``.
 
     No fact is lost or multiplied. Among overlapping versions the latest start wins, then the
     greatest surrogate key. The columns are null if no version fits or the key or moment is null.
-    ``long_history`` is the number of versions above which a key is merged rather than joined; it
-    does not affect the result.
     """
     keys = dimension.keys
     keyed = versions.where(none_null(keys))
-    scan = KeyedScan.sized_for(keyed, keys)
-    spans = _spans(keyed, dimension, columns, scan)
-    timed = facts.withColumn("_at", epoch_micros(F.col(moment)))
-
-    if scan.largest_key <= long_history:
-        found = _join_spans(timed, spans, keys)
-    else:
-        long_keys = keys_larger_than(keyed, keys, long_history)
-        short, long = (
-            [side(rows, long_keys, keys, nulls_match=False) for rows in (timed, spans)]
-            for side in (unmatched, matching)
-        )
-        found = _join_spans(*short, keys).unionByName(_merge_spans(*long, keys))
-    return found.select(*facts.columns, *[F.col("_version")[name].alias(name) for name in columns])
+    spans = _spans(keyed, dimension, columns, KeyedScan.sized_for(keyed, keys))
+    # At equal times spans come first. Facts of one key and time are told apart by the task that read
+    # them, so that even they can be cut into blocks.
+    starts = spans.selectExpr(*keys, "_start AS _at", "-1 AS _turn", "struct(_end, _version) AS _span")
+    timed = facts.select(
+        *keys,
+        epoch_micros(F.col(moment)).alias("_at"),
+        F.spark_partition_id().alias("_turn"),
+        F.struct(*facts.columns).alias("_fact"),
+    )
+    events = timed.unionByName(starts, allowMissingColumns=True)
+    merged = KeyedScan.sized_for(events, keys).add(events, ["_at", "_turn"], _latest=last_seen(F.col("_span")))
+    version = F.when(F.col("_at") < F.col("_latest._end"), F.col("_latest._version"))
+    return merged.where("_turn >= 0").select("_fact.*", *[version[name].alias(name) for name in columns])
 
 
 def _spans(
@@ -128,28 +119,3 @@ def _still_valid_at_ends(intervals: DataFrame, keys: Sequence[str]) -> DataFrame
     probes = ends.select("*", level).withColumn("_cell", F.expr("shiftright(_end, _level)"))
     hits = probes.join(cells, [*keys, "_level", "_cell"])
     return hits.select(*keys, F.col("_end").alias("_start"), "_version")
-
-
-def _join_spans(facts: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Facts with their ``_version``. Each is compared with all spans of its key."""
-    renamed = spans.withColumnsRenamed({key: f"_span_{key}" for key in keys})
-    same_key = all_of(F.col(key) == F.col(f"_span_{key}") for key in keys)
-    joined = facts.join(renamed, same_key & F.expr("_start <= _at AND _at < _end"), "left")
-    return joined.select(*facts.columns, "_version")
-
-
-def _merge_spans(facts: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Facts with their ``_version``. Each distinct moment tries the last span to start by then."""
-    moments = facts.select(*keys, "_at").distinct().withColumn("_is_fact", F.lit(True))
-    starts = spans.select(
-        *keys,
-        F.col("_start").alias("_at"),
-        F.lit(False).alias("_is_fact"),
-        F.struct("_end", "_version").alias("_span"),
-    )
-    events = freeze(starts.unionByName(moments, allowMissingColumns=True))
-    scan = KeyedScan.sized_for(events, keys)
-    merged = scan.add(events, ["_at", "_is_fact"], _latest=last_seen(F.col("_span")))
-    answers = merged.where("_is_fact AND _at < _latest._end").select(*keys, "_at", "_latest._version")
-    found = attach(facts, answers, [*keys, "_at"], "_answer", nulls_match=False)
-    return found.select(*facts.columns, "_answer._version")

@@ -97,12 +97,6 @@ def _prefer_carried(within: Column, carried: Column) -> Column:
     return F.coalesce(carried, within)
 
 
-def keys_larger_than(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """The keys with more rows than that, frozen so that joins know how few they are."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return freeze(sizes.where(F.col("_rows") > size).select(*keys))
-
-
 @dataclass(frozen=True)
 class KeyedScan:
     """Computes ``Running`` columns per key. Null is a key of its own.

@@ -87,15 +87,12 @@ def test_the_screen_accuses_no_valid_key_and_misses_few(spark, tables):
     assert len(exact) - len(found) <= max(2, 0.03 * len(exact))
 
 
-def test_the_screen_misses_under_one_in_a_thousand_and_is_exact_beyond_its_size(awkward_spark):
-    child, parent = awkward_spark.range(200_000), awkward_spark.range(100_000)
-    screened = estimates.screen_orphan_keys(child, parent, ["id"])
-    lowest, found = screened.agg(F.min("id"), F.count("*")).first()
-    assert lowest >= 100_000
-    assert found > 99_900
-    exact = estimates.screen_orphan_keys(child, parent, ["id"], max_words=1_000).groupBy().count()
-    assert "Broadcast" not in final_plan(exact)
-    assert exact.first()[0] == 100_000
+@pytest.mark.parametrize("parents", [100_000, 9_000_000])
+def test_the_screen_finds_every_orphan_whatever_the_parent_s_size(awkward_spark, parents):
+    child, parent = awkward_spark.range(parents - 100_000, parents + 100_000), awkward_spark.range(parents)
+    found = estimates.screen_orphan_keys(child, parent, ["id"]).agg(F.min("id"), F.count("*"))
+    assert "Broadcast" not in final_plan(found)
+    assert bag(found) == bag([(parents, 100_000)])
 
 
 def test_the_forecast_beats_each_model_s_median_on_later_runs(spark, tables):

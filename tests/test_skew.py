@@ -71,8 +71,7 @@ def test_running_columns_equal_brute_force(spark, split):
     assert bag(KeyedScan(["id"], 0, split).add(frame, ["n"], **columns)) == bag(expected)
 
 
-@pytest.mark.parametrize("long_history", [1_000, 6])
-def test_point_in_time_lookup_equals_brute_force_on_tangled_history(any_spark, long_history):
+def test_point_in_time_lookup_equals_brute_force_on_tangled_history(any_spark):
     chance = random.Random(2)
 
     def moment():
@@ -98,12 +97,12 @@ def test_point_in_time_lookup_equals_brute_force_on_tangled_history(any_spark, l
     schema = "sk int, id int, valid_from_ts timestamp_ntz, valid_to_ts timestamp_ntz"
     dimension = local_frame(any_spark, versions + nested, schema)
     asked = local_frame(any_spark, facts, "id int, at timestamp_ntz")
-    found = with_version_at(asked, dimension, DIMENSION, "at", ["sk"], long_history)
+    found = with_version_at(asked, dimension, DIMENSION, "at", ["sk"])
     assert bag(found) == bag((*fact, winner(*fact)) for fact in facts)
 
 
-def test_a_busy_model_gets_the_same_medians_by_ranking(awkward_spark, harsh_tables):
-    anomalies = volume_anomalies(read(awkward_spark, harsh_tables, "etl_audit"), busy_model=35)
+def test_a_hot_model_s_medians_equal_sql(awkward_spark, harsh_tables):
+    anomalies = volume_anomalies(read(awkward_spark, harsh_tables, "etl_audit"))
     assert bag(anomalies) == bag(fetch(harsh_tables, AUDIT_VOLUME_ANOMALIES_SQL))
 
 
