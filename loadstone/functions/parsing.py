@@ -20,6 +20,10 @@ ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
 
+# Patterns over valid JSON text: the inside of a string, and a number outside all strings.
+IN_STRING = r'(?:[^"\\]++|\\.)*+'
+NUMBER_VALUE = rf'\G(?<kept>(?:"{IN_STRING}"|[^"0-9-]++)*+)(?<number>[-+.0-9eE]++)'
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_text"
 
@@ -37,14 +41,21 @@ def parse_text(
     data_type: T.DataType,
     date_format: str = ISO_DATE_FORMAT,
     timestamp_format: str = ISO_TIMESTAMP_FORMAT,
+    *,
+    trailing_zeros: bool = False,
 ) -> Column:
-    """A field of a delimited file as the given type, or null if it would not fit unchanged."""
+    """A field of a delimited file as the given type, or null if it would not fit unchanged.
+
+    With ``trailing_zeros``, a decimal may have zeros beyond its type's scale, as in 1.500.
+    """
     if isinstance(data_type, T.StringType):
         return text
     if isinstance(data_type, T.IntegralType):
         return _if_matches(text, INTEGER).try_cast(data_type)
     if isinstance(data_type, T.DecimalType):
         fraction = rf"(\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
+        if trailing_zeros:
+            fraction = rf"(\.(?=[0-9])[0-9]{{0,{data_type.scale}}}0*)?"
         return _if_matches(text, INTEGER + fraction).try_cast(data_type)
     if isinstance(data_type, T.FractionalType):
         return _if_matches(text, f"{NUMBER}|NaN|-?Infinity").try_cast(data_type)
@@ -129,11 +140,21 @@ def parse_instant(text: Column) -> Column:
     return _computed_once(in_utc, _if_real_year)
 
 
-def from_variant(value: Column, data_type: T.DataType, *, quoted_numbers: bool = False) -> Column:
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON text with every number turned into a string of the same characters."""
+    return F.regexp_replace(text, NUMBER_VALUE, '${kept}"${number}"')
+
+
+def from_variant(
+    value: Column, data_type: T.DataType, *, quoted_numbers: bool = False, spelling: Column | None = None
+) -> Column:
     """A JSON value as the given type, or null if it is of another kind or does not fit.
 
     Extra decimals are rounded half up, and times must be ISO 8601 instants. With
     ``quoted_numbers``, a string that holds a number counts as that number.
+
+    A variant holds a number with an exponent or over 38 digits as a double. Only then is ``spelling``
+    evaluated, the number's own text, so that a decimal is rounded from its true digits.
     """
     kind = F.schema_of_variant(value)
     text = value.try_cast("string")
@@ -143,6 +164,9 @@ def from_variant(value: Column, data_type: T.DataType, *, quoted_numbers: bool =
         number = F.when(kind == "BIGINT" if is_integral else json_kind(value) == "number", text)
         if quoted_numbers:
             number = number.otherwise(_if_matches(string, INTEGER if is_integral else NUMBER))
+        if spelling is not None and isinstance(data_type, T.DecimalType):
+            exact = _computed_once(spelling, lambda digits: _if_matches(digits, NUMBER))
+            number = F.coalesce(F.when(kind == "DOUBLE", exact), number)
         return number.try_cast(data_type)
     if isinstance(data_type, T.BooleanType):
         return F.when(kind == "BOOLEAN", value.try_cast(data_type))

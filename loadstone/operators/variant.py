@@ -10,16 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
 from loadstone.functions.columns import fields_of
-from loadstone.functions.parsing import from_variant, json_kind, parse_json
+from loadstone.functions.parsing import (
+    IN_STRING,
+    NUMBER_VALUE,
+    from_variant,
+    json_kind,
+    parse_json,
+    quote_numbers,
+)
 
 IS_READABLE = "is_readable"
 
 _NODES = "array<struct<path: string, value: variant>>"
 
-# Patterns over valid JSON text: a string that is a value, and a number outside all strings.
-_IN_STRING = r'(?:[^"\\]++|\\.)*+'
-_STRING_VALUE = rf'("{_IN_STRING}"\s*+:)|("){_IN_STRING}(")'
-_NUMBER_VALUE = rf'\G(?<kept>(?:"{_IN_STRING}"|[^"0-9-]++)*+)[-+.0-9eE]++'
+# Patterns over valid JSON text: a string that is a value, and all but the brackets of its structure.
+_STRING_VALUE = rf'("{IN_STRING}"\s*+:)|("){IN_STRING}(")'
+_NOT_STRUCTURE = rf'"{IN_STRING}"|[^"\[\]{{}}]++'
+
+# Only text like this can hold a number that a variant keeps as a double.
+_LONG_NUMBER = "[0-9][eE]|[0-9.]{38}"
 
 
 @dataclass(frozen=True)
@@ -36,12 +45,22 @@ class Member:
     type: str
     length: bool = False
 
-    def read(self, document: Column) -> Column:
-        """The member's value, or null if it is missing, of another kind or too large."""
+    def read(self, document: Column, spelled: Column) -> Column:
+        """The member's value, or null if it is missing, of another kind or too large.
+
+        ``spelled`` is the same document with its numbers as strings; it is seldom evaluated.
+        """
         value = F.try_variant_get(document, self.path, "variant")
         if self.length:
             return F.array_size(value.try_cast("array<variant>")).cast(self.type)
-        return from_variant(value, DataType.fromDDL(self.type), quoted_numbers=True)
+        spelling = F.try_variant_get(spelled, self.path, "string")
+        return from_variant(value, DataType.fromDDL(self.type), quoted_numbers=True, spelling=spelling)
+
+
+def _spelled(payload: str) -> Column:
+    """The payload as a variant whose numbers are strings, or null if none of them needs that."""
+    text = F.col(payload).cast("string")
+    return F.when(text.rlike(_LONG_NUMBER), F.try_parse_json(quote_numbers(text)))
 
 
 def _with_document(rows: DataFrame, payload: str) -> DataFrame:
@@ -69,7 +88,7 @@ def typed_rows(
     document = F.col("_document")
     return _with_document(rows, payload).select(
         *carried,
-        *[member.read(document).alias(name) for name, member in members.items()],
+        *[member.read(document, _spelled(payload)).alias(name) for name, member in members.items()],
         document.isNotNull().alias(IS_READABLE),
         F.when(document.isNull(), F.col(payload)).alias(payload),
     )
@@ -87,11 +106,15 @@ def typed_elements(
 
     The members' paths start at the element.
     """
-    elements = F.try_variant_get("_document", array_path, "array<variant>")
+    elements = F.arrays_zip(
+        F.try_variant_get("_document", array_path, "array<variant>").alias("value"),
+        F.coalesce(F.try_variant_get(_spelled(payload), array_path, "array<variant>"), F.array()).alias("text"),
+    )
     unnested = _with_document(rows, payload).select(
         *carried, F.posexplode(elements).alias(index_column, "_element")
     )
-    values = [member.read(F.col("_element")).alias(name) for name, member in members.items()]
+    element, spelled = F.col("_element.value"), F.col("_element.text")
+    values = [member.read(element, spelled).alias(name) for name, member in members.items()]
     return unnested.select(*carried, index_column, *values)
 
 
@@ -102,13 +125,12 @@ def path_census(rows: DataFrame, payload: str, seen_at: str) -> DataFrame:
     was ``first_seen`` and ``last_seen``. Payloads come in few shapes, so they are first grouped by
     shape and only one of each is walked.
     """
-    depth_bound = F.regexp_count("shape", F.lit(r"[{\[]"))
     shapes = (
         _with_document(rows, payload)
         .where(F.col("_document").isNotNull())
         .groupBy(_shape(F.col(payload).cast("string")).alias("shape"))
         .agg(F.count("*").alias("payloads"), F.min(seen_at).alias("first"), F.max(seen_at).alias("last"))
-        .withColumn("labels", _labels(F.parse_json("shape"), depth_bound))
+        .withColumn("labels", _labels(F.parse_json("shape"), _depth(F.col("shape"))))
     )
     labels = F.col("labels")
     sightings = F.transform(
@@ -131,10 +153,21 @@ def path_census(rows: DataFrame, payload: str, seen_at: str) -> DataFrame:
 
 def _shape(text: Column) -> Column:
     """Valid JSON text with every string value emptied and every number set to 0."""
-    return F.regexp_replace(F.regexp_replace(text, _STRING_VALUE, "$1$2$3"), _NUMBER_VALUE, "${kept}0")
+    return F.regexp_replace(F.regexp_replace(text, _STRING_VALUE, "$1$2$3"), NUMBER_VALUE, "${kept}0")
+
+
+def _depth(text: Column) -> Column:
+    """How deeply valid JSON text nests, from one pass over its brackets."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        now = state["now"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(now, state["most"]).alias("most"))
+
+    brackets = F.regexp_extract_all(F.regexp_replace(text, _NOT_STRUCTURE, ""), F.lit("."), 0)
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), step)["most"]
 
 
-def _labels(document: Column, depth_bound: Column) -> Column:
+def _labels(document: Column, depth: Column) -> Column:
     """The sorted (path, kind) of every value in a document, gathered one level at a time."""
 
     def label(node: Column) -> Column:
@@ -150,7 +183,7 @@ def _labels(document: Column, depth_bound: Column) -> Column:
         F.array().cast("array<struct<path: string, kind: string>>").alias("labels"),
         F.array(_node(F.lit("$"), document)).cast(_NODES).alias("nodes"),
     )
-    levels = F.sequence(F.lit(0), depth_bound)
+    levels = F.sequence(F.lit(0), depth)
     return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["labels"]))
 
 

@@ -25,7 +25,7 @@ TIMES = [
     *("2024-01-01T00:00:00+25:00", "2024-01-01T00:00:61Z", "now"),
 ]
 NUMBERS = ["7", '"7"', "7.0", '"-7.125"', "1e2", '" 7"', '"NaN"', "true", "null", "[7]"]
-NUMBERS += [2**31, 2**63, "1e400"]
+NUMBERS += [2**31, 2**63, "1e400", "1.23456789012345678e15", "0.004" + "9" * 38]
 ODD_PAYLOADS = [
     *(None, "", " {} ", "[{}]", '"{}"', "{} {}", "{},{}", "{}]", '{"a":1,"a":1}', '{"a":{"b":1,"b":2}}'),
     '{"Type":"x","type":5,"paid":"true","customer":[1],"lines":{"0":1}}',
@@ -128,6 +128,13 @@ def test_census_of_paths_at_any_depth(spark, staged):
     )
 
 
+def test_the_census_takes_a_payload_with_a_very_long_array(spark):
+    payload = '{"lines":[' + ",".join(['{"qty":1}'] * 100_000) + "]}"
+    census = path_census(local_frame(spark, [(payload, 1)], "body string, at int"), "body", "at")
+    counts = {"$": 1, "$.lines": 1, "$.lines[]": 100_000, "$.lines[].qty": 100_000}
+    assert dict(census.select("path", "value_count").collect()) == counts
+
+
 def test_unreadable_payloads_are_set_aside_with_their_id(warehouse, run):
     table = warehouse.table("t").create("id int, n int")
     members = {"n": Member("$.a[1]", "int")}
