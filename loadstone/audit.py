@@ -13,7 +13,7 @@ from loadstone.context import RunContext
 from loadstone.functions.times import date_literal, timestamp_literal
 from loadstone.operators.keys import greatest_key
 from loadstone.sources.scratch import as_schema, local_frame
-from loadstone.sources.tables import ConcurrentLoad, Table
+from loadstone.sources.tables import Table
 
 # The log's columns and its words for an outcome, as existing reports expect them.
 AUDIT_SCHEMA = """
@@ -26,7 +26,7 @@ SUCCESS, ABORTED = "SUCCESS", "ABORTED"
 PASSED, FAILED = "P", "F"
 ALL_PASSED = "ALL CONTROLS PASSED"
 
-_MAX_FOLDERS_PER_DATE = 30
+_LAST_KEY = "last_audit_sk"
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class AuditEntry:
 
 
 class AuditLog:
-    """The stored log. It is created, sliced by business date, when the first entry arrives."""
+    """The stored log. It is created, partitioned by business date, when the first entry arrives."""
 
     def __init__(self, table: Table):
         self.table = table
@@ -109,14 +109,25 @@ class AuditLog:
         return self.table.read()
 
     def append(self, entries: Sequence[AuditEntry]) -> None:
-        """Add entries under the next ``audit_sk`` values. A writer that loses a race renumbers."""
-        while entries:
-            try:
-                self._publish(entries)
-            except ConcurrentLoad:
-                continue
-            self._latest.update({entry.model_name: entry for entry in entries})
+        """Add entries under the next ``audit_sk`` values, as new files in their dates' partitions.
+
+        Earlier files are neither listed nor changed. Writers in different processes lose no row,
+        but may repeat a key; the invocation id is what identifies a run.
+        """
+        if not entries:
             return
+        with self.table.lock, self.table.draft() as draft:
+            if not draft.has():
+                draft.define(as_schema(AUDIT_SCHEMA), "etl_run_dt").notes[_LAST_KEY] = 0
+            last = draft.notes.get(_LAST_KEY)
+            if last is None:
+                last = greatest_key(draft.read(), "audit_sk")
+            numbered = [(key, *astuple(entry)) for key, entry in enumerate(entries, last + 1)]
+            rows = local_frame(self.table.folder.spark, numbered, AUDIT_SCHEMA)
+            draft.append(rows.coalesce(1), spans_slices=False)
+            draft.notes[_LAST_KEY] = last + len(entries)
+            draft.publish(exclusive=False)
+        self._latest.update({entry.model_name: entry for entry in entries})
 
     def holds(self, entry: AuditEntry) -> bool:
         """Whether this very entry has been appended."""
@@ -130,22 +141,3 @@ class AuditLog:
             & (F.col("model_exec_start_time") == timestamp_literal(entry.model_exec_start_time))
         )
         return not self.read().where(is_entry).isEmpty()
-
-    def _publish(self, entries: Sequence[AuditEntry]) -> None:
-        with self.table.draft() as draft:
-            if not draft.has():
-                draft.define(as_schema(AUDIT_SCHEMA), "etl_run_dt", None)
-                draft.notes["last_audit_sk"] = 0
-            last = draft.notes.get("last_audit_sk")
-            if last is None:
-                last = greatest_key(draft.read(), "audit_sk")
-            numbered = [(key, *astuple(entry)) for key, entry in enumerate(entries, last + 1)]
-            rows = local_frame(self.table.folder.spark, numbered, AUDIT_SCHEMA)
-
-            day = entries[0].etl_run_dt
-            is_fragmented = draft.folder_count("etl_run_dt", day) >= _MAX_FOLDERS_PER_DATE
-            if is_fragmented:
-                rows = draft.take("etl_run_dt", [day]).unionByName(rows)
-            draft.append(rows, spans_slices=is_fragmented)
-            draft.notes["last_audit_sk"] = last + len(entries)
-            draft.publish()

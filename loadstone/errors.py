@@ -11,8 +11,12 @@ class Failure(StrEnum):
     """Audit descriptions. Reports match on these texts, so their spelling is fixed."""
 
     SOURCE_MISSING = "STAGING TABLE DOESNOT EXIST"
+    INTEGRATION_SOURCE_MISSING = "INTEGRATION TABLE DOESNOT EXIST"
     TARGET_MISSING = "TARGET TABLE DOESNOT EXIST"
+    INTEGRATION_TARGET_MISSING = "INTERMEDIATE TABLE DOESNOT EXIST"
     SCHEMA_MISMATCH = "SCHEMA MISMATCH BETWEEN SOURCE AND TARGET TABLE HAPPENED"
+    INTEGRATION_SCHEMA_MISMATCH = "SCHEMA MISMATCH BETWEEN STG TABLE AND INT TABLE HAPPENED"
+    LOSSY_CAST = "VALUE DOES NOT FIT THE TARGET TYPE"
     HASH_MISMATCH = "HASH VALUE CHECK FAILED"
     DUPLICATE_KEYS = "DUPLICATE VALUE EXISTS IN SOURCE"
     INVALID_SETTING = "INVALID LOAD CONFIGURATION"

@@ -73,11 +73,16 @@ def row_hash(schema: T.StructType, names: Sequence[str]) -> Column:
     Each value is written with its length, as in ``1:7|N|0:`` for 7, null and empty text, so no
     value can pass for a null or for a column boundary.
     """
+    return hash_of_texts(_texts(schema, names))
+
+
+def hash_of_texts(texts: Sequence[Column]) -> Column:
+    """The ``row_hash`` of values that are given as their ``canonical_text``."""
     # Looking short lengths up instead of printing them saves about a quarter of the time.
     short_forms = F.split(F.lit(" ".join(f"{length}:" for length in range(_SHORT_TEXT))), " ")
     separator, colon, null_mark, nothing = map(F.lit, (SEPARATOR, ":", NULL_MARK, ""))
     parts = []
-    for text in _texts(schema, names):
+    for text in texts:
         length = F.length(text)
         lead_in = F.coalesce(F.get(short_forms, length), F.concat(length, colon), null_mark)
         parts += [separator, lead_in, F.coalesce(text, nothing)]

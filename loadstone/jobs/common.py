@@ -12,13 +12,14 @@ from loadstone.operators.type2 import Dimension
 from loadstone.operators.type3 import Type3Dimension
 from loadstone.plans.base import Load
 from loadstone.sources.folders import FreshFolder
+from loadstone.sources.layouts import KeyBuckets
 from loadstone.sources.scratch import shared_folder
 from loadstone.warehouse import Warehouse
 
 RUN_DATE = date(2024, 11, 8)
 LOAD_TS = datetime(2024, 11, 9, 2)
 
-LANDED_TABLES = ("variant_stg", "customer_stg", "customer_feed", "txn_stg")
+LANDED_TABLES = ("variant_stg", "customer_stg", "customer_feed", "customer_log", "txn_stg")
 
 # The stored tables, each with the column that it is sliced by.
 TARGETS = {
@@ -26,7 +27,9 @@ TARGETS = {
     "customer_dim1": None,
     "customer_snap": "snapshot_date",
     "customer_dim2": "active_ind",
+    "customer_hist": "active_ind",
     "customer_dim3": None,
+    "sales_fact": None,
     "txn_fact": "txn_date",
 }
 AUDIT_TABLE = "etl_audit"
@@ -49,6 +52,9 @@ TXN_SCHEMA = (
 )
 MONEY_TOTAL = "decimal(28,2)"
 
+# For the targets of the change feed. A bucket should hold about a gigabyte, so raise the count with the data.
+CUSTOMER_BUCKETS = KeyBuckets(CUSTOMER_KEY, 8)
+
 CUSTOMER_VERSIONS = Dimension(CUSTOMER_KEY, "customer_sk")
 CUSTOMER_HISTORY = Type3Dimension(
     CUSTOMER_KEY,
@@ -74,14 +80,16 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "customer_dim2").where(CUSTOMER_VERSIONS.is_active())
 
 
-def open_warehouse(spark: SparkSession, data_dir: str, *targets: str) -> Warehouse:
+def open_warehouse(
+    spark: SparkSession, data_dir: str, *targets: str, buckets: KeyBuckets | None = None
+) -> Warehouse:
     """A fresh warehouse over the input tables, in which the named ones are loadable targets."""
     names = [*LANDED_TABLES, *TARGETS, "nation"]
     sources = {name: table_path(data_dir, name) for name in names}
     warehouse = Warehouse(spark, FreshFolder(shared_folder(spark), "warehouse-").uri, sources)
     slices = {**TARGETS, AUDIT_TABLE: "etl_run_dt"}
     for name in targets:
-        warehouse.table(name).adopt(table_path(data_dir, name), slices[name])
+        warehouse.table(name).adopt(table_path(data_dir, name), slices[name], buckets)
     return warehouse
 
 

@@ -5,6 +5,8 @@ Their input is files rather than tables, so each takes the warehouse and the sta
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,7 +172,7 @@ def load_files_to_dimension(warehouse: Warehouse, stage: Stage, run: RunContext)
     _ensure_table(warehouse, "crm_landed", f"{origin}, {CUSTOMER_SCHEMA}")
     _ensure_table(warehouse, "crm_int", f"{STAMP_SCHEMA}, {CUSTOMER_SCHEMA}")
     layers = [
-        FileLoad(target="crm_landed", stage=stage, file_format=CUSTOMER_CSV),
+        FileLoad(target="crm_landed", stage=stage, file_format=replace(CUSTOMER_CSV, trailing_zeros=True)),
         IntegrationLoad(
             target="crm_int",
             sources=["crm_landed"],

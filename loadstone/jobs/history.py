@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,10 @@ from loadstone.operators.type3 import Type3Dimension
 from loadstone.plans.facts import InferMembers, KeyedFactLoad, RekeyFacts
 from loadstone.plans.history import (
     KEY_MAP,
+    REPAIRS,
     ChangeHistoryLoad,
     CompactHistory,
+    RepairHistory,
     Rollback,
     Type2Backfill,
     Type3Backfill,
@@ -41,6 +44,7 @@ from loadstone.warehouse import Warehouse
 
 HISTORY_START = date(2024, 7, 1)
 MONTH_STARTS = [datetime(2024, month, 1) for month in (8, 9, 10, 11)]
+LATE_DELIVERY = datetime(2024, 11, 9)
 ROLLBACK_CUT_OFF = datetime(2024, 11, 1)
 COMPACTION = CompactHistory(target="customer_dim2", dimension=CUSTOMER_VERSIONS, tracked=["c_mktsegment"])
 
@@ -149,6 +153,67 @@ SCD2_LATE_CHANGES_SQL = f"""
 """
 
 
+def scd2_late_changes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the held-up delivery into the stored history. ``kept_sk`` is null on the versions that it adds."""
+    warehouse = open_warehouse(spark, data_dir, "customer_hist")
+    last_key = greatest_key(warehouse.read("customer_hist"), "customer_sk")
+    load = ChangeHistoryLoad(
+        target="customer_hist",
+        sources=["customer_log"],
+        query=f"SELECT * FROM customer_log WHERE batch_ts = TIMESTAMP_NTZ '{LATE_DELIVERY}'",
+        dimension=replace(CUSTOMER_VERSIONS, hash_column=None),
+        changed_at="changed_ts",
+        order=["change_id"],
+        change_log="customer_log",
+    )
+    key = F.col("customer_sk")
+    return loaded(warehouse, load).withColumn("kept_sk", F.when(key <= last_key, key))
+
+
+SCD2_LATE_CHANGES_INCREMENTAL_SQL = f"""
+    WITH timed AS (FROM customer_log WHERE changed_ts IS NOT NULL),
+    delivered AS (FROM timed WHERE batch_ts = '{LATE_DELIVERY}'),
+    changes AS (FROM timed t SEMI JOIN delivered d ON {sql.same("t", "d")}),
+    starts AS (
+        FROM {sql.latest("changes", "c_custkey, changed_ts", "change_id")}
+        QUALIFY lag(({sql.CUSTOMER})) OVER (PARTITION BY c_custkey ORDER BY changed_ts)
+            IS DISTINCT FROM ({sql.CUSTOMER})),
+    versions AS (
+        SELECT {sql.CUSTOMER}, if(lead(changed_ts) OVER later IS NULL, 'Y', 'N') AS active_ind,
+            changed_ts AS valid_from_ts, lead(changed_ts) OVER later AS valid_to_ts,
+            (SELECT min(customer_sk) FROM customer_hist h
+                WHERE h.valid_from_ts = s.changed_ts AND {sql.same("h", "s", CUSTOMER_COLUMNS)}) AS kept_sk
+        FROM starts s WINDOW later AS (PARTITION BY c_custkey ORDER BY changed_ts))
+    SELECT *, customer_sk AS kept_sk FROM customer_hist h ANTI JOIN delivered d ON {sql.same("h", "d")}
+    UNION ALL
+    SELECT coalesce(kept_sk, (SELECT coalesce(max(customer_sk), 0) FROM customer_hist) + row_number() OVER (
+        PARTITION BY kept_sk ORDER BY {sql.md5_of("c_custkey", sql.timestamp_text("valid_from_ts"))})), *
+    FROM versions
+"""
+
+
+def scd2_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the intervals and flags that faulty loads left, and tell which versions were ``repaired``."""
+    warehouse = open_warehouse(spark, data_dir, "customer_dim2")
+    mended = loaded(warehouse, RepairHistory(target="customer_dim2", dimension=CUSTOMER_VERSIONS))
+    repairs = warehouse.table("customer_dim2").read(REPAIRS).withColumn("repaired", F.lit(True))
+    versions = mended.select("customer_sk", "c_custkey", *_VALIDITY)
+    return versions.join(repairs, "customer_sk", "left").fillna({"repaired": False})
+
+
+SCD2_REPAIR_HISTORY_SQL = f"""
+    WITH mended AS (
+        SELECT *, lead(valid_from_ts) OVER ({_BY_VERSION}) AS successor, CASE
+            WHEN valid_to_ts < valid_from_ts THEN coalesce(successor, valid_from_ts)
+            WHEN valid_to_ts IS NULL OR valid_to_ts > successor THEN successor
+            ELSE valid_to_ts END AS new_end, if(new_end IS NULL, 'Y', 'N') AS new_flag
+        FROM customer_dim2)
+    SELECT customer_sk, c_custkey, new_flag AS active_ind, valid_from_ts, new_end AS valid_to_ts,
+        new_flag <> mended.active_ind OR new_end IS DISTINCT FROM mended.valid_to_ts AS repaired
+    FROM mended
+"""
+
+
 def scd2_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undo this month's loads of the customer dimension, so that they can be run again."""
     load = Rollback(target="customer_dim2", dimension=CUSTOMER_VERSIONS, cut_off=ROLLBACK_CUT_OFF)
@@ -321,6 +386,23 @@ FACT_REKEY_SQL = f"""
 """
 
 
+def sales_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the dimension, and point the stored sales at the surviving versions. Unknown keys stay."""
+    warehouse = open_warehouse(spark, data_dir, COMPACTION.target, "sales_fact")
+    COMPACTION.run(warehouse, tonight())
+    return loaded(warehouse, RekeyFacts(target="sales_fact", versions=COMPACTION.target, column="customer_sk"))
+
+
+SALES_REKEY_SQL = f"""
+    {_CHAINS},
+    moves AS (
+        SELECT customer_sk, first(customer_sk) OVER (PARTITION BY c_custkey, chain ORDER BY n) AS survivor
+        FROM chained)
+    SELECT sale_id, coalesce(survivor, customer_sk) AS customer_sk, sale_date, amount
+    FROM sales_fact LEFT JOIN moves USING (customer_sk)
+"""
+
+
 def revenue_as_was_as_is(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the transactions by their customer's region at the time of sale and by the region now."""
     versions = read(spark, data_dir, "customer_dim2")

@@ -9,6 +9,7 @@ from loadstone.functions.times import hour_start, seconds_between
 from loadstone.jobs import sql_parts as sql
 from loadstone.jobs.common import (
     CHANGE_ORDER,
+    CUSTOMER_BUCKETS,
     CUSTOMER_COLUMNS,
     CUSTOMER_KEY,
     CUSTOMER_SCHEMA,
@@ -109,7 +110,7 @@ STREAM_TO_INTEGRATION_SQL = f"""
 
 def stream_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the type 1 customers current; a late change never overwrites a newer one."""
-    warehouse = open_warehouse(spark, data_dir, CURRENT_CUSTOMERS_LOAD.target)
+    warehouse = open_warehouse(spark, data_dir, CURRENT_CUSTOMERS_LOAD.target, buckets=CUSTOMER_BUCKETS)
     changes = parquet_stream(spark, table_path(data_dir, "customer_feed"), FEED_SCHEMA)
     return _caught_up(warehouse, Feed(changes, CURRENT_CUSTOMERS_LOAD))
 
@@ -125,7 +126,7 @@ def stream_scd2_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Any file may hold part of any delivery, so a micro-batch takes all files that have arrived.
     """
-    warehouse = open_warehouse(spark, data_dir, CHANGE_FEED_LOAD.target)
+    warehouse = open_warehouse(spark, data_dir, CHANGE_FEED_LOAD.target, buckets=CUSTOMER_BUCKETS)
     path = table_path(data_dir, "customer_feed")
     changes = parquet_stream(spark, path, FEED_SCHEMA, max_batch_bytes=None)
     feed = Feed(changes, CHANGE_FEED_LOAD, delivered_at="batch_ts")

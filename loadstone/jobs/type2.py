@@ -12,6 +12,7 @@ from loadstone.context import RunContext
 from loadstone.functions.times import timestamp_literal
 from loadstone.jobs import sql_parts as sql
 from loadstone.jobs.common import (
+    CUSTOMER_BUCKETS,
     CUSTOMER_VALUES,
     CUSTOMER_VERSIONS,
     LOAD_TS,
@@ -53,7 +54,8 @@ _FULL_STEPS = sql.type2_steps(sql.EXTRACT, full=True)
 
 
 def _customers_after(spark: SparkSession, data_dir: str, load: Type2Load) -> DataFrame:
-    return loaded(open_warehouse(spark, data_dir, load.target), load)
+    buckets = CUSTOMER_BUCKETS if load.sources == CHANGE_FEED_LOAD.sources else None
+    return loaded(open_warehouse(spark, data_dir, load.target, buckets=buckets), load)
 
 
 def scd2_full(spark: SparkSession, data_dir: str) -> DataFrame:

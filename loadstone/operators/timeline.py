@@ -8,10 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstone.functions.columns import same_values, without
+from loadstone.functions.columns import all_of, same_values, without
 from loadstone.functions.times import MICROSECOND, date_literal, timestamp_literal
 from loadstone.operators.keys import latest_per_key
-from loadstone.operators.running import KeyedScan, greatest_before, last_seen, previous
+from loadstone.operators.running import KeyedScan, following, greatest_before, last_seen, previous
 from loadstone.operators.type2 import ACTION, UPDATED, Dimension
 
 SURVIVING_KEY = "surviving_sk"
@@ -50,6 +50,21 @@ def interval_findings(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return scanned.select(dimension.surrogate_key, *dimension.keys, F.explode(findings).alias("finding"))
 
 
+def repair_intervals(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Versions that neither overlap nor run backwards, with those that changed 'updated' in ``load_action``.
+
+    A version that is open, inverted or reaches into the next one ends where that starts. A key's last
+    version, if inverted, becomes empty. Gaps stay. The flag then follows the end.
+    """
+    start, end, successor = F.col(dimension.valid_from), dimension.end(), F.col("_next")[dimension.valid_from]
+    scan = KeyedScan.sized_for(versions, dimension.keys)
+    placed = scan.add(versions, dimension.version_order, _next=following(F.struct(dimension.valid_from)))
+    mended_end = F.when(end < start, F.coalesce(successor, start)).otherwise(F.least(end, successor))
+    mended = dimension.ending_at(mended_end)
+    is_same = all_of(F.col(name).eqNullSafe(value) for name, value in mended.items())
+    return placed.withColumns({**mended, ACTION: F.when(~is_same, UPDATED)}).drop("_next")
+
+
 def with_surviving_key(versions: DataFrame, dimension: Dimension, tracked: Sequence[str]) -> DataFrame:
     """Add ``surviving_sk``: the first version of a chain that touches and agrees in ``tracked``.
 

@@ -13,30 +13,31 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructType
 
 from loadstone.audit import AuditEntry, Counts
 from loadstone.context import RunContext
 from loadstone.errors import Failure, LoadAborted, Problem, abort_on
-from loadstone.functions.columns import without
-from loadstone.functions.hashing import checksum, row_digest
+from loadstone.functions.columns import among, typed_like, without
+from loadstone.functions.hashing import NESTED_TYPES, checksum, row_digest
 from loadstone.operators.integrity import repeated_keys, row_counts
 from loadstone.operators.stamps import STAMPS
+from loadstone.plans.models import run_model, with_requested_keys
 from loadstone.plans.preflight import Preflight
+from loadstone.plans.progress import Batch, Progress
 from loadstone.sources.scratch import scratch_scope
 from loadstone.sources.tables import Draft, Written
-from loadstone.warehouse import Warehouse, run_sql
+from loadstone.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-RECEIPTS = "receipts"
-
 
 @dataclass(frozen=True)
 class Work:
@@ -54,8 +55,11 @@ class Load(ABC):
     Attributes:
         target: The stored table, which must exist.
         name: The model name in the audit log; the target's name by default.
+        wording: The audit texts that name this kind of load's layers, by the general ones.
     """
 
+    wording: ClassVar[Mapping[Failure, Failure]] = {}
+
     target: str
     name: str | None = None
 
@@ -72,47 +76,52 @@ class Load(ABC):
     def write(self, prepared: Any, work: Work) -> Counts:
         """Change the draft and check the result, raising ``LoadAborted`` if it is not sound."""
 
+    def complete(self, prepared: Any, work: Work) -> Any:
+        """Finish the input for ``write`` with whatever takes reading data."""
+        return prepared
+
+    def for_backlog(self, warehouse: Warehouse, run: RunContext) -> Load:
+        """The load to use for a series of batches that the warehouse's sources now hold together."""
+        return self
+
     def clean_up(self, warehouse: Warehouse) -> None:
         """Do whatever must wait until the change is published. Most loads have nothing to do."""
         return None
 
     def problems(self, warehouse: Warehouse, run: RunContext) -> list[Problem]:
         """Why the load would be refused before it touches any data."""
-        check = Preflight(warehouse, run.pinned(), self.target)
+        check = Preflight(warehouse, run.pinned(), self.target, self.wording)
         with scratch_scope():
             self.prepare(check)
         return check.problems
 
-    def last_batch_id(self, warehouse: Warehouse) -> str | None:
-        """The ``batch_id`` under which this load last changed its target."""
-        return self._receipt(warehouse).get("batch_id")
+    def progress(self, warehouse: Warehouse) -> Progress:
+        """Which batches this load has stored in its target."""
+        return Progress(warehouse.table(self.target).record()["notes"], self.model_name)
 
     def run(
-        self,
-        warehouse: Warehouse,
-        run: RunContext,
-        batch_id: str | None = None,
-        *,
-        rerun: bool = False,
+        self, warehouse: Warehouse, run: RunContext, batch: Batch | None = None, *, rerun: bool = False
     ) -> Counts:
         """Run the load and return its row counts.
 
         Args:
             warehouse: The tables.
             run: The business date and load time.
-            batch_id: Names the batch, so that a restart can offer it again safely. If it is the
-                batch that was stored last, nothing is loaded and its counts are returned.
+            batch: Names the batch, so that it can safely be offered again. If it has been stored
+                at any earlier time, nothing is loaded and its counts are returned.
             rerun: Load the batch even then.
         """
-        stored = self._settle(warehouse)
-        if batch_id is not None and not rerun and batch_id == self.last_batch_id(warehouse):
-            logger.info("%s: batch %s is already loaded", self.model_name, batch_id)
+        progress = self.progress(warehouse)
+        if progress.entries and not warehouse.audit.holds(progress.entries[-1]):
+            warehouse.audit.append(progress.entries)
+        if batch and not rerun and (stored := progress.counts_of(batch)):
+            logger.info("%s: %s is already loaded", self.model_name, batch)
             return stored
 
         run = run.pinned()
         started = run.now()
         try:
-            counts, entries = self._store(warehouse, run, started, batch_id)
+            counts, entries = self._store(warehouse, run, started, batch)
         except Exception as error:
             self.audit_abort(warehouse, run, started, error)
             raise
@@ -130,36 +139,22 @@ class Load(ABC):
             warehouse.audit.append([entry])
 
     def _store(
-        self, warehouse: Warehouse, run: RunContext, started: datetime, batch_id: str | None
+        self, warehouse: Warehouse, run: RunContext, started: datetime, batch: Batch | None
     ) -> tuple[Counts, list[AuditEntry]]:
         with warehouse.table(self.target).draft() as draft, scratch_scope():
-            check = Preflight(warehouse, run, self.target)
+            check = Preflight(warehouse, run, self.target, self.wording)
             prepared = self.prepare(check)
             abort_on(check.problems)
-            counts = self.write(prepared, Work(warehouse, run, draft))
+            work = Work(warehouse, run, draft)
+            counts = self.write(self.complete(prepared, work), work)
             entries = [
                 AuditEntry.ending_now(replace(run, run_date=day), self.model_name, started, part)
                 for day, part in (counts.by_date or {run.business_date: counts}).items()
             ]
-            receipt = {"batch_id": batch_id, "entries": [entry.to_note() for entry in entries]}
-            draft.notes.setdefault(RECEIPTS, {})[self.model_name] = receipt
+            Progress(draft.notes, self.model_name).note(batch, run.load_ts, counts, entries)
             draft.publish()
         return counts, entries
 
-    def _receipt(self, warehouse: Warehouse) -> dict:
-        return warehouse.table(self.target).draft().notes.get(RECEIPTS, {}).get(self.model_name, {})
-
-    def _settle(self, warehouse: Warehouse) -> Counts:
-        """See to it that the last stored batch is audited, and return its counts."""
-        entries = [AuditEntry.from_note(note) for note in self._receipt(warehouse).get("entries", [])]
-        if entries and not warehouse.audit.holds(entries[-1]):
-            warehouse.audit.append(entries)
-        return Counts(
-            inserted=sum(entry.ins_rec_cnts for entry in entries),
-            updated=sum(entry.upd_rec_cnts for entry in entries),
-            deleted=sum(entry.del_rec_cnts for entry in entries),
-        )
-
 
 @dataclass(frozen=True, kw_only=True)
 class QueryLoad(Load):
@@ -169,7 +164,7 @@ class QueryLoad(Load):
         sources: The tables that the query reads. Each must exist.
         query: SQL text over the sources' names, or a function that takes their DataFrames in order.
             Without one, the batch is the only source, less any row hash and load time that the
-            target has no column for.
+            target has no column for. SQL may ask for hashes and surrogate keys; see ``plans.models``.
     """
 
     sources: Sequence[str]
@@ -187,6 +182,9 @@ class QueryLoad(Load):
             self.inspect(batch, check)
         return batch
 
+    def complete(self, prepared: DataFrame, work: Work) -> DataFrame:
+        return with_requested_keys(prepared, work.warehouse)
+
     def _plan_batch(self, check: Preflight) -> DataFrame | None:
         if isinstance(self.sources, str) or not self.sources:
             raise ValueError("sources must list at least one table")
@@ -194,7 +192,7 @@ class QueryLoad(Load):
         if any(rows is None for rows in tables.values()):
             return None
         if isinstance(self.query, str):
-            return run_sql(check.warehouse.spark, self.query, tables)
+            return run_model(self.query, tables, check)
         if self.query is not None:
             return self.query(*tables.values())
         if len(tables) > 1:
@@ -233,6 +231,21 @@ def unique_keys(rows: DataFrame, keys: Sequence[str], where: str = "the batch")
     return Control(Failure.DUPLICATE_KEYS, detail, repeated_keys(rows, keys))
 
 
+def cast_exactly(batch: DataFrame, schema: StructType) -> DataFrame:
+    """A batch in the target's types. It is refused if that changes a value, as from 1.9 to 1."""
+    wanted = {column.name.lower(): column.dataType for column in schema}
+    controls = []
+    for name in among(batch.columns, wanted):
+        given, stored = batch.schema[name].dataType, wanted[name.lower()]
+        if given != stored and not isinstance(given, (*NESTED_TYPES, NullType)):
+            changed = batch.where(~F.col(name).try_cast(stored).try_cast(given).eqNullSafe(F.col(name)))
+            detail = f"values of {name} that {stored.simpleString()} cannot hold"
+            controls.append(Control(Failure.LOSSY_CAST, detail, changed))
+    if controls:
+        enforce(*controls)
+    return typed_like(batch, schema)
+
+
 def write_reconciled(
     draft: Draft, batch: DataFrame, *, spans_slices: bool = True
 ) -> tuple[Written, Control]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -15,19 +16,23 @@ from loadstone.functions.columns import fields_of, without
 from loadstone.functions.times import timestamp_literal
 from loadstone.plans.base import Load, Work
 from loadstone.plans.preflight import Flag, Preflight, is_on
-from loadstone.sources.formats import FILE_LINE, RAW_RECORD, REJECT_REASON, FileFormat
-from loadstone.sources.scratch import as_schema, local_frame
-from loadstone.sources.stages import FILE_MODIFIED, FILE_NAME, InternalStage, Stage, StagedFiles
-from loadstone.sources.tables import REJECTS
+from loadstone.sources.formats import FILE_LINE, RAW_RECORD, REJECT_REASON, FileFormat, steady_splits
+from loadstone.sources.scratch import as_schema, freeze, local_frame
+from loadstone.sources.stages import FILE_MODIFIED, FILE_NAME, FILES_PER_READ, IS_HIDDEN, InternalStage, Stage
+from loadstone.sources.tables import REJECTS, Draft
 from loadstone.warehouse import Warehouse, run_sql
 
+logger = logging.getLogger(__name__)
+
 LOADED_FILES = "loaded_files"
+HIDDEN_FILE = "hidden_file"
 RUN_NO = "run_no"
 
 # Where a record came from. A target or a transform may use any of these besides the files' columns.
 ORIGIN_SCHEMA = f"{FILE_NAME} string, {FILE_MODIFIED} timestamp_ntz, {FILE_LINE} bigint, {RUN_NO} int"
 
 _RUNS = "file_runs"
+_EVIDENCE = [RUN_NO, FILE_NAME, FILE_LINE, REJECT_REASON, RAW_RECORD]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -36,7 +41,8 @@ class FileLoad(Load):
 
     Bad records go to the target's ``rejects`` section with their file, line and reason. The names
     of the files go to its ``loaded_files`` section. All three are published together, so a rerun
-    after a stop neither loses nor repeats a file. Files are known by name alone.
+    after a stop neither loses nor repeats a file. Files are known by name alone. A file whose
+    name hides it from Spark is rejected as a whole, once, with the reason 'hidden_file'.
 
     Attributes:
         stage: Where the files are.
@@ -50,6 +56,7 @@ class FileLoad(Load):
             remove the files that ``loaded_files`` lists.
         allow_empty: Treat a stage without files as nothing to load, rather than as a failure.
         max_rejects: If given, refuse the whole load when more records than this are bad.
+        files_per_read: How many files one of Spark's readers is given at a time.
     """
 
     stage: Stage
@@ -61,8 +68,9 @@ class FileLoad(Load):
     purge: Flag = False
     allow_empty: Flag = False
     max_rejects: int | None = None
+    files_per_read: int = FILES_PER_READ
 
-    def prepare(self, check: Preflight) -> StagedFiles | None:
+    def prepare(self, check: Preflight) -> DataFrame | None:
         check.flags(force=self.force, purge=self.purge, allow_empty=self.allow_empty)
         can_purge = isinstance(self.stage, InternalStage)
         check.require(can_purge or not is_on(self.purge), "only an internal stage can be purged")
@@ -73,35 +81,47 @@ class FileLoad(Load):
                 sample = self._reshaped(local_frame(check.warehouse.spark, [], columns), check.target)
                 check.target_has(sample.columns)
         with check.attempt():
-            if check.target is None or self._format is None:
-                files = self.stage.open()
-            else:
-                files = self._format.open(self.stage, self._file_schema(check.target))
-            return files if is_on(self.allow_empty) else files.required()
+            return self.stage.listing(required=not is_on(self.allow_empty))
         return None
 
-    def write(self, files: StagedFiles, work: Work) -> Counts:
+    def write(self, listing: DataFrame, work: Work) -> Counts:
         draft = work.draft
         run_no = draft.notes[_RUNS] = draft.notes.get(_RUNS, 0) + 1
         if draft.has(LOADED_FILES) and not is_on(self.force):
-            files = files.excluding(draft.read(LOADED_FILES))
-        facts = {RUN_NO: F.lit(run_no), "load_ts": timestamp_literal(work.run.load_ts)}
-        draft.append(files.listing().withColumns(facts).hint("rebalance"), LOADED_FILES)
-        if not files.names:
-            return Counts()
-
-        records = self._format.records(files, self._file_schema(draft.schema))
-        records = records.withColumn(RUN_NO, F.lit(run_no))
-        is_good = F.col(REJECT_REASON).isNull()
-        bad = records.where(~is_good).select(RUN_NO, FILE_NAME, FILE_LINE, REJECT_REASON, RAW_RECORD)
-        rejected = draft.append(bad, REJECTS).count
+            listing = freeze(listing.join(draft.read(LOADED_FILES), FILE_NAME, "left_anti"))
+        taken = listing.withColumns({RUN_NO: F.lit(run_no), "load_ts": timestamp_literal(work.run.load_ts)})
+        inserted, rejected = 0, self._note_files(taken, draft)
+        with steady_splits(listing.sparkSession):
+            for files in self.stage.in_groups(listing, self.files_per_read):
+                records = self._format.records(files, self._file_schema(draft.schema))
+                count, bad = self._append_good(records.withColumn(RUN_NO, F.lit(run_no)), draft)
+                inserted, rejected = inserted + count, rejected + draft.append(bad, REJECTS).count
         if self.max_rejects is not None and rejected > self.max_rejects:
             detail = f"{rejected} bad records, and at most {self.max_rejects} are allowed"
             raise LoadAborted(Problem(Failure.REJECTED_RECORDS, detail, rejected))
-
+        return Counts(inserted=inserted)
+
+    def _note_files(self, taken: DataFrame, draft: Draft) -> int:
+        """List the files as loaded, and reject and count those that are hidden."""
+        if not draft.has(LOADED_FILES):
+            draft.define(taken.select(FILE_NAME, RUN_NO, "load_ts").schema, section=LOADED_FILES)
+        hidden = draft.append(taken, LOADED_FILES, metrics={"hidden": F.count_if(IS_HIDDEN)}).metrics["hidden"]
+        if hidden:
+            logger.warning("%s: Spark cannot read %d files with hidden names", self.model_name, hidden)
+            blanks = {FILE_LINE: F.lit(None).cast("bigint"), RAW_RECORD: F.lit(None).cast("string")}
+            refused = taken.where(IS_HIDDEN).withColumns({REJECT_REASON: F.lit(HIDDEN_FILE), **blanks})
+            draft.append(refused.select(*_EVIDENCE), REJECTS)
+        return hidden
+
+    def _append_good(self, records: DataFrame, draft: Draft) -> tuple[int, DataFrame]:
+        """Append the good records; return their number and the bad ones. Each is parsed once."""
+        is_good = F.col(REJECT_REASON).isNull()
+        if self.transform is None:
+            return draft.append_sound(records, is_good, _EVIDENCE)
+        # A transform may join or aggregate, so its input has to be a table of its own.
+        records = freeze(records)
         good = records.where(is_good).drop(REJECT_REASON, RAW_RECORD)
-        written = draft.append(self._reshaped(good, draft.schema))
-        return Counts(inserted=written.count)
+        return draft.append(self._reshaped(good, draft.schema)).count, records.where(~is_good).select(*_EVIDENCE)
 
     def clean_up(self, warehouse: Warehouse) -> None:
         """Purge only what this run took: a file that was skipped for its name may hold new rows."""

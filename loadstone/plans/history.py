@@ -15,11 +15,12 @@ from loadstone.operators import backfill, timeline
 from loadstone.operators.backfill import EXTRACT, Extracts
 from loadstone.operators.joins import attach, matching
 from loadstone.operators.keys import with_surrogate_key
-from loadstone.operators.type2 import UPDATED, Dimension, action_counts
+from loadstone.operators.type2 import ACTION, UPDATED, Dimension, action_counts
 from loadstone.operators.type3 import Type3Dimension
-from loadstone.plans.base import RECEIPTS, Load, QueryLoad, Work, enforce
+from loadstone.plans.base import Load, QueryLoad, Work, enforce, unique_keys
 from loadstone.plans.housekeeping import remove_all, remove_keys
 from loadstone.plans.preflight import Preflight
+from loadstone.plans.progress import forget_batches
 from loadstone.plans.type2 import (
     DimensionLoad,
     active_rows_match,
@@ -32,6 +33,7 @@ from loadstone.sources.tables import REJECTS, Draft
 
 CHANGES = "changes"
 KEY_MAP = "key_map"
+REPAIRS = "repairs"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -99,6 +101,8 @@ class Type3Backfill(QueryLoad):
         extracts = Extracts.from_archive(archive, dimension.keys, columns, self.date_column, self.order)
         deleted = remove_all(draft)
         written = draft.append(backfill.type3_from_extracts(extracts, dimension))
+        newest = max(extracts.dates, default=None)
+        set_loaded_through(draft, newest and datetime.combine(newest, time.min))
         return Counts(inserted=written.count, deleted=deleted)
 
 
@@ -108,35 +112,46 @@ class ChangeHistoryLoad(QueryLoad):
 
     The batch is added to the target's ``changes`` section, and the history of its keys is derived
     anew from there. So a late change falls into its true place, whatever the order of batches. If
-    the target has the surrogate key column, a version keeps its key as long as its start stands.
+    the target has the surrogate key column, a version keeps its key while its start and values stand.
     The replaced versions count as deleted. Changes without a time go to ``rejects``.
 
     Attributes:
         dimension: The target's key and control columns.
         changed_at: The time of a change.
         order: Among a key's changes at one time, the last by these columns counts.
+        change_log: A table that already holds the earlier changes, to use in place of the section.
     """
 
     dimension: Dimension
     changed_at: str
     order: Sequence[str]
+    change_log: str | None = None
 
     def inspect(self, batch: DataFrame | None, check: Preflight) -> None:
         dimension = self.dimension
         check.lists(keys=dimension.keys, order=self.order)
         check.target_has([*dimension.keys, *without(dimension.control_columns, [dimension.surrogate_key])])
-        check.source_has(batch, [self.changed_at, *self.order])
-        if check.target is not None:
-            check.source_has(batch, without(check.target.names, dimension.control_columns))
+        values = without(check.target.names if check.target else [], dimension.control_columns)
+        check.source_has(batch, needed := [self.changed_at, *self.order, *values])
+        if self.change_log:
+            check.source_has(check.source(self.change_log), needed, self.change_log)
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
         columns = without(draft.schema.names, dimension.control_columns)
         is_timed = F.col(self.changed_at).isNotNull()
-        draft.append(batch.where(~is_timed), REJECTS)
-        needed = batch.where(is_timed).select(*columns, *without([self.changed_at, *self.order], columns))
-        earlier = draft.read(CHANGES) if draft.has(CHANGES) else None
-        changes = arrived = draft.append(typed_like(needed, draft.schema), CHANGES).rows
+        draft.append_missing(batch.where(~is_timed), REJECTS)
+
+        def needed(rows: DataFrame) -> DataFrame:
+            timed = rows.where(is_timed).select(*columns, *without([self.changed_at, *self.order], columns))
+            return typed_like(timed, draft.schema)
+
+        if self.change_log:
+            earlier, arrived = needed(work.warehouse.read(self.change_log)), freeze(needed(batch))
+        else:
+            earlier = draft.read(CHANGES) if draft.has(CHANGES) else None
+            arrived = draft.append(needed(batch), CHANGES).rows
+        changes = arrived
         if earlier is not None:
             changes = arrived.union(matching(earlier, arrived, dimension.keys, nulls_match=True))
 
@@ -147,8 +162,11 @@ class ChangeHistoryLoad(QueryLoad):
         return Counts(inserted=draft.append(versions, spans_slices=False).count, deleted=deleted)
 
     def _numbered(self, versions: DataFrame, draft: Draft) -> DataFrame:
-        key, identity = self.dimension.surrogate_key, [*self.dimension.keys, self.dimension.valid_from]
-        matched = attach(versions, draft.read().select(*identity, key), identity, "_known", nulls_match=True)
+        dimension, key = self.dimension, self.dimension.surrogate_key
+        identity = [*dimension.keys, dimension.valid_from]
+        content = [*without(draft.schema.names, dimension.control_columns), dimension.valid_from]
+        known = draft.read().groupBy(*content).agg(F.min(key).alias(key))
+        matched = attach(versions, known, content, "_known", nulls_match=True)
         keyed = freeze(matched.select(*versions.columns, F.col("_known")[key].alias(key)))
         new = keyed.where(F.col(key).isNull()).drop(key)
         numbered = with_surrogate_key(new, key, identity, reserve_surrogate_keys(draft, self.dimension))
@@ -182,11 +200,36 @@ class Rollback(Load):
         latest = loaded_through(draft)
         if latest and latest >= self.cut_off:
             set_loaded_through(draft, self.cut_off)
-            for receipt in draft.notes.get(RECEIPTS, {}).values():
-                receipt["batch_id"] = None
+        forget_batches(draft.notes, self.cut_off)
         return Counts(updated=written.metrics[UPDATED], deleted=stored.count() - written.count)
 
 
+@dataclass(frozen=True, kw_only=True)
+class RepairHistory(Load):
+    """Mend overlaps, inverted intervals and contradictory flags. No version is added or removed.
+
+    Mended versions count as updated, and the ``repairs`` section then lists their surrogate keys.
+
+    Attributes:
+        dimension: The target's key and control columns.
+    """
+
+    dimension: Dimension
+
+    def prepare(self, check: Preflight) -> None:
+        check.lists(keys=self.dimension.keys)
+        check.target_has([*self.dimension.keys, *self.dimension.control_columns])
+
+    def write(self, _prepared: None, work: Work) -> Counts:
+        draft, dimension = work.draft, self.dimension
+        mended = freeze(timeline.repair_intervals(draft.take_all(), dimension))
+        active = draft.append(mended, spans_slices=False).rows.where(dimension.is_active())
+        enforce(unique_keys(active, dimension.keys, "the active versions"))
+        draft.clear(REPAIRS)
+        repairs = mended.where(F.col(ACTION) == UPDATED).select(dimension.surrogate_key)
+        return Counts(updated=draft.append(repairs, REPAIRS).count)
+
+
 @dataclass(frozen=True, kw_only=True)
 class CompactHistory(Load):
     """Merge touching versions that agree in the columns that are still tracked.

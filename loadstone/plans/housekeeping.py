@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,11 @@ def remove_keys(
     draft: Draft, key_source: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> int:
     """Delete the rows whose key is in ``key_source``, and count them."""
-    doomed = matching(draft.read(), key_source, keys, nulls_match=nulls_match)
-    return _remove(draft, doomed, lambda rows: unmatched(rows, key_source, keys, nulls_match=nulls_match))
+    survivors = partial(unmatched, others=key_source, keys=keys, nulls_match=nulls_match)
+    if buckets := draft.buckets_of(key_source, keys):
+        rows = draft.take(buckets)
+        return rows.count() - draft.append(survivors(rows)).count
+    return _remove(draft, matching(draft.read(), key_source, keys, nulls_match=nulls_match), survivors)
 
 
 def rewrite_affected(draft: Draft, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
@@ -43,7 +47,7 @@ def rewrite_affected(draft: Draft, affected: DataFrame, change: Callable[[DataFr
         return count
     per_slice = dict(affected.groupBy(draft.sliced_by).count().collect())
     if per_slice:
-        draft.append(change(draft.take(draft.sliced_by, per_slice)))
+        draft.append(change(draft.take({draft.sliced_by: per_slice})))
     return sum(per_slice.values())
 
 
@@ -115,8 +119,6 @@ class Defragment(Load):
 
     def write(self, _prepared: None, work: Work) -> Counts:
         draft = work.draft
-        for section in self.sections or draft.folder_names():
-            rows = draft.read(section)
-            draft.clear(section)
-            draft.append(rows.hint("rebalance"), section)
+        for section in self.sections or draft.sections:
+            draft.append(draft.take_all(section).hint("rebalance"), section)
         return Counts()

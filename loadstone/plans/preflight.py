@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -28,10 +28,11 @@ class Preflight:
         warehouse: Where tables are looked up.
         run: The run that is about to start.
         target: The target's schema, or None if it does not exist.
-        problems: What has been found so far.
+        problems: What has been found so far, with each failure in the load's own ``wording``.
     """
 
-    def __init__(self, warehouse: Warehouse, run: RunContext, target: str):
+    def __init__(self, warehouse: Warehouse, run: RunContext, target: str, wording: Mapping[Failure, Failure]):
+        self._wording = wording
         self.warehouse = warehouse
         self.run = run
         self.problems = list(run.problems())
@@ -42,7 +43,7 @@ class Preflight:
     def require(self, holds: object, detail: str, failure: Failure = Failure.INVALID_SETTING) -> None:
         """Note a problem unless the condition holds."""
         if not holds:
-            self.problems.append(Problem(failure, detail))
+            self.problems.append(Problem(self._wording.get(failure, failure), detail))
 
     @contextmanager
     def attempt(self) -> Iterator[None]:

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from loadstone.audit import SUCCESS, Counts
 from loadstone.context import RunContext
 from loadstone.errors import Failure, LoadAborted, Problem, abort_on
-from loadstone.functions.times import timestamp_literal
+from loadstone.functions.times import epoch_micros, from_epoch_micros, timestamp_literal
 from loadstone.plans.base import Load
+from loadstone.plans.progress import BUSINESS_DATES, Batch
+from loadstone.sources.scratch import freeze, scratch_scope
 from loadstone.warehouse import Warehouse
 
+# Pending deliveries are written once, partitioned by this column, so that no load rescans the others.
+_DELIVERY = "delivery_micros"
+
 
 def check_loads(loads: Sequence[Load], warehouse: Warehouse, run: RunContext, *, audit: bool = False) -> None:
     """Validate the settings, tables and columns of all loads, and raise all problems together.
@@ -43,13 +48,13 @@ def run_loads(
     """Run a business date's loads in order, under one load time and invocation id.
 
     Nothing is loaded unless all of them validate. The first failure stops the rest. On a restart,
-    loads that completed for the date are skipped, unless ``rerun`` is set.
+    loads that have ever completed for the date are skipped, unless ``rerun`` is set.
     """
     run = run.pinned()
-    batch_id = f"business date {run.business_date}"
-    due = [load for load in loads if rerun or load.last_batch_id(warehouse) != batch_id]
+    batch = Batch(BUSINESS_DATES, str(run.business_date))
+    due = [load for load in loads if rerun or not load.progress(warehouse).counts_of(batch)]
     check_loads(due, warehouse, run, audit=True)
-    return {load.model_name: load.run(warehouse, run, batch_id, rerun=rerun) for load in loads}
+    return {load.model_name: load.run(warehouse, run, batch, rerun=rerun) for load in loads}
 
 
 def run_deliveries(
@@ -64,7 +69,7 @@ def run_deliveries(
 
     Progress is published with the target's rows, so after a stop at any point each delivery is
     still applied and audited exactly once. Its time follows the invocation id in the audit log.
-    Progress is the time of the last delivery applied, so older ones may not be added afterwards.
+    A delivery that turns up after a later one has been applied aborts the run, and is audited.
 
     Args:
         load: A load that reads ``source``. It sees the rows of one delivery at a time.
@@ -78,15 +83,29 @@ def run_deliveries(
     times = [moment for (moment,) in rows.select(arrival).distinct().collect()]
     if None in times:
         abort_on([Problem(Failure.INVALID_SETTING, f"{source} has rows without {delivered_at}")])
-    batch_ids = {f"{backlog} at {moment.isoformat()}": moment for moment in sorted(times)}
-    resume_at = batch_ids.get(load.last_batch_id(warehouse), datetime.min)
+    batches = {moment: Batch(backlog, moment.isoformat()) for moment in sorted(times)}
+    applied = set(map(datetime.fromisoformat, load.progress(warehouse).names_in(backlog)))
+    due = [moment for moment in batches if moment not in applied]
+
+    def timed(moment: datetime) -> RunContext:
+        return replace(run, load_ts=moment, invocation_id=f"{run.invocation_id}@{moment}")
+
+    if due and applied and due[0] < max(applied):
+        detail = f"the delivery of {due[0]} was never applied, but that of {max(applied)} was"
+        refusal = LoadAborted(Problem(Failure.BACKDATED, detail))
+        load.audit_abort(warehouse, timed(due[0]), run.now(), refusal)
+        raise refusal
 
     counts = {}
-    for batch_id, moment in batch_ids.items():
-        if moment >= resume_at:
-            delivery = rows.where(arrival == timestamp_literal(moment))
-            timed = replace(run, load_ts=moment, invocation_id=f"{run.invocation_id}@{moment}")
-            counts[moment] = load.run(warehouse.with_rows(source, delivery), timed, batch_id)
+    with scratch_scope():
+        if len(due) > 1:
+            pending = rows.where(arrival >= timestamp_literal(due[0]))
+            rows = freeze(pending.withColumn(_DELIVERY, epoch_micros(arrival)), _DELIVERY)
+            load = load.for_backlog(warehouse.with_rows(source, rows.drop(_DELIVERY)), timed(due[0]))
+            arrival = from_epoch_micros(F.col(_DELIVERY))
+        for moment, batch in batches.items():
+            delivery = rows.where(arrival == timestamp_literal(moment)).drop(_DELIVERY)
+            counts[moment] = load.run(warehouse.with_rows(source, delivery), timed(moment), batch)
     return counts
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from loadstone.audit import Counts
 from loadstone.context import parse_date
 from loadstone.errors import Failure
-from loadstone.functions.columns import typed_like, without
+from loadstone.functions.columns import without
 from loadstone.functions.times import date_literal
 from loadstone.operators.type1 import on_dates
-from loadstone.plans.base import Control, QueryLoad, Work, enforce, write_reconciled
+from loadstone.plans.base import Control, QueryLoad, Work, cast_exactly, enforce, write_reconciled
 from loadstone.plans.housekeeping import remove_all, remove_keys, remove_where
 from loadstone.plans.preflight import Flag, Preflight, is_on
 from loadstone.sources.scratch import freeze
@@ -49,7 +49,7 @@ class _DeleteThenInsert(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         schema = work.draft.schema
         named = batch.toDF(*schema.names) if self.by_position else batch
-        return self._change(typed_like(named, schema), work)
+        return self._change(cast_exactly(named, schema), work)
 
     def _written(self, batch: DataFrame, work: Work) -> Written:
         written, is_intact = write_reconciled(work.draft, batch)
@@ -164,7 +164,7 @@ class DateRangeLoad(_DeleteThenInsert):
     """Reload a range of business dates in one pass, with an audit row for each date.
 
     A date without batch rows is emptied. Batch rows outside the range, or without a date, go to
-    the target's ``rejects`` section.
+    the target's ``rejects`` section, once however often the load is run.
 
     Attributes:
         date_column: The business date.
@@ -194,7 +194,7 @@ class DateRangeLoad(_DeleteThenInsert):
         deleted = self._per_date(draft.read().where(in_range))
         remove_where(draft, in_range)
         batch = freeze(batch) if self.query else batch
-        draft.append(batch.where(~in_range), REJECTS)
+        draft.append_missing(batch.where(~in_range), REJECTS)
         written = draft.include(self._written(batch.where(in_range), work))
 
         inserted = self._per_date(written.rows)

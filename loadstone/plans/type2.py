@@ -1,33 +1,37 @@
 """Type 2 and type 6 loads.
 
 Slice the target by its active flag. A type 2 load then rewrites only the active versions and
-appends those that it closes, so its cost does not grow with the length of the history.
+appends those that it closes, so its cost does not grow with the length of the history. Give
+it key buckets too, and a delta rewrites only the buckets that its keys fall in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadstone.audit import Counts
+from loadstone.context import RunContext
 from loadstone.errors import Failure, LoadAborted, Problem
-from loadstone.functions.columns import fields_of, without
+from loadstone.functions.columns import fields_of, typed_like, without
 from loadstone.functions.times import timestamp_literal
 from loadstone.operators import type2
-from loadstone.operators.joins import matching
+from loadstone.operators.joins import attach, unmatched
 from loadstone.operators.keys import greatest_key
 from loadstone.operators.reconcile import digest_mismatches
 from loadstone.operators.running import KeyedScan
 from loadstone.operators.type1 import align
 from loadstone.operators.type2 import ACTIVE, DELETED, INSERTED, UPDATED, Dimension
-from loadstone.plans.base import Control, QueryLoad, Work, enforce, unique_keys
+from loadstone.plans.base import Control, QueryLoad, Work, cast_exactly, enforce, unique_keys
 from loadstone.plans.preflight import Flag, Preflight, is_on
 from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import Draft
+from loadstone.warehouse import Warehouse
 
 DELTA, FULL = "DELTA", "FULL"
 
@@ -35,9 +39,6 @@ _LOADED_THROUGH = "loaded_through"
 _LAST_KEY = "last_surrogate_key"
 _RESERVED_KEYS = "reserved_surrogate_keys"
 
-# A delta is small if it has under this share of the active rows, and few enough to broadcast.
-_SMALL_SHARE, _SMALL_ROWS = 0.1, 250_000
-
 
 def loaded_through(draft: Draft) -> datetime | None:
     """The load time of the newest load that made the table's history."""
@@ -50,14 +51,21 @@ def set_loaded_through(draft: Draft, moment: datetime | None) -> None:
     draft.notes[_LOADED_THROUGH] = moment and moment.isoformat()
 
 
+def advance_to(draft: Draft, moment: datetime) -> None:
+    """Record a load's time, refusing one that is before the table's previous load."""
+    latest = loaded_through(draft)
+    if latest and moment < latest:
+        raise LoadAborted(Problem(Failure.BACKDATED, f"{moment} is before {latest}"))
+    set_loaded_through(draft, moment)
+
+
 def last_surrogate_key(draft: Draft, dimension: Dimension) -> int:
     """The key after which new versions are numbered.
 
-    The previous load's note spares scanning the history, unless the table has changed since.
+    A hint from the load just before spares scanning the history.
     """
-    note = draft.notes.get(_LAST_KEY, {})
-    if note.get("version") == draft.version:
-        return note["key"]
+    if _LAST_KEY in draft.hints:
+        return draft.hints[_LAST_KEY]
     in_use = greatest_key(draft.read(), dimension.surrogate_key)
     return max(in_use, draft.notes.get(_RESERVED_KEYS, in_use))
 
@@ -86,25 +94,25 @@ class _Change:
     load_ts: datetime
     last_key: int
     is_full: bool
-    is_small: bool
 
     def close(self, versions: DataFrame) -> DataFrame:
         return type2.close_versions(
             versions, self.batch, self.dimension, self.tracked, self.load_ts, close_missing=self.is_full
         )
 
-    def new_versions(self, after_closing: DataFrame) -> DataFrame:
-        pending = freeze(type2.awaiting_version(self._concerned(after_closing), self.batch, self.dimension))
+    def new_versions(self, before_closing: DataFrame) -> DataFrame:
+        """Versions for the batch rows that equal no active one, which leaves out the closing join."""
+        active = before_closing.where(self.dimension.is_active())
+        pending = freeze(unmatched(self.batch, active, self._compared, nulls_match=True))
         return type2.open_versions(pending, self.dimension, timestamp_literal(self.load_ts), self.last_key)
 
-    def is_reflected_in(self, active: DataFrame) -> Control:
-        compared = [*self.dimension.keys, *self.tracked]
-        return active_rows_match(self.batch, self._concerned(active), compared, both_ways=self.is_full)
+    def is_reflected_in(self, versions: DataFrame) -> Control:
+        active = versions.where(self.dimension.is_active())
+        return active_rows_match(self.batch, active, self._compared, both_ways=self.is_full)
 
-    def _concerned(self, versions: DataFrame) -> DataFrame:
-        """For a small delta, only its keys' versions. If Spark broadcasts those, nothing large shuffles."""
-        keys = self.dimension.keys
-        return matching(versions, self.batch, keys, nulls_match=True) if self.is_small else versions
+    @property
+    def _compared(self) -> list[str]:
+        return [*self.dimension.keys, *self.tracked]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -118,6 +126,8 @@ class DimensionLoad(QueryLoad):
         tracking_columns: The list for 'EXCEPT' and 'ONLY'.
     """
 
+    wording = {Failure.SOURCE_MISSING: Failure.INTEGRATION_SOURCE_MISSING}
+
     dimension: Dimension
     tracking: str = "ALL"
     tracking_columns: Sequence[str] = ()
@@ -154,11 +164,13 @@ class Type2Load(DimensionLoad):
         strategy: 'DELTA' leaves absent keys open. 'FULL' closes them and counts them as deleted.
         force_delete: Let a full load go ahead with an empty batch, which closes every version.
         check_duplicates: Also refuse a result in which a key has several active versions.
+        busy_keys: Set by ``for_backlog``: the keys whose active versions lie in the busy bucket.
     """
 
     strategy: str = DELTA
     force_delete: Flag = False
     check_duplicates: Flag = False
+    busy_keys: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def inspect(self, batch: DataFrame | None, check: Preflight) -> None:
         super().inspect(batch, check)
@@ -168,30 +180,46 @@ class Type2Load(DimensionLoad):
         if batch is not None:
             check.target_has(batch.columns)
 
+    def for_backlog(self, warehouse: Warehouse, run: RunContext) -> Type2Load:
+        """Gather the active versions of the backlog's keys in the busy bucket; all others are written once."""
+        check = Preflight(warehouse, run, self.target, self.wording)
+        backlog, keys = self.prepare(check), self.dimension.keys
+        with warehouse.table(self.target).draft() as draft:
+            if check.problems or not self._is_local(draft):
+                return self
+            busy_keys = freeze(typed_like(backlog.select(*keys), draft.schema).distinct())
+            versions = draft.take({self.dimension.active: [ACTIVE], **draft.buckets_of(busy_keys, keys)})
+            is_busy = self.dimension.is_active() & F.col("_busy").isNotNull()
+            draft.append(attach(versions, busy_keys, keys, "_busy", nulls_match=True), busy=is_busy)
+            draft.next_hints = draft.hints
+            draft.publish()
+        return replace(self, busy_keys=busy_keys)
+
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
+        advance_to(draft, work.run.load_ts)
         change = self._admit(batch, draft, work.run.load_ts)
-        counts = self._store_versions(change, draft)
-        draft.notes[_LAST_KEY] = {"version": draft.version + 1, "key": change.last_key + counts.inserted}
-        set_loaded_through(draft, change.load_ts)
+        counts, written = self._store_versions(change, draft)
+        draft.next_hints[_LAST_KEY] = change.last_key + counts.inserted
 
-        active = draft.read().where(dimension.is_active())
-        controls = [change.is_reflected_in(active)]
+        controls = [change.is_reflected_in(written)]
         if is_on(self.check_duplicates):
+            active = draft.read().where(dimension.is_active())
             controls.append(unique_keys(active, dimension.keys, "the active versions"))
         enforce(*controls)
         return counts
 
+    def _is_local(self, draft: Draft) -> bool:
+        """Whether the load can leave the buckets of other keys alone."""
+        buckets = draft.buckets
+        return self.strategy.upper() == DELTA and bool(buckets) and buckets.follow_from(self.dimension.keys)
+
     def _admit(self, batch: DataFrame, draft: Draft, load_ts: datetime) -> _Change:
         """Compute the batch once, and refuse it before anything is written if it is not sound."""
-        latest = loaded_through(draft)
-        if latest and load_ts < latest:
-            raise LoadAborted(Problem(Failure.BACKDATED, f"{load_ts} is before {latest}"))
-
         dimension, is_full = self.dimension, self.strategy.upper() == FULL
-        batch = freeze(align(batch.drop(*self._filled_columns), self._business_schema(draft.schema)))
-        active = draft.read().where(dimension.is_active())
-        sizes = enforce(unique_keys(batch, dimension.keys), batch=batch, active=active)
+        schema = self._business_schema(draft.schema)
+        batch = freeze(align(cast_exactly(batch.drop(*self._filled_columns), schema), schema))
+        sizes = enforce(unique_keys(batch, dimension.keys), batch=batch)
         if is_full and not sizes["batch"] and not is_on(self.force_delete):
             detail = "a full load of an empty batch closes every version; set force_delete to allow it"
             raise LoadAborted(Problem(Failure.EMPTY_SOURCE, detail))
@@ -202,16 +230,20 @@ class Type2Load(DimensionLoad):
             load_ts=load_ts,
             last_key=last_surrogate_key(draft, dimension),
             is_full=is_full,
-            is_small=not is_full and sizes["batch"] < min(sizes["active"] * _SMALL_SHARE, _SMALL_ROWS),
         )
 
-    def _store_versions(self, change: _Change, draft: Draft) -> Counts:
-        flag = self.dimension.active
-        spans_slices = (draft.sliced_by or "").lower() != flag.lower()
-        judged = change.close(draft.take(flag, [ACTIVE]))
-        kept = draft.append(judged, metrics=type2.action_counts(), spans_slices=spans_slices)
-        added = draft.append(change.new_versions(kept.rows), spans_slices=spans_slices)
-        return Counts(added.count, kept.metrics[UPDATED], kept.metrics[DELETED])
+    def _store_versions(self, change: _Change, draft: Draft) -> tuple[Counts, DataFrame]:
+        """Apply the change, and return its counts and all versions that it wrote, as read back."""
+        flag, keys, is_busy = self.dimension.active, self.dimension.keys, self.busy_keys is not None
+        wanted = {flag: [ACTIVE]}
+        if self._is_local(draft):
+            scattered = unmatched(change.batch, self.busy_keys, keys, nulls_match=True) if is_busy else change.batch
+            wanted |= draft.buckets_of(scattered, keys)
+        placing = {"spans_slices": (draft.sliced_by or "").lower() != flag.lower(), "busy": is_busy}
+        versions = draft.take(wanted)
+        kept = draft.append(change.close(versions), metrics=type2.action_counts(), **placing)
+        added = draft.append(change.new_versions(versions), **placing)
+        return Counts(added.count, kept.metrics[UPDATED], kept.metrics[DELETED]), kept.rows.union(added.rows)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -237,19 +269,21 @@ class Type6Load(Type2Load):
         derived = [name for column in self.carried for name in type2.type6_columns(column)]
         return [*self.dimension.control_columns, *derived]
 
-    def _store_versions(self, change: _Change, draft: Draft) -> Counts:
+    def _is_local(self, draft: Draft) -> bool:
+        return False
+
+    def _store_versions(self, change: _Change, draft: Draft) -> tuple[Counts, DataFrame]:
         draft.add_columns(
             StructField(name, field.dataType)
             for field in fields_of(draft.schema, self.carried)
             for name in without(type2.type6_columns(field.name), draft.schema.names)
         )
         stored = draft.take_all()
-        kept = change.close(stored)
         versions = type2.with_current_and_previous(
-            kept.unionByName(change.new_versions(kept), allowMissingColumns=True),
+            change.close(stored).unionByName(change.new_versions(stored), allowMissingColumns=True),
             self.dimension,
             self.carried,
             KeyedScan.sized_for(stored, self.dimension.keys),
         )
-        metrics = draft.append(versions, metrics=type2.action_counts(), spans_slices=False).metrics
-        return Counts(metrics[INSERTED], metrics[UPDATED], metrics[DELETED])
+        written = draft.append(versions, metrics=type2.action_counts(), spans_slices=False)
+        return Counts(*(written.metrics[action] for action in (INSERTED, UPDATED, DELETED))), written.rows

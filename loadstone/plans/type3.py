@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 
 from loadstone.audit import Counts
-from loadstone.functions.columns import typed_like, without
+from loadstone.functions.columns import without
 from loadstone.operators import type3
 from loadstone.operators.type2 import INSERTED, UPDATED, action_counts
 from loadstone.operators.type3 import Type3Dimension
-from loadstone.plans.base import QueryLoad, Work, enforce, unique_keys
+from loadstone.plans.base import QueryLoad, Work, cast_exactly, enforce, unique_keys
 from loadstone.plans.preflight import Flag, Preflight, is_on
-from loadstone.plans.type2 import active_rows_match
+from loadstone.plans.type2 import DimensionLoad, active_rows_match, advance_to
 from loadstone.sources.scratch import freeze
 
 
@@ -21,7 +22,8 @@ from loadstone.sources.scratch import freeze
 class Type3Load(QueryLoad):
     """Shift changed values into their history columns and add unseen keys, dated with the run date.
 
-    The batch must have one row per key. Only rows that really change count as updated.
+    The batch must have one row per key. Only rows that really change count as updated. A load
+    dated before the table's previous one is refused, since it would make an old value current.
 
     Attributes:
         dimension: The target's key, history and control columns.
@@ -30,6 +32,8 @@ class Type3Load(QueryLoad):
         check_duplicates: Also refuse a result in which a key has several rows.
     """
 
+    wording = DimensionLoad.wording
+
     dimension: Type3Dimension
     versions_retained: int | None = None
     add_missing_columns: Flag = False
@@ -54,8 +58,9 @@ class Type3Load(QueryLoad):
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, dimension = work.draft, self.dimension
+        advance_to(draft, datetime.combine(work.run.business_date, time.min))
         draft.add_columns(dimension.missing_history(draft.schema))
-        batch = freeze(typed_like(batch.drop(*dimension.control_columns), draft.schema))
+        batch = freeze(cast_exactly(batch.drop(*dimension.control_columns), draft.schema))
         enforce(unique_keys(batch, dimension.keys))
 
         rows = type3.apply_batch(draft.take_all(), batch, dimension, work.run.business_date)

@@ -12,7 +12,6 @@ from loadstone.audit import Counts
 from loadstone.operators.variant import IS_READABLE, Member, typed_elements, typed_rows
 from loadstone.plans.base import QueryLoad, Work
 from loadstone.plans.preflight import Preflight
-from loadstone.sources.scratch import freeze
 from loadstone.sources.tables import REJECTS
 
 
@@ -38,12 +37,12 @@ class VariantLoad(QueryLoad):
         check.target_has([*self.carried, *self.members])
 
     def write(self, batch: DataFrame, work: Work) -> Counts:
-        draft, is_readable = work.draft, F.col(IS_READABLE)
-        parsed = freeze(typed_rows(batch, self.payload, self.members, self.carried))
-        draft.clear(REJECTS)
-        draft.append(parsed.where(~is_readable).select(*self.carried, self.payload), REJECTS)
+        draft, parsed = work.draft, typed_rows(batch, self.payload, self.members, self.carried)
         draft.clear()
-        return Counts(inserted=draft.append(parsed.where(is_readable)).count)
+        inserted, unreadable = draft.append_sound(parsed, F.col(IS_READABLE), [*self.carried, self.payload])
+        draft.clear(REJECTS)
+        draft.append(unreadable, REJECTS)
+        return Counts(inserted=inserted)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -26,6 +26,7 @@ from loadstone.plans.base import Load, QueryLoad
 from loadstone.plans.files import FileLoad
 from loadstone.plans.type3 import Type3Load
 from loadstone.sources.formats import Delimited, JsonLines, SparkFormat
+from loadstone.sources.layouts import KeyBuckets
 from loadstone.sources.stages import Stage
 from loadstone.streaming.feeds import DEFAULT_BATCH_BYTES, Feed, parquet_stream
 from loadstone.streaming.loads import AppendOnce, LatestChangeUpsert, RunningTotals
@@ -48,6 +49,7 @@ LOAD_TYPES = {
     "type3_backfill": history.Type3Backfill,
     "change_history": history.ChangeHistoryLoad,
     "rollback": history.Rollback,
+    "repair_history": history.RepairHistory,
     "compact_history": history.CompactHistory,
     "keyed_facts": facts.KeyedFactLoad,
     "rekey_facts": facts.RekeyFacts,
@@ -74,9 +76,10 @@ _PARTS = ("warehouse", "sources", "tables", "formats", "loads", "checks")
 
 @dataclass(frozen=True)
 class WarehouseSettings:
-    """Where the stored tables lie, the name of their audit log, and the zone of load times."""
+    """Where the stored tables lie, their database, their audit log, and the zone of load times."""
 
     location: str
+    database: str | None = None
     audit_table: str = "etl_audit"
     time_zone: str = "UTC"
 
@@ -87,15 +90,25 @@ class WarehouseSettings:
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """How a target begins: empty with a ``schema``, or by ``adopt``-ing existing Parquet data."""
+    """How a target begins: empty with a ``schema``, or by ``adopt``-ing existing Parquet data.
+
+    It is partitioned by the column ``sliced_by``, and into a number of ``buckets`` by its ``keys``.
+    """
 
     schema: str | None = None
     adopt: str | None = None
     sliced_by: str | None = None
+    keys: Sequence[str] = ()
+    buckets: int = 0
 
     def __post_init__(self):
         if (self.schema is None) == (self.adopt is None):
             raise ValueError("give either schema or adopt")
+        self.key_buckets()
+
+    def key_buckets(self) -> KeyBuckets | None:
+        """The partitioning by key, if there is any."""
+        return KeyBuckets(self.keys, self.buckets) if self.keys or self.buckets else None
 
 
 @dataclass(frozen=True)
@@ -122,9 +135,9 @@ class Project:
         for name in missing:
             table, definition = self.warehouse.table(name), self.tables[name]
             if definition.adopt:
-                table.adopt(definition.adopt, definition.sliced_by)
+                table.adopt(definition.adopt, definition.sliced_by, definition.key_buckets())
             else:
-                table.create(definition.schema, definition.sliced_by)
+                table.create(definition.schema, definition.sliced_by, definition.key_buckets())
         return missing
 
     def select(self, names: Sequence[str]) -> list[Load]:
@@ -167,9 +180,16 @@ class _Reader:
 
         register_sql_functions(self._spark, settings.time_zone)
         sources = document.get("sources", {})
-        warehouse = Warehouse(self._spark, settings.location, sources, settings.audit_table)
+        warehouse = Warehouse(
+            self._spark, settings.location, sources, settings.audit_table, settings.database
+        )
         return Project(warehouse, settings.time_zone, sources, tables, list(loads.values()), checks)
 
+    def single_load(self, entry: dict) -> Load:
+        load = self._build("load", self._load, self._expanded(entry))
+        abort_on(self._problems)
+        return load
+
     def _expanded(self, value: Any) -> Any:
         if isinstance(value, dict):
             return {key: self._expanded(item) for key, item in value.items()}
@@ -218,6 +238,11 @@ class _Reader:
         return make(**entry)
 
 
+def configured_load(spark: SparkSession, text: str, variables: Mapping[str, str] | None = None) -> Load:
+    """One load from the TOML text of its entry, for callers who keep their own warehouse."""
+    return _Reader(spark, variables or {}).single_load(tomllib.loads(text))
+
+
 def _type_of(entry: dict, types: Mapping[str, type]) -> type:
     name = entry.pop("type", None)
     if name not in types:

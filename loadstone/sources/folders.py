@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-# A local file system renames over an existing file, so threads of one process take turns.
-_RENAME_LOCK = threading.Lock()
-
-
-def input_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()``, fetched from the JVM in one call rather than two for every file."""
-    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [uri for uri in strings.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -39,9 +29,10 @@ class Folder:
         """Whether anything is at this location."""
         return self._system.exists(self._path)
 
-    def create(self) -> None:
+    def create(self) -> Folder:
         """Make the folder if it is not there yet."""
         self._system.mkdirs(self._path)
+        return self
 
     def is_file(self) -> bool:
         """Whether the location is a single file after all."""
@@ -51,32 +42,48 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        entries = self._entries(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def partitions(self, levels: int) -> list[str]:
+        """The paths of the ``column=value`` folders that many levels down; for none, the empty path."""
+        if not levels:
+            return [""]
+        found = (entry.getPath().toString() for entry in self._entries("/".join(levels * ["*=*"])))
+        return ["/".join(uri.split("/")[-levels:]) for uri in found]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._child(name))
+        stream = self._unchecksummed().open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
-        """Make a small file appear whole. Raises FileExistsError if the name is taken."""
-        pending, final = self._child(f"pending-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._system.create(pending, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Give a small file new content, which appears whole."""
+        system, pending = self._unchecksummed(), self._child(f"pending-{uuid.uuid4().hex}")
+        stream = system.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        with _RENAME_LOCK:
-            renamed = not self._system.exists(final) and self._system.rename(pending, final)
-        if not renamed:
-            self._system.delete(pending, False)
-            raise FileExistsError(f"{self.uri}/{name}")
+        # Only a local file system renames onto an existing name without being told to.
+        if not system.rename(pending, self._child(name)):
+            hadoop, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
+            options = gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(pending, self._child(name), options)
+
+    def move_files(self, pattern: str, target: Folder) -> None:
+        """Move the files that match a glob pattern into another folder. It can be repeated after a stop."""
+        target.create()
+        for name in self.names(pattern):
+            moved = target._child(name)
+            if not self._system.rename(self._child(name), moved) and not self._system.exists(moved):
+                raise OSError(f"cannot move {self.uri}/{name} to {target.uri}")
+
+    def _unchecksummed(self):
+        """The file system without local checksum files, which cannot be renamed in one step with theirs."""
+        return self._system.getRawFileSystem() if self.uri.startswith("file:") else self._system
 
     def _child(self, name: str):
         return self._path_type(f"{self.uri}/{name}")

@@ -10,10 +10,12 @@ Every format yields the declared columns together with
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,9 +26,10 @@ from loadstone.functions.parsing import (
     from_variant,
     parse_json_members,
     parse_text,
+    quote_numbers,
 )
 from loadstone.sources.scratch import as_schema, freeze
-from loadstone.sources.stages import FILE_MODIFIED, FILE_NAME, SPLIT_START, Stage, StagedFiles
+from loadstone.sources.stages import FILE_MODIFIED, FILE_NAME, FILE_PATH, SPLIT_START, Stage, StagedFiles
 
 FILE_LINE = "file_line"
 REJECT_REASON = "reject_reason"
@@ -35,19 +38,29 @@ RAW_RECORD = "raw_record"
 # A record is malformed if it cannot be cut into the declared fields.
 MALFORMED, BAD_VALUE = "malformed", "bad_value"
 
-_SPLIT = [FILE_NAME, SPLIT_START]
+_SPLIT = [FILE_PATH, SPLIT_START]
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark cuts the same files into the same splits even if executors come or go."""
+    if spark.conf.get(_LEAST_SPLITS, None):
+        yield
+        return
+    spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_SPLITS)
 
 
 class FileFormat(ABC):
     """A way to read a stage."""
 
-    @abstractmethod
-    def open(self, stage: Stage, schema: StructType) -> StagedFiles:
-        """List the stage's files."""
-
     @abstractmethod
     def records(self, files: StagedFiles, schema: StructType) -> DataFrame:
-        """The files' records. They can be read several times without being parsed again."""
+        """The files' records, to be made and then read whole within one ``steady_splits`` block."""
 
 
 @dataclass(frozen=True)
@@ -65,29 +78,25 @@ class SparkFormat(FileFormat):
     def _is_text(self) -> bool:
         return self.source.lower() in ("csv", "json", "xml")
 
-    def open(self, stage: Stage, schema: StructType) -> StagedFiles:
-        if not self._is_text:
-            return stage.open(self.source, schema, self.options)
-        widened = StructType([*schema, StructField(RAW_RECORD, StringType())])
-        keep_bad = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
-        return stage.open(self.source, widened, {**self.options, **keep_bad})
-
     def records(self, files: StagedFiles, schema: StructType) -> DataFrame:
-        rows = files.rows.drop(SPLIT_START)
         if self._is_text:
-            rows = freeze(rows)
+            widened = StructType([*schema, StructField(RAW_RECORD, StringType())])
+            keep_bad = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
+            rows = files.read(self.source, widened, {**self.options, **keep_bad})
         else:
+            rows = files.read(self.source, schema, self.options)
             rows = rows.withColumn(RAW_RECORD, F.lit(None).cast("string"))
         reason = F.when(F.col(RAW_RECORD).isNotNull(), MALFORMED)
-        return rows.withColumns({REJECT_REASON: reason, FILE_LINE: F.lit(None).cast("bigint")})
+        judged = rows.withColumns({REJECT_REASON: reason, FILE_LINE: F.lit(None).cast("bigint")})
+        return files.named(judged).drop(*_SPLIT)
 
 
 @dataclass(frozen=True, kw_only=True)
 class LineFormat(FileFormat):
     """UTF-8 text with one record per line. Lines end in LF or CRLF, and empty ones are skipped.
 
-    Spark reads a large file in splits. Lines are numbered within their split and only the splits'
-    sizes are summed per file, so no file has to pass through one task.
+    Spark reads a large file in splits. A narrow first pass counts the lines of each split, from
+    which the second numbers them, so no file has to pass through one task.
 
     Attributes:
         skip_header: The number of lines to skip at the start of every file.
@@ -104,14 +113,19 @@ class LineFormat(FileFormat):
         """The line's untyped fields as an array in schema order, or null if it is malformed."""
 
     @abstractmethod
-    def _convert(self, value: Column, target: StructField) -> Column:
-        """A field as its column's type, or null if it is not one."""
-
-    def open(self, stage: Stage, schema: StructType) -> StagedFiles:
-        return stage.open("text", options={"lineSep": "\n"})
+    def _convert(self, value: Column, target: StructField, line: Column) -> Column:
+        """A field of a line as its column's type, or null if it is not one."""
 
     def records(self, files: StagedFiles, schema: StructType) -> DataFrame:
-        return self._numbered_records(self._parsed_lines(files, schema))
+        text, fields = F.col("_text"), F.col("_fields")
+        typed = self._lines(files).withColumn("_fields", self._cut(text, schema))
+        typed = typed.withColumns({f.name: self._convert(fields[n], f, text) for n, f in enumerate(schema)})
+        lost_value = any_of(
+            fields[n].isNotNull() & F.col(name).isNull() for n, name in enumerate(schema.names)
+        )
+        reason = F.when(fields.isNull(), MALFORMED).when(lost_value, BAD_VALUE)
+        verdict = {REJECT_REASON: reason, RAW_RECORD: F.when(reason.isNotNull(), text)}
+        return typed.withColumns(verdict).drop("_text", "_fields")
 
     def validate(self, stage: Stage, schema: StructType | str) -> DataFrame:
         """Judge a stage's files without loading them.
@@ -119,58 +133,43 @@ class LineFormat(FileFormat):
         Each gets its number of ``good_records``, of ``malformed`` ones and of those with
         ``bad_values``, and its ``first_bad_line``.
         """
-        schema = as_schema(schema)
-        files = self.open(stage, schema)
-        verdicts = self._parsed_lines(files, schema).drop(*schema.names, RAW_RECORD)
-        records = self._numbered_records(verdicts)
-        line, reason = F.col(FILE_LINE), F.col(REJECT_REASON)
-        return (
-            records.unionByName(files.listing(), allowMissingColumns=True)
-            .groupBy(FILE_NAME)
-            .agg(
-                F.count_if(line.isNotNull() & reason.isNull()).alias("good_records"),
-                F.count_if(reason == MALFORMED).alias("malformed"),
-                F.count_if(reason == BAD_VALUE).alias("bad_values"),
-                F.min(F.when(reason.isNotNull(), line)).alias("first_bad_line"),
-            )
-        )
-
-    def _parsed_lines(self, files: StagedFiles, schema: StructType) -> DataFrame:
-        """Every line judged as a record, with a ``_serial`` that counts up within its split."""
-        text, fields = F.col("_text"), F.col("_fields")
-        carriage_return = F.col("value").endswith("\r").cast("int")
-        lines = files.rows.select(
+        listing, reason = stage.listing(), F.col(REJECT_REASON)
+        tallies = {
+            "good_records": F.count_if(reason.isNull()),
+            "malformed": F.count_if(reason == MALFORMED),
+            "bad_values": F.count_if(reason == BAD_VALUE),
+        }
+        figures = {**tallies, "first_bad_line": F.min(F.when(reason.isNotNull(), F.col(FILE_LINE)))}
+        reports = [listing.select(FILE_NAME, *(F.lit(0).cast("bigint").alias(n) for n in figures)).limit(0)]
+        with steady_splits(stage.folder.spark):
+            for files in stage.in_groups(listing):
+                per_file = self.records(files, as_schema(schema)).groupBy(FILE_NAME)
+                reports.append(freeze(per_file.agg(*(value.alias(name) for name, value in figures.items()))))
+        judged = listing.select(FILE_NAME).join(reduce(DataFrame.union, reports), FILE_NAME, "left")
+        return judged.fillna(0, list(tallies))
+
+    def _lines(self, files: StagedFiles) -> DataFrame:
+        """The ``_text`` and origin of every line that is neither empty nor a header.
+
+        A line's serial counts up within its split, and is the same in both passes as long as the splits
+        are. If they are not, the load fails rather than misnumber. The offsets have one row per split;
+        once their size is known, Spark can broadcast them and shuffles no line.
+        """
+        serial, carriage_return = F.col("_serial"), F.col("value").endswith("\r").cast("int")
+        lines = files.read("text", options={"lineSep": "\n"}).select(
             *_SPLIT,
-            FILE_MODIFIED,
             F.left("value", F.length("value") - carriage_return).alias("_text"),
             F.monotonically_increasing_id().alias("_serial"),
         )
-        typed = lines.withColumn("_fields", self._cut(text, schema)).withColumns(
-            {column.name: self._convert(fields[n], column) for n, column in enumerate(schema)}
-        )
-        lost_value = any_of(
-            fields[n].isNotNull() & F.col(name).isNull() for n, name in enumerate(schema.names)
-        )
-        reason = F.when(fields.isNull(), MALFORMED).when(lost_value, BAD_VALUE)
-        verdict = {REJECT_REASON: reason, RAW_RECORD: F.when(reason.isNotNull(), text), "_empty": text == ""}
-        return typed.withColumns(verdict).drop("_text", "_fields")
-
-    def _numbered_records(self, lines: DataFrame) -> DataFrame:
-        """Turn serials into line numbers, then drop header lines and empty lines.
-
-        Serials hold only for one reading, so the lines are stored first. The offsets have one row
-        per split; once their size is known, Spark can broadcast them and shuffles no line.
-        """
-        lines = freeze(lines)
-        splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("_lines"), F.max("_serial").alias("_last"))
-        last_line = F.sum("_lines").over(Window.partitionBy(FILE_NAME).orderBy(SPLIT_START))
-        offsets = freeze(splits.select(*_SPLIT, (last_line - F.col("_last")).alias("_offset")))
-        return (
-            lines.join(offsets, _SPLIT)
-            .withColumn(FILE_LINE, F.col("_serial") + F.col("_offset"))
-            .where(~F.col("_empty") & (F.col(FILE_LINE) > self.skip_header))
-            .drop(SPLIT_START, "_serial", "_offset", "_empty")
-        )
+        splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("_lines"), F.max(serial).alias("_last"))
+        through = F.sum("_lines").over(Window.partitionBy(FILE_PATH).orderBy(SPLIT_START))
+        offsets = freeze(files.named(splits.withColumn("_through", through)))
+        behind = F.col("_last") - serial
+        number = F.when(behind.between(0, F.col("_lines") - 1), F.col("_through") - behind)
+        number = number.otherwise(F.raise_error("a file or its splits changed while it was being loaded"))
+        numbered = lines.join(offsets, _SPLIT, "left").withColumn(FILE_LINE, number)
+        records = numbered.where((F.col("_text") != "") & (F.col(FILE_LINE) > self.skip_header))
+        return records.select(FILE_NAME, FILE_MODIFIED, FILE_LINE, "_text")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -183,6 +182,7 @@ class Delimited(LineFormat):
         null_text: The field text that means null, quoted or not.
         date_format: A Spark datetime pattern.
         timestamp_format: A Spark datetime pattern.
+        trailing_zeros: Accept zeros beyond a decimal's scale, which change nothing.
     """
 
     delimiter: str | None = ","
@@ -190,6 +190,7 @@ class Delimited(LineFormat):
     null_text: str = ""
     date_format: str = ISO_DATE_FORMAT
     timestamp_format: str = ISO_TIMESTAMP_FORMAT
+    trailing_zeros: bool = False
 
     def __post_init__(self):
         super().__post_init__()
@@ -218,8 +219,9 @@ class Delimited(LineFormat):
             text = F.when(text.startswith(self.quote), undoubled).otherwise(text)
         return F.when(text != self.null_text, text)
 
-    def _convert(self, value: Column, target: StructField) -> Column:
-        return parse_text(value, target.dataType, self.date_format, self.timestamp_format)
+    def _convert(self, value: Column, target: StructField, line: Column) -> Column:
+        formats = self.date_format, self.timestamp_format
+        return parse_text(value, target.dataType, *formats, trailing_zeros=self.trailing_zeros)
 
 
 def _escaped(character: str) -> str:
@@ -236,5 +238,6 @@ class JsonLines(LineFormat):
     def _cut(self, line: Column, schema: StructType) -> Column:
         return parse_json_members(line, schema.names)
 
-    def _convert(self, value: Column, target: StructField) -> Column:
-        return from_variant(value, target.dataType)
+    def _convert(self, value: Column, target: StructField, line: Column) -> Column:
+        spelled = F.from_json(quote_numbers(line), StructType([StructField(target.name, StringType())]))
+        return from_variant(value, target.dataType, spelling=spelled[target.name])

@@ -40,15 +40,16 @@ def _local_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="loadstone-", ignore_cleanup_errors=True)
 
 
-def freeze(rows: DataFrame) -> DataFrame:
+def freeze(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Compute rows once and return them from a written table.
 
     That cuts their lineage, tells Spark their size, and gives every reader the same rows.
+    Partition columns come last in the result.
     """
     spark = rows.sparkSession
     folder = FreshFolder(shared_folder(spark), "frozen-")
     _SCOPE.get([]).append(folder)
-    rows.write.parquet(folder.uri)
+    rows.write.partitionBy(*partitioned_by).parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 

@@ -1,4 +1,8 @@
-"""Stages: folders where files wait to be loaded."""
+"""Stages: folders where files wait to be loaded.
+
+A stage's listing is a table that tasks fill. Only a bounded group of its paths at a time is handed to
+one of Spark's readers, so a stage may hold any number of files.
+"""
 
 from __future__ import annotations
 
@@ -6,71 +10,73 @@ import hashlib
 import os
 import posixpath
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote, urlsplit
+from fnmatch import fnmatchcase
+from itertools import count, islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadstone.errors import Failure, LoadAborted, Problem
-from loadstone.functions.times import epoch_micros, from_epoch_micros
-from loadstone.sources.folders import Folder, FreshFolder, input_files
-from loadstone.sources.scratch import as_schema, local_frame, shared_folder
+from loadstone.functions.times import epoch_micros
+from loadstone.sources.folders import Folder, FreshFolder
+from loadstone.sources.scratch import as_schema, freeze, local_frame, shared_folder
 
 FILE_NAME = "file_name"
 FILE_MODIFIED = "file_modified"
+FILE_PATH = "file_path"
+IS_HIDDEN = "is_hidden"
 SPLIT_START = "split_start"
 
-MANIFEST_SCHEMA = "file_name string, size bigint, md5 string, last_modified timestamp_ntz"
+FILES_PER_READ = 50_000
 
+_ENTRIES = f"{FILE_PATH} string, size bigint, {FILE_MODIFIED} timestamp_ntz"
+_TIMES = f"{FILE_PATH} string, {FILE_MODIFIED} timestamp_ntz, put_no int"
 _READ_BYTES = 8 * 1024 * 1024
 
+# What writers leave beside their data or are still working on, and the names that Spark will not read.
+_BOOKKEEPING = r"(\A|/)(_SUCCESS\z|_(common_)?metadata\z|_(temporary|spark_metadata)/|\.[^/]*\.crc\z)|\._COPYING_\z"
+_HIDDEN = r"(\A|/)[._]"
+
 
 @dataclass(frozen=True)
 class StagedFiles:
-    """One listing of a stage. Files that arrive later are neither named nor read.
-
-    Attributes:
-        names: The paths within the stage, empty files included.
-        rows: Their content, with ``file_name``, ``file_modified`` in UTC and ``split_start``, the
-            offset of the piece of the file that the row was read from.
-    """
-
-    names: Sequence[str]
-    rows: DataFrame
-
-    def listing(self) -> DataFrame:
-        """The names as a table with the column ``file_name``."""
-        return local_frame(self.rows.sparkSession, zip(self.names), f"{FILE_NAME} string")
-
-    def required(self) -> StagedFiles:
-        """These files, aborting if there are none."""
-        if not self.names:
-            raise LoadAborted(Problem(Failure.STAGE_MISSING, "the stage holds no files"))
-        return self
+    """Some files of a stage, by their ``paths`` within it, and the ``listing`` that they are taken from."""
+
+    folder: Folder
+    paths: Sequence[str]
+    listing: DataFrame
+
+    def read(
+        self, source: str = "text", schema: StructType | None = None, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Their content, with ``file_path`` and ``split_start``, the offset of the piece that a row is from."""
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder.uri}/{path}") for path in self.paths]
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        content = reader.load(literal_paths, source, schema, **(options or {}))
+        root = self.folder.encoded_uri().removesuffix("/") + "/"
+        path = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
+        unescaped = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        path = F.when(path.contains("%"), unescaped).otherwise(path)
+        return content.withColumns({FILE_PATH: path, SPLIT_START: F.col("_metadata.file_block_start")})
 
-    def excluding(self, known: DataFrame) -> StagedFiles:
-        """The files whose name is not in ``known``. Spark does not open the others."""
-        unseen = self.listing().join(known, FILE_NAME, "left_anti")
-        names = [name for (name,) in unseen.collect()]
-        # One SQL list instead of isin(), which calls the JVM for each name. Hex needs no escaping.
-        wanted = "', '".join(name.encode().hex().upper() for name in names)
-        return StagedFiles(names, self.rows.where(f"hex({FILE_NAME}) IN ('{wanted}')"))
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Rows that have a ``file_path``, with that file's ``file_name`` and ``file_modified``."""
+        return rows.join(self.listing.select(FILE_PATH, FILE_NAME, FILE_MODIFIED), FILE_PATH, "left")
 
 
 class Stage:
     """A folder that others fill and own. It is searched at any depth and only ever read.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-
     Args:
         spark: The session.
-        location: The folder.
+        location: The folder, on a file system that ``pyarrow.fs`` can open too.
         pattern: A glob such as ``*.csv`` that file names must match.
     """
 
@@ -78,109 +84,153 @@ class Stage:
         self.folder = Folder(spark, location)
         self.pattern = pattern
 
-    def open(
-        self,
-        source: str = "text",
-        schema: StructType | None = None,
-        options: Mapping[str, str] | None = None,
-    ) -> StagedFiles:
-        """List the files for a Spark data source. A missing stage aborts."""
+    def listing(self, *, required: bool = False) -> DataFrame:
+        """Every file staged now: ``file_name, file_path, size, file_modified`` in UTC, and ``is_hidden``.
+
+        Spark does not read paths with a part that starts with ``_`` or ``.``; those are hidden. Markers
+        such as ``_SUCCESS`` are not listed. A missing stage aborts, and a ``required`` one if it is empty.
+        """
         if not self.folder.exists() or self.folder.is_file():
             raise LoadAborted(Problem(Failure.STAGE_MISSING, f"there is no folder {self.folder.uri}"))
-        reader = self.folder.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        content = reader.load(self.folder.uri, source, schema, **(options or {}))
-
-        root = self.folder.encoded_uri().removesuffix("/") + "/"
-        root_path = urlsplit(root).path
-        names = [unquote(urlsplit(uri).path.removeprefix(root_path)) for uri in input_files(content)]
-        name = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
-        unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        rows = content.withColumns(
-            {
-                FILE_NAME: F.when(name.contains("%"), unescaped).otherwise(name),
-                FILE_MODIFIED: from_epoch_micros(F.unix_micros("_metadata.file_modification_time")),
-                SPLIT_START: F.col("_metadata.file_block_start"),
-            }
-        )
-        return StagedFiles(names, rows)
+        found = self._entries().where(~F.col(FILE_PATH).rlike(_BOOKKEEPING))
+        files = freeze(self._named(found).withColumn(IS_HIDDEN, F.col(FILE_PATH).rlike(_HIDDEN)).hint("rebalance"))
+        if required and files.isEmpty():
+            raise LoadAborted(Problem(Failure.STAGE_MISSING, "the stage holds no files"))
+        return files
 
-    def listing(self) -> DataFrame:
-        """The ``file_name`` of every file that is staged now."""
-        return self.open().listing()
+    def in_groups(self, listing: DataFrame, size: int = FILES_PER_READ) -> Iterator[StagedFiles]:
+        """All files of a listing that have anything to read, ``size`` at a time."""
+        readable = listing.where(~F.col(IS_HIDDEN) & (F.col("size") > 0)).select(FILE_PATH).toLocalIterator()
+        while paths := [path for (path,) in islice(readable, size)]:
+            yield StagedFiles(self.folder, paths, listing)
 
     def manifest(self) -> DataFrame:
-        """Every file's name, size, MD5 and modification time (UTC, in whole seconds).
+        """Every file's name, size, MD5 and modification time (UTC, in whole seconds), hidden or not.
 
         An empty stage aborts. Tasks stream the files through the hash, so no file is too large;
         Spark's ``binaryFile`` source would hold each in memory and leave out the empty ones.
         """
         system, root = self._task_file_system()
-        schema = to_arrow_schema(as_schema(MANIFEST_SCHEMA))
 
-        def describe(name):
-            path, digest = f"{root}/{name}", hashlib.md5(usedforsecurity=False)
-            with system.open_input_stream(path, compression=None) as stream:
+        def checksum(path):
+            digest = hashlib.md5(usedforsecurity=False)
+            with system.open_input_stream(f"{root}/{path}", compression=None) as stream:
                 while chunk := stream.read(_READ_BYTES):
                     digest.update(chunk)
-            info = system.get_file_info(path)
-            facts = (name, info.size, digest.hexdigest(), info.mtime_ns // 10**9 * 10**6)
-            return dict(zip(schema.names, facts, strict=True))
+            return digest.hexdigest()
 
-        def describe_all(batches):
+        def with_checksums(batches):
             for batch in batches:
-                names = batch.column(0).to_pylist()
-                yield pa.RecordBatch.from_pylist([describe(name) for name in names], schema)
+                yield batch.append_column("md5", pa.array(map(checksum, batch[FILE_PATH].to_pylist()), "string"))
+
+        files = self._spread(self.listing(required=True))
+        hashed = files.mapInArrow(with_checksums, StructType([*files.schema]).add("md5", "string"))
+        seconds = F.substring_index(F.col(FILE_MODIFIED).cast("string"), ".", 1).cast("timestamp_ntz")
+        return hashed.select(FILE_NAME, "size", "md5", seconds.alias("last_modified"))
 
-        return self.open().required().listing().mapInArrow(describe_all, MANIFEST_SCHEMA)
+    def _entries(self) -> DataFrame:
+        """One task lists the top folder, and the folders in it are then searched side by side."""
+        (system, root), pattern = self._task_file_system(), self.pattern
+        schema = to_arrow_schema(as_schema(_ENTRIES))
 
-    def _split_uri(self) -> tuple[str, str]:
-        """The scheme with its authority, and the path."""
-        return re.fullmatch(r"([^:/]+:(?://[^/]*)?)(.*?)/?", self.folder.uri).groups()
+        def opened(batches, recursive):
+            for batch in batches:
+                yield batch.filter(batch["size"].is_valid())
+                for folder in batch.filter(batch["size"].is_null())[FILE_PATH].to_pylist():
+                    infos = system.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive))
+                    entries = [
+                        (info.path.removeprefix(root).lstrip("/"), info.size, (info.mtime_ns or 0) // 1000)
+                        for info in infos
+                        if (fnmatchcase(info.base_name, pattern) if info.is_file else not recursive)
+                    ]
+                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, e, strict=True)) for e in entries], schema)
+
+        top = local_frame(self.folder.spark, [("", None, None)], _ENTRIES)
+        below = self._spread(top.mapInArrow(lambda batches: opened(batches, False), _ENTRIES))
+        return below.mapInArrow(lambda batches: opened(batches, True), _ENTRIES)
+
+    def _named(self, entries: DataFrame) -> DataFrame:
+        return entries.select(F.col(FILE_PATH).alias(FILE_NAME), "*")
+
+    def _spread(self, files: DataFrame) -> DataFrame:
+        return files.repartition(self.folder.spark.sparkContext.defaultParallelism, FILE_PATH)
 
     def _task_file_system(self) -> tuple[fs.FileSystem, str]:
         """A file system that Python tasks can use, and the stage's path on it."""
-        origin, path = self._split_uri()
+        origin, path = re.fullmatch(r"([^:/]+:(?://[^/]*)?)(.*?)/?", self.folder.uri).groups()
         return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", origin) + quote(path))
 
 
 class InternalStage(Stage):
-    """A stage in a new folder of the library's own. Only such a stage can be purged."""
+    """A stage in a new folder of the library's own. Only such a stage can be purged.
+
+    Any text can name a file: what a file system or Spark would stumble over is stored as ``~`` and two hex
+    digits. Exact modification times lie in a table beside the files, since few stores can keep them.
+    """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, FreshFolder(shared_folder(spark), "stage-").uri)
-        self.folder.create()
+        home = FreshFolder(shared_folder(spark), "stage-")
+        super().__init__(spark, (home / "files").create().uri)
+        self._times, self._puts = home / "times", count()
 
     def put(self, files: DataFrame) -> None:
         """Write each row of ``file_name``, ``content`` and ``last_modified`` (UTC) as a file.
 
-        A file appears whole under its name, so a retried task does no harm. Modification times can
-        be set only on mounted file systems; other stores stamp their own.
+        A file appears whole under its name, so a retried task does no harm.
         """
         system, root = self._task_file_system()
 
-        def write_all(rows):
-            for name, content, modified in rows:
-                if any(not part or part[0] in "._" for part in name.split("/")):
-                    raise ValueError(f"{name!r} is not a visible path within the stage")
-                path = f"{root}/{name}"
-                pending = f"{posixpath.dirname(path)}/.{os.urandom(16).hex()}"
-                system.create_dir(posixpath.dirname(path))
-                with system.open_output_stream(pending, compression=None) as stream:
-                    stream.write(content)
-                if isinstance(system, fs.LocalFileSystem):
-                    os.utime(pending, ns=(modified * 1000, modified * 1000))
-                system.move(pending, path)
-
-        content, modified = F.col("content").cast("binary"), epoch_micros(F.col("last_modified"))
-        files.select(FILE_NAME, content, modified).foreachPartition(write_all)
+        def write_all(batches):
+            for batch in batches:
+                for name, content, micros in zip(*(batch[c].to_pylist() for c in (FILE_PATH, "content", "micros"))):
+                    path = f"{root}/{name}"
+                    pending = f"{posixpath.dirname(path)}/{os.urandom(16).hex()}._COPYING_"
+                    system.create_dir(posixpath.dirname(path))
+                    with system.open_output_stream(pending, compression=None) as stream:
+                        stream.write(content)
+                    if isinstance(system, fs.LocalFileSystem):
+                        os.utime(pending, ns=(micros * 1000, micros * 1000))
+                    system.move(pending, path)
+                yield batch.drop_columns(["content", "micros"])
+
+        given = files.select(
+            _stored_path(F.col(FILE_NAME)).alias(FILE_PATH),
+            F.col("last_modified").cast("timestamp_ntz").alias(FILE_MODIFIED),
+            F.lit(next(self._puts)).alias("put_no"),
+            F.col("content").cast("binary"),
+            epoch_micros(F.col("last_modified")).alias("micros"),
+        )
+        given.mapInArrow(write_all, _TIMES).write.mode("append").parquet(self._times.uri)
 
     def purge(self, loaded: DataFrame) -> None:
         """Remove the files of this stage's own folder whose ``file_name`` is in ``loaded``."""
         system, root = self._task_file_system()
 
         def remove_all(rows):
-            for (name,) in rows:
-                if system.get_file_info(f"{root}/{name}").is_file:
-                    system.delete_file(f"{root}/{name}")
-
-        self.listing().join(loaded, FILE_NAME, "left_semi").foreachPartition(remove_all)
+            for (path,) in rows:
+                if system.get_file_info(f"{root}/{path}").is_file:
+                    system.delete_file(f"{root}/{path}")
+
+        self.listing().join(loaded, FILE_NAME, "left_semi").select(FILE_PATH).foreachPartition(remove_all)
+
+    def _named(self, entries: DataFrame) -> DataFrame:
+        if self._times.exists():
+            times = self.folder.spark.read.schema(_TIMES).parquet(self._times.uri)
+            exact = times.groupBy(FILE_PATH).agg(F.max_by(FILE_MODIFIED, "put_no").alias("_exact"))
+            entries = entries.join(exact, FILE_PATH, "left")
+            entries = entries.withColumn(FILE_MODIFIED, F.coalesce("_exact", FILE_MODIFIED)).drop("_exact")
+        return entries.select(F.url_decode(F.translate(FILE_PATH, "~", "%")).alias(FILE_NAME), "*")
+
+
+def _stored_path(name: Column) -> Column:
+    """A name as a path of plain characters within the stage, without empty or hidden parts."""
+    path = F.url_encode(name)
+    for pattern, escape in {
+        r"\+": "%20",
+        r"\*": "%2A",
+        r"(?<!\A|%2F)%2F(?!\z)": "/",
+        r"(?<=\A|/)\.": "%2E",
+        r"(?<=\A|[/.])_": "%5F",
+    }.items():
+        path = F.regexp_replace(path, pattern, escape)
+    return F.translate(path, "%", "~")

@@ -1,95 +1,58 @@
-"""Target tables on plain Parquet, changed by write, check, publish.
+"""Targets as ordinary Parquet tables in Spark's session catalog, changed by write, check, publish.
 
-Parquet cannot be updated in place, and overwriting a folder loses the table if the job stops
-half-way. So a load writes a new folder, checks it, and only then publishes a small pointer file
-that lists the table's current folders::
+A load writes a candidate folder and checks it. It then publishes: what it replaces, a table or some
+partitions, is switched to the candidate with ``ALTER TABLE ... SET LOCATION``, and what it appends
+is moved in. Any SQL reader sees exactly the current rows under the table's name. Side tables such as
+``orders__rejects`` are called *sections* here.
 
-    customer_dim/
-        rows/_load=<id>/_slice=active_ind-Y/part-*.parquet
-        rejects/_load=<id>/part-*.parquet
-        published/0000000007.json
-
-A table may be *sliced* by a column. A load then replaces only the slices that it changes, and
-readers prune by that column. Besides its rows a table may have side *sections*, such as rejected
-records, which become visible in the same step. Published folders are never changed or removed.
+Each table has one record, ``progress.json``, which is saved just before publishing. It holds the
+loads' progress and the table's definition, so that a publication that was cut short is finished on
+the next access, and a session whose catalog is not persistent can declare the table again.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+import threading
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any
-from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadstone.functions.columns import conformed, fields_of
+from loadstone.functions.columns import all_of, among, any_of, conformed, fields_of, without
+from loadstone.sources.catalog import WHOLE_TABLE, CatalogTable, partition_values
 from loadstone.sources.folders import Folder, FreshFolder
+from loadstone.sources.layouts import BUSY_BUCKET, KEY_BUCKET, KeyBuckets, Layout
 from loadstone.sources.scratch import as_schema, local_frame
 
 ROWS = "rows"
 REJECTS = "rejects"
 
-_LOAD, _SLICE = "_load", "_slice"
-_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
-_SLICE_TYPES = (T.DateType, T.StringType, T.IntegralType)
+_RECORD = "progress.json"
+_PUBLISHED = "loadstone.published"
+_SOUND, _FAULT = "_sound", "_fault"
+
+_LOCKS: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 class ConcurrentLoad(RuntimeError):
     """Another load published the table first. Nothing was changed, so the load can be rerun."""
 
 
-@dataclass(frozen=True)
-class _Section:
-    schema: T.StructType
-    sliced_by: str | None = None
-    adopted: str | None = None
-    folders: tuple[str, ...] = ()
-
-    def holding(self, column: str, values: Iterable) -> _Section:
-        """The part of the section that may hold rows with one of these values."""
-        if column.lower() != (self.sliced_by or "").lower():
-            return self
-        labels = {_NULL_SLICE if value is None else f"{self.sliced_by}-{value}" for value in values}
-        # Spark's escaping of folder names lies over the label's own.
-        held = [name for name in self.folders if unquote_plus(unquote(name.rpartition("=")[2])) in labels]
-        return replace(self, folders=tuple(held))
-
-    def label(self) -> Column:
-        """A row's slice in plain ASCII. The prefix keeps empty text from being filed as null."""
-        label = F.concat(F.lit(f"{self.sliced_by}-"), F.col(self.sliced_by).cast("string"))
-        return F.url_encode(label)
-
-    def read(self, spark: SparkSession, base: str) -> DataFrame:
-        parts = [spark.read.schema(self.schema).parquet(self.adopted)] if self.adopted else []
-        if self.folders:
-            parts.append(self._read_folders(spark, base))
-        return reduce(DataFrame.unionByName, parts or [local_frame(spark, [], self.schema)])
-
-    def _read_folders(self, spark: SparkSession, base: str) -> DataFrame:
-        levels = [_LOAD, _SLICE] if self.sliced_by else [_LOAD]
-        schema = T.StructType([*self.schema, *(T.StructField(n, T.StringType()) for n in levels)])
-        paths = [f"{base}/{name}" for name in self.folders]
-        rows = spark.read.schema(schema).option("basePath", base).parquet(*paths)
-        if self.sliced_by:
-            # Taking the column from the folder name lets a filter on it skip whole folders.
-            value = F.substr(F.url_decode(_SLICE), F.lit(len(self.sliced_by) + 2))
-            rows = rows.withColumn(self.sliced_by, value.cast(self.schema[self.sliced_by].dataType))
-        return rows.drop(*levels)
-
-
 @dataclass(frozen=True)
 class Written:
-    """The outcome of a write: its new folders, and what was measured on the way out."""
+    """A candidate: its folder, and what was measured on the way out."""
 
     count: int
     metrics: Mapping[str, object]
     section: str
-    folders: tuple[str, ...]
+    folder: Folder
     _read: Callable[[], DataFrame]
 
     @cached_property
@@ -98,106 +61,280 @@ class Written:
         return self._read()
 
 
+@dataclass
+class _Change:
+    """What a draft does to one section. ``taken`` lists partitions, each by the values of some columns."""
+
+    cleared: bool = False
+    taken: list[dict[str, list]] = field(default_factory=list)
+    added: list[Written] = field(default_factory=list)
+
+    def replaces(self, partition: str) -> bool:
+        held = partition_values(partition)
+        texts = ({name: {v if v is None else str(v) for v in part[name]} for name in part} for part in self.taken)
+        return self.cleared or any(all(held[name] in part[name] for name in part) for part in texts)
+
+
+class Table:
+    """A target. It takes one writer at a time, and every call sees its latest published state.
+
+    Args:
+        spark: The session.
+        name: The qualified name. A Parquet table that already has it is loaded where it is.
+        location: The folder for its candidates and its record.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        self.name = name
+        self.folder = Folder(spark, location)
+        self.lock = _LOCKS[self.folder.uri]
+
+    def draft(self) -> Draft:
+        """Begin a change."""
+        return Draft(self)
+
+    def exists(self, section: str = ROWS) -> bool:
+        """Whether the table, or a section of it, has been published."""
+        return self.draft().has(section)
+
+    def read(self, section: str = ROWS) -> DataFrame:
+        """The published rows, with the columns in their declared order."""
+        return self.draft().read(section)
+
+    def create(
+        self, schema: T.StructType | str, sliced_by: str | None = None, buckets: KeyBuckets | None = None
+    ) -> Table:
+        """Start an empty table, partitioned by a column, by buckets of keys, by both or not at all."""
+        self.draft().define(as_schema(schema), sliced_by, buckets).publish()
+        return self
+
+    def adopt(self, parquet_path: str, sliced_by: str | None = None, buckets: KeyBuckets | None = None) -> Table:
+        """Start a table on existing Parquet data, which never changes. The first load makes a copy."""
+        source = Folder(self.folder.spark, parquet_path).uri
+        schema = self.folder.spark.read.parquet(source).schema
+        self.draft().define(schema, sliced_by, buckets, borrowed=source).publish()
+        return self
+
+    def create_from(self, rows: DataFrame, sliced_by: str | None = None, buckets: KeyBuckets | None = None) -> Table:
+        """Start a table with a copy of these rows."""
+        with self.draft().define(rows.schema, sliced_by, buckets) as draft:
+            draft.append(rows)
+            draft.publish()
+        return self
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no published partition lies in any more, for the table's owner to expire.
+
+        Ask while no load of the table is running, and let earlier readers finish first.
+        """
+        layouts = self.record()["sections"].values()
+        in_use = [f"{uri}/" for note in layouts for uri in (note["location"], *note["moved"].values())]
+        candidates = [f"{self.folder.uri}/{name}" for name in self.folder.names("data-*")]
+        return [uri for uri in candidates if not any(used.startswith(f"{uri}/") for used in in_use)]
+
+    def in_catalog(self, section: str = ROWS) -> CatalogTable:
+        """The catalog's entry for the rows or another section."""
+        return CatalogTable(self.folder.spark, self.name if section == ROWS else f"{self.name}__{section}")
+
+    def record(self) -> dict:
+        """The table's record, once the catalog agrees with it."""
+        with self.lock:
+            saved, entry = self.saved_record(), self.in_catalog()
+            described = entry.describe() if entry.exists() else {}
+            if saved is None:
+                return {"stamp": None, "notes": {}, "hints": {}, "sections": self._found(described)}
+            if described.get("table_properties", {}).get(_PUBLISHED) != saved["stamp"]:
+                self._declare(saved, None)
+            return saved
+
+    def saved_record(self) -> dict | None:
+        """The record as it was last saved, if ever."""
+        with self.lock:
+            return json.loads(self.folder.read_text(_RECORD)) if (self.folder / _RECORD).exists() else None
+
+    def commit(self, record: dict, earlier: Mapping[str, dict]) -> None:
+        """Save a record, after which its change counts as made, and carry the change out."""
+        with self.lock:
+            self.folder.write_text(_RECORD, json.dumps(record, indent=1))
+            self._declare(record, earlier)
+
+    def _found(self, described: Mapping) -> dict:
+        """The sections of a table that someone else has declared, if there is one."""
+        if not described:
+            return {}
+        if described.get("provider", "").lower() != "parquet" or described.get("num_buckets"):
+            raise ValueError(f"{self.name} must be a Parquet table without CLUSTERED BY to be a target")
+        schema, slices = self.in_catalog().read().schema, described.get("partition_columns", ())
+        return {ROWS: Layout(schema, described["location"], slices).to_note()}
+
+    def _declare(self, record: Mapping, earlier: Mapping[str, dict] | None) -> None:
+        """Bring the catalog to a record from the earlier sections, or from any state. It can be repeated."""
+        for section, note in record["sections"].items():
+            arrivals = record["arrivals"].get(section, [])
+            before = None if earlier is None else earlier.get(section)
+            if note != before or arrivals:
+                entry, layout = self.in_catalog(section), Layout.from_note(note)
+                self._redefine(entry, layout, before and Layout.from_note(before))
+                _move_in(arrivals, entry, layout)
+                if section != ROWS:
+                    entry.set_property(_PUBLISHED, record["stamp"])
+        self.in_catalog().set_property(_PUBLISHED, record["stamp"])
+
+    def _redefine(self, entry: CatalogTable, layout: Layout, before: Layout | None) -> None:
+        partitioned_by = [] if layout.borrowed else layout.partitioned_by
+        if before is None or before.borrowed:
+            if entry.exists() and entry.describe().get("partition_columns", []) != partitioned_by:
+                entry.unregister()
+            schema = layout.schema if layout.borrowed else layout.stored_schema
+            entry.create(schema, partitioned_by, layout.location, self.folder.uri.rpartition("/")[0])
+            before = Layout(entry.read().schema, entry.describe()["location"])
+            if partitioned_by and Folder(entry.spark, layout.location).names("*=*"):
+                entry.recover_partitions()
+        entry.add_columns([layout.schema[name] for name in without(layout.schema.names, before.schema.names)])
+        if layout.location != before.location:
+            entry.set_location(WHOLE_TABLE, layout.location)
+        if moved := {path: uri for path, uri in layout.moved.items() if before.moved.get(path) != uri}:
+            for path in moved.keys() & entry.partitions():
+                entry.set_location(path, moved.pop(path))
+            entry.add_partitions(moved)
+
+
 class Draft:
     """The next state of a table. Readers see none of it until ``publish``.
 
-    Use it in a ``with`` block, which removes whatever was written if it ends unpublished.
-    ``notes`` are small facts, such as a stream's progress, that are published with the rows.
+    Use it in a ``with`` block, which removes the candidates if it ends unpublished.
+
+    Attributes:
+        notes: Small facts, such as a stream's progress, that are published with the rows.
+        hints: What the previous change left for the next one alone, and ``next_hints`` what this one leaves.
     """
 
-    def __init__(self, folder: Folder):
-        self._folder = folder
-        self._pointers = folder / "published"
-        self._unpublished: list[FreshFolder] = []
-        latest = self._pointers.last_name("*.json")
-        state = json.loads(self._pointers.read_text(latest)) if latest else {}
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        self.notes: dict = state.get("notes", {})
-        self._sections = {
-            name: _Section(**{**entry, "schema": T.StructType.fromJson(entry["schema"])})
-            for name, entry in state.get("sections", {}).items()
-        }
+    def __init__(self, table: Table):
+        self._table, self._record = table, table.record()
+        self.notes: dict = self._record["notes"]
+        self.hints, self.next_hints = self._record["hints"], {}
+        self._layouts = {name: Layout.from_note(note) for name, note in self._record["sections"].items()}
+        self._changes: defaultdict[str, _Change] = defaultdict(_Change)
+        self._candidates: list[FreshFolder] = []
 
     def __enter__(self) -> Draft:
         return self
 
     def __exit__(self, *_error) -> None:
-        for folder in self._unpublished:
+        for folder in self._candidates:
             folder.discard()
 
     @property
     def schema(self) -> T.StructType:
         """The columns of the table's rows."""
-        return self._section(ROWS).schema
+        return self._layout(ROWS).schema
 
     @property
     def sliced_by(self) -> str | None:
-        """The column that the table's rows are sliced by, if any."""
-        return self._section(ROWS).sliced_by
+        """The first column that the table's rows are partitioned by, if any."""
+        return next(iter(self._layout(ROWS).slices), None)
+
+    @property
+    def buckets(self) -> KeyBuckets | None:
+        """How the table's rows are partitioned by key, if they are."""
+        return self._layout(ROWS).buckets
+
+    @property
+    def sections(self) -> list[str]:
+        """The names of all sections, the rows included."""
+        return list(self._layouts)
 
     def has(self, section: str = ROWS) -> bool:
         """Whether the section exists, even if it is empty."""
-        return section in self._sections
-
-    def define(self, schema: T.StructType, sliced_by: str | None, adopted: str | None) -> None:
-        """Declare a new table."""
-        if self.has():
-            raise FileExistsError(f"table {self._folder.uri} already exists")
-        if sliced_by:
-            (field,) = fields_of(schema, [sliced_by])
-            if not isinstance(field.dataType, _SLICE_TYPES):
-                raise ValueError(f"{sliced_by} must be a date, text or integer to slice by it")
-            sliced_by = field.name
-        self._sections[ROWS] = _Section(schema.toNullable(), sliced_by, adopted)
+        return section in self._layouts
+
+    def define(
+        self,
+        schema: T.StructType,
+        sliced_by: str | None = None,
+        buckets: KeyBuckets | None = None,
+        *,
+        section: str = ROWS,
+        borrowed: str | None = None,
+    ) -> Draft:
+        """Declare a new table or section, empty or on the ``borrowed`` files."""
+        if self.has(section):
+            raise FileExistsError(f"table {self._table.in_catalog(section).name} already exists")
+        slices = [column.name for column in fields_of(schema, [sliced_by])] if sliced_by else []
+        location = borrowed or f"{self._table.folder.uri}/data-{section}"
+        self._layouts[section] = Layout(schema.toNullable(), location, slices, buckets, {}, bool(borrowed))
+        return self
 
     def add_columns(self, fields: Iterable[T.StructField]) -> None:
         """Widen the table. Rows that are already stored read as null in the new columns."""
-        schema = T.StructType([*self.schema, *fields])
-        self._sections[ROWS] = replace(self._section(ROWS), schema=schema)
+        self._layouts[ROWS] = replace(self._layout(ROWS), schema=T.StructType([*self.schema, *fields]))
 
     def read(self, section: str = ROWS) -> DataFrame:
-        """A section's rows as they stand now. Later changes do not affect the result."""
-        return self._read(section, self._section(section))
+        """A section's rows as the draft has them now."""
+        parts = [self._stored(section), *(written.rows for written in self._changes[section].added)]
+        return reduce(DataFrame.unionByName, parts)
 
     def clear(self, section: str = ROWS) -> None:
         """Empty a section, keeping its columns."""
         if self.has(section):
-            self._sections[section] = replace(self._section(section), adopted=None, folders=())
+            self._changes[section] = _Change(cleared=True)
 
-    def take_all(self) -> DataFrame:
-        """Take all rows out of the table. The caller appends those that should stay."""
-        rows = self.read()
-        self.clear()
+    def take_all(self, section: str = ROWS) -> DataFrame:
+        """Take all rows out of a section. The caller appends those that should stay."""
+        rows = self.read(section)
+        self.clear(section)
         return rows
 
-    def take(self, column: str, values: Iterable) -> DataFrame:
-        """Take out every folder that may hold one of these values, and return all of its rows.
+    def take(self, wanted: Mapping[str, Iterable], section: str = ROWS) -> DataFrame:
+        """Take out every partition that may hold rows with the wanted values, and return all its rows.
 
-        If the table is sliced by the column, other slices stay where they are. Otherwise rows with
-        other values are taken too, so the caller always appends those that should stay.
+        Columns that the section is not partitioned by narrow nothing down, so the caller always
+        appends the rows that should stay.
         """
-        whole = self._section(ROWS)
-        taken = whole.holding(column, values)
-        left = tuple(sorted(set(whole.folders) - set(taken.folders)))
-        self._sections[ROWS] = replace(whole, adopted=None, folders=left)
-        return self._read(ROWS, taken)
-
-    def folder_count(self, column: str, value: object) -> int:
-        """How many written folders a reader of this value has to open."""
-        return len(self._section(ROWS).holding(column, [value]).folders)
+        layout, change = self._layout(section), self._changes[section]
+        by_name = {name.lower(): list(values) for name, values in wanted.items()}
+        part = {name: by_name[name.lower()] for name in among(layout.partitioned_by, by_name)}
+        if not part or layout.borrowed or change.added:
+            return self.take_all(section)
+        rows = self._stored(section, _lies_in(part))
+        change.taken.append(part)
+        return rows
 
-    def folder_names(self) -> dict[str, tuple[str, ...]]:
-        """The written folders that make up each section."""
-        return {name: tuple(section.folders) for name, section in self._sections.items()}
+    def buckets_of(self, rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+        """For ``take``, the buckets that may hold the keys of these rows; nothing if keys decide none."""
+        layout = self._layout(ROWS)
+        if layout.borrowed or not (layout.buckets and layout.buckets.follow_from(keys)):
+            return {}
+        homes = rows.agg(F.collect_set(layout.buckets.home(layout.schema))).first()[0]
+        return {KEY_BUCKET: [BUSY_BUCKET, *homes]}
 
     def append(self, rows: DataFrame, section: str = ROWS, **options: Any) -> Written:
         """``write`` rows and ``include`` them."""
         return self.include(self.write(rows, section, **options))
 
+    def append_missing(self, rows: DataFrame, section: str) -> Written:
+        """Append as many copies of each row as the section lacks, so that offering rows again adds none."""
+        if self.has(section):
+            rows = conformed(rows, self._layout(section).schema).exceptAll(self.read(section))
+        return self.append(rows, section)
+
+    def append_sound(self, rows: DataFrame, is_sound: Column, evidence: Sequence[str]) -> tuple[int, DataFrame]:
+        """Append the sound rows and set the others aside, in one write that is partitioned by the verdict.
+
+        Returns the number appended, and the ``evidence`` columns of the others.
+        """
+        layout, folder = self._layout(ROWS), self._candidate()
+        values = [F.when(is_sound, F.col(name)).alias(name) for name in among(rows.columns, layout.schema.names)]
+        judged = rows.select(*values, is_sound.alias(_SOUND), F.when(~is_sound, F.struct(*evidence)).alias(_FAULT))
+        count = _save(judged, layout, folder, {"sound": F.count_if(_SOUND)}, [_SOUND, _FAULT])["sound"]
+        sound, faulty = (folder / f"{_SOUND}={verdict}" for verdict in ("true", "false"))
+        self.include(Written(count, {}, ROWS, sound.create(), lambda: _read_back(sound, layout)))
+        faults = rows.sparkSession.read.schema(judged.select(_FAULT).schema).option("recursiveFileLookup", True)
+        return count, faults.parquet(faulty.create().uri).select(f"{_FAULT}.*")
+
     def include(self, written: Written) -> Written:
-        """Make written rows part of their section."""
-        layout = self._section(written.section)
-        self._sections[written.section] = replace(layout, folders=(*layout.folders, *written.folders))
+        """Make a candidate part of its section."""
+        self._changes[written.section].added.append(written)
         return written
 
     def write(
@@ -207,116 +344,136 @@ class Draft:
         *,
         metrics: Mapping[str, Column] | None = None,
         spans_slices: bool = True,
+        busy: Column | bool = False,
     ) -> Written:
-        """Write rows, matched to the section's columns by name, into a folder of their own.
+        """Write rows, matched to the section's columns by name, as a candidate.
 
         Args:
             rows: May have extra columns, which ``metrics`` can use but which are not stored.
-            section: A side section is created with the columns of the first rows that it gets.
+            section: A new section gets the columns of the first rows that it is given.
             metrics: Aggregates to observe. They are taken in the writing stage, where Spark counts
                 each task once however often it is retried.
             spans_slices: Gather each slice's rows before writing, so that tasks do not each leave
                 a small file in every slice. Turn it off for rows of one or two slices.
+            busy: Which rows go to the busy bucket instead of their key's own.
         """
-        layout = self._sections.setdefault(section, _Section(rows.schema.toNullable()))
-        folder = FreshFolder(self._folder / section, f"{_LOAD}=")
-        self._unpublished.append(folder)
-        if layout.sliced_by and spans_slices and layout.sliced_by in rows.columns:
-            rows = rows.hint("rebalance", layout.sliced_by)
-
-        observation = Observation()
-        aggregates = {"_count": F.count("*"), **(metrics or {})}
-        observed = rows.observe(observation, *[agg.alias(name) for name, agg in aggregates.items()])
-        stored = conformed(observed, layout.schema)
-        if layout.sliced_by:
-            stored.withColumn(_SLICE, layout.label()).write.partitionBy(_SLICE).parquet(folder.uri)
-            added = [f"{folder.name}/{name}" for name in folder.names(f"{_SLICE}=*")]
-        else:
-            stored.write.parquet(folder.uri)
-            added = [folder.name]
-
-        measured = observation.get
-        new = replace(layout, adopted=None, folders=tuple(added))
-        return Written(measured["_count"], measured, section, new.folders, lambda: self._read(section, new))
-
-    def publish(self) -> None:
-        """Make the draft the table's current state, all sections at once."""
-        sections = {
-            name: {**vars(section), "schema": section.schema.jsonValue()}
-            for name, section in self._sections.items()
+        if not self.has(section):
+            self.define(rows.schema, section=section)
+        layout, folder = self._layout(section), self._candidate()
+        measured = _save(rows, layout, folder, {"_count": F.count("*"), **(metrics or {})}, [], spans_slices, busy)
+        return Written(measured["_count"], measured, section, folder, lambda: _read_back(folder, layout))
+
+    def publish(self, *, exclusive: bool = True) -> None:
+        """Make the draft the table's state. Only a draft that merely appends may waive ``exclusive``."""
+        arrivals = {section: self._arranged(section) for section in self.sections}
+        record = {
+            "stamp": uuid.uuid4().hex,
+            "notes": self.notes,
+            "hints": self.next_hints,
+            "sections": json.loads(json.dumps({name: item.to_note() for name, item in self._layouts.items()})),
+            "arrivals": arrivals,
         }
-        pointer = json.dumps({"sections": sections, "notes": self.notes}, indent=1)
-        # After any error but a lost race the pointer may exist, so the folders have to stay.
-        written, self._unpublished = self._unpublished, []
-        try:
-            self._pointers.write_new(f"{self.version + 1:010}.json", pointer)
-        except FileExistsError as error:
-            self._unpublished = written
-            raise ConcurrentLoad(f"another load changed {self._folder.uri} meanwhile") from error
-        self.version += 1
-
-    def _section(self, name: str) -> _Section:
-        if not self.has(name):
-            raise FileNotFoundError(f"{self._folder.uri} has no published {name}")
-        return self._sections[name]
-
-    def _read(self, name: str, section: _Section) -> DataFrame:
-        return section.read(self._folder.spark, f"{self._folder.uri}/{name}")
-
-
-class Table:
-    """A stored target. Every call sees its latest published state."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.folder = Folder(spark, location)
-
-    def draft(self) -> Draft:
-        """Begin a change."""
-        return Draft(self.folder)
-
-    def exists(self, section: str = ROWS) -> bool:
-        """Whether the table, or a side section of it, has been published."""
-        return self.draft().has(section)
-
-    def read(self, section: str = ROWS) -> DataFrame:
-        """The published rows. The result stays valid, and the same, after later loads."""
-        return self.draft().read(section)
-
-    def create(self, schema: T.StructType | str, sliced_by: str | None = None) -> Table:
-        """Start an empty table."""
-        return self._define(as_schema(schema), sliced_by, None)
-
-    def adopt(self, parquet_path: str, sliced_by: str | None = None) -> Table:
-        """Start a table from existing Parquet data, which is neither copied nor ever changed.
-
-        The first load that changes any of these rows writes them out as slices.
-        """
-        source = Folder(self.folder.spark, parquet_path)
-        return self._define(source.spark.read.parquet(source.uri).schema, sliced_by, source.uri)
-
-    def create_from(self, rows: DataFrame, sliced_by: str | None = None) -> Table:
-        """Start a table with a copy of these rows."""
-        with self.draft() as draft:
-            draft.define(rows.schema, sliced_by, None)
-            draft.append(rows)
-            draft.publish()
-        return self
-
-    def unused_folders(self) -> list[str]:
-        """The folders that the published table no longer reads, for its owner to expire.
-
-        Ask while no load of the table is running, and let earlier readers finish first.
-        """
-        unused = []
-        for section, in_use in self.draft().folder_names().items():
-            base = self.folder / section
-            for load in base.names(f"{_LOAD}=*"):
-                slices = [f"{load}/{name}" for name in (base / load).names(f"{_SLICE}=*")]
-                unused += [f"{base.uri}/{name}" for name in slices or [load] if name not in in_use]
-        return unused
-
-    def _define(self, schema: T.StructType, sliced_by: str | None, adopted: str | None) -> Table:
-        draft = self.draft()
-        draft.define(schema, sliced_by, adopted)
-        draft.publish()
-        return self
+        with self._table.lock:
+            if exclusive and (self._table.saved_record() or {}).get("stamp") != self._record["stamp"]:
+                raise ConcurrentLoad(f"another load changed {self._table.name} meanwhile")
+            # From here on the record may exist, so after an error the candidates have to stay.
+            candidates, self._candidates = self._candidates, []
+            self._table.commit(record, self._record["sections"])
+        in_use = json.dumps(record["sections"])
+        self._candidates = [folder for folder in candidates if folder.name not in in_use]
+        self._record = record
+        self._changes.clear()
+
+    def _arranged(self, section: str) -> list[tuple[str, str]]:
+        """Give each replaced partition a candidate's folder. Returns the folders that join other partitions."""
+        if self._layout(section).borrowed and not self._changes[section].cleared:
+            if not (added := self._changes[section].added):
+                return []
+            self._changes[section] = _Change(cleared=True, added=[*added, self.write(self._stored(section), section)])
+        layout, change = self._layout(section), self._changes[section]
+        is_declared = section in self._record["sections"] and not layout.borrowed
+        if not is_declared:
+            layout = replace(layout, location=(self._table.folder / f"data-{section}").create().uri, borrowed=False)
+
+        homes, arrivals = {}, []
+        for written in (written for written in change.added if written.count):
+            for path in written.folder.partitions(len(layout.partitioned_by)):
+                files = written.folder / path
+                if not change.replaces(path):
+                    arrivals.append((files.uri, path))
+                elif homes.setdefault(path, files) is not files:
+                    files.move_files("part-*", homes[path])
+        if is_declared and (change.cleared or change.taken):
+            held = self._table.in_catalog(section).partitions() if layout.partitioned_by else [WHOLE_TABLE]
+            emptied = self._candidate()
+            homes |= {path: (emptied / path).create() for path in held if change.replaces(path) and path not in homes}
+        moved = {**layout.moved, **{path: folder.uri for path, folder in homes.items()}}
+        self._layouts[section] = replace(layout, location=moved.pop(WHOLE_TABLE, layout.location), moved=moved)
+        return arrivals
+
+    def _stored(self, section: str, condition: Column | None = None) -> DataFrame:
+        """The published rows that the draft has not taken out."""
+        layout, change = self._layout(section), self._changes[section]
+        if change.cleared or section not in self._record["sections"]:
+            return local_frame(self._table.folder.spark, [], layout.schema)
+        rows = self._table.in_catalog(section).read()
+        if change.taken:
+            rows = rows.where(~any_of(map(_lies_in, change.taken)))
+        return conformed(rows if condition is None else rows.where(condition), layout.schema)
+
+    def _layout(self, section: str) -> Layout:
+        if not self.has(section):
+            raise FileNotFoundError(f"{self._table.name} has no published {section}")
+        return self._layouts[section]
+
+    def _candidate(self) -> FreshFolder:
+        self._candidates.append(FreshFolder(self._table.folder, "data-"))
+        return self._candidates[-1]
+
+
+def _move_in(arrivals: Sequence[tuple[str, str]], entry: CatalogTable, layout: Layout) -> None:
+    """Move the files of each folder into its partition, adding the partitions that are new."""
+    held = set(entry.partitions()) if arrivals and layout.partitioned_by else {WHOLE_TABLE}
+    new = {path: f"{layout.location}/{path}" for _, path in arrivals if path not in held}
+    entry.add_partitions(new)
+    for source, path in arrivals:
+        home = Folder(entry.spark, new.get(path) or entry.describe(path)["location"])
+        Folder(entry.spark, source).move_files("part-*", home)
+
+
+def _lies_in(part: Mapping[str, list]) -> Column:
+    """Whether a row is in one of the partitions with these values; never null."""
+    return all_of(
+        F.coalesce(F.col(name).isin([value for value in values if value is not None]), F.lit(False))
+        | (F.col(name).isNull() & F.lit(None in values))
+        for name, values in part.items()
+    )
+
+
+def _save(
+    rows: DataFrame,
+    layout: Layout,
+    folder: Folder,
+    metrics: Mapping[str, Column],
+    extra: Sequence[str],
+    spans_slices: bool = True,
+    busy: Column | bool = False,
+) -> Mapping[str, Any]:
+    """Write rows in a layout's partitions, below those of the first ``extra`` column, and measure them."""
+    gathered = among(layout.slices, rows.columns) if spans_slices else []
+    if layout.buckets:
+        bucket = F.when(F.lit(busy), BUSY_BUCKET).otherwise(layout.buckets.home(layout.schema))
+        rows = rows.withColumn(KEY_BUCKET, bucket)
+        gathered += [] if busy is True else [KEY_BUCKET]
+    observation = Observation()
+    rows = rows.hint("rebalance", *gathered) if gathered else rows
+    rows = rows.observe(observation, *[aggregate.alias(name) for name, aggregate in metrics.items()])
+    stored = conformed(rows, T.StructType([*layout.stored_schema, *(rows.schema[name] for name in extra)]))
+    if checked := layout.checked_slices():
+        stored = stored.withColumns(checked)
+    stored.write.partitionBy(*extra[:1], *layout.partitioned_by).parquet(folder.uri)
+    return observation.get
+
+
+def _read_back(folder: Folder, layout: Layout) -> DataFrame:
+    return conformed(folder.spark.read.schema(layout.stored_schema).parquet(folder.uri), layout.schema)

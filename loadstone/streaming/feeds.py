@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.context import RunContext
 from loadstone.plans.base import QueryLoad
+from loadstone.plans.progress import MICRO_BATCH, Batch
 from loadstone.plans.sequences import run_deliveries
 from loadstone.sources.folders import Folder
 from loadstone.warehouse import Warehouse
@@ -80,11 +81,11 @@ class Feed:
         def apply(rows: DataFrame, number: int) -> None:
             # Batches are numbered per checkpoint, and the query's id lasts as long as that does.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            view, batch_id = warehouse.with_rows(source, rows), f"stream {query_id} batch {number}"
+            view, series = warehouse.with_rows(source, rows), f"{MICRO_BATCH} {number} of {query_id}"
             if self.delivered_at:
-                run_deliveries(self.load, view, new_run(), source, self.delivered_at, batch_id)
+                run_deliveries(self.load, view, new_run(), source, self.delivered_at, series)
             else:
-                self.load.run(view, new_run(), batch_id)
+                self.load.run(view, new_run(), Batch(series, "all"))
 
         writer = self.stream.writeStream.foreachBatch(apply).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()

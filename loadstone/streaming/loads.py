@@ -1,7 +1,7 @@
 """Loads whose outcome does not depend on how their input is cut into batches or ordered.
 
 A repeat or a late row may come after any delay, so no watermark could bound what has to be
-remembered. That memory is therefore kept in the target's own Parquet sections, where it can grow
+remembered. That memory is therefore kept in the target's side tables, where it can grow
 beyond the executors' disks and is published in one step with the rows that depend on it.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.audit import Counts
-from loadstone.functions.columns import among, none_null, without
+from loadstone.functions.columns import among, none_null, typed_like, without
 from loadstone.operators.joins import attach, unmatched
 from loadstone.operators.keys import latest_per_key
 from loadstone.operators.stamps import HASH_KEY, RECORDED_TS, stamp
@@ -77,7 +77,8 @@ class LatestChangeUpsert(QueryLoad):
     """Keep a type 1 table at each key's latest change, however late older changes arrive.
 
     The position of the change that each key last took is kept in the ``applied_changes`` section.
-    Changes whose key holds a null go to the ``rejects`` section.
+    Changes whose key holds a null go to the ``rejects`` section. If the target has key buckets, the
+    positions get the same ones, and a batch rewrites only the buckets of its own keys in both.
 
     Attributes:
         keys: The key columns.
@@ -95,9 +96,11 @@ class LatestChangeUpsert(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, keys = work.draft, self.keys
         draft.append(batch.where(~none_null(keys)), REJECTS)
-        changes = latest_per_key(batch.where(none_null(keys)), keys, self.order)
-        positions = changes.select(*keys, *self.order)
-        applied = draft.read(APPLIED_CHANGES) if draft.has(APPLIED_CHANGES) else positions.where("false")
+        changes = freeze(latest_per_key(typed_like(batch, draft.schema).where(none_null(keys)), keys, self.order))
+        if not draft.has(APPLIED_CHANGES):
+            buckets = draft.buckets if draft.buckets and draft.buckets.follow_from(keys) else None
+            draft.define(changes.select(*keys, *self.order).schema, buckets=buckets, section=APPLIED_CHANGES)
+        applied = draft.take(draft.buckets_of(changes, keys), APPLIED_CHANGES)
 
         held = F.col("_applied")
         is_later = F.struct(*self.order) > F.struct(*[held[name].alias(name) for name in self.order])
@@ -105,12 +108,9 @@ class LatestChangeUpsert(QueryLoad):
         winners = freeze(compared.where(held.isNull() | is_later).drop("_applied"))
 
         deleted = remove_keys(draft, winners, keys)
-        inserted = draft.append(winners).count
-        if inserted:
-            unchanged = unmatched(applied, winners, keys, nulls_match=False)
-            draft.clear(APPLIED_CHANGES)
-            draft.append(unchanged.union(winners.select(*applied.columns)), APPLIED_CHANGES)
-        return Counts(inserted=inserted, deleted=deleted)
+        unchanged = unmatched(applied, winners, keys, nulls_match=False)
+        draft.append(unchanged.union(winners.select(*applied.columns)), APPLIED_CHANGES)
+        return Counts(inserted=draft.append(winners).count, deleted=deleted)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import copy
+import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.audit import AuditLog
@@ -15,16 +16,18 @@ from loadstone.sources.tables import ROWS, Table
 
 
 class Warehouse:
-    """Target tables under one folder, the sources that feed them, and their audit log.
+    """Target tables in one database of Spark's catalog, the sources that feed them, and their audit log.
 
-    A name is looked up among the stored tables first (``orders.rejects`` names a side section of
-    ``orders``), then among ``sources``, then in Spark's catalog.
+    A name is looked up in that database first (``orders.rejects`` names a side table of ``orders``),
+    then among ``sources``, then anywhere in the catalog. A target may also be a qualified name.
 
     Args:
         spark: The session.
         location: The folder of the stored tables, on storage that all executors share.
         sources: Read-only inputs by name, each a Parquet path or a DataFrame.
         audit_table: The name of the stored audit log.
+        database: The database of the tables. It is created if need be, and by default is named
+            after the location.
     """
 
     def __init__(
@@ -33,16 +36,20 @@ class Warehouse:
         location: str,
         sources: Mapping[str, str | DataFrame] | None = None,
         audit_table: str = "etl_audit",
+        database: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
+        self.database = database or f"loadstone_{hashlib.sha256(self.folder.uri.encode()).hexdigest()[:16]}"
         self.audit = AuditLog(self.table(audit_table))
         self._sources = dict(sources or {})
         self._overrides: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> Table:
         """The stored table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.folder.uri}/{name}")
+        name = name.removeprefix(f"{self.database}.")
+        qualified = name if "." in name else f"{self.database}.{name}"
+        return Table(self.spark, qualified, f"{self.folder.uri}/{name}")
 
     def with_rows(self, name: str, rows: DataFrame) -> Warehouse:
         """A view of the warehouse in which a name stands for these rows, such as one delivery."""
@@ -54,10 +61,10 @@ class Warehouse:
         """The rows that go by a name, or None if nothing does."""
         if name in self._overrides:
             return self._overrides[name]
-        table, _, section = name.partition(".")
-        stored = self.table(table).draft()
-        if stored.has(section or ROWS):
-            return stored.read(section or ROWS)
+        owner, _, last = name.rpartition(".")
+        for table, section in ((self.table(name), ROWS), (self.table(owner), last)):
+            if section in (table.saved_record() or {}).get("sections", ()):
+                return table.read(section)
         source = self._sources.get(name)
         if isinstance(source, DataFrame):
             return source
@@ -65,7 +72,7 @@ class Warehouse:
             return self.spark.read.parquet(source) if Folder(self.spark, source).exists() else None
         try:
             return self.spark.table(name) if self.spark.catalog.tableExists(name) else None
-        except ParseException:
+        except AnalysisException:
             return None
 
     def read(self, name: str) -> DataFrame:

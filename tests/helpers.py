@@ -45,11 +45,11 @@ def final_plan(rows: DataFrame) -> str:
 def refused(warehouse: Warehouse, target: str, *failures: Failure):
     """Expect a load to raise exactly these failures, audit the first, and leave no trace."""
     table = warehouse.table(target)
-    before = table.draft().version, table.unused_folders()
+    before = table.saved_record(), table.unused_folders()
     with pytest.raises(LoadAborted) as caught:
         yield caught
     assert tuple(problem.failure for problem in caught.value.problems) == failures
-    assert (table.draft().version, table.unused_folders()) == before
+    assert (table.saved_record(), table.unused_folders()) == before
     outcome = audit_trail(warehouse, "model_status", "ins_rec_cnts", "audit_chk_desc", "audit_chk_fl")
     assert outcome[-1] == ("ABORTED", 0, failures[0], "F")
 

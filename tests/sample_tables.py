@@ -14,12 +14,15 @@ REQUIRED = {
     "variant_stg": ["event_id", "loaded_ts"],
     "customer_stg": ["stg_row_id"],
     "customer_feed": ["change_id", "batch_ts"],
+    "customer_log": ["change_id", "batch_ts"],
     "txn_stg": ["record_id"],
     "customer_int": ["etl_recorded_ts"],
     "customer_dim1": [],
     "customer_snap": ["stg_row_id"],
     "customer_dim2": ["customer_sk", "active_ind", "valid_from_ts"],
+    "customer_hist": ["customer_sk", "active_ind", "valid_from_ts"],
     "customer_dim3": [],
+    "sales_fact": ["sale_id"],
     "txn_fact": [],
     "etl_audit": [
         *("audit_sk", "etl_run_dt", "invocation_id", "model_name", "model_status"),
@@ -28,7 +31,7 @@ REQUIRED = {
     "nation": ["n_nationkey", "n_name", "n_regionkey"],
     "stage_files": ["file_name", "stage_name", "last_modified", "content"],
 }
-NEVER_REPEATED = {"customer_stg", "customer_dim2", "nation", "stage_files"}
+NEVER_REPEATED = {"customer_stg", "customer_dim2", "customer_hist", "nation", "stage_files"}
 HOT_COLUMNS = ("c_custkey", "txn_id", "line_no", "model_name")
 
 

@@ -10,13 +10,21 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from loadstone import Counts, Dimension, Failure, RunContext, Type3Dimension, Warehouse
+from loadstone import Counts, Dimension, Failure, KeyBuckets, RunContext, Type3Dimension, Warehouse
 from loadstone.plans.facts import InferMembers, RekeyFacts
-from loadstone.plans.history import ChangeHistoryLoad, CompactHistory, Rollback, Type2Backfill, Type3Backfill
+from loadstone.plans.history import (
+    ChangeHistoryLoad,
+    CompactHistory,
+    RepairHistory,
+    Rollback,
+    Type2Backfill,
+    Type3Backfill,
+)
 from loadstone.plans.sequences import audited_deliveries, run_deliveries, run_loads
 from loadstone.plans.type2 import Type2Load, Type6Load
 from loadstone.plans.type3 import Type3Load
 from loadstone.sources.scratch import local_frame
+from loadstone.streaming.loads import LatestChangeUpsert
 from tests.helpers import Stop, audit_trail, bag, day, offer, refused, stopping
 
 BATCH = "id int, tier string, note string"
@@ -91,7 +99,7 @@ def test_loads_and_backfill_both_equal_a_replay(spark, tmp_path_factory, archive
 def test_a_delta_leaves_absent_keys_open_and_never_rewrites_closed_versions(warehouse, table):
     counts = load_days(DELTA, warehouse, [(1, "a", ""), (2, "a", "")], [(1, None, "")])
     assert counts == [Counts(inserted=2), Counts(inserted=1, updated=1)]
-    closed_files = {name for name in table.read().inputFiles() if "active_ind-N" in name}
+    closed_files = {name for name in table.read().inputFiles() if "active_ind=N" in name}
     assert FULL.run(offer(warehouse, [(1, None, "")], BATCH), on(3)) == Counts(deleted=1)
     assert closed_files and closed_files < set(table.read().inputFiles())
 
@@ -181,6 +189,81 @@ def test_a_stopped_backlog_applies_and_audits_each_delivery_once(warehouse, tabl
     assert table.read().count() == 4
 
 
+def test_a_delivery_that_was_overtaken_aborts_and_is_audited(warehouse, table, run):
+    changes = [(1, tier, "", day(n)) for n, tier in enumerate("abc", 1)]
+    load, schema = replace(DELTA, query=lambda rows: rows.drop("sent")), f"{BATCH}, sent timestamp_ntz"
+    run_deliveries(load, offer(warehouse, changes[::2], schema), run, "batch", "sent")
+    with refused(warehouse, "t", Failure.BACKDATED):
+        run_deliveries(load, offer(warehouse, changes, schema), run, "batch", "sent")
+
+
+def bucket_files(rows) -> dict[str, set[str]]:
+    files = {}
+    for name in rows.inputFiles():
+        if "active_ind=N" not in name:
+            files.setdefault(name.split("key_bucket=")[1].split("/")[0], set()).add(name)
+    return files
+
+
+def test_a_delta_rewrites_only_its_buckets_and_a_backlog_only_its_keys(spark, warehouse, run):
+    versions = local_frame(spark, [(n, n or None, "a", "", "Y", day(1), None) for n in range(100)], VERSIONS)
+    table = warehouse.table("t").create_from(versions, "active_ind", KeyBuckets(["id"], 5))
+    before = bucket_files(table.read())
+    assert DELTA.run(offer(warehouse, [(None, "b", "")], BATCH), on(2)) == Counts(inserted=1, updated=1)
+    after = bucket_files(table.read())
+    assert sorted(before[bucket] == after[bucket] for bucket in before) == [False, True, True, True, True]
+
+    changes = [(key, f"tier {n}", "", day(n)) for n in (3, 4) for key in range(1, 21)]
+    backlog = offer(warehouse, changes, f"{BATCH}, sent timestamp_ntz")
+    run_deliveries(replace(DELTA, query=lambda rows: rows.drop("sent")), backlog, run, "batch", "sent")
+    assert spark.table(table.name).where("key_bucket = -1 AND active_ind = 'Y'").count() == 20
+    assert DELTA.run(offer(warehouse, [(1, "tier 4", ""), (2, "z", "")], BATCH), on(5)) == Counts(1, 1)
+    assert bag(table.read().groupBy("active_ind").count()) == bag([("Y", 100), ("N", 42)])
+
+
+def test_a_streamed_change_rewrites_only_its_bucket_of_rows_and_of_positions(warehouse, run):
+    table = warehouse.table("t").create(BATCH, buckets=KeyBuckets(["id"], 5))
+    load = LatestChangeUpsert(target="t", sources=["batch"], keys=["id"], order=["n"])
+    load.run(offer(warehouse, [(key, "a", "", 5) for key in range(100)], f"{BATCH}, n int"), run)
+    before = {section: bucket_files(table.read(section)) for section in ("rows", "applied_changes")}
+    for change, counts in [((7, "b", "", 6), Counts(inserted=1, deleted=1)), ((7, "late", "", 4), Counts())]:
+        assert load.run(offer(warehouse, [change], f"{BATCH}, n int"), run) == counts
+    for section, files in before.items():
+        assert sum(files[bucket] == now for bucket, now in bucket_files(table.read(section)).items()) == 4
+    assert bag(table.read().where("tier <> 'a'")) == bag([(7, "b", "")])
+
+
+@pytest.mark.parametrize(("tracking", "columns"), [("ONLY", ["tier"]), ("EXCEPT", ["note"])])
+def test_only_tracked_changes_make_versions(warehouse, table, tracking, columns):
+    load = replace(DELTA, tracking=tracking, tracking_columns=columns)
+    load_days(load, warehouse, [(1, "a", "x"), (2, "a", "x")], [(1, "a", "dropped"), (2, None, "taken")])
+    assert bag(table.read().select("id", "tier", "note", "active_ind")) == bag(
+        [(1, "a", "x", "Y"), (2, "a", "x", "N"), (2, None, "taken", "Y")]
+    )
+
+
+def test_a_repair_mends_each_fault_once_and_leaves_gaps(warehouse, run):
+    spans = [("Y", 1, None), ("N", 2, 9), ("N", 4, 3), ("Y", 5, 6), ("N", 8, 7)]
+    rows = [(sk, None, "a", "", flag, day(start), day(end)) for sk, (flag, start, end) in enumerate(spans)]
+    table = stored(warehouse, [*rows, (5, 1, "a", "", "N", day(1), None), (6, 2, "a", "", "N", day(1), day(2))])
+    repair = RepairHistory(target="t", dimension=DIMENSION)
+    assert [repair.run(warehouse, run) for _ in range(2)] == [Counts(updated=6), Counts()]
+    ends = [(sk, "N" if end else "Y", day(end)) for sk, end in enumerate([2, 4, 5, 6, 8, None, 2])]
+    assert bag(table.read().select("sk", "active_ind", "valid_to_ts")) == bag(ends)
+
+
+def test_running_an_earlier_date_again_changes_nothing_and_forcing_it_is_refused(warehouse):
+    table = warehouse.table("t").create(MEMBERS)
+    first, second = (offer(warehouse, [(1, tier, "")], BATCH) for tier in "ab")
+    for batch, number in [(first, 1), (second, 2), (first, 1)]:
+        counts = run_loads([TYPE3], batch, on(number))
+    assert counts == {"t": Counts(inserted=1)}
+    assert bag(table.read().select("tier", "tier_1", "update_date")) == bag([("b", "a", day(2).date())])
+    assert len(audit_trail(warehouse, "audit_sk")) == 2
+    with refused(warehouse, "t", Failure.BACKDATED):
+        run_loads([TYPE3], first, on(1), rerun=True)
+
+
 def test_a_rolled_back_date_can_be_loaded_again(warehouse):
     table = stored(warehouse, [(1, 1, "a", "", "Y", day(1), None)])
     before = bag(table.read())
@@ -207,7 +290,7 @@ def test_compaction_retires_absorbed_keys_and_facts_are_repointed(spark, warehou
     table = stored(warehouse, [(1, 1, "a", "x", "N", day(1), day(2)), (2, 1, "a", "y", "Y", day(2), None)])
     sales = local_frame(spark, [(1, "east"), (2, "west"), (3, "west"), (None, "west")], "k int, shop string")
     facts = warehouse.table("facts").create_from(sales, "shop")
-    east = {name for name in facts.read().inputFiles() if "shop-east" in name}
+    east = {name for name in facts.read().inputFiles() if "shop=east" in name}
     CompactHistory(target="t", dimension=DIMENSION, tracked=["tier"]).run(warehouse, on(3))
     DELTA.run(offer(warehouse, [(7, "b", "")], BATCH), on(4))
     assert bag(table.read().select("sk", "id")) == bag([(1, 1), (3, 7)])
@@ -235,7 +318,8 @@ def test_late_changes_fall_into_place_and_undated_ones_are_set_aside(warehouse,
     log = [(1, "a", "", day(1), 1), (1, "a", "", day(3), 2), (1, "x", "", day(2), 3), (1, "b", "", day(2), 4)]
     load = ChangeHistoryLoad(target="t", sources=["batch"], dimension=DIMENSION, changed_at="at", order=["n"])
     changes = [*log, (1, "a", "", day(4), 5), undated]
-    load.run(offer(warehouse, changes, f"{BATCH}, at timestamp_ntz, n int"), run)
+    for _ in range(2):
+        load.run(offer(warehouse, changes, f"{BATCH}, at timestamp_ntz, n int"), run)
     spans = table.read().select("tier", "valid_from_ts", "valid_to_ts")
     assert bag(spans) == bag([("a", day(1), day(2)), ("b", day(2), day(3)), ("a", day(3), None)])
     assert bag(table.read().select("sk")) == bag([(1,), (2,), (3,)])

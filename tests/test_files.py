@@ -44,6 +44,7 @@ ODD_JSON = [
     '{"c_name":"\\u00e9\\n\\"","c_mktsegment":"","C_CUSTKEY":"x","z":1,"z":[2]}',
     *(f'{{"c_custkey":{key}}}' for key in ("null", '"1"', "1.0", "1e2", "true", "[1]", 2**63, "01")),
     *(f'{{"c_acctbal":{n}}}' for n in ("1.005", "-1.005", "1e2", "25e-3", "1e400", '"1"', 10**16)),
+    *(f'{{"c_name":"7e1","c_acctbal":{n}}}' for n in ("1.23456789012345678e15", "0.004" + "9" * 38)),
     '{"c_name":7}',
     '{"c_name":{}}',
 ]
@@ -99,7 +100,7 @@ def test_a_file_of_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     lines = ["title", "n", *(str(n) if n % 100 else "" for n in range(3, 1200)), "bad", 'a"b']
     stage = write_stage(session, tmp_path / "stage", {"big": "\n".join(lines), "none": ""})
-    assert stage.open().rows.select("split_start").distinct().count() > 5
+    assert next(stage.in_groups(stage.listing())).read().select("split_start").distinct().count() > 5
 
     two_headers = Delimited(skip_header=2)
     table = warehouse.table("t").create("file_line bigint, n int")
@@ -202,15 +203,41 @@ def test_the_manifest_lists_empty_files_and_whole_seconds(awkward_spark):
     )
 
 
-def test_a_file_cannot_be_put_outside_its_stage(spark):
-    with pytest.raises(Exception, match="not a visible path"):
-        put(InternalStage(spark), ("../escape", "", day(1)))
+def test_an_internal_stage_takes_any_name_and_keeps_it_inside(spark, warehouse, run):
+    names = ["_b.csv", ".c", "_SUCCESS", "x_2024-11-07T01:02:03.csv", "../escape", "/a//b/", "é %7E~+*._COPYING_"]
+    stage = put(InternalStage(spark), *((name, str(n), day(1)) for n, name in enumerate(names)))
+    inside = [path for path in Path(stage.folder.uri.removeprefix("file:")).rglob("*") if path.is_file()]
+    assert len(inside) == len(names)
+    table = warehouse.table("t").create("n int, file_name string")
+    FileLoad(target="t", stage=stage, file_format=Delimited(), files_per_read=3).run(warehouse, run)
+    assert bag(table.read()) == bag(enumerate(names))
+    assert bag(stage.manifest().select("file_name")) == bag(zip(names))
+
+
+def test_files_that_spark_would_skip_are_listed_and_rejected_once(spark, tmp_path, warehouse, run):
+    files = {"a.csv": "1", "_b.csv": "2", ".old/c.csv": "3", "_SUCCESS": "", "_temporary/0/d.csv": "4"}
+    stage = write_stage(spark, tmp_path / "stage", files)
+    table = warehouse.table("t").create("n int")
+    load = FileLoad(target="t", stage=stage, file_format=Delimited())
+    with refused(warehouse, "t", Failure.REJECTED_RECORDS):
+        replace(load, max_rejects=1).run(warehouse, run)
+    assert [load.run(warehouse, run) for _ in range(2)] == [Counts(inserted=1), Counts()]
+    hidden = [("_b.csv", "hidden_file"), (".old/c.csv", "hidden_file")]
+    assert bag(table.read("rejects").select("file_name", "reject_reason")) == bag(hidden)
+    assert stage.manifest().count() == 3
+
+
+def test_customers_are_reshaped_and_their_rejects_foretold(spark, warehouse):
+    stage = put(InternalStage(spark), ("a", "header\n1,Ada,15,1.50,\n2,,,-0.07,\nx,,,,\n3", day(1)), ("b", "", day(1)))
+    assert bag(file_jobs.load_regional_balances(warehouse, stage)) == bag([("ASIA", 1, 150), ("UNKNOWN", 2, -7)])
+    assert bag(file_jobs.preview_customer_rejects(stage)) == bag([("a", 2, 1, 1, 4), ("b", 0, 0, 0, None)])
 
 
 def test_the_chain_takes_each_key_s_last_record_and_survives_a_stop(spark, warehouse, run):
     stage = put(
         InternalStage(spark),
-        ("z.csv", "header\n1,oldest,,,\n2,only,,,", day(1)),
+        ("z.csv", "header\n1,oldest,,,\n2,older,,,", day(1).replace(microsecond=100)),
+        ("y.csv", "header\n2,newer,,1.500,\n2,rounded,,1.501,", day(1).replace(microsecond=900)),
         ("a.csv", "header\n1,earlier name,,,", day(2)),
         ("b.csv", "header\n1,earlier line,,,\n1,last,,,\n1,bad,x,,", day(2)),
     )
@@ -220,6 +247,6 @@ def test_the_chain_takes_each_key_s_last_record_and_survives_a_stop(spark, wareh
         file_jobs.load_files_to_dimension(stopping(warehouse), stage, run)
     for _ in range(2):
         file_jobs.load_files_to_dimension(warehouse, stage, run)
-    assert bag(dimension.read().select("c_custkey", "c_name")) == bag([(1, "last"), (2, "only")])
-    layers = [("crm_landed", 5), ("crm_int", 2), ("customer_dim2", 2)]
+    assert bag(dimension.read().select("c_custkey", "c_name")) == bag([(1, "last"), (2, "newer")])
+    layers = [("crm_landed", 6), ("crm_int", 2), ("customer_dim2", 2)]
     assert audit_trail(warehouse, "model_name", "ins_rec_cnts") == layers

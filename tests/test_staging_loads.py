@@ -95,6 +95,8 @@ def test_an_integration_load_stamps_rows_as_the_target_types_them(warehouse):
     load.run(offer(warehouse, [(5, 1)], "price int, id int"), run)
     expected = (1, hashlib.md5(b"1:1|4:5.00").hexdigest(), Decimal(5), datetime(2024, 1, 3, 2))
     assert bag(table.read()) == bag([expected])
+    with refused(warehouse, "t", Failure.LOSSY_CAST):
+        load.run(offer(warehouse, [(5, 1.9)], "price int, id double"), run)
 
 
 def test_supplied_hashes_must_be_right(warehouse, run):

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from loadstone import Warehouse, audit
+from loadstone import Counts, Failure, KeyBuckets, Warehouse
 from loadstone.audit import AuditEntry, AuditLog
 from loadstone.plans.housekeeping import Defragment
 from loadstone.plans.staging import freeze_query
+from loadstone.plans.type1 import FlagLoad, Upsert
+from loadstone.sources.catalog import CatalogTable
 from loadstone.sources.scratch import freeze, local_frame, scratch_scope, shared_folder
 from loadstone.sources.tables import ConcurrentLoad
-from tests.helpers import audit_trail, bag
+from tests.helpers import Stop, audit_trail, bag, offer, refused
+
+SHOPS = "id int, shop string, note string"
+UPSERT = Upsert(target="t", sources=["batch"], keys=["id"])
 
 
 def append(table, rows, section="rows"):
@@ -54,12 +60,77 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_slices_keep_awkward_values_exactly(spark, warehouse):
-    values = [None, "", " ", "Y", "a/b=c", "50%", "x+y", "é😀\0", "{*}", "__HIVE_DEFAULT_PARTITION__"]
+    values = [None, " ", "Y", "007", "a/b=c", "50%", "x+y", "it's ${env:HOME}\\"]
     rows = list(enumerate(values))
     table = warehouse.table("t").create_from(local_frame(spark, rows, "id int, Flag string"), "flag")
     assert bag(table.read()) == bag(rows)
     for row in rows:
-        assert bag(table.draft().take("FLAG", [row[1]])) == bag([row])
+        assert bag(table.draft().take({"FLAG": [row[1]]})) == bag([row])
+    with table.draft() as draft:
+        draft.append(draft.take({"flag": values}).where("id % 2 = 0"))
+        draft.publish()
+    assert bag(table.read()) == bag(rows[::2])
+
+
+@pytest.mark.parametrize("value", ["", "__HIVE_DEFAULT_PARTITION__"])
+def test_a_slice_value_that_would_turn_into_null_is_refused(spark, warehouse, value):
+    with pytest.raises(Exception, match="cannot hold this flag"):
+        warehouse.table("t").create_from(local_frame(spark, [(1, value)], "id int, flag string"), "flag")
+
+
+@pytest.mark.parametrize("layout", [(), ("shop",), ("shop", KeyBuckets(["id"], 4))], ids=str)
+def test_plain_sql_sees_exactly_the_current_rows_even_in_a_new_catalog(spark, warehouse, run, layout):
+    warehouse.table("t").create(SHOPS, *layout)
+    for batch in ([(1, "a", "1st"), (2, None, "1st")], [(1, "b", "2nd")], [(2, None, "3rd"), (3, "c", "3rd")]):
+        UPSERT.run(offer(warehouse, batch, SHOPS), run)
+    expected = bag([(1, "b", "2nd"), (2, None, "3rd"), (3, "c", "3rd")])
+    # Another database name stands for a later process whose catalog has never seen the tables.
+    later = Warehouse(spark, warehouse.folder.uri, database=f"{warehouse.database}_later")
+    assert bag(later.read("t")) == expected and later.audit.read().count() == 3
+    for database in (warehouse.database, later.database):
+        assert bag(spark.newSession().sql(f"SELECT id, shop, note FROM {database}.t")) == expected
+        assert spark.newSession().table(f"{database}.etl_audit").count() == 3
+
+
+@pytest.mark.parametrize("partitioning", ["", "PARTITIONED BY (shop)"])
+def test_a_table_that_someone_else_declared_is_loaded_by_its_name(spark, warehouse, run, tmp_path, partitioning):
+    database = f"{warehouse.database}_sales"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/sales'")
+    spark.sql(f"CREATE TABLE {database}.t (id int, note string, shop string) USING parquet {partitioning}")
+    spark.sql(f"INSERT INTO {database}.t VALUES (1, 'old', 'a'), (2, 'old', 'b')")
+    batch = offer(warehouse, [(1, "b", "new")], SHOPS)
+    assert replace(UPSERT, target=f"{database}.t").run(batch, run) == Counts(inserted=1, deleted=1)
+    assert bag(spark.table(f"{database}.t")) == bag([(1, "new", "b"), (2, "old", "b")])
+    with refused(warehouse, f"{database}.u", Failure.TARGET_MISSING):
+        replace(UPSERT, target=f"{database}.u").run(batch, run)
+
+
+@pytest.mark.parametrize("step", ["set_location", "add_partitions", "set_property"])
+def test_a_publication_that_is_cut_short_is_finished_on_the_next_access(spark, warehouse, run, monkeypatch, step):
+    def stop(*_arguments):
+        raise Stop
+
+    table = warehouse.table("t").create_from(local_frame(spark, [(1, "a", "old"), (2, "b", "old")], SHOPS), "shop")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(CatalogTable, step, stop)
+        UPSERT.run(offer(warehouse, [(1, "b", "new")], SHOPS), run)
+    assert bag(table.read()) == bag([(1, "b", "new"), (2, "b", "old")])
+
+
+def test_appending_to_a_replaced_partition_keeps_its_rows(spark, warehouse, run):
+    table = warehouse.table("t").create(SHOPS, "shop")
+    for row in [(1, "a", "old"), (1, "a", "new"), (2, "a", "added")]:
+        UPSERT.run(offer(warehouse, [row], SHOPS), run)
+    assert bag(table.read()) == bag([(1, "a", "new"), (2, "a", "added")])
+
+
+def test_adopted_files_are_never_changed(spark, warehouse, run, tmp_path):
+    local_frame(spark, [(1, "a", "old")], SHOPS).write.parquet(str(tmp_path / "given"))
+    before = sorted((tmp_path / "given").iterdir())
+    table = warehouse.table("t").adopt(str(tmp_path / "given"), "shop")
+    FlagLoad(target="t", sources=["batch"]).run(offer(warehouse, [(2, "a", "new")], SHOPS), run)
+    assert bag(table.read()) == bag([(1, "a", "old"), (2, "a", "new")])
+    assert sorted((tmp_path / "given").iterdir()) == before
 
 
 def test_a_filter_on_the_slice_column_opens_no_other_slice(spark, warehouse):
@@ -134,9 +205,14 @@ def test_racing_audit_writers_get_distinct_keys(warehouse, run):
     assert (keys, sorted(models)) == ((1, 2, 3, 4), list("abcd"))
 
 
-def test_the_audit_log_merges_a_date_s_small_folders(warehouse, run, monkeypatch):
-    monkeypatch.setattr(audit, "_MAX_FOLDERS_PER_DATE", 2)
-    for model in "abcde":
+def test_an_audit_row_is_appended_without_reading_earlier_ones(warehouse, run):
+    warehouse.audit.append([AuditEntry.ending_now(replace(run, run_date="2024-01-01"), "a", run.now())])
+    (earlier,) = warehouse.audit.read().inputFiles()
+    assert "/etl_run_dt=2024-01-01/" in earlier
+    # The damage is made up for the test: reading this file would fail.
+    Path(earlier.removeprefix("file://")).write_bytes(b"not parquet")
+    for model in "bc":
         warehouse.audit.append([AuditEntry.ending_now(run, model, run.now())])
-    assert audit_trail(warehouse, "audit_sk", "model_name") == list(enumerate("abcde", 1))
-    assert len(warehouse.audit.read().inputFiles()) <= 2
+    today = warehouse.audit.read().where("etl_run_dt = '2024-01-02'")
+    assert bag(today.select("audit_sk", "model_name")) == bag([(2, "b"), (3, "c")])
+    assert warehouse.audit.table.folder.names() == ["data-rows", "progress.json"]

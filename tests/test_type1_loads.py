@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -56,7 +58,7 @@ def test_full_refresh_wins_over_the_snapshot_flag(warehouse, sliced, run):
 
 def test_an_upsert_never_matches_null_keys_and_merges_nothing(spark, warehouse, table, run):
     rows = [(2, D3, "a"), (2, D3, "b"), (None, None, "c")]
-    pure = upsert(table.read(), local_frame(spark, rows, SCHEMA), ["id"])
+    pure = upsert(table.read(), local_frame(spark, rows, SCHEMA), ["id"]).collect()
     counts = Upsert(target="t", sources=["batch"], keys=["id"]).run(offer(warehouse, rows, SCHEMA), run)
     assert counts == Counts(inserted=3, deleted=2)
     assert bag(table.read()) == bag(pure) == bag([STORED[0], STORED[3], *rows])
@@ -100,6 +102,36 @@ def test_a_date_range_is_audited_per_date_and_strays_are_set_aside(warehouse, ta
     assert audit_trail(warehouse, "etl_run_dt", "ins_rec_cnts", "del_rec_cnts") == [(D2, 0, 2), (D3, 1, 0)]
 
 
+def test_a_rerun_leaves_one_copy_of_each_reject(warehouse, sliced, run):
+    load = DateRangeLoad(target="t", sources=["batch"], date_column="day", first_date=D2, last_date=D2)
+    strays = [(6, D1, "early"), (7, None, None), (7, None, None)]
+    for _ in range(2):
+        load.run(offer(warehouse, strays, SCHEMA), run)
+    assert bag(sliced.read("rejects")) == bag(strays)
+
+
+def test_a_key_that_the_target_s_type_would_change_is_refused(warehouse, sliced, run):
+    load = Upsert(target="t", sources=["batch"], keys=["id"])
+    with refused(warehouse, "t", Failure.LOSSY_CAST):
+        load.run(offer(warehouse, [(1.9,)], "id double"), run)
+    assert load.run(offer(warehouse, [(1.0,), (None,)], "id double"), run) == Counts(inserted=2, deleted=1)
+
+
+def test_a_sql_model_gets_hashes_and_keys_after_the_target_s_greatest(spark, warehouse, run):
+    schema = "sk bigint, digest string, id int, note string"
+    table = warehouse.table("t").create_from(local_frame(spark, [(40, "", 1, "old")], schema))
+    model = """SELECT next_key('t', 'sk') AS sk, ROW_HASH(id, price, id) AS digest, -- row_hash(
+        id, 'row_hash(id)' AS note FROM batch"""
+    load = Upsert(target="t", sources=["batch"], keys=["id"], query=model)
+    batch = offer(warehouse, [(1, Decimal("0.5")), (22, None)], "id int, price decimal(9,2)")
+    load.run(batch, run)
+    digests = [hashlib.md5(text).hexdigest() for text in (b"1:1|4:0.50|1:1", b"2:22|N|2:22")]
+    assert bag(table.read().drop("sk")) == bag(zip(digests, [1, 22], 2 * ["row_hash(id)"], strict=True))
+    assert bag(table.read().select("sk")) == bag([(41,), (42,)])
+    with refused(warehouse, "t", Failure.SCHEMA_MISMATCH):
+        replace(load, query=model.replace("'sk'", "'nope'")).run(batch, run)
+
+
 @pytest.mark.parametrize("first", [D3, "2024-02-30"])
 def test_a_date_range_must_be_one(warehouse, sliced, run, first):
     load = DateRangeLoad(target="t", sources=["batch"], date_column="day", first_date=first, last_date=D2)
