@@ -39,20 +39,22 @@ RAW_RECORD = "raw_record"
 MALFORMED, BAD_VALUE = "malformed", "bad_value"
 
 _SPLIT = [FILE_PATH, SPLIT_START]
-_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
+# Unless they are set, the first follows the executors of the moment and the second allows a task per file.
+_TASK_COUNTS = ("spark.sql.files.minPartitionNum", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 @contextmanager
 def steady_splits(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark cuts the same files into the same splits even if executors come or go."""
-    if spark.conf.get(_LEAST_SPLITS, None):
-        yield
-        return
-    spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    unset = [name for name in _TASK_COUNTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.unset(_LEAST_SPLITS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class FileFormat(ABC):

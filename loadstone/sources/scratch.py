@@ -19,6 +19,9 @@ from loadstone.sources.folders import Folder, FreshFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nobody waits for a _SUCCESS file in a folder that only its writer knows.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _SCOPE: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
 
 
@@ -49,7 +52,7 @@ def freeze(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = FreshFolder(shared_folder(spark), "frozen-")
     _SCOPE.get([]).append(folder)
-    rows.write.partitionBy(*partitioned_by).parquet(folder.uri)
+    rows.write.options(**NO_MARKER).partitionBy(*partitioned_by).parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 

@@ -93,7 +93,7 @@ class Stage:
         if not self.folder.exists() or self.folder.is_file():
             raise LoadAborted(Problem(Failure.STAGE_MISSING, f"there is no folder {self.folder.uri}"))
         found = self._entries().where(~F.col(FILE_PATH).rlike(_BOOKKEEPING))
-        files = freeze(self._named(found).withColumn(IS_HIDDEN, F.col(FILE_PATH).rlike(_HIDDEN)).hint("rebalance"))
+        files = freeze(self._named(found).withColumn(IS_HIDDEN, F.col(FILE_PATH).rlike(_HIDDEN)))
         if required and files.isEmpty():
             raise LoadAborted(Problem(Failure.STAGE_MISSING, "the stage holds no files"))
         return files

@@ -29,7 +29,7 @@ from loadstone.functions.columns import all_of, among, any_of, conformed, fields
 from loadstone.sources.catalog import WHOLE_TABLE, CatalogTable, partition_values
 from loadstone.sources.folders import Folder, FreshFolder
 from loadstone.sources.layouts import BUSY_BUCKET, KEY_BUCKET, KeyBuckets, Layout
-from loadstone.sources.scratch import as_schema, local_frame
+from loadstone.sources.scratch import NO_MARKER, as_schema, local_frame
 
 ROWS = "rows"
 REJECTS = "rejects"
@@ -471,7 +471,7 @@ def _save(
     stored = conformed(rows, T.StructType([*layout.stored_schema, *(rows.schema[name] for name in extra)]))
     if checked := layout.checked_slices():
         stored = stored.withColumns(checked)
-    stored.write.partitionBy(*extra[:1], *layout.partitioned_by).parquet(folder.uri)
+    stored.write.options(**NO_MARKER).partitionBy(*extra[:1], *layout.partitioned_by).parquet(folder.uri)
     return observation.get
 
 
