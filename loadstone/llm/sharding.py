@@ -3,29 +3,31 @@
 A partial partition is a set of up to one subset per shard; its spread is its heaviest subset less its
 lightest. Every group starts as one of its own. The two with the largest spread are combined again
 and again, the heaviest subset of one with the lightest of the other, so that their spreads cancel.
-The result is itself a partial partition, so the work forms a tree: tasks reduce bounded buckets of
-groups, further tasks reduce bounded buckets of their results, and so on up to a single partition.
+
+Too many groups for one task are hashed into bounded buckets. Differencing reduces each bucket to one
+bundle per shard, and the bundles are the groups of the next level. An outsized group stays a bundle
+of its own, so all others can still make up for it. One whole bucket and each other's lightest group
+go up unbundled, as small change to even out what the bundles leave.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.llm.batches import run_bounds, ship_package
+from loadstone.llm.batches import ship_package
 from loadstone.llm.frames import keeps_only_result, materialize, packed, unpacked, with_total_before
 
-_SUBSETS_PER_TASK = 8192
+_GROUPS_PER_TASK = 8192
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, size: Column, group: Column, subsets_per_task: int = _SUBSETS_PER_TASK
+    rows: DataFrame, shards: int, size: Column, group: Column, groups_per_task: int = _GROUPS_PER_TASK
 ) -> DataFrame:
     """Add ``shard`` and a gapless ``slot`` from 0 within it to rows that have a ``doc_id``.
 
@@ -39,13 +41,12 @@ def assign_shards(
     if shards < 1:
         raise ValueError("shards must be positive")
     weight = F.greatest(size.cast("long"), F.lit(0)).alias("weight")
-    keyed = rows.select(packed(rows.columns), "doc_id", F.xxhash64(group).alias("partial"), weight)
-    groups = materialize(keyed.groupBy("partial").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")))
+    keyed = rows.select(packed(rows.columns), "doc_id", F.xxhash64(group).alias("item"), weight)
+    groups = materialize(keyed.groupBy("item").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")))
     count, total = groups.agg(F.count("*"), F.sum("n")).first()
-    singles = groups.select("partial", F.lit(0).alias("subset"), "weight")
-    homes = _balanced(singles, count, shards, max(subsets_per_task, 4 * shards)).drop("subset")
+    homes = _balanced(groups.drop("n"), count, shards, max(groups_per_task, 4 * shards))
 
-    placed = keyed.join(homes, "partial").withColumn("draw", F.xxhash64("doc_id", "partial"))
+    placed = keyed.join(homes, "item").withColumn("draw", F.xxhash64("doc_id", "item"))
     placed = placed.withColumn("block", F.pmod("draw", F.lit(1 + math.isqrt((total or 0) // shards))))
     placed = with_total_before(placed, "slot", F.lit(1), ["shard"], "block", ["draw"])
     return unpacked(placed, rows.columns, ["shard", "slot"])
@@ -57,19 +58,15 @@ def write_shards(placed: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def difference(partials: np.ndarray, weights: np.ndarray, ways: int) -> np.ndarray:
-    """Reduce subsets, sorted by the partial partition that they belong to, to one partition.
-
-    Returns the part that each subset ends in, 0 for the heaviest. Ties go to the earlier entry.
-    """
+def difference(weights: np.ndarray, ways: int) -> np.ndarray:
+    """The part, 0 for the heaviest, that each weight ends in. Ties go to the earlier entry."""
 
     def entry(subsets: list[tuple[int, int]]) -> tuple:
         subsets.sort(reverse=True)
         lightest = subsets[-1][0] if len(subsets) == ways else 0
         return lightest - subsets[0][0], subsets[0][1], subsets
 
-    items = list(zip(weights.tolist(), range(len(weights)), strict=True))
-    heap = [entry(items[first:last]) for first, last in pairwise(run_bounds(partials).tolist())]
+    heap = [entry([(weight, place)]) for place, weight in enumerate(weights.tolist())]
     heapq.heapify(heap)
     unions = []
     while len(heap) > 1:
@@ -91,21 +88,25 @@ def difference(partials: np.ndarray, weights: np.ndarray, ways: int) -> np.ndarr
 
 
 @keeps_only_result
-def _balanced(subsets: DataFrame, count: int, shards: int, per_task: int) -> DataFrame:
-    """The ``shard`` of each of at most ``count`` rows of ``partial, subset, weight``."""
+def _balanced(items: DataFrame, count: int, shards: int, per_task: int) -> DataFrame:
+    """The ``shard`` of each of ``count`` rows of ``item``, which is a hash, and ``weight``."""
+    buckets = math.ceil(count / per_task) if count > 2 * per_task else 1
 
     def reduce_bucket(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("partial", "ascending"), ("subset", "ascending")])
-        parts = difference(table["partial"].to_numpy(), table["weight"].to_numpy(), shards)
+        table = table.sort_by("item")
+        weights = table["weight"].to_numpy()
+        parts = difference(weights, shards)
+        if buckets > 1:
+            parts[weights.argmin()] = shards
         return table.append_column("part", pa.array(parts))
 
-    ship_package(subsets.sparkSession)
-    buckets = max(1, math.ceil(count / per_task))
-    dealt = subsets.withColumn("bucket", F.pmod("partial", F.lit(buckets))).groupBy("bucket")
-    reduced = dealt.applyInArrow(reduce_bucket, "partial long, subset int, weight long, bucket long, part int")
+    ship_package(items.sparkSession)
+    dealt = items.withColumn("bucket", F.pmod("item", F.lit(buckets))).groupBy("bucket")
+    reduced = dealt.applyInArrow(reduce_bucket, "item long, weight long, bucket long, part int")
     if buckets == 1:
-        return reduced.select("partial", "subset", F.col("part").alias("shard"))
-    reduced = materialize(reduced)
-    sums = reduced.groupBy("bucket", "part").agg(F.sum("weight")).toDF("partial", "subset", "weight")
-    upper = _balanced(sums, buckets * shards, shards, per_task).toDF("bucket", "part", "shard")
-    return reduced.join(upper, ["bucket", "part"]).select("partial", "subset", "shard")
+        return reduced.select("item", F.col("part").alias("shard"))
+    bundle = F.when(F.col("bucket") == 0, F.xxhash64("item")).otherwise(F.xxhash64("bucket", "part"))
+    bundled = materialize(reduced.select("item", "weight", bundle.alias("bundle")))
+    bundles = materialize(bundled.groupBy("bundle").agg(F.sum("weight")).toDF("item", "weight"))
+    homes = _balanced(bundles, bundles.count(), shards, per_task).toDF("bundle", "shard")
+    return bundled.join(homes, "bundle").select("item", "shard")

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -37,13 +38,13 @@ def check_layout(rows, group):
 
 def test_differencing_beats_the_greedy_rule_on_the_classic_example():
     weights = np.array([8, 7, 6, 5, 4])
-    assert np.bincount(difference(np.arange(5), weights, 2), weights).tolist() == [16, 14]
+    assert np.bincount(difference(weights, 2), weights).tolist() == [16, 14]
 
 
 @given(st.integers(0, 10**6), st.integers(1, 60), st.integers(1, 7))
 def test_differencing_equals_the_textbook(seed, count, ways):
     weights = np.random.default_rng(seed).integers(10**12, size=count)
-    sums = np.bincount(difference(np.arange(count), weights, ways), weights, ways)
+    sums = np.bincount(difference(weights, ways), weights, ways)
     assert sums.tolist() == textbook_sums(weights.tolist(), ways)
 
 
@@ -52,7 +53,7 @@ def test_a_tree_of_buckets_balances_tightly_whatever_the_partitioning(any_spark)
     rows = [(n, f"{n % 2500}" + "x" * (n % 2500 * 7919 % 900)) for n in range(3000)]
 
     def placed(docs):
-        return assign_shards(docs, 7, F.length("text"), F.col("text"), subsets_per_task=100).collect()
+        return assign_shards(docs, 7, F.length("text"), F.col("text"), groups_per_task=100).collect()
 
     first = placed(documents(any_spark, rows))
     check_layout(first, "text")
@@ -61,6 +62,14 @@ def test_a_tree_of_buckets_balances_tightly_whatever_the_partitioning(any_spark)
     assert bag(placed(documents(any_spark, chance.sample(rows, len(rows))).repartition(3))) == bag(first)
 
 
+@pytest.mark.parametrize("copies", [400, 3000])
+def test_all_buckets_make_up_for_a_heavy_group(spark, copies):
+    rows = spark.range(6000).selectExpr("id AS doc_id", f"greatest(id, {copies - 1}) AS text")
+    placed = assign_shards(rows, 8, F.lit(10), F.col("text"), groups_per_task=100)
+    lightest, *_, runner_up, heaviest = sorted(n for _, n in placed.groupBy("shard").count().collect())
+    assert heaviest == max(copies, 750) and runner_up - lightest <= 1
+
+
 def test_odd_rows_and_a_hot_group_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
     rows = [(None, None), (None, None), (1, ""), (1, ""), (2, "long " * 200_000)] + [(n, "copy") for n in range(500)]
     placed = assign_shards(with_clashes(documents(spark, rows)), 40, F.length("text"), F.col("text"))
