@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-import struct
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from loadstone.llm.pieces import PieceCache
+from loadstone.llm.batches import binary_array
+from loadstone.llm.pieces import ID_TYPE, PieceCache
 
 
 class LibraryTokenizer:
@@ -24,6 +25,10 @@ class LibraryTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.sliceable = _is_plain_byte_level(json.loads(definition))
+        # A byte-level token is spelt with one character for each of its bytes.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.cache = PieceCache(self._packed_ids)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,16 +44,26 @@ class LibraryTokenizer:
         return self.cache.ids(data, offsets, np.flatnonzero(cuts))
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = (self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids for piece in pieces)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        """Words with their leading space can follow any piece, so they go to the library as one text."""
+        words = [piece for piece in pieces if self.sliceable and b" !" <= piece[:2] <= b" ~"]
+        ids = np.array(self._ids(b"".join(words)), ID_TYPE)
+        token_ends, word_ends = np.cumsum(self.token_bytes[ids]), np.cumsum([0, *map(len, words)])
+        packs = binary_array(ids, token_ends.searchsorted(word_ends, "right")).to_numpy(False)
+        found = dict(zip(words, packs, strict=True))
+        return [found.get(piece) or np.array(self._ids(piece), ID_TYPE).tobytes() for piece in pieces]
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not definition.get("normalizer")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
