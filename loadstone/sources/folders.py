@@ -57,12 +57,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Give a small file new content, which appears whole."""
         system, pending = self._unchecksummed(), self._child(f"pending-{uuid.uuid4().hex}")
         stream = system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         # Only a local file system renames onto an existing name without being told to.

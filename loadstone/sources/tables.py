@@ -155,7 +155,7 @@ class Table:
     def commit(self, record: dict, earlier: Mapping[str, dict]) -> None:
         """Save a record, after which its change counts as made, and carry the change out."""
         with self.lock:
-            self.folder.write_text(_RECORD, json.dumps(record, indent=1))
+            self.folder.write_bytes(_RECORD, json.dumps(record, indent=1).encode())
             self._declare(record, earlier)
 
     def _found(self, described: Mapping) -> dict:
