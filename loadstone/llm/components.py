@@ -11,7 +11,7 @@ from loadstone.llm.frames import lookup, materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes, ``node, root`` for each node that is not the least of its component.
 
-    Steps are aggregates and joins, so no node's neighbours are ever gathered, and the number of rounds
+    Steps are aggregates and joins, so no node's neighbours are ever gathered, and the number of passes
     grows only with the logarithm of a component's size.
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")

@@ -27,7 +27,7 @@ from loadstone.llm.suffix_array import name_suffixes, suffix_array
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, doublings_per_round: int = 3
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, doublings_per_pass: int = 3
 ) -> DataFrame:
     """Rewrite ``text`` without its repeated line runs, and add ``removed_runs`` and ``n_removed_lines``.
 
@@ -41,12 +41,12 @@ def remove_repeated_lines(
     Rows that share an id are ordered by a hash of their text; if that is equal too, they are one
     document and get the same result. Runs may have any length, and no rows give no rows.
     """
-    if min(min_lines, min_chars, doublings_per_round) < 1:
-        raise ValueError("min_lines, min_chars and doublings_per_round must be positive")
+    if min(min_lines, min_chars, doublings_per_pass) < 1:
+        raise ValueError("min_lines, min_chars and doublings_per_pass must be positive")
     doc = F.struct(F.isnull("doc_id").alias("late"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("tie"))
     keyed = docs.select(packed(docs.columns), doc.alias("doc"))
     texts = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text"))
-    joined = keyed.join(_copied_runs(texts, min_lines, min_chars, doublings_per_round), "doc", "left")
+    joined = keyed.join(_copied_runs(texts, min_lines, min_chars, doublings_per_pass), "doc", "left")
 
     text = F.col(f"row.c{[name.lower() for name in docs.columns].index('text')}")
     untouched = F.struct(text.alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("removed_runs"))
@@ -57,10 +57,10 @@ def remove_repeated_lines(
 
 
 @keeps_only_result
-def _copied_runs(texts: DataFrame, min_lines: int, min_chars: int, doublings_per_round: int) -> DataFrame:
+def _copied_runs(texts: DataFrame, min_lines: int, min_chars: int, doublings_per_pass: int) -> DataFrame:
     """Per ``doc``, the ``spans`` to delete, counted in lines that have a word."""
     sequences = _sequences(_repeated_lines(texts), min_lines, min_chars)
-    suffixes = name_suffixes(sequences, doublings_per_round)
+    suffixes = name_suffixes(sequences, doublings_per_pass)
     starts = suffixes.rows.where("shortest IS NOT NULL").withColumn("place", F.struct("doc", "pos"))
     entries = materialize(starts.groupBy("name", "shortest", "longest").agg(F.min("place").alias("first")))
 

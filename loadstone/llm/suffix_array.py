@@ -1,9 +1,9 @@
 """A suffix array with longest common prefixes by distributed prefix doubling. No Python in tasks.
 
-A suffix's ``name`` is an array that sorts and compares as its first ``width`` symbols do. A round sorts
+A suffix's ``name`` is an array that sorts and compares as its first ``width`` symbols do. A pass sorts
 the tuples of names that lie ``width`` apart and appends each tuple's rank to the name. Since a shuffle
-costs far more than a wider tuple, one round does several doublings at once (Dementiev et al., 2008).
-A sequence leaves as soon as the names cover all of it, so rounds shrink quickly.
+costs far more than a wider tuple, one pass does several doublings at once (Dementiev et al., 2008).
+A sequence leaves as soon as the names cover all of it, so passes shrink quickly.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ class NamedSuffixes:
     levels: dict[int, DataFrame]
 
 
-def name_suffixes(symbols: DataFrame, doublings_per_round: int = 3) -> NamedSuffixes:
+def name_suffixes(symbols: DataFrame, doublings_per_pass: int = 3) -> NamedSuffixes:
     """Name the suffixes of sequences given as ``doc, pos, symbol, remaining, length``.
 
     A document may hold several sequences, with a gap in ``pos`` between them. ``length`` is that of the
     sequence and ``remaining`` that of the suffix. Other columns are carried along.
     """
-    growth, width = 2**doublings_per_round, 1
+    growth, width = 2**doublings_per_pass, 1
     rows = materialize(_with_tuples(symbols.withColumn("name", F.array("symbol")).drop("symbol"), width, growth))
     longest = rows.agg(F.max("length")).first()[0] or 0
     levels, finished = {width: rows}, []
