@@ -9,15 +9,15 @@ With every set sorted rarest shingle first, two similar sets share a shingle in
 4. A second join on prefix shingles finds the blocks that meet in sets not yet known to be connected.
    The pairs across two such blocks are filtered and verified in one task.
 
-Each pair belongs to one task, so it is verified at most once, and pairs never become rows. A group
-of near copies is connected through its hub in step 3, in time linear in its size.
+Each pair belongs to one task, so it is verified at most once, and candidates never become rows.
+A group of near copies is connected through its hub in step 3, in time linear in its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,9 @@ from loadstone.llm.shingles import shingle_sets
 # Tokens so sort rarest first, and those of unique shingles are the ones below 2**_PRINT_BITS.
 _PRINT_BITS = 56
 
+_SEAT = ["text_id", "hub", "block", "label", "guest"]
+_LINKS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -86,6 +89,36 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return unpacked(rows.where("NOT tied").select("row").union(chosen.select("row")), docs.columns, [])
 
 
+@keeps_only_result
+def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """Every link between two different texts: ``doc_id, other_id, n_shared, n_either``.
+
+    A text goes by the least id that has it, so copies add no pairs. A group of near copies has as many
+    links as pairs, so where only the groups matter use ``near_duplicate_components``, whose rules for
+    odd rows hold here too.
+    """
+
+    def task(batches: Batches) -> Batches:
+        for batch, bounds in whole_groups(batches, "low", "high"):
+            for seats, tile, partners_of in _tiles(batch, bounds, join.percent):
+                ids, links = seats["text_id"].to_numpy(), tile.links(partners_of)
+                while some := list(islice(links, _LINKS_PER_BATCH)):
+                    one, other, shared = np.array(some).T
+                    either = tile.sizes[one] + tile.sizes[other] - shared
+                    yield pa.record_batch({"a": ids[one], "b": ids[other], "n_shared": shared, "n_either": either})
+
+    texts = distinct_texts(docs)
+    sets = _ordered_sets(texts, materialize(_shingled(texts, join.words, with_sets=False)), join)
+    within = materialize(_hub_tiles(sets, join))
+    members = within.where("NOT guest").drop("low", "high", "guest").withColumn("label", F.col("block"))
+    seats = _by_tile(within.unionByName(_crossing_tiles(members, join)))
+    links = map_batches(seats, task, "a long, b long, n_shared long, n_either long")
+    for end in "ab":
+        links = links.join(texts.selectExpr(f"text_id AS {end}", f"first_id AS {end}_id"), end)
+    ends = ["least(a_id, b_id) AS doc_id", "if(a_id < b_id OR b_id IS NULL, b_id, a_id) AS other_id"]
+    return links.selectExpr(*ends, "n_shared", "n_either")
+
+
 def _with_components(docs: DataFrame, join: JaccardJoin, carry: Sequence[str]) -> DataFrame:
     keyed = docs.select(packed(carry), F.col("doc_id").cast("long").alias("doc_id"), text_digest(text_bytes()))
     rows = keyed.join(_text_components(docs, join), "digest")
@@ -202,28 +235,35 @@ def _crossing_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _connect_tiles(seats: DataFrame, percent: int) -> DataFrame:
     """For each seat in a tile of the blocks ``low`` and ``high``, the ``root`` that its ``label`` merges into."""
-    carried = ["text_id", "hub", "block", "label", "guest"]
 
     def task(batches: Batches) -> Batches:
         for batch, bounds in whole_groups(batches, "low", "high"):
-            tiles = (batch.slice(first, last - first) for first, last in pairwise(bounds.tolist()))
-            roots = np.concatenate([_tile_roots(tile, percent) for tile in tiles])
-            yield batch.select(carried).append_column("root", pa.array(roots))
+            roots = [
+                tile.connect(held["label"].to_numpy(), partners_of)
+                for held, tile, partners_of in _tiles(batch, bounds, percent)
+            ]
+            yield batch.select(_SEAT).append_column("root", pa.array(np.concatenate(roots)))
+
+    schema = "text_id long, hub long, block long, label long, guest boolean, root long"
+    return map_batches(_by_tile(seats), task, schema)
+
 
-    dealt = seats.select("low", "high", "tokens", *carried).repartition("low", "high")
-    hub_first = dealt.sortWithinPartitions("low", "high", F.col("text_id") != F.col("hub"), "text_id")
-    return map_batches(hub_first, task, "text_id long, hub long, block long, label long, guest boolean, root long")
+def _by_tile(seats: DataFrame) -> DataFrame:
+    """Each tile's seats together, its hub first."""
+    dealt = seats.select("low", "high", "tokens", *_SEAT).repartition("low", "high")
+    return dealt.sortWithinPartitions("low", "high", F.col("text_id") != F.col("hub"), "text_id")
 
 
-def _tile_roots(tile: pa.RecordBatch, percent: int) -> np.ndarray:
-    ids, hubs, blocks, labels = (tile[name].to_numpy() for name in ("text_id", "hub", "block", "label"))
-    if tile.num_rows == 1:
-        return labels
-    within = tile["low"][0] == tile["high"][0]
+def _tiles(batch: pa.RecordBatch, bounds: np.ndarray, percent: int) -> Iterator[tuple[pa.RecordBatch, Tile, Callable]]:
+    """The seats, the indexed sets and the rule for partners of each tile in a batch."""
+    for first, last in pairwise(bounds.tolist()):
+        seats = batch.slice(first, last - first)
+        sizes = seats["tokens"].value_lengths().to_numpy().astype(np.int64)
+        yield seats, Tile(seats["tokens"].flatten().to_numpy(), sizes, percent), _partner_rule(seats)
 
-    def partners_of(one: int) -> np.ndarray:
-        """Anyone within a block. Across blocks, those of the other that it has not met as hub or guest."""
-        return within | ((blocks != blocks[one]) & (ids != hubs[one]) & (hubs != ids[one]))
 
-    sizes = tile["tokens"].value_lengths().to_numpy().astype(np.int64)
-    return Tile(tile["tokens"].flatten().to_numpy(), sizes, percent).connect(labels, partners_of)
+def _partner_rule(seats: pa.RecordBatch) -> Callable[[int], np.ndarray]:
+    """Within a block, anyone. Across blocks, those of the other that a set has not met as hub or guest."""
+    ids, hubs, blocks = (seats[name].to_numpy() for name in ("text_id", "hub", "block"))
+    within = seats["low"][0] == seats["high"][0]
+    return lambda one: within | ((blocks != blocks[one]) & (ids != hubs[one]) & (hubs != ids[one]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -43,18 +43,23 @@ class Tile:
             if one and labels[one] == labels[resting]:
                 continue
             probed[one] = True
-            own = self._set(one)
-            self.present[own] = True
             for other, needed in self.candidates(one, partners_of(one) & ~probed & (labels != labels[one])):
-                if labels[other] != labels[one] and np.count_nonzero(self.present[self._set(other)]) >= needed:
+                if labels[other] != labels[one] and self._overlap(one, other) >= needed:
                     kept, dropped = (other, one) if labels[other] == labels[0] else (one, other)
                     labels[labels == labels[dropped]] = labels[kept]
-            self.present[own] = False
             if not one:
                 _, holders, counts = np.unique(labels, return_index=True, return_counts=True)
                 resting = holders[counts.argmax()]
         return labels
 
+    def links(self, partners_of: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int, int]]:
+        """Every linked pair that ``partners_of`` allows, with the size of its intersection."""
+        numbers = np.arange(len(self.sizes))
+        for one in numbers.tolist():
+            for other, needed in self.candidates(one, partners_of(one) & (numbers > one)):
+                if (overlap := self._overlap(one, other)) >= needed:
+                    yield one, other, overlap
+
     def candidates(self, one: int, allowed: np.ndarray) -> list[tuple[int, int]]:
         """The allowed sets that pass all filters with one set, each with the overlap that a link needs."""
         size = self.sizes[one]
@@ -71,6 +76,12 @@ class Tile:
     def _set(self, one: int) -> np.ndarray:
         return self.tokens[self.starts[one] : self.starts[one] + self.sizes[one]]
 
+    def _overlap(self, one: int, other: int) -> int:
+        self.present[self._set(one)] = True
+        overlap = np.count_nonzero(self.present[self._set(other)])
+        self.present[self._set(one)] = False
+        return overlap
+
     def _prefix_matches(self, one: int, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
         """The sets whose prefix meets this one's, the tokens in common, and where the last ends in either set."""
         prefix = self._set(one)[: self.prefixes[one]]

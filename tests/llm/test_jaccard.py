@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from loadstone.llm.batches import byte_view
 from loadstone.llm.components import component_roots
-from loadstone.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_components
+from loadstone.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_components, similar_pairs
 from loadstone.llm.jobs import near_duplicate_groups
 from loadstone.llm.prefix_join import Tile
 from loadstone.llm.shingles import shingle_sets
@@ -95,8 +95,22 @@ def test_drifting_copies_near_the_threshold_equal_brute_force(request, session,
     rows = list(zip(chance.sample(range(400), 400), map(" ".join, texts)))
     expected = brute_force(rows, join)
     assert 30 < len({root for *_, root in expected}) < 300
-    found = near_duplicate_components(documents(request.getfixturevalue(session), rows), join, carry=["doc_id"])
-    assert bag(found) == bag(expected)
+    docs = documents(request.getfixturevalue(session), rows)
+    assert bag(near_duplicate_components(docs, join, carry=["doc_id"])) == bag(expected)
+
+    firsts = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
+    sets = sorted((doc_id, shingles_of(text, join.words)) for text, doc_id in firsts.items())
+    pairs = [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets, 2)]
+    assert bag(similar_pairs(docs, join)) == bag(pair for pair in pairs if 100 * pair[2] >= join.percent * pair[3])
+
+
+def test_a_large_group_of_near_copies_is_verified_once_per_member(monkeypatch):
+    verified = []
+    overlap = Tile._overlap
+    monkeypatch.setattr(Tile, "_overlap", lambda *pair: verified.append(pair) or overlap(*pair))
+    sets = [[-member, *range(1, 100)] for member in range(2000)]
+    assert not tile_of(sets, 80).connect(np.arange(2000), lambda one: np.ones(2000, bool)).any()
+    assert len(verified) == 1999
 
 
 def test_odd_rows_have_their_stated_results(spark):
