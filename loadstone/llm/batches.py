@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
-from tempfile import TemporaryDirectory
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.sources.folders import FreshFolder
+from loadstone.sources.scratch import shared_folder
+
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = Path(__file__).resolve().parent.parent
@@ -23,26 +25,27 @@ _SUPPLIED_CONTEXTS: WeakSet = WeakSet()
 def ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so they need not have it installed."""
     context = spark.sparkContext
-    if context not in _SUPPLIED_CONTEXTS and _PACKAGE.is_dir():
-        context.addPyFile(_package_archive()[1])
-        _SUPPLIED_CONTEXTS.add(context)
-
-
-@cache
-def _package_archive() -> tuple[TemporaryDirectory, str]:
-    """A zip of the sources, with the folder that must live for as long as Spark serves it."""
-    folder = TemporaryDirectory(prefix="loadstone-", ignore_cleanup_errors=True)
-    path = Path(folder.name).resolve() / f"{_PACKAGE.name}-sources.zip"
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+    if context in _SUPPLIED_CONTEXTS or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    return folder, str(path)
+    folder, name = FreshFolder(shared_folder(spark), "sources-"), f"{_PACKAGE.name}-sources.zip"
+    folder.write_bytes(name, content.getvalue())
+    context.addPyFile((folder / name).encoded_uri())
+    _SUPPLIED_CONTEXTS.add(context)
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema) -> DataFrame:
-    """``mapInArrow`` for a task that calls into this library."""
+    """``mapInArrow`` for a task that calls into this library. An idle worker keeps no spare buffers."""
+
+    def tidy_task(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(tidy_task, schema)
 
 
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,12 @@ from loadstone.sources.scratch import freeze, scratch_scope
 # A word is a maximal run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark otherwise keeps shuffle files until a garbage collection, so that a chain of steps would need
+# the disk space of all its shuffles at once. Small Arrow batches keep both sides' buffers small.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # monotonically_increasing_id() holds the partition above this many bits and the row below them.
 _ROW_BITS = 33
@@ -50,18 +55,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Freeze rows in the shared folder and have Spark release the shuffle files that made them.
-
-    Spark otherwise keeps those until a garbage collection, so a chain of steps would need the disk
-    space of all its shuffles at once.
-    """
+    """Freeze rows in the shared folder and have Spark release the shuffle files that made them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
         return freeze(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 @contextmanager

@@ -170,7 +170,7 @@ def _ordered_sets(texts: DataFrame, sizes: DataFrame, join: JaccardJoin) -> Data
         return rows, prints, np.zeros(len(rows), np.int32)
 
     shared = repeated_marks(texts, marker, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
-    shared = shared.select("text_id", F.size("values").alias("n_shared")).join(sizes, "text_id")
+    shared = shared.select("text_id", F.size(F.flatten("values")).alias("n_shared")).join(sizes, "text_id")
     hopeful = materialize(shared.where(F.col("n_shared") >= join.least_overlap(F.col("n_shingles"))).select("text_id"))
     sets = materialize(_shingled(texts.join(hopeful, "text_id", "left_semi"), join.words, with_sets=True))
 

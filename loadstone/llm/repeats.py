@@ -26,6 +26,7 @@ SLICE_BYTES = 1 << 17
 
 _MARKS_PER_CHUNK = 500_000
 _MARKS_PER_BUCKET = 1_000_000
+_VALUES_PER_RUN = 1024
 _KNOWN_REPEAT = 0
 _NO_TEXT = -1
 
@@ -54,7 +55,7 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 def repeated_marks(texts: DataFrame, marker: Marker, marks: float) -> DataFrame:
     """Per ``text_id``, the ``values`` of its marks whose fingerprint occurs more than once in the corpus.
 
-    None is ever missed. Fingerprints are shortened, so a few unique ones in ten thousand come along.
+    They come sorted, in runs of bounded length. None is ever missed. Fingerprints are shortened, so a few unique ones in ten thousand come along.
     ``marks`` is about how many there are in all. They travel packed, one row for each chunk of texts and
     bucket. Those that repeat within their chunk are already decided; they travel by text and leave a
     single note in their bucket, so a fingerprint that a third of the corpus has makes no bucket large.
@@ -82,16 +83,18 @@ def repeated_marks(texts: DataFrame, marker: Marker, marks: float) -> DataFrame:
         return pa.table(_packed(by_text(text_ids), buckets, text_ids=text_ids, values=values))
 
     def gather(table: pa.Table) -> pa.Table:
-        text_ids = _unpacked(table, "text_ids", np.int64)
-        order = np.argsort(text_ids)
-        bounds = run_bounds(text_ids[order])
-        values = pa.ListArray.from_arrays(bounds.astype(np.int32), _unpacked(table, "values", np.int32)[order])
-        return pa.table({"text_id": text_ids[order[bounds[:-1]]], "values": values})
+        text_ids, values = _unpacked(table, "text_ids", np.int64), _unpacked(table, "values", np.int32)
+        order = np.lexsort((values, text_ids))
+        text_ids = text_ids[order]
+        runs = run_bounds(text_ids, np.arange(len(order)) // _VALUES_PER_RUN).astype(np.int32)
+        bounds = run_bounds(text_ids[runs[:-1]]).astype(np.int32)
+        nested = pa.ListArray.from_arrays(bounds, pa.ListArray.from_arrays(runs, values[order]))
+        return pa.table({"text_id": text_ids[runs[bounds[:-1]]], "values": nested})
 
     reply = "bucket long, text_ids binary, values binary"
     sent = map_batches(texts.select("text_id", "text"), scatter, f"{reply}, prints binary")
     replies = sent.groupBy("bucket").applyInArrow(decide, reply)
-    return replies.groupBy("bucket").applyInArrow(gather, "text_id long, values array<int>")
+    return replies.groupBy("bucket").applyInArrow(gather, "text_id long, values array<array<int>>")
 
 
 def _chunks(batches: Batches, marker: Marker) -> Iterator[list[np.ndarray]]:

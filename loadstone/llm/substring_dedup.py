@@ -141,16 +141,28 @@ def _pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     total = texts.agg(F.sum("n_bytes")).first()[0] or 0
     anchors = materialize(repeated_marks(texts, windows.anchors, 2 * total / (windows.slack + 2)))
 
-    def cut(data: Column) -> Column:
+    def excerpts(data: Column) -> Column:
+        """A text as excerpts with a bounded number of anchors, so that no row holds all its pieces."""
+
+        def excerpt(places: Column) -> Column:
+            base = F.greatest(places[0] - windows.slack, F.lit(0))
+            part = F.substr(data, base + 1, F.array_max(places) + windows.length - base)
+            return F.struct(base.alias("base"), places.alias("places"), part.alias("excerpt"))
+
+        return F.transform("values", excerpt)
+
+    def pieces(data: Column) -> Column:
         def around(place: Column) -> Column:
             at = F.greatest(place - windows.slack, F.lit(0))
-            route = F.xxhash64(F.substr(data, place + 1, F.lit(windows.anchor)))
-            piece = F.substr(data, at + 1, place + windows.length - at)
+            route = F.xxhash64(F.substr(data, place - F.col("base") + 1, F.lit(windows.anchor)))
+            piece = F.substr(data, at - F.col("base") + 1, place + windows.length - at)
             return F.struct(route.alias("route"), at.alias("at"), piece.alias("piece"))
 
-        return F.transform(F.sort_array("values"), around)
+        return F.transform("places", around)
 
-    return texts.join(anchors, "text_id").select("text_id", "first_id", F.inline(let(F.col("text"), cut)))
+    owned = ["text_id", "first_id"]
+    cut = texts.join(anchors, "text_id").select(*owned, F.inline(let(F.col("text"), excerpts)))
+    return cut.select(*owned, F.inline(let(F.col("excerpt"), pieces)))
 
 
 def _split_crowded(pieces: DataFrame, windows: Windows) -> DataFrame:

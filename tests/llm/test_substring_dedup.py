@@ -75,6 +75,12 @@ def test_odd_rows_have_their_stated_results(spark):
     assert all(untouched(row, ["kept"]) for row in found)
 
 
+def test_a_long_run_of_one_byte_has_an_anchor_at_every_place(spark):
+    rows = [(1, "a" * 60), (2, "<" + "a" * 300_000 + ">")]
+    found = remove_repeated_substrings(documents(spark, rows)).collect()
+    assert outcomes(found) == bag([(1, 60, (), b"a" * 60), (2, 300_002, ((1, 300_001),), b"<>")])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_substrings(documents(spark, [])).isEmpty()
 
