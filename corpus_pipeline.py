@@ -33,7 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = remove_repeated_lines(docs.select(packed(others), "doc_id", "text", *sizes))
     changed = F.col("n_removed_lines") > 0
     cleaned = cleaned.where(~changed | F.col("text").rlike(WORD))
-    cleaned = cleaned.withColumns({name: F.when(changed, F.length("text")).otherwise(F.col(name)) for name in sizes})
+    cleaned = cleaned.withColumns(
+        {name: F.when(changed, F.length("text")).otherwise(F.col(name)) for name in sizes}
+    )
     return unpacked(cleaned, others, ["text", *sizes]).select(*map(column, docs.columns))
 
 

@@ -73,7 +73,9 @@ def small_batches(batches: Iterable[pa.RecordBatch], name: str, size: int) -> Ba
                 yield batch.slice(first, last - first)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches sorted by integer keys so that none ends inside a group; each with its groups' bounds."""
     held = None
     for batch in batches:

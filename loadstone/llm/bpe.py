@@ -31,7 +31,9 @@ class Codec:
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
         by_rank = {rank: token for token, rank in self.ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
-        self.cache = PieceCache(lambda pieces: [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self.merge, pieces)])
+        self.cache = PieceCache(
+            lambda pieces: [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self.merge, pieces)]
+        )
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, and each text's offset among them."""
@@ -50,7 +52,11 @@ class Codec:
             return [self.ranks[piece]]
         # A part is known by its first byte; ``ends`` is 0 where a part has been merged away.
         ends, before = list(range(1, size + 1)), list(range(-1, size))
-        pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        pairs = [
+            (rank, at, at + 1, at + 2)
+            for at in range(size - 1)
+            if (rank := rank_of(piece[at : at + 2])) is not None
+        ]
         heapq.heapify(pairs)
         while pairs:
             _, start, middle, end = heapq.heappop(pairs)
@@ -110,7 +116,12 @@ def _codec(rank_file: bytes) -> Codec:
 
 
 def _converted(
-    rows: DataFrame, rank_path: str, name: str, value: Column, convert: Callable[[Codec, pa.Array], dict], added: str
+    rows: DataFrame,
+    rank_path: str,
+    name: str,
+    value: Column,
+    convert: Callable[[Codec, pa.Array], dict],
+    added: str,
 ) -> DataFrame:
     """Replace one column by what ``convert`` makes of it. Executors get the vocabulary by broadcast."""
     rank_file = rows.sparkSession.sparkContext.broadcast(Path(rank_path).read_bytes())

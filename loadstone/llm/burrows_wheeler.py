@@ -1,4 +1,4 @@
-"""Common prefixes from a Burrows-Wheeler transform (Beller et al., 2013), for one bounded block of strings."""
+"""Common prefixes from a Burrows-Wheeler transform (Beller et al., 2013), for one bounded block."""
 
 from __future__ import annotations
 

@@ -88,7 +88,9 @@ def format_conversations(
 
     def rendered(message: Column) -> Column:
         parts = F.array_join(message["parts"], template.join)
-        return F.concat(F.lit(template.open), message["role"], F.lit(template.body), parts, F.lit(template.close))
+        return F.concat(
+            F.lit(template.open), message["role"], F.lit(template.body), parts, F.lit(template.close)
+        )
 
     return merged.select(
         "conv_id",

@@ -105,7 +105,9 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
                 while some := list(islice(links, _LINKS_PER_BATCH)):
                     one, other, shared = np.array(some).T
                     either = tile.sizes[one] + tile.sizes[other] - shared
-                    yield pa.record_batch({"a": ids[one], "b": ids[other], "n_shared": shared, "n_either": either})
+                    yield pa.record_batch(
+                        {"a": ids[one], "b": ids[other], "n_shared": shared, "n_either": either}
+                    )
 
     texts = distinct_texts(docs)
     sets = _ordered_sets(texts, materialize(_shingled(texts, join.words, with_sets=False)), join)
@@ -120,7 +122,9 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFra
 
 
 def _with_components(docs: DataFrame, join: JaccardJoin, carry: Sequence[str]) -> DataFrame:
-    keyed = docs.select(packed(carry), F.col("doc_id").cast("long").alias("doc_id"), text_digest(text_bytes()))
+    keyed = docs.select(
+        packed(carry), F.col("doc_id").cast("long").alias("doc_id"), text_digest(text_bytes())
+    )
     rows = keyed.join(_text_components(docs, join), "digest")
     return rows.withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, component_id)"))
 
@@ -171,12 +175,16 @@ def _ordered_sets(texts: DataFrame, sizes: DataFrame, join: JaccardJoin) -> Data
 
     shared = repeated_marks(texts, marker, sizes.agg(F.sum("n_shingles")).first()[0] or 0)
     shared = shared.select("text_id", F.size(F.flatten("values")).alias("n_shared")).join(sizes, "text_id")
-    hopeful = materialize(shared.where(F.col("n_shared") >= join.least_overlap(F.col("n_shingles"))).select("text_id"))
+    hopeful = materialize(
+        shared.where(F.col("n_shared") >= join.least_overlap(F.col("n_shingles"))).select("text_id")
+    )
     sets = materialize(_shingled(texts.join(hopeful, "text_id", "left_semi"), join.words, with_sets=True))
 
     shingles = sets.select("text_id", F.explode("prints").alias("print"))
     counts = shingles.groupBy("print").count().where("count > 1")
-    grades = materialize(counts.select("print", F.least(F.floor(3 * F.log2("count")), F.lit(127)).alias("grade")))
+    grades = materialize(
+        counts.select("print", F.least(F.floor(3 * F.log2("count")), F.lit(127)).alias("grade"))
+    )
     graded = shingles.join(grades, "print", "left").fillna({"grade": 0})
     token = F.shiftleft("grade", _PRINT_BITS).bitwiseOR(F.shiftrightunsigned("print", 64 - _PRINT_BITS))
     return graded.groupBy("text_id").agg(
@@ -214,13 +222,16 @@ def _crossing_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets of every two blocks that share a prefix token between different labels."""
     postings = _prefix_postings(members, join, "block", "label")
     # The largest partner for which the tokens from this place on can still be overlap enough.
-    reach = (F.col("size") - F.col("place")).cast("long") * (100 + join.percent) / join.percent - F.col("size")
+    from_here = (F.col("size") - F.col("place")).cast("long")
+    reach = from_here * (100 + join.percent) / join.percent - F.col("size")
     lists = postings.groupBy("token", "block", "label").agg(
         F.count("*").alias("n"), F.min("size").alias("smallest"), F.max(F.ceil(reach)).alias("reach")
     )
     lists = materialize(lists)
     labels = lists.groupBy("token", "label").agg(F.sum("n").alias("n"))
-    mixed = labels.groupBy("token").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("kinds"))
+    mixed = labels.groupBy("token").agg(
+        F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("kinds")
+    )
     lists = lists.join(materialize(mixed.where("kinds > 1").drop("kinds")), "token")
 
     # Of two different labels one is not the token's main label, so a large group never meets itself.
@@ -228,13 +239,17 @@ def _crossing_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
     meetings = meetings.where(
         "a.label != b.label AND a.block != b.block AND a.smallest <= b.reach AND b.smallest <= a.reach"
     )
-    tiles = meetings.selectExpr("least(a.block, b.block) AS low", "greatest(a.block, b.block) AS high").distinct()
-    seats = tiles.select("low", "high", F.explode(F.array("low", "high")).alias("block"), F.lit(False).alias("guest"))
+    tiles = meetings.selectExpr(
+        "least(a.block, b.block) AS low", "greatest(a.block, b.block) AS high"
+    ).distinct()
+    seats = tiles.select(
+        "low", "high", F.explode(F.array("low", "high")).alias("block"), F.lit(False).alias("guest")
+    )
     return materialize(seats).join(members, "block")
 
 
 def _connect_tiles(seats: DataFrame, percent: int) -> DataFrame:
-    """For each seat in a tile of the blocks ``low`` and ``high``, the ``root`` that its ``label`` merges into."""
+    """Per seat in a tile of the blocks ``low`` and ``high``, the ``root`` that its ``label`` joins."""
 
     def task(batches: Batches) -> Batches:
         for batch, bounds in whole_groups(batches, "low", "high"):
@@ -254,7 +269,9 @@ def _by_tile(seats: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("low", "high", F.col("text_id") != F.col("hub"), "text_id")
 
 
-def _tiles(batch: pa.RecordBatch, bounds: np.ndarray, percent: int) -> Iterator[tuple[pa.RecordBatch, Tile, Callable]]:
+def _tiles(
+    batch: pa.RecordBatch, bounds: np.ndarray, percent: int
+) -> Iterator[tuple[pa.RecordBatch, Tile, Callable]]:
     """The seats, the indexed sets and the rule for partners of each tile in a batch."""
     for first, last in pairwise(bounds.tolist()):
         seats = batch.slice(first, last - first)

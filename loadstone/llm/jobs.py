@@ -32,22 +32,20 @@ BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 # DuckDB SQL for the columns of ``quality_verdicts`` that do not depend on a fit.
 TEXT_STATISTICS_SQL = r"""
 WITH docs AS (
-    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
-    FROM documents
-), placed AS (
-    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs
-), windows AS (
+    SELECT doc_id, text, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(text, chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)),
+placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+windows AS (
     SELECT doc_id, place, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS gram
-    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
-), repeated AS (
-    SELECT doc_id, place FROM windows WHERE gram IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1
-), covered AS (
-    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY doc_id
-)
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
+repeated AS (FROM windows WHERE gram IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n, 0) AS n_repeat_words, len(words) < 50 OR 100 * coalesce(n, 0) > 50 * len(words) AS base_failed
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM docs LEFT JOIN covered USING (doc_id)
 """
 
@@ -97,11 +95,15 @@ def cycling_weights(sources: Sequence[Source]) -> dict[Source, int]:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, next to its source's size and target."""
     serial = F.monotonically_increasing_id().alias("serial")
-    sized = materialize(read_table(spark, data_dir).select(serial, "doc_id", "source", word_count().alias("size")))
+    sized = materialize(
+        read_table(spark, data_dir).select(serial, "doc_id", "source", word_count().alias("size"))
+    )
     mix = mix_sources(sized, cycling_weights, F.col("size"))
     taken = mix.rows.groupBy("serial").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     rows = lookup(sized, F.broadcast(mix.sources), ["source"]).join(taken, "serial", "left")
-    return rows.fillna(0, ["taken", "copies"]).select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+    return rows.fillna(0, ["taken", "copies"]).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "source"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     data = text_bytes()
     size = (F.length(data).cast("long") + RECORD_OVERHEAD_BYTES).alias("size")
     facts = ["doc_id", size, F.crc32(data).alias("text_crc32"), F.xxhash64(data).alias("content")]
-    placed = assign_shards(materialize(read_table(spark, data_dir).select(*facts)), SHARDS, F.col("size"), F.col("content"))
+    placed = assign_shards(
+        materialize(read_table(spark, data_dir).select(*facts)), SHARDS, F.col("size"), F.col("content")
+    )
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 

@@ -43,15 +43,21 @@ def remove_repeated_lines(
     """
     if min(min_lines, min_chars, doublings_per_pass) < 1:
         raise ValueError("min_lines, min_chars and doublings_per_pass must be positive")
-    doc = F.struct(F.isnull("doc_id").alias("late"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("tie"))
+    doc = F.struct(
+        F.isnull("doc_id").alias("late"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("tie")
+    )
     keyed = docs.select(packed(docs.columns), doc.alias("doc"))
     texts = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text"))
     joined = keyed.join(_copied_runs(texts, min_lines, min_chars, doublings_per_pass), "doc", "left")
 
     text = F.col(f"row.c{[name.lower() for name in docs.columns].index('text')}")
-    untouched = F.struct(text.alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("removed_runs"))
+    untouched = F.struct(
+        text.alias("text"), F.array().cast("array<struct<start:int,end:int>>").alias("removed_runs")
+    )
     cut = let(F.split(text, "\n"), lambda lines: _without_runs(lines, F.col("spans")))
-    result = joined.select("row", F.inline(F.array(F.when(F.col("spans").isNull(), untouched).otherwise(cut))))
+    result = joined.select(
+        "row", F.inline(F.array(F.when(F.col("spans").isNull(), untouched).otherwise(cut)))
+    )
     result = result.withColumn("n_removed_lines", span_total(F.col("removed_runs")))
     return unpacked(result, docs.columns, ["text", "removed_runs", "n_removed_lines"])
 
@@ -68,7 +74,9 @@ def _copied_runs(texts: DataFrame, min_lines: int, min_chars: int, doublings_per
     twins = starts.join(entries.select("name", "first"), "name").where("place != first")
     copies = twins.select("place", F.col("remaining").alias("depth"))
     copies = copies.unionByName(_later_in_interval(materialize(suffix_array(suffixes, entries).drop("name"))))
-    return merged_spans(copies.selectExpr("place.doc", "place.pos AS start", "place.pos + depth AS `end`"), "doc")
+    return merged_spans(
+        copies.selectExpr("place.doc", "place.pos AS start", "place.pos + depth AS `end`"), "doc"
+    )
 
 
 def _repeated_lines(texts: DataFrame) -> DataFrame:
@@ -101,20 +109,28 @@ def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
     measured = measured.where((F.col("length") >= min_lines) & (F.col("all_chars") >= min_chars))
     forward = whole.orderBy(-F.col("chars_left"))
-    enough = F.greatest(F.count("*").over(forward.rangeBetween(0, min_chars - 1)).cast("int"), F.lit(min_lines))
+    enough = F.greatest(
+        F.count("*").over(forward.rangeBetween(0, min_chars - 1)).cast("int"), F.lit(min_lines)
+    )
     possible = (F.col("remaining") >= min_lines) & (F.col("chars_left") >= min_chars)
     measured = measured.withColumn("shortest", F.when(possible, enough))
     longest = F.greatest("shortest", F.coalesce(F.lead("shortest").over(forward), "remaining"))
-    return measured.select("doc", "pos", "symbol", "remaining", "length", "shortest", longest.alias("longest"))
+    return measured.select(
+        "doc", "pos", "symbol", "remaining", "length", "shortest", longest.alias("longest")
+    )
 
 
 def _later_in_interval(array: DataFrame) -> DataFrame:
     """The ``place`` and ``depth`` of every entry that is not the earliest of its interval at that depth."""
-    probes = array.select("block", "rank", "first", "lcp", F.explode(F.sequence("shortest", "longest")).alias("depth"))
+    probes = array.select(
+        "block", "rank", "first", "lcp", F.explode(F.sequence("shortest", "longest")).alias("depth")
+    )
     opens = (F.col("lcp") < F.col("depth")).cast("int")
     probes = with_total_before(probes, "interval", opens, ["depth"], "block", ["rank"])
     probes = materialize(probes.select("first", "depth", (F.col("interval") + opens).alias("interval")))
-    originals = probes.groupBy("depth", "interval").agg(F.min("first").alias("original"), F.count("*").alias("n"))
+    originals = probes.groupBy("depth", "interval").agg(
+        F.min("first").alias("original"), F.count("*").alias("n")
+    )
     later = lookup(probes, originals.where("n > 1"), ["depth", "interval"]).where("first != original")
     return later.select(F.col("first").alias("place"), "depth")
 
@@ -124,11 +140,15 @@ def _without_runs(lines: Column, spans: Column) -> Column:
 
     def in_all_lines(numbers: Column) -> Column:
         return F.transform(
-            spans, lambda s: F.struct(numbers[s["start"]].alias("start"), (numbers[s["end"] - 1] + 1).alias("end"))
+            spans, lambda s: F.struct(
+                numbers[s["start"]].alias("start"), (numbers[s["end"] - 1] + 1).alias("end")
+            )
         )
 
     def rebuilt(runs: Column) -> Column:
-        gaps = outside_spans(runs, F.size(lines), lambda at, count: F.when(count > 0, F.sequence(at, at + count - 1)))
+        gaps = outside_spans(
+            runs, F.size(lines), lambda at, count: F.when(count > 0, F.sequence(at, at + count - 1))
+        )
         kept = F.transform(F.flatten(F.array_compact(gaps)), lambda number: F.element_at(lines, number))
         return F.struct(F.array_join(kept, "\n").alias("text"), runs.alias("removed_runs"))
 

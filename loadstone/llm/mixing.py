@@ -34,7 +34,8 @@ Weights = Mapping[Source, float]
 class Mix:
     """``documents`` has each input row, unchanged, once for every time that it is taken.
 
-    ``rows`` are the same with their ``epoch, shard, position``. ``sources`` has ``source, source_size, target``.
+    ``rows`` are the same with their ``epoch, shard, position``. ``sources`` has ``source, source_size,
+    target``.
     """
 
     documents: DataFrame
@@ -72,7 +73,9 @@ def mix_sources(
         raise ValueError("max_epochs, shard_size and blocks_per_shard must be positive, share not negative")
     spark = docs.sparkSession
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-    identity = [F.col("source").cast("string").alias("source"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")]
+    identity = [
+        F.col("source").cast("string").alias("source"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    ]
     units = materialize(
         docs.select(*identity, size.alias("size")).groupBy("source", "draw").agg(F.sum("size").alias("size"))
     )
@@ -138,16 +141,22 @@ def _source_sizes(units: DataFrame) -> dict[Source, int]:
 
 
 def _offers(
-    spark: SparkSession, sizes: Mapping[Source, int], targets: Mapping[Source, Fraction], block_size: int, seed: int
+    spark: SparkSession,
+    sizes: Mapping[Source, int],
+    targets: Mapping[Source, Fraction],
+    block_size: int,
+    seed: int,
 ) -> DataFrame:
-    """Per source: its blocks, its whole ``epochs``, the ``rest`` of its target and each epoch's block order."""
+    """Per source: its blocks, its whole ``epochs``, the ``rest`` of its target and each epoch's order."""
     rows = []
     for index, (source, size) in enumerate(sizes.items()):
         blocks = max(1, math.ceil(size / block_size))
         epochs, rest = divmod(targets[source], size or 1)
         strides, shifts = np.random.default_rng([seed, index]).integers(blocks, size=(2, epochs + 1)).tolist()
         strides = [next(s for s in range(low, blocks + 2) if math.gcd(s, blocks) == 1) for low in strides]
-        rows.append((source, index, size, float(targets[source]), blocks, epochs, float(rest), strides, shifts))
+        rows.append(
+            (source, index, size, float(targets[source]), blocks, epochs, float(rest), strides, shifts)
+        )
     schema = (
         "source string, index int, source_size long, target double, blocks long, epochs int, rest double, "
         "strides array<long>, shifts array<long>"
@@ -161,19 +170,21 @@ def _place(epoch: Column) -> Column:
 
 
 def _with_quotas(offers: DataFrame, units: DataFrame) -> DataFrame:
-    """Add the ``last`` document of the partial epoch, which is nearest the target, and the block ``quota``."""
+    """Add the partial epoch's ``last`` document, the nearest to the target, and the block ``quota``."""
     partial = lookup(units, F.broadcast(offers.where("rest > 0")), ["source"])
     partial = partial.withColumn("place", _place(F.col("epochs")))
     band = F.floor(F.col("place") / F.ceil(F.cbrt("blocks"))).alias("band")
     partial = partial.select("index", "rest", "place", "draw", "size", band)
     partial = with_total_before(partial, "before", F.col("size"), ["index"], "band", ["place", "draw"])
-    ends = partial.where("before + size / 2 < rest").groupBy("index").agg(F.max(F.struct("place", "draw")).alias("last"))
+    ends = partial.where("before + size / 2 < rest").groupBy("index").agg(
+        F.max(F.struct("place", "draw")).alias("last")
+    )
     quota = F.col("epochs") * F.col("blocks") + F.coalesce(F.col("last.place") + 1, F.lit(0))
     return offers.join(F.broadcast(ends), "index", "left").withColumn("quota", quota)
 
 
 def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
-    """The ``shard`` of every block, named by its source's ``index`` and its ``turn`` in that source's offer."""
+    """The ``shard`` of every block, by its source's ``index`` and its ``turn`` in that offer."""
 
     def shares(batches: Batches) -> Batches:
         for batch in batches:
@@ -184,4 +195,6 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
                 yield pa.record_batch(columns, names=["shard", "index", "first", "count"])
 
     ranges = map_batches(spark.range(shards), shares, "shard int, index int, first long, count long")
-    return ranges.select("shard", "index", F.expr("explode(sequence(first, first + count - 1))").alias("turn"))
+    return ranges.select(
+        "shard", "index", F.expr("explode(sequence(first, first + count - 1))").alias("turn")
+    )

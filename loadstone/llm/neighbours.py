@@ -78,7 +78,9 @@ def nearest_neighbours(
     def search_block(block: pa.Table, visitors: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_answers(block, visitors, k, search), _FOUND)
 
-    found = indexed.cogroup(visiting).applyInArrow(search_block, "query_id long, asked long, vec_id long, score double")
+    found = indexed.cogroup(visiting).applyInArrow(
+        search_block, "query_id long, asked long, vec_id long, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id", "asked").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -107,10 +109,14 @@ class ProjectionIndex:
         active = np.arange(len(queries))
         while len(active):
             reach = _WINDOW * radius[active, None]
-            lower, higher = self._places(centres[active] - reach, "left"), self._places(centres[active] + reach, "right")
+            lower, higher = self._places(centres[active] - reach, "left"), self._places(
+                centres[active] + reach, "right"
+            )
             for query, new_low, new_high in zip(active, lower, higher, strict=True):
                 collisions[query] += self._count(new_low, low[query]) + self._count(high[query], new_high)
-                due = (collisions[query] >= self.threshold) & np.isnan(found[query]) & (self.ids != query_ids[query])
+                due = (collisions[query] >= self.threshold) & np.isnan(found[query]) & (
+                    self.ids != query_ids[query]
+                )
                 found[query, due] = np.sqrt(np.square(self.vectors[due] - queries[query]).sum(axis=1))
             low[active], high[active] = lower, higher
             kth = np.partition(found[active], k - 1)[:, k - 1]
@@ -124,12 +130,16 @@ class ProjectionIndex:
 
     def _places(self, points: np.ndarray, side: str) -> np.ndarray:
         """Where each query's point falls in each sorted array."""
-        return np.stack([values.searchsorted(at, side) for values, at in zip(self.values, points.T, strict=True)], 1)
+        return np.stack(
+            [values.searchsorted(at, side) for values, at in zip(self.values, points.T, strict=True)], 1
+        )
 
     def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each vector lies in one range of each sorted array."""
         ranges = zip(self.members, starts.tolist(), ends.tolist(), strict=True)
-        return np.bincount(np.concatenate([row[start:end] for row, start, end in ranges]), minlength=len(self.ids))
+        return np.bincount(
+            np.concatenate([row[start:end] for row, start, end in ranges]), minlength=len(self.ids)
+        )
 
 
 @lru_cache(maxsize=8)
@@ -141,7 +151,9 @@ def _hash_family(length: int, search: CollisionSearch) -> tuple[np.ndarray, int]
     """
     random = np.random.default_rng([search.seed, length])
     shape = (length, min(length, search.projections))
-    sets = [np.linalg.qr(random.normal(size=shape))[0].T for _ in range(math.ceil(search.projections / length))]
+    sets = [
+        np.linalg.qr(random.normal(size=shape))[0].T for _ in range(math.ceil(search.projections / length))
+    ]
     directions = np.concatenate(sets)[: search.projections] * math.sqrt(length)
     probes = random.normal(size=(2048, length))
     probes /= np.linalg.norm(probes, axis=1, keepdims=True)
@@ -163,7 +175,9 @@ def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks:
     return rows.groupBy("row_block", "query_block")
 
 
-def _answers(block: pa.Table, visitors: pa.Table, k: int, search: CollisionSearch) -> Iterator[pa.RecordBatch]:
+def _answers(
+    block: pa.Table, visitors: pa.Table, k: int, search: CollisionSearch
+) -> Iterator[pa.RecordBatch]:
     """The nearest ``k`` of one block for each visiting query."""
     block_lengths, visitor_lengths = (pc.list_value_length(table["embedding"]) for table in (block, visitors))
     for length in set(block_lengths.unique().to_pylist()) & set(visitor_lengths.unique().to_pylist()):
@@ -177,7 +191,9 @@ def _answers(block: pa.Table, visitors: pa.Table, k: int, search: CollisionSearc
             order = np.lexsort((index.ids[member], found[query, member], query))
             best = order[np.arange(len(query)) - query.searchsorted(query) < k]
             query, member = query[best], member[best]
-            columns = [query_ids[query], some["asked"].to_numpy()[query], index.ids[member], found[query, member]]
+            columns = [
+                query_ids[query], some["asked"].to_numpy()[query], index.ids[member], found[query, member]
+            ]
             yield pa.record_batch(columns, schema=_FOUND)
 
 

@@ -38,7 +38,7 @@ class PieceCache:
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that are cut into pieces at ``bounds``, and where each text's ids start and end."""
+        """The ids of texts that are cut into pieces at ``bounds``, and each text's offset among them."""
         if not len(data):
             return np.empty(0, ID_TYPE), np.zeros_like(offsets)
         coded = binary_array(data, bounds).dictionary_encode()

@@ -83,7 +83,7 @@ class Tile:
         return overlap
 
     def _prefix_matches(self, one: int, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sets whose prefix meets this one's, the tokens in common, and where the last ends in either set."""
+        """The sets whose prefix meets this one's, the tokens in common, and where in each the last ends."""
         prefix = self._set(one)[: self.prefixes[one]]
         first = self.posted_tokens.searchsorted(prefix, "left")
         counts = self.posted_tokens.searchsorted(prefix, "right") - first
@@ -93,10 +93,13 @@ class Tile:
         bounds = run_bounds(self.posted_owners[hits[kept]])
         last = kept[bounds[1:] - 1]
         others = self.posted_owners[hits[last]]
-        return others, np.diff(bounds), own_places[last] + 1, self.postings[hits[last]] - self.starts[others] + 1
+        other_places = self.postings[hits[last]] - self.starts[others]
+        return others, np.diff(bounds), own_places[last] + 1, other_places + 1
 
-    def _suffix_bound(self, one: int, others: np.ndarray, own_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
-        """At most how many tokens the suffixes share: between two pivots, no more than the shorter side has."""
+    def _suffix_bound(
+        self, one: int, others: np.ndarray, own_end: np.ndarray, other_end: np.ndarray
+    ) -> np.ndarray:
+        """The most that the suffixes can share: between two pivots, as many as the shorter side has."""
         size = self.sizes[one]
         own_cuts = own_end[:, None] + (size - own_end[:, None]) * np.arange(_PIVOTS + 2) // (_PIVOTS + 1)
         pivots = np.append(self._set(one), len(self.present))[own_cuts]

@@ -75,7 +75,9 @@ def _after(state: State, kind: Kind) -> State:
         return _CONTRACTIONS[state, kind]
     if kind == Kind.QUOTE:
         return State.OTHERS if state in (State.OTHERS, State.QUOTE, State.SPACE) else State.QUOTE
-    plain = {Kind.OTHER: State.OTHERS, Kind.NUMBER: State.NUMBERS, Kind.SPACE: State.SPACE, Kind.WHITE: State.WHITE}
+    plain = {
+        Kind.OTHER: State.OTHERS, Kind.NUMBER: State.NUMBERS, Kind.SPACE: State.SPACE, Kind.WHITE: State.WHITE
+    }
     return plain.get(kind, State.LETTERS)
 
 
@@ -98,7 +100,9 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for function in functions:
         products = dict.fromkeys(tuple(letter[state] for state in function) for letter in letters)
         functions += [product for product in products if product not in functions]
-    composed = [[functions.index(tuple(then[state] for state in first)) for then in functions] for first in functions]
+    composed = [
+        [functions.index(tuple(then[state] for state in first)) for then in functions] for first in functions
+    ]
     opens = [_opens_piece(state, kind, ahead) for state in State for kind in Kind for ahead in Kind]
     return np.array(functions, np.uint8), np.array(composed, np.uint8), np.array(opens)
 

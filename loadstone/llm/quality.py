@@ -83,7 +83,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules, carry: Sequence[str]) -> Dat
     counted = docs.select(packed(carry), *levels, text_or_empty().alias("text"))
     counted = counted.select("row", "cell", "language", F.inline(F.array(text_statistics(F.col("text")))))
     measured = materialize(counted).withColumn("base_failed", F.expr(failed))
-    vector = {f"x{i}": F.when(~F.col("base_failed"), F.expr(f.expression)) for i, f in enumerate(rules.features)}
+    vector = {
+        f"x{i}": F.when(~F.col("base_failed"), F.expr(f.expression)) for i, f in enumerate(rules.features)
+    }
     measured = measured.withColumns(vector)
 
     eligible = measured.where("NOT base_failed")

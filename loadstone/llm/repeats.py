@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.llm.batches import Batches, binary_array, byte_view, map_batches, run_bounds, scramble, small_batches
+from loadstone.llm.batches import (
+    Batches,
+    binary_array,
+    byte_view,
+    map_batches,
+    run_bounds,
+    scramble,
+    small_batches,
+)
 from loadstone.llm.frames import materialize, text_or_empty
 
 # Takes the bytes and offsets of some texts; returns each mark's text, 64-bit fingerprint and 32-bit value.
@@ -42,23 +50,26 @@ def text_digest(data: Column) -> Column:
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Each text once: ``text_id, digest, n_bytes, first_id, copies`` and ``text`` as bytes, in a written table.
+    """A table of each text once: ``text_id, digest, n_bytes, first_id, copies`` and ``text`` as bytes.
 
     ``first_id`` is the least ``doc_id`` that has the text. Copies combine before the shuffle.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     texts = rows.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     serial = F.monotonically_increasing_id().alias("text_id")
-    return materialize(texts.select(serial, text_digest(F.col("text")), F.length("text").alias("n_bytes"), "*"))
+    return materialize(
+        texts.select(serial, text_digest(F.col("text")), F.length("text").alias("n_bytes"), "*")
+    )
 
 
 def repeated_marks(texts: DataFrame, marker: Marker, marks: float) -> DataFrame:
     """Per ``text_id``, the ``values`` of its marks whose fingerprint occurs more than once in the corpus.
 
-    They come sorted, in runs of bounded length. None is ever missed. Fingerprints are shortened, so a few unique ones in ten thousand come along.
-    ``marks`` is about how many there are in all. They travel packed, one row for each chunk of texts and
-    bucket. Those that repeat within their chunk are already decided; they travel by text and leave a
-    single note in their bucket, so a fingerprint that a third of the corpus has makes no bucket large.
+    They come sorted, in runs of bounded length. None is ever missed. Fingerprints are shortened, so a few
+    unique ones in ten thousand come along. ``marks`` is about how many there are in all. They travel
+    packed, one row for each chunk of texts and bucket. Those that repeat within their chunk are already
+    decided; they travel by text and leave a single note in their bucket, so a fingerprint that a third of
+    the corpus has makes no bucket large.
     """
     buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(marks / _MARKS_PER_BUCKET))
 

@@ -26,7 +26,11 @@ _GROUPS_PER_FILE = 50_000
 
 @keeps_only_result
 def fit_groups(
-    vectors: DataFrame, floors: Sequence[float], support: float = 0.75, max_steps: int = 20, tolerance: float = 0.01
+    vectors: DataFrame,
+    floors: Sequence[float],
+    support: float = 0.75,
+    max_steps: int = 20,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """One fit for each value of ``group``, from all its vectors.
 
@@ -110,7 +114,9 @@ def _factored(sums: DataFrame, floors: Sequence[float], scale: float) -> DataFra
 def _starts(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Each group's two first fits. Medians are taken on a grid, which bounds their aggregation state."""
     size = len(floors)
-    medians = [F.expr(f"median(rint(x{i} / {f / 8}D)) * {f / 8}D AS median_{i}") for i, f in enumerate(floors)]
+    medians = [
+        F.expr(f"median(rint(x{i} / {f / 8}D)) * {f / 8}D AS median_{i}") for i, f in enumerate(floors)
+    ]
     both = _factored(vectors.groupBy("group").agg(*_summed(size), *medians), floors, 1.0)
     ball = [f"median_{i}" for i in range(size)] + [f"{floors[i] * (i == j)}D" for i, j in _triangle(size)]
     names = ", ".join(_fit_columns(size))

@@ -53,7 +53,7 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write assigned rows to a new folder: ``shard=N`` holds Parquet files that, by name, follow the slots."""
+    """Write assigned rows to a new folder, where the Parquet files in ``shard=N`` follow the slots."""
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

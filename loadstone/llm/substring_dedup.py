@@ -64,7 +64,9 @@ class Windows:
 
     def __post_init__(self):
         if not 1 <= self.length <= _BLOCK_SYMBOLS or not 0 < self.crowded_bytes <= MAX_BLOCK_SYMBOLS // 2:
-            raise ValueError(f"length must lie in 1 to {_BLOCK_SYMBOLS}, crowded_bytes in 1 to {MAX_BLOCK_SYMBOLS // 2}")
+            raise ValueError(
+                f"length must lie in 1 to {_BLOCK_SYMBOLS}, crowded_bytes in 1 to {MAX_BLOCK_SYMBOLS // 2}"
+            )
 
     @property
     def anchor(self) -> int:
@@ -112,10 +114,14 @@ def remove_repeated_substrings(docs: DataFrame, windows: Windows = Windows()) ->
     size = F.length("data")
     everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
     later_copy = (F.col("doc_id") > F.col("first_id")) & (size >= windows.length)
-    rows = rows.withColumn("removed_spans", F.when(later_copy, everything).otherwise(F.coalesce("spans", F.array())))
+    rows = rows.withColumn(
+        "removed_spans", F.when(later_copy, everything).otherwise(F.coalesce("spans", F.array()))
+    )
 
     def remaining(data: Column) -> Column:
-        parts = outside_spans(F.col("removed_spans"), size, lambda at, count: F.substr(data, at, count).cast("string"))
+        parts = outside_spans(
+            F.col("removed_spans"), size, lambda at, count: F.substr(data, at, count).cast("string")
+        )
         return F.array_join(parts, "").cast("binary")
 
     rows = rows.withColumns({"n_bytes": size.cast("long"), "kept": let(F.col("data"), remaining)})
@@ -124,12 +130,14 @@ def remove_repeated_substrings(docs: DataFrame, windows: Windows = Windows()) ->
 
 @keeps_only_result
 def _removed_spans(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Per ``digest``, the ``first_id`` with that text and the ``spans``, or null, that this document loses."""
+    """Per ``digest``, the ``first_id`` with that text and the ``spans`` that it loses, or null."""
     with working_tables() as keep:
         whole = distinct_texts(docs).withColumn("first_id", _id_or_last("first_id"))
         texts, pieces = keep(whole.drop("text")), keep(_pieces(whole, windows))
     pieces = _split_crowded(pieces, windows)
-    distinct = pieces.groupBy("route", "piece").agg(F.min("first_id").alias("least"), F.max("first_id").alias("most"))
+    distinct = pieces.groupBy("route", "piece").agg(
+        F.min("first_id").alias("least"), F.max("first_id").alias("most")
+    )
     owners = materialize(_window_owners(distinct, windows.length))
     lost = pieces.join(owners, "piece").where("owner < first_id")
     spans = merged_spans(lost.selectExpr("text_id", "at + start AS start", "at + `end` AS `end`"), "text_id")
@@ -137,7 +145,7 @@ def _removed_spans(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _pieces(texts: DataFrame, windows: Windows) -> DataFrame:
-    """For each repeated anchor: ``text_id, first_id``, its hash ``route``, and the ``piece`` that starts ``at``."""
+    """Per repeated anchor: ``text_id, first_id``, its hash ``route``, and the ``piece`` from ``at`` on."""
     total = texts.agg(F.sum("n_bytes")).first()[0] or 0
     anchors = materialize(repeated_marks(texts, windows.anchors, 2 * total / (windows.slack + 2)))
 
@@ -173,7 +181,9 @@ def _split_crowded(pieces: DataFrame, windows: Windows) -> DataFrame:
     shifts = F.explode(F.sequence(F.lit(0), F.length("piece") - windows.length))
     singles = pieces.join(crowded, "route", "left_semi").withColumn("shift", shifts)
     window = F.substr("piece", F.col("shift") + 1, F.lit(windows.length))
-    singles = singles.withColumns({"route": F.xxhash64(window), "at": F.col("at") + F.col("shift"), "piece": window})
+    singles = singles.withColumns(
+        {"route": F.xxhash64(window), "at": F.col("at") + F.col("shift"), "piece": window}
+    )
     return pieces.join(crowded, "route", "left_anti").unionByName(singles.drop("shift"))
 
 

@@ -19,7 +19,7 @@ from loadstone.llm.frames import lookup, materialize, ranked
 
 @dataclass(frozen=True)
 class NamedSuffixes:
-    """``rows`` are the input's with the final ``name``; ``levels`` hold each width's tuples, narrowest first."""
+    """The input's ``rows`` with their final ``name``, and each width's tuples, narrowest first."""
 
     rows: DataFrame
     levels: dict[int, DataFrame]
@@ -32,7 +32,9 @@ def name_suffixes(symbols: DataFrame, doublings_per_pass: int = 3) -> NamedSuffi
     sequence and ``remaining`` that of the suffix. Other columns are carried along.
     """
     growth, width = 2**doublings_per_pass, 1
-    rows = materialize(_with_tuples(symbols.withColumn("name", F.array("symbol")).drop("symbol"), width, growth))
+    rows = materialize(
+        _with_tuples(symbols.withColumn("name", F.array("symbol")).drop("symbol"), width, growth)
+    )
     longest = rows.agg(F.max("length")).first()[0] or 0
     levels, finished = {width: rows}, []
     while width < longest:
@@ -58,7 +60,9 @@ def suffix_array(suffixes: NamedSuffixes, entries: DataFrame) -> DataFrame:
     for width, level in reversed(suffixes.levels.items()):
         for side in ("first", "before"):
             tuples = level.select("doc", "pos", F.col("tuple").alias(f"{side}_tuple"))
-            behind = (F.col(f"{side}.doc") == F.col("doc")) & (F.col(f"{side}.pos") + F.col("lcp") == F.col("pos"))
+            behind = (F.col(f"{side}.doc") == F.col("doc")) & (
+                F.col(f"{side}.pos") + F.col("lcp") == F.col("pos")
+            )
             pairs = pairs.join(tuples, behind, "left").drop("doc", "pos")
         agreeing = F.expr("array_position(zip_with(first_tuple, before_tuple, (a, b) -> a = b), false) - 1")
         advance = width * F.coalesce(agreeing.cast("int"), F.lit(0))
@@ -71,7 +75,9 @@ def _with_tuples(rows: DataFrame, width: int, growth: int) -> DataFrame:
     document = Window.partitionBy("doc").orderBy("pos")
     steps = (min(multiple * width, 2**31 - 1) for multiple in range(1, growth))
     nothing = F.array().cast("array<long>")
-    ahead = (F.when(F.col("remaining") > s, F.lead("name", s).over(document)).otherwise(nothing) for s in steps)
+    ahead = (
+        F.when(F.col("remaining") > s, F.lead("name", s).over(document)).otherwise(nothing) for s in steps
+    )
     return rows.withColumn("tuple", F.array("name", *ahead))
 
 

@@ -30,7 +30,9 @@ def text_statistics(text: Column) -> Column:
             let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             _repeated_words(words),
         )
-        return F.struct(*(value.cast("long").alias(name) for name, value in zip(STATISTICS, values, strict=True)))
+        return F.struct(
+            *(value.cast("long").alias(name) for name, value in zip(STATISTICS, values, strict=True))
+        )
 
     # Splitting at one fixed character is several times faster than matching every word.
     return let(F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""), counts)

@@ -73,7 +73,7 @@ class TokenStore:
         return spark.read.parquet(f"{self.uri}/index")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """``doc_id, start, n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers, from the files."""
+        """From the files: ``doc_id, start, n_tokens``, and ``ids`` as little-endian 32-bit integers."""
 
         def task(batches: Batches) -> Batches:
             for batch in batches:
@@ -83,7 +83,9 @@ class TokenStore:
                     found = list(self._arrays(some.to_pylist()))
                     counts = pa.array(map(len, found), pa.int64())
                     packs = pa.array((ids.astype(ID_TYPE).tobytes() for ids in found), pa.binary())
-                    yield pa.record_batch({"doc_id": some["doc_id"], "start": some["start"], "n_tokens": counts, "ids": packs})
+                    yield pa.record_batch(
+                        {"doc_id": some["doc_id"], "start": some["start"], "n_tokens": counts, "ids": packs}
+                    )
 
         # The index is tiny next to the work that it stands for, so Spark must not size these tasks by it.
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -141,15 +143,20 @@ def write_token_store(
     largest = max(end_id, *LibraryTokenizer(definition).tokenizer.get_vocab().values())
     id_type = "<u2" if largest < 1 << 16 else "<u4"
     serializer = _Serializer(spark.sparkContext.broadcast(definition), id_type, end_id)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(text_or_empty()).alias("text")
+    )
     dictionary = _trained_dictionary(texts, serializer, dictionary_bytes, sample_documents)
     store = TokenStore(target.uri, id_type, end_id, dictionary)
 
     (target / "frames").create()
     _write_file(store.uri, "dictionary.zstd", dictionary)
     with scratch_scope():
-        _with_starts(materialize(_written_frames(texts, serializer, store, level))).write.parquet(f"{store.uri}/index")
-    manifest = {"dictionary_sha256": hashlib.sha256(dictionary).hexdigest(), "id_type": id_type, "end_id": end_id}
+        entries = materialize(_written_frames(texts, serializer, store, level))
+        _with_starts(entries).write.parquet(f"{store.uri}/index")
+    manifest = {
+        "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(), "id_type": id_type, "end_id": end_id
+    }
     _write_file(store.uri, "manifest.json", json.dumps(manifest).encode())
     return store
 
@@ -190,7 +197,7 @@ def _trained_dictionary(texts: DataFrame, serializer: _Serializer, size: int, do
 
 
 def _written_frames(texts: DataFrame, serializer: _Serializer, store: TokenStore, level: int) -> DataFrame:
-    """Write one file per range of ids. The entries returned count ``start`` from their own file's beginning."""
+    """Write one file per range of ids. The entries returned count ``start`` within their file."""
     width = np.dtype(store.id_type).itemsize
 
     def task(batches: Batches) -> Batches:
@@ -206,7 +213,8 @@ def _written_frames(texts: DataFrame, serializer: _Serializer, store: TokenStore
             for batch in chain([opening], batches):
                 arrays = serializer(batch["text"])
                 frames = [packer.compress(array) for array in arrays]
-                counts, lengths = np.array([len(array) // width for array in arrays]), np.array([*map(len, frames)])
+                counts = np.array([len(array) // width for array in arrays])
+                lengths = np.array([len(frame) for frame in frames])
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
@@ -221,14 +229,19 @@ def _written_frames(texts: DataFrame, serializer: _Serializer, store: TokenStore
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ranges = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    return map_batches(ranges, task, "doc_id long, start long, n_tokens long, file string, offset long, length long")
+    return map_batches(
+        ranges, task, "doc_id long, start long, n_tokens long, file string, offset long, length long"
+    )
 
 
 def _with_starts(entries: DataFrame) -> DataFrame:
     """Shift each file's ``start`` by the ids in the files before it. The window has one row per file."""
     totals = entries.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    bases = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("base"))
-    return entries.join(bases, "file").withColumn("start", F.col("start") + F.col("base")).select(*entries.columns)
+    bases = totals.select(
+        "file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("base")
+    )
+    shifted = entries.join(bases, "file").withColumn("start", F.col("start") + F.col("base"))
+    return shifted.select(*entries.columns)
 
 
 def _located(uri: str) -> tuple[FileSystem, str]:

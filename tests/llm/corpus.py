@@ -14,7 +14,8 @@ from loadstone.sources.scratch import local_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own columns, and names that need quoting.
-CLASHING = "row doc digest spans size shard slot block kept group cell index draw ids value count a.b x`y".split()
+CLASHING = "row doc digest spans size shard slot block kept group cell index draw ids value count".split()
+CLASHING += ["a.b", "x`y"]
 
 
 def documents(spark, rows) -> DataFrame:
@@ -39,12 +40,17 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(chance: random.Random, words: int) -> str:
     """Random words of one to nine letters."""
-    return " ".join("".join(chance.choices("abcdefghiklmnoprstué", k=chance.randint(1, 9))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("abcdefghiklmnoprstué", k=chance.randint(1, 9))) for _ in range(words)
+    )
 
 
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     """Columns of a sample table, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values())
+        for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def runs_of(flags) -> list[tuple[int, int]]:

@@ -23,7 +23,9 @@ from tests.helpers import bag
 from tests.llm.corpus import documents, stored, untouched, with_clashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHARACTERS = st.sampled_from("'''stredvmllS  \n\t\x1c\x85  　9²!é語😀") | st.characters(exclude_categories=["Cs", "Cn"])
+CHARACTERS = st.sampled_from("'''stredvmllS  \n\t\x1c\x85  　9²!é語😀") | st.characters(
+    exclude_categories=["Cs", "Cn"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +51,9 @@ def test_all_short_texts_split_as_the_pattern_does():
 @given(texts=st.lists(st.text(CHARACTERS, max_size=40), min_size=1, max_size=6))
 def test_ids_equal_tiktoken_and_decode_to_the_text(codec, library, texts):
     ids, starts = codec.encode(*byte_view(pa.array(texts)))
-    assert [ids[a:b].tolist() for a, b in pairwise(starts)] == [library.encode_ordinary(text) for text in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(starts)] == [
+        library.encode_ordinary(text) for text in texts
+    ]
     assert codec.decode(ids)[0].tobytes() == "".join(texts).encode()
 
 
@@ -70,13 +74,17 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused(codec):
 
 
 def test_odd_rows_round_trip_with_offsets(spark, library):
-    rows = [(None, None), (1, ""), (2, "it's <|endoftext|> 😀"), (2, "it's <|endoftext|> 😀"), (3, "ab" * 20_000)]
+    rows = [
+        (None, None), (1, ""), (2, "it's <|endoftext|> 😀"), (2, "it's <|endoftext|> 😀"), (3, "ab" * 20_000)
+    ]
     rows.append((4, "many words, " * 200_000))
     coded = encode_texts(with_clashes(documents(spark, rows)), vocabulary_path(BPE_RANKS), offsets=True)
     for row in coded.collect():
         ids = library.encode_ordinary(dict(rows)[row.doc_id] or "")
         assert np.frombuffer(row.ids, ID_TYPE).tolist() == ids and row.n_tokens == len(ids)
-        assert np.diff(np.frombuffer(row.offsets, ID_TYPE), prepend=0).tolist() == [*map(len, library.decode_tokens_bytes(ids))]
+        assert np.diff(np.frombuffer(row.offsets, ID_TYPE), prepend=0).tolist() == [
+            *map(len, library.decode_tokens_bytes(ids))
+        ]
         assert untouched(row, ["ids"])
     back = decode_ids(coded, vocabulary_path(BPE_RANKS)).selectExpr("doc_id", "string(decoded)")
     assert bag(back) == bag((doc_id, text or "") for doc_id, text in rows)
@@ -93,5 +101,7 @@ def test_the_sample_corpus_equals_tiktoken(spark, library, medium_tables):
     expected = []
     for doc_id, text in stored(medium_tables, "documents", "doc_id", "text"):
         ids = np.array(library.encode_ordinary(text), ID_TYPE)
-        expected.append((doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()))
+        expected.append(
+            (doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        )
     assert bag(bpe_round_trip(spark, medium_tables)) == bag(expected)

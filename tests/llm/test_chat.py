@@ -39,16 +39,22 @@ def test_neighbouring_turns_of_one_role_become_one_message(spark):
     assert "Python" not in final_plan(formatted)
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|start|>", "<|sep|>", "<|more|>", "<|end|>\n")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|start|>", "<|sep|>", "<|more|>", "<|end|>\n")]
+)
 def test_no_text_or_role_can_forge_a_marker(spark, template):
     chance = random.Random(1)
     markers = [template.open, template.body, template.join, template.close]
-    bits = [*markers, *(m[0] for m in markers), *(m[1:] for m in markers), "\\", "\\\\", "<s>", "$1", "\n", "é"]
+    bits = [
+        *markers, *(m[0] for m in markers), *(m[1:] for m in markers), "\\", "\\\\", "<s>", "$1", "\n", "é"
+    ]
     noise = [["".join(chance.choices(bits, k=chance.randrange(8))) for _ in range(2)] for _ in range(600)]
     rows = [(n // 6, n, chance.choice(["assistant", role]), text) for n, (role, text) in enumerate(noise)]
     formatted = format_conversations(local_frame(spark, rows, TURNS), template)
     text = F.col("text")
-    back = formatted.select("conv_id", "text", parse_turns(text, template), loss_texts(text, F.col("loss_spans"), template))
+    back = formatted.select(
+        "conv_id", "text", parse_turns(text, template), loss_texts(text, F.col("loss_spans"), template)
+    )
     for conv_id, whole, turns, losses in back.collect():
         given = [(role, text) for owner, _, role, text in rows if owner == conv_id]
         assert [tuple(turn) for turn in turns] == given
@@ -58,14 +64,23 @@ def test_no_text_or_role_can_forge_a_marker(spark, template):
 
 def test_digests_cover_odd_rows_and_the_sample_table(any_spark, small_tables):
     rows = stored(small_tables, "conversations", "conv_id", "turn", "role", "text")
-    rows += [(None, 0, "user", "no id"), (-1, None, "assistant", "last"), (-1, 5000, None, None), (-1, -3, "user", "")]
-    rows += [(-2, 1, "assistant", "same")] * 2 + [(-2, 1, "user", "tie"), (-2, 2, "assistant", "long " * 200_000)]
+    rows += [
+        (None, 0, "user", "no id"),
+        (-1, None, "assistant", "last"),
+        (-1, 5000, None, None),
+        (-1, -3, "user", ""),
+    ]
+    rows += [(-2, 1, "assistant", "same")] * 2 + [
+        (-2, 1, "user", "tie"), (-2, 2, "assistant", "long " * 200_000)
+    ]
     found = chat_digests(local_frame(any_spark, rows, TURNS)).drop("formatted_chars", "n_messages")
     assert bag(found) == bag(expected_digests(rows))
 
 
 def test_a_huge_conversation_is_formatted_in_bounded_segments(spark):
-    turns = spark.range(5000).selectExpr("0L AS conv_id", "id AS turn", "string(id % 2) AS role", "'x' AS text")
+    turns = spark.range(5000).selectExpr(
+        "0L AS conv_id", "id AS turn", "string(id % 2) AS role", "'x' AS text"
+    )
     sizes = format_conversations(turns).select("segment", "n_messages")
     assert bag(sizes) == bag([(0, 1024), (1, 1024), (2, 1024), (3, 1024), (4, 904)])
 

@@ -45,14 +45,18 @@ def test_results_survive_the_loss_of_each_step_s_first_task(spark, docs, monkeyp
     before = shared_folder(spark).names("frozen-*")
     expected = sorted(operator(docs).collect())
     assert len(shared_folder(spark).names("frozen-*")) == len(before) + 1
-    monkeypatch.setattr(frames, "freeze", lambda rows: freeze(rows.mapInArrow(fail_first_attempt, rows.schema)))
+    monkeypatch.setattr(
+        frames, "freeze", lambda rows: freeze(rows.mapInArrow(fail_first_attempt, rows.schema))
+    )
     assert sorted(operator(docs).collect()) == expected
 
 
 def test_running_totals_and_ranks_carry_across_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    ordered = frames.ranked(session.range(1000).selectExpr("-id AS value", "nullif(id % 2, 0) AS kind"), "value")
+    ordered = frames.ranked(
+        session.range(1000).selectExpr("-id AS value", "nullif(id % 2, 0) AS kind"), "value"
+    )
     totals = frames.with_total_before(ordered, "before", F.lit(3), ["kind"], "block", ["rank"])
     assert ordered.select("block").distinct().count() > 1
     assert bag(totals.select("value", "rank", "before")) == bag((n - 999, n, n // 2 * 3) for n in range(1000))

@@ -44,10 +44,15 @@ def brute_force(rows, join=JaccardJoin()):
 
 
 def tile_of(sets, percent):
-    return Tile(np.array([token for own in sets for token in sorted(own)]), np.array([*map(len, sets)]), percent)
+    return Tile(
+        np.array([token for own in sets for token in sorted(own)]), np.array([*map(len, sets)]), percent
+    )
 
 
-@given(st.lists(st.lists(st.sampled_from([*"aAbÉé \n\x0b\0", "abcdefgh", " "])).map("".join), min_size=1), st.integers(1, 5))
+@given(
+    st.lists(st.lists(st.sampled_from([*"aAbÉé \n\x0b\0", "abcdefgh", " "])).map("".join), min_size=1),
+    st.integers(1, 5),
+)
 def test_fingerprints_are_equal_exactly_where_shingles_are(texts, width):
     rows, prints = shingle_sets(*byte_view(pa.array(texts)), width)
     found = [set(prints[rows == row].tolist()) for row in range(len(texts))]
@@ -57,11 +62,18 @@ def test_fingerprints_are_equal_exactly_where_shingles_are(texts, width):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 24), max_size=24), min_size=1, max_size=12), st.sampled_from([30, 70, 80, 100]))
+@given(
+    st.lists(st.sets(st.integers(0, 24), max_size=24), min_size=1, max_size=12),
+    st.sampled_from([30, 70, 80, 100]),
+)
 def test_the_filters_lose_no_link(gaps, percent):
     sets = [set(range(25)) - missing for missing in gaps]
-    labels = tile_of(sets, percent).connect(np.arange(len(sets)), lambda one: np.ones(len(sets), bool)).tolist()
-    assert {one: labels.index(label) for one, label in enumerate(labels)} == components(dict(enumerate(sets)), percent)
+    labels = tile_of(sets, percent).connect(
+        np.arange(len(sets)), lambda one: np.ones(len(sets), bool)
+    ).tolist()
+    assert {one: labels.index(label) for one, label in enumerate(labels)} == components(
+        dict(enumerate(sets)), percent
+    )
     assert labels[0] == 0
 
 
@@ -101,7 +113,9 @@ def test_drifting_copies_near_the_threshold_equal_brute_force(request, session,
     firsts = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
     sets = sorted((doc_id, shingles_of(text, join.words)) for text, doc_id in firsts.items())
     pairs = [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets, 2)]
-    assert bag(similar_pairs(docs, join)) == bag(pair for pair in pairs if 100 * pair[2] >= join.percent * pair[3])
+    assert bag(similar_pairs(docs, join)) == bag(
+        pair for pair in pairs if 100 * pair[2] >= join.percent * pair[3]
+    )
 
 
 def test_a_large_group_of_near_copies_is_verified_once_per_member(monkeypatch):
@@ -115,11 +129,22 @@ def test_a_large_group_of_near_copies_is_verified_once_per_member(monkeypatch):
 
 def test_odd_rows_have_their_stated_results(spark):
     book = " ".join(f"w{n}" for n in range(100_004))
-    cases = [(1, None, 0, 1), (2, "", 0, 2), (3, " \n", 0, 3), (None, None, 0, None), (None, "alone", 1, None)]
-    cases += [(5, "Two  Words", 1, 4), (4, "two\twords", 1, 4), (4, "two\twords", 1, 4), (None, "two words", 1, 4)]
-    cases += [(6, "É", 1, 6), (7, "é", 1, 7), (7, "other", 1, 7), (9, book, 100_000, 8), (8, book + " end", 100_001, 8)]
+    cases = [
+        (1, None, 0, 1), (2, "", 0, 2), (3, " \n", 0, 3), (None, None, 0, None), (None, "alone", 1, None)
+    ]
+    cases += [
+        (5, "Two  Words", 1, 4), (4, "two\twords", 1, 4), (4, "two\twords", 1, 4), (None, "two words", 1, 4)
+    ]
+    cases += [
+        (6, "É", 1, 6),
+        (7, "é", 1, 7),
+        (7, "other", 1, 7),
+        (9, book, 100_000, 8),
+        (8, book + " end", 100_001, 8),
+    ]
     docs = with_clashes(documents(spark, [case[:2] for case in cases]))
-    assert bag(near_duplicate_components(docs).select("doc_id", "text", "n_shingles", "component_id")) == bag(cases)
+    found = near_duplicate_components(docs)
+    assert bag(found.select("doc_id", "text", "n_shingles", "component_id")) == bag(cases)
     kept = drop_near_duplicates(docs).collect()
     assert bag([row.doc_id] for row in kept) == bag([n] for n in (1, 2, 3, None, None, 4, 6, 7, 7, 8))
     assert all(untouched(row) for row in kept)

@@ -29,16 +29,26 @@ def brute_force(rows, min_lines=1, min_chars=50):
                 if run in seen and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
                     gone[start:end] = [True] * len(run)
                 seen.add(run)
-        cut = {number for start, end in runs_of(gone) for number in range(numbers[start], numbers[end - 1] + 1)}
+        cut = {
+            number for start, end in runs_of(gone) for number in range(numbers[start], numbers[end - 1] + 1)
+        }
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in cut), len(cut)
 
 
 @pytest.mark.parametrize("doublings", [1, 3])
 def test_the_suffix_array_and_common_prefixes_equal_a_plain_sort(spark, doublings):
     chance = random.Random(6)
-    sequences = [[1] * 16, [1] * 15 + [2], [1, 2] * 4] + [chance.choices([1, 2, 3], k=chance.randint(1, 12)) for _ in range(40)]
-    rows = [(doc, pos, symbol, len(s) - pos, len(s)) for doc, s in enumerate(sequences) for pos, symbol in enumerate(s)]
-    named = name_suffixes(local_frame(spark, rows, "doc int, pos int, symbol long, remaining int, length int"), doublings)
+    sequences = [[1] * 16, [1] * 15 + [2], [1, 2] * 4] + [
+        chance.choices([1, 2, 3], k=chance.randint(1, 12)) for _ in range(40)
+    ]
+    rows = [
+        (doc, pos, symbol, len(s) - pos, len(s))
+        for doc, s in enumerate(sequences)
+        for pos, symbol in enumerate(s)
+    ]
+    named = name_suffixes(
+        local_frame(spark, rows, "doc int, pos int, symbol long, remaining int, length int"), doublings
+    )
     entries = named.rows.groupBy("name").agg(F.min(F.struct("doc", "pos")).alias("first"))
     found = suffix_array(named, entries).orderBy("rank").collect()
     ordered = sorted({tuple(s[pos:]) for s in sequences for pos in range(len(s))})
@@ -47,11 +57,27 @@ def test_the_suffix_array_and_common_prefixes_equal_a_plain_sort(spark, doubling
     assert [row.lcp for row in found] == [len(commonprefix(pair)) for pair in zip([(), *ordered], ordered)]
 
 
-@pytest.mark.parametrize(("session", "min_lines", "min_chars"), [("spark", 1, 50), ("spark", 3, 1), ("awkward_spark", 2, 12)])
+@pytest.mark.parametrize(
+    ("session", "min_lines", "min_chars"), [("spark", 1, 50), ("spark", 3, 1), ("awkward_spark", 2, 12)]
+)
 def test_random_documents_equal_brute_force(request, session, min_lines, min_chars):
     chance = random.Random(min_chars)
-    stock = ["", " ", "}", "ok", "ok\r", "read more", "é" * 30, "x" * 49, "y" * 50, *(f"line {n}" for n in range(8))]
-    rows = [(n, "\n".join(chance.choice([*stock, f"own {n} {k}"]) for k in range(chance.randrange(25)))) for n in range(150)]
+    stock = [
+        "",
+        " ",
+        "}",
+        "ok",
+        "ok\r",
+        "read more",
+        "é" * 30,
+        "x" * 49,
+        "y" * 50,
+        *(f"line {n}" for n in range(8)),
+    ]
+    rows = [
+        (n, "\n".join(chance.choice([*stock, f"own {n} {k}"]) for k in range(chance.randrange(25))))
+        for n in range(150)
+    ]
     rows += [(200, rows[7][1]), (-1, "head\n" + rows[9][1]), (201, "\n".join(["}"] * 100))]
     docs = documents(request.getfixturevalue(session), rows)
     found = remove_repeated_lines(docs, min_lines, min_chars).select("doc_id", "text", "n_removed_lines")
@@ -72,7 +98,9 @@ def test_odd_rows_have_their_stated_results(spark):
         (7, "z" * 1_000_000, "z" * 1_000_000, []),
     ]
     found = remove_repeated_lines(with_clashes(documents(spark, [case[:2] for case in cases]))).collect()
-    assert bag((row.doc_id, row.text, *row.removed_runs) for row in found) == bag((n, t, *r) for n, _, t, r in cases)
+    assert bag((row.doc_id, row.text, *row.removed_runs) for row in found) == bag(
+        (n, t, *r) for n, _, t, r in cases
+    )
     assert all(untouched(row) for row in found)
 
 

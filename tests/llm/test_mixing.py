@@ -23,7 +23,8 @@ def test_the_excess_of_capped_sources_is_shared_again_by_weight():
 @pytest.mark.parametrize("shards", [1, 2, 7, 64, 2000])
 def test_shards_get_disjoint_ranges_that_add_up_to_the_quotas(shards):
     quotas = np.array([700, 0, 1, 299])
-    firsts, counts = np.array([shard_share(quotas, shards, shard, seed=3) for shard in range(shards)]).transpose(1, 0, 2)
+    shares = [shard_share(quotas, shards, shard, seed=3) for shard in range(shards)]
+    firsts, counts = np.array(shares).transpose(1, 0, 2)
     assert (counts.sum(axis=0) == quotas).all()
     assert (firsts == counts.cumsum(axis=0) - counts).all()
     assert np.ptp(counts.sum(axis=1)) <= 1
@@ -51,13 +52,17 @@ def test_a_mix_meets_its_targets_and_does_not_depend_on_partitioning(any_spark):
         assert (target == 3 * size) == (source == "rare")
     assert max(Counter((row.doc_id, row.epoch) for row in mixed).values()) == 1
     assert {row.epoch for row in mixed} == {0, 1, 2}
-    assert len(positions) in (10, 11) and all(sorted(found) == list(range(len(found))) for found in positions.values())
+    assert len(positions) in (10, 11)
+    assert all(sorted(found) == list(range(len(found))) for found in positions.values())
     assert all({row.source for row in mixed if row.shard == shard} == set(weights) for shard in positions)
-    assert bag(mix_sources(documents(any_spark, rows[::-1]).repartition(5), weights, shard_size=4000).rows) == bag(mixed)
+    again = mix_sources(documents(any_spark, rows[::-1]).repartition(5), weights, shard_size=4000)
+    assert bag(again.rows) == bag(mixed)
 
 
 def test_odd_rows_pass_through_a_single_epoch_unchanged(spark):
-    rows = [(None, "a b", None, None), (1, None, None, None), (2, "", None, None), (3, "w " * 300_000, None, None)]
+    rows = [
+        (None, "a b", None, None), (1, None, None, None), (2, "", None, None), (3, "w " * 300_000, None, None)
+    ]
     docs = with_clashes(documents(spark, rows + rows[:2]))
     mix = mix_sources(docs, {None: 1})
     assert bag(mix.documents) == bag(docs)
@@ -71,7 +76,9 @@ def test_without_words_nothing_is_taken(spark, rows):
 
 def test_the_report_accounts_for_every_document(spark, medium_tables):
     report = source_mix(spark, medium_tables).collect()
-    sizes = {doc_id: len(words_of(text)) for doc_id, text in stored(medium_tables, "documents", "doc_id", "text")}
+    sizes = {
+        doc_id: len(words_of(text)) for doc_id, text in stored(medium_tables, "documents", "doc_id", "text")
+    }
     assert {row.doc_id: row.size for row in report} == sizes
     targets = {row.source: row.target for row in report}
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))

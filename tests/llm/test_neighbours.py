@@ -40,7 +40,9 @@ def test_recall_over_many_blocks_with_a_third_of_the_vectors_equal(spark, length
     vectors = np.random.default_rng(length).normal(1000, 50, (1500, length)).astype(np.float32).astype(float)
     vectors[::3] = vectors[0]
     table = local_frame(spark, enumerate(vectors.tolist()), VECTORS)
-    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10, CollisionSearch(block_rows=400, block_queries=30))
+    found = nearest_neighbours(
+        table, table.where("vec_id % 20 = 0"), 10, CollisionSearch(block_rows=400, block_queries=30)
+    )
     assert recall(found.collect(), vectors, range(0, 1500, 20)) >= 0.95
 
 
@@ -55,6 +57,9 @@ def test_odd_rows_have_their_stated_results(any_spark):
     rows += [(6, None), (7, []), (8, [0, 0]), (9, [1, None]), (10, [1, math.nan]), (11, [-math.inf, 1])]
     table = with_clashes(local_frame(any_spark, rows, VECTORS))
     found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (3, 4)"), 3)
-    assert bag(found) == bag([(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, 5), (2, 1, 1, 2), (2, 2, 1, 2), (2, 3, 3, 4)])
+    assert bag(found) == bag(
+        [(1, 1, 2, 2), (1, 2, 3, 2), (1, 3, 4, 5), (2, 1, 1, 2), (2, 2, 1, 2), (2, 3, 3, 4)]
+    )
     assert nearest_neighbours(table, table.where("vec_id = 4")).count() == 4
-    assert nearest_neighbours(table.limit(0), table).isEmpty() and nearest_neighbours(table, table.limit(0)).isEmpty()
+    assert nearest_neighbours(table.limit(0), table).isEmpty()
+    assert nearest_neighbours(table, table.limit(0)).isEmpty()

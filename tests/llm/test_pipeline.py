@@ -50,13 +50,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_every_stage_takes_odd_rows(spark, name, ids):
     chance = random.Random(12)
     twice = prose(chance, 20_000)
-    texts = [(None, prose(chance, 20_000)), (1, None), (2, ""), (3, twice), (3, twice), (4, prose(chance, 60_000))]
-    docs = with_clashes(documents(spark, [(*row, None, None) for row in texts])).withColumn("n_removed_lines", F.lit(-1))
+    texts = [
+        (None, prose(chance, 20_000)), (1, None), (2, ""), (3, twice), (3, twice), (4, prose(chance, 60_000))
+    ]
+    docs = with_clashes(documents(spark, [(*row, None, None) for row in texts])).withColumn(
+        "n_removed_lines", F.lit(-1)
+    )
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
     found = result.collect()
     assert Counter(row.doc_id for row in found) == Counter(ids)
     if name != corpus_pipeline.STAGES[-1][0]:
-        assert result.dtypes == docs.dtypes and all(untouched(row) and row.n_removed_lines == -1 for row in found)
+        assert result.dtypes == docs.dtypes and all(
+            untouched(row) and row.n_removed_lines == -1 for row in found
+        )
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

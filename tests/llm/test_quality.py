@@ -1,4 +1,4 @@
-"""Text statistics against SQL, robust fits against numpy, and verdicts against labels that no fit has seen."""
+"""Text statistics against SQL, robust fits against numpy, and verdicts against unseen labels."""
 
 from __future__ import annotations
 
@@ -50,7 +50,11 @@ def test_statistics_equal_sql_and_verdicts_agree_with_labels(spark, medium_table
         assert bag(verdicts.drop("kept", "distance")) == bag(database.sql(TEXT_STATISTICS_SQL).fetchall())
     kept = dict(verdicts.where("NOT base_failed").select("doc_id", "kept").collect())
     for quality in (0, 1):
-        labelled = [n for n, label in stored(medium_tables, "labels", "doc_id", "quality") if label == quality and n in kept]
+        labelled = [
+            n
+            for n, label in stored(medium_tables, "labels", "doc_id", "quality")
+            if label == quality and n in kept
+        ]
         assert np.mean([kept[n] == quality for n in labelled]) >= 0.98
 
 
@@ -60,10 +64,13 @@ def test_each_group_has_its_own_norm_and_small_ones_borrow_their_language(any_sp
     def table() -> str:
         return prose(chance, 100).replace(" ", " | ")
 
-    rows = [(n, prose(chance, 200), "en", "web") for n in range(60)] + [(60 + n, table(), "en", None) for n in range(40)]
+    rows = [(n, prose(chance, 200), "en", "web") for n in range(60)] + [
+        (60 + n, table(), "en", None) for n in range(40)
+    ]
     rows += [(100 + n, prose(chance, 200), None, f"site{n}") for n in range(40)]
     rows += [(-1, table(), "en", "web"), (-2, prose(chance, 200), "en", None), (-3, table(), None, "alone")]
-    assert sorted(row.doc_id for row in filter_quality(documents(any_spark, rows)).collect()) == list(range(140))
+    kept = filter_quality(documents(any_spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(140))
 
 
 def test_odd_rows_get_hand_counted_statistics(spark):

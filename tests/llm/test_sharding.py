@@ -71,7 +71,8 @@ def test_all_buckets_make_up_for_a_heavy_group(spark, copies):
 
 
 def test_odd_rows_and_a_hot_group_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
-    rows = [(None, None), (None, None), (1, ""), (1, ""), (2, "long " * 200_000)] + [(n, "copy") for n in range(500)]
+    rows = [(None, None), (None, None), (1, ""), (1, ""), (2, "long " * 200_000)]
+    rows += [(n, "copy") for n in range(500)]
     placed = assign_shards(with_clashes(documents(spark, rows)), 40, F.length("text"), F.col("text"))
     found = placed.collect()
     assert bag((row.doc_id, row.text) for row in found) == bag(rows)
@@ -89,7 +90,9 @@ def test_no_documents_give_no_rows(spark):
 def test_the_sample_corpus_fills_forty_even_shards(spark, medium_tables):
     found = balanced_shards(spark, medium_tables).collect()
     texts = stored(medium_tables, "documents", "doc_id", "text")
-    assert bag(row[:3] for row in found) == bag((n, len(t.encode()) + 16, zlib.crc32(t.encode())) for n, t in texts)
+    assert bag(row[:3] for row in found) == bag(
+        (n, len(t.encode()) + 16, zlib.crc32(t.encode())) for n, t in texts
+    )
     check_layout(found, "text_crc32")
     loads = Counter()
     for row in found:

@@ -22,7 +22,9 @@ from tests.llm.corpus import documents, prose, runs_of, stored, untouched, with_
 
 def brute_force(rows, length=50):
     """Keep every window of the corpus in a dictionary."""
-    texts = [(doc_id, float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
+    texts = [
+        (doc_id, float("inf") if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows
+    ]
     first = {}
     for _, order, data in sorted(texts, key=lambda entry: entry[1]):
         for at in range(len(data) - length + 1):
@@ -32,7 +34,9 @@ def brute_force(rows, length=50):
         for at in range(len(data) - length + 1):
             if first[data[at : at + length]] < order:
                 gone[at : at + length] = b"\x01" * length
-        yield doc_id, len(data), tuple(runs_of(gone)), bytes(byte for byte, lost in zip(data, gone) if not lost)
+        yield doc_id, len(data), tuple(runs_of(gone)), bytes(
+            byte for byte, lost in zip(data, gone) if not lost
+        )
 
 
 def outcomes(found):
@@ -40,25 +44,44 @@ def outcomes(found):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 9]), max_size=12).map(b"".join), min_size=1), st.integers(1, 30))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a" * 9]), max_size=12).map(b"".join), min_size=1
+    ),
+    st.integers(1, 30),
+)
 def test_interval_expansion_gives_the_capped_common_prefixes(strings, limit):
     transform = BurrowsWheeler(*byte_view(pa.array(strings)))
     suffixes = [string[at:] for string in strings for at in range(len(string) + 1)]
     ordered = [suffixes[place] for place in transform.suffixes]
     assert ordered == sorted(suffixes)
-    assert transform.common_prefixes(limit).tolist() == [0, *(min(limit, len(commonprefix(two))) for two in pairwise(ordered))]
+    assert transform.common_prefixes(limit).tolist() == [
+        0, *(min(limit, len(commonprefix(two))) for two in pairwise(ordered))
+    ]
 
 
 @pytest.mark.parametrize(
     ("session", "windows"),
-    [("spark", Windows()), ("spark", Windows(50, crowded_bytes=200)), ("spark", Windows(1)), ("awkward_spark", Windows(13))],
+    [
+        ("spark", Windows()),
+        ("spark", Windows(50, crowded_bytes=200)),
+        ("spark", Windows(1)),
+        ("awkward_spark", Windows(13)),
+    ],
 )
 def test_spliced_documents_equal_brute_force(request, session, windows):
     chance = random.Random(windows.length)
     texts = [prose(chance, 60), "ab" * 80, "😀" * 40, "".join(chance.choices("ab", k=400))]
     while len(texts) < 300:
-        sources = [(text, chance.randrange(len(text) + 1)) for text in chance.choices(texts, k=chance.randint(1, 5))]
-        texts.append("".join(text[at : at + chance.randint(40, 110)] + prose(chance, chance.randrange(4)) for text, at in sources))
+        sources = [
+            (text, chance.randrange(len(text) + 1)) for text in chance.choices(texts, k=chance.randint(1, 5))
+        ]
+        texts.append(
+            "".join(
+                text[at : at + chance.randint(40, 110)] + prose(chance, chance.randrange(4))
+                for text, at in sources
+            )
+        )
     rows = list(zip(chance.sample(range(-100, 200), 300), texts))
     found = remove_repeated_substrings(documents(request.getfixturevalue(session), rows), windows)
     assert outcomes(found.collect()) == bag(brute_force(rows, windows.length))
@@ -67,11 +90,21 @@ def test_spliced_documents_equal_brute_force(request, session, windows):
 def test_odd_rows_have_their_stated_results(spark):
     chance = random.Random(10)
     book, fifty = prose(chance, 60_000), "".join(chance.choices("0123456789", k=50))
-    rows = [(1, None), (2, ""), (3, fifty[:49]), (4, fifty[:49]), (5, fifty), (5, fifty), (5, fifty + "!"), (6, fifty)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, fifty[:49]),
+        (4, fifty[:49]),
+        (5, fifty),
+        (5, fifty),
+        (5, fifty + "!"),
+        (6, fifty),
+    ]
     rows += [(None, book[:500]), (None, "q" * 80), (None, "q" * 90), (7, book + book), (8, f"<{book}>")]
     found = remove_repeated_substrings(with_clashes(documents(spark, rows))).collect()
     assert outcomes(found) == bag(brute_force(rows))
-    assert {row.doc_id: bytes(row.kept) for row in found if row.removed_spans} == {6: b"", None: b"", 8: b"<>"}
+    changed = {row.doc_id: bytes(row.kept) for row in found if row.removed_spans}
+    assert changed == {6: b"", None: b"", 8: b"<>"}
     assert all(untouched(row, ["kept"]) for row in found)
 
 

@@ -42,7 +42,8 @@ def expected_entries(rows):
 
 @pytest.fixture(scope="module", params=[STORE_TOKENIZER, "word_bpe_49k.json"])
 def encoders(request):
-    return LibraryTokenizer(Path(vocabulary_path(request.param)).read_text()), whole_text_encoder(request.param)
+    definition = Path(vocabulary_path(request.param)).read_text("utf-8")
+    return LibraryTokenizer(definition), whole_text_encoder(request.param)
 
 
 @settings(max_examples=400, deadline=None)
@@ -54,9 +55,19 @@ def test_cached_slices_give_the_ids_of_whole_texts(encoders, texts):
 
 
 def test_odd_rows_round_trip_and_single_documents_can_be_fetched(spark, tmp_path):
-    rows = [(-5, None), (1, ""), (2, "twice"), (2, "twice"), (3, "a long text " * 50_000), (4, "😀"), (None, "no id")]
+    rows = [
+        (-5, None),
+        (1, ""),
+        (2, "twice"),
+        (2, "twice"),
+        (3, "a long text " * 50_000),
+        (4, "😀"),
+        (None, "no id"),
+    ]
     folder = tmp_path / "token store 100%"
-    write_token_store(with_clashes(documents(spark, rows[::-1])), str(folder), vocabulary_path(STORE_TOKENIZER))
+    write_token_store(
+        with_clashes(documents(spark, rows[::-1])), str(folder), vocabulary_path(STORE_TOKENIZER)
+    )
     # Stands for what a failed task attempt leaves behind.
     (folder / "frames" / "part-00000000-999999.bin").write_bytes(b"half a file")
     store, expected = TokenStore.open(str(folder)), list(expected_entries(rows))
@@ -73,7 +84,9 @@ def test_odd_rows_round_trip_and_single_documents_can_be_fetched(spark, tmp_path
 
 def test_the_dictionary_shrinks_short_documents(spark, medium_tables, tmp_path):
     short = read_table(spark, medium_tables).withColumn("text", F.substring("text", 1, 300))
-    store = write_token_store(short, str(tmp_path / "store"), vocabulary_path(STORE_TOKENIZER), sample_documents=200)
+    store = write_token_store(
+        short, str(tmp_path / "store"), vocabulary_path(STORE_TOKENIZER), sample_documents=200
+    )
     arrays = [np.frombuffer(row.ids, ID_TYPE).astype(store.id_type) for row in store.read(spark).collect()]
     alone = sum(len(zstandard.compress(ids.tobytes())) for ids in arrays)
     assert store.index(spark).agg(F.sum("length")).first()[0] < 0.9 * alone
@@ -88,4 +101,6 @@ def test_the_sample_corpus_is_in_order_across_many_files(spark, small_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     expected = expected_entries(sorted(stored(small_tables, "documents", "doc_id", "text")))
-    assert bag(stored_token_ids(session, small_tables)) == bag((*entry[:3], zlib.crc32(entry[3])) for entry in expected)
+    assert bag(stored_token_ids(session, small_tables)) == bag(
+        (*entry[:3], zlib.crc32(entry[3])) for entry in expected
+    )
