@@ -154,7 +154,7 @@ SCD2_LATE_CHANGES_SQL = f"""
 
 
 def scd2_late_changes_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the held-up delivery into the stored history. ``kept_sk`` is null on the versions that it adds."""
+    """Merge the held-up delivery into the stored history. ``kept_sk`` is null on added versions."""
     warehouse = open_warehouse(spark, data_dir, "customer_hist")
     last_key = greatest_key(warehouse.read("customer_hist"), "customer_sk")
     load = ChangeHistoryLoad(
@@ -390,7 +390,9 @@ def sales_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the dimension, and point the stored sales at the surviving versions. Unknown keys stay."""
     warehouse = open_warehouse(spark, data_dir, COMPACTION.target, "sales_fact")
     COMPACTION.run(warehouse, tonight())
-    return loaded(warehouse, RekeyFacts(target="sales_fact", versions=COMPACTION.target, column="customer_sk"))
+    return loaded(
+        warehouse, RekeyFacts(target="sales_fact", versions=COMPACTION.target, column="customer_sk")
+    )
 
 
 SALES_REKEY_SQL = f"""

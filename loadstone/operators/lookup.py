@@ -45,7 +45,9 @@ def with_version_at(
         F.struct(*facts.columns).alias("_fact"),
     )
     events = timed.unionByName(starts, allowMissingColumns=True)
-    merged = KeyedScan.sized_for(events, keys).add(events, ["_at", "_turn"], _latest=last_seen(F.col("_span")))
+    merged = KeyedScan.sized_for(events, keys).add(
+        events, ["_at", "_turn"], _latest=last_seen(F.col("_span"))
+    )
     version = F.when(F.col("_at") < F.col("_latest._end"), F.col("_latest._version"))
     return merged.where("_turn >= 0").select("_fact.*", *[version[name].alias(name) for name in columns])
 

@@ -106,9 +106,10 @@ def typed_elements(
 
     The members' paths start at the element.
     """
+    spellings = F.try_variant_get(_spelled(payload), array_path, "array<variant>")
     elements = F.arrays_zip(
         F.try_variant_get("_document", array_path, "array<variant>").alias("value"),
-        F.coalesce(F.try_variant_get(_spelled(payload), array_path, "array<variant>"), F.array()).alias("text"),
+        F.coalesce(spellings, F.array()).alias("text"),
     )
     unnested = _with_document(rows, payload).select(
         *carried, F.posexplode(elements).alias(index_column, "_element")

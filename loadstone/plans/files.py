@@ -105,8 +105,8 @@ class FileLoad(Load):
         """List the files as loaded, and reject and count those that are hidden."""
         if not draft.has(LOADED_FILES):
             draft.define(taken.select(FILE_NAME, RUN_NO, "load_ts").schema, section=LOADED_FILES)
-        hidden = draft.append(taken, LOADED_FILES, metrics={"hidden": F.count_if(IS_HIDDEN)}).metrics["hidden"]
-        if hidden:
+        noted = draft.append(taken, LOADED_FILES, metrics={"hidden": F.count_if(IS_HIDDEN)})
+        if hidden := noted.metrics["hidden"]:
             logger.warning("%s: Spark cannot read %d files with hidden names", self.model_name, hidden)
             blanks = {FILE_LINE: F.lit(None).cast("bigint"), RAW_RECORD: F.lit(None).cast("string")}
             refused = taken.where(IS_HIDDEN).withColumns({REJECT_REASON: F.lit(HIDDEN_FILE), **blanks})
@@ -121,7 +121,8 @@ class FileLoad(Load):
         # A transform may join or aggregate, so its input has to be a table of its own.
         records = freeze(records)
         good = records.where(is_good).drop(REJECT_REASON, RAW_RECORD)
-        return draft.append(self._reshaped(good, draft.schema)).count, records.where(~is_good).select(*_EVIDENCE)
+        written = draft.append(self._reshaped(good, draft.schema))
+        return written.count, records.where(~is_good).select(*_EVIDENCE)
 
     def clean_up(self, warehouse: Warehouse) -> None:
         """Purge only what this run took: a file that was skipped for its name may hold new rows."""

@@ -31,7 +31,9 @@ class Preflight:
         problems: What has been found so far, with each failure in the load's own ``wording``.
     """
 
-    def __init__(self, warehouse: Warehouse, run: RunContext, target: str, wording: Mapping[Failure, Failure]):
+    def __init__(
+        self, warehouse: Warehouse, run: RunContext, target: str, wording: Mapping[Failure, Failure]
+    ):
         self._wording = wording
         self.warehouse = warehouse
         self.run = run

@@ -44,7 +44,9 @@ class Progress:
         note = self._receipt["series"].get(batch.series, {}).get(batch.name)
         return note and Counts(*note["counts"])
 
-    def note(self, batch: Batch | None, load_ts: datetime, counts: Counts, entries: Sequence[AuditEntry]) -> None:
+    def note(
+        self, batch: Batch | None, load_ts: datetime, counts: Counts, entries: Sequence[AuditEntry]
+    ) -> None:
         """Record a load that is about to be published."""
         self._receipt["entries"] = [entry.to_note() for entry in entries]
         if batch is None:

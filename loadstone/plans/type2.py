@@ -181,7 +181,7 @@ class Type2Load(DimensionLoad):
             check.target_has(batch.columns)
 
     def for_backlog(self, warehouse: Warehouse, run: RunContext) -> Type2Load:
-        """Gather the active versions of the backlog's keys in the busy bucket; all others are written once."""
+        """Gather the backlog's active versions in the busy bucket, so that all others are written once."""
         check = Preflight(warehouse, run, self.target, self.wording)
         backlog, keys = self.prepare(check), self.dimension.keys
         with warehouse.table(self.target).draft() as draft:
@@ -237,7 +237,9 @@ class Type2Load(DimensionLoad):
         flag, keys, is_busy = self.dimension.active, self.dimension.keys, self.busy_keys is not None
         wanted = {flag: [ACTIVE]}
         if self._is_local(draft):
-            scattered = unmatched(change.batch, self.busy_keys, keys, nulls_match=True) if is_busy else change.batch
+            scattered = change.batch
+            if is_busy:
+                scattered = unmatched(scattered, self.busy_keys, keys, nulls_match=True)
             wanted |= draft.buckets_of(scattered, keys)
         placing = {"spans_slices": (draft.sliced_by or "").lower() != flag.lower(), "busy": is_busy}
         versions = draft.take(wanted)

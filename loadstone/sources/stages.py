@@ -41,7 +41,9 @@ _TIMES = f"{FILE_PATH} string, {FILE_MODIFIED} timestamp_ntz, put_no int"
 _READ_BYTES = 8 * 1024 * 1024
 
 # What writers leave beside their data or are still working on, and the names that Spark will not read.
-_BOOKKEEPING = r"(\A|/)(_SUCCESS\z|_(common_)?metadata\z|_(temporary|spark_metadata)/|\.[^/]*\.crc\z)|\._COPYING_\z"
+_BOOKKEEPING = (
+    r"(\A|/)(_SUCCESS\z|_(common_)?metadata\z|_(temporary|spark_metadata)/|\.[^/]*\.crc\z)|\._COPYING_\z"
+)
 _HIDDEN = r"(\A|/)[._]"
 
 
@@ -56,8 +58,10 @@ class StagedFiles:
     def read(
         self, source: str = "text", schema: StructType | None = None, options: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Their content, with ``file_path`` and ``split_start``, the offset of the piece that a row is from."""
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder.uri}/{path}") for path in self.paths]
+        """Their content, with ``file_path`` and ``split_start``, the offset of the row's piece."""
+        literal_paths = [
+            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{self.folder.uri}/{path}") for path in self.paths
+        ]
         reader = self.folder.spark.read.option("recursiveFileLookup", True)
         content = reader.load(literal_paths, source, schema, **(options or {}))
         root = self.folder.encoded_uri().removesuffix("/") + "/"
@@ -121,7 +125,9 @@ class Stage:
 
         def with_checksums(batches):
             for batch in batches:
-                yield batch.append_column("md5", pa.array(map(checksum, batch[FILE_PATH].to_pylist()), "string"))
+                yield batch.append_column(
+                    "md5", pa.array(map(checksum, batch[FILE_PATH].to_pylist()), "string")
+                )
 
         files = self._spread(self.listing(required=True))
         hashed = files.mapInArrow(with_checksums, StructType([*files.schema]).add("md5", "string"))
@@ -137,13 +143,17 @@ class Stage:
             for batch in batches:
                 yield batch.filter(batch["size"].is_valid())
                 for folder in batch.filter(batch["size"].is_null())[FILE_PATH].to_pylist():
-                    infos = system.get_file_info(fs.FileSelector(posixpath.join(root, folder), recursive=recursive))
+                    infos = system.get_file_info(
+                        fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
+                    )
                     entries = [
                         (info.path.removeprefix(root).lstrip("/"), info.size, (info.mtime_ns or 0) // 1000)
                         for info in infos
                         if (fnmatchcase(info.base_name, pattern) if info.is_file else not recursive)
                     ]
-                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, e, strict=True)) for e in entries], schema)
+                    yield pa.RecordBatch.from_pylist(
+                        [dict(zip(schema.names, e, strict=True)) for e in entries], schema
+                    )
 
         top = local_frame(self.folder.spark, [("", None, None)], _ENTRIES)
         below = self._spread(top.mapInArrow(lambda batches: opened(batches, False), _ENTRIES))
@@ -182,7 +192,9 @@ class InternalStage(Stage):
 
         def write_all(batches):
             for batch in batches:
-                for name, content, micros in zip(*(batch[c].to_pylist() for c in (FILE_PATH, "content", "micros"))):
+                for name, content, micros in zip(
+                    *(batch[c].to_pylist() for c in (FILE_PATH, "content", "micros"))
+                ):
                     path = f"{root}/{name}"
                     pending = f"{posixpath.dirname(path)}/{os.urandom(16).hex()}._COPYING_"
                     system.create_dir(posixpath.dirname(path))

@@ -71,7 +71,9 @@ class _Change:
 
     def replaces(self, partition: str) -> bool:
         held = partition_values(partition)
-        texts = ({name: {v if v is None else str(v) for v in part[name]} for name in part} for part in self.taken)
+        texts = (
+            {name: {v if v is None else str(v) for v in part[name]} for name in part} for part in self.taken
+        )
         return self.cleared or any(all(held[name] in part[name] for name in part) for part in texts)
 
 
@@ -108,14 +110,18 @@ class Table:
         self.draft().define(as_schema(schema), sliced_by, buckets).publish()
         return self
 
-    def adopt(self, parquet_path: str, sliced_by: str | None = None, buckets: KeyBuckets | None = None) -> Table:
+    def adopt(
+        self, parquet_path: str, sliced_by: str | None = None, buckets: KeyBuckets | None = None
+    ) -> Table:
         """Start a table on existing Parquet data, which never changes. The first load makes a copy."""
         source = Folder(self.folder.spark, parquet_path).uri
         schema = self.folder.spark.read.parquet(source).schema
         self.draft().define(schema, sliced_by, buckets, borrowed=source).publish()
         return self
 
-    def create_from(self, rows: DataFrame, sliced_by: str | None = None, buckets: KeyBuckets | None = None) -> Table:
+    def create_from(
+        self, rows: DataFrame, sliced_by: str | None = None, buckets: KeyBuckets | None = None
+    ) -> Table:
         """Start a table with a copy of these rows."""
         with self.draft().define(rows.schema, sliced_by, buckets) as draft:
             draft.append(rows)
@@ -318,19 +324,25 @@ class Draft:
             rows = conformed(rows, self._layout(section).schema).exceptAll(self.read(section))
         return self.append(rows, section)
 
-    def append_sound(self, rows: DataFrame, is_sound: Column, evidence: Sequence[str]) -> tuple[int, DataFrame]:
+    def append_sound(
+        self, rows: DataFrame, is_sound: Column, evidence: Sequence[str]
+    ) -> tuple[int, DataFrame]:
         """Append the sound rows and set the others aside, in one write that is partitioned by the verdict.
 
         Returns the number appended, and the ``evidence`` columns of the others.
         """
         layout, folder = self._layout(ROWS), self._candidate()
-        values = [F.when(is_sound, F.col(name)).alias(name) for name in among(rows.columns, layout.schema.names)]
-        judged = rows.select(*values, is_sound.alias(_SOUND), F.when(~is_sound, F.struct(*evidence)).alias(_FAULT))
+        values = [
+            F.when(is_sound, F.col(name)).alias(name) for name in among(rows.columns, layout.schema.names)
+        ]
+        judged = rows.select(
+            *values, is_sound.alias(_SOUND), F.when(~is_sound, F.struct(*evidence)).alias(_FAULT)
+        )
         count = _save(judged, layout, folder, {"sound": F.count_if(_SOUND)}, [_SOUND, _FAULT])["sound"]
         sound, faulty = (folder / f"{_SOUND}={verdict}" for verdict in ("true", "false"))
         self.include(Written(count, {}, ROWS, sound.create(), lambda: _read_back(sound, layout)))
-        faults = rows.sparkSession.read.schema(judged.select(_FAULT).schema).option("recursiveFileLookup", True)
-        return count, faults.parquet(faulty.create().uri).select(f"{_FAULT}.*")
+        faults = rows.sparkSession.read.schema(judged.select(_FAULT).schema)
+        return count, faults.parquet(faulty.create().uri, recursiveFileLookup=True).select(f"{_FAULT}.*")
 
     def include(self, written: Written) -> Written:
         """Make a candidate part of its section."""
@@ -360,7 +372,9 @@ class Draft:
         if not self.has(section):
             self.define(rows.schema, section=section)
         layout, folder = self._layout(section), self._candidate()
-        measured = _save(rows, layout, folder, {"_count": F.count("*"), **(metrics or {})}, [], spans_slices, busy)
+        measured = _save(
+            rows, layout, folder, {"_count": F.count("*"), **(metrics or {})}, [], spans_slices, busy
+        )
         return Written(measured["_count"], measured, section, folder, lambda: _read_back(folder, layout))
 
     def publish(self, *, exclusive: bool = True) -> None:
@@ -370,7 +384,9 @@ class Draft:
             "stamp": uuid.uuid4().hex,
             "notes": self.notes,
             "hints": self.next_hints,
-            "sections": json.loads(json.dumps({name: item.to_note() for name, item in self._layouts.items()})),
+            "sections": json.loads(
+                json.dumps({name: item.to_note() for name, item in self._layouts.items()})
+            ),
             "arrivals": arrivals,
         }
         with self._table.lock:
@@ -385,15 +401,19 @@ class Draft:
         self._changes.clear()
 
     def _arranged(self, section: str) -> list[tuple[str, str]]:
-        """Give each replaced partition a candidate's folder. Returns the folders that join other partitions."""
+        """Give each replaced partition a candidate's folder, and return those that join other ones."""
         if self._layout(section).borrowed and not self._changes[section].cleared:
             if not (added := self._changes[section].added):
                 return []
-            self._changes[section] = _Change(cleared=True, added=[*added, self.write(self._stored(section), section)])
+            self._changes[section] = _Change(
+                cleared=True, added=[*added, self.write(self._stored(section), section)]
+            )
         layout, change = self._layout(section), self._changes[section]
         is_declared = section in self._record["sections"] and not layout.borrowed
         if not is_declared:
-            layout = replace(layout, location=(self._table.folder / f"data-{section}").create().uri, borrowed=False)
+            layout = replace(
+                layout, location=(self._table.folder / f"data-{section}").create().uri, borrowed=False
+            )
 
         homes, arrivals = {}, []
         for written in (written for written in change.added if written.count):
@@ -406,9 +426,15 @@ class Draft:
         if is_declared and (change.cleared or change.taken):
             held = self._table.in_catalog(section).partitions() if layout.partitioned_by else [WHOLE_TABLE]
             emptied = self._candidate()
-            homes |= {path: (emptied / path).create() for path in held if change.replaces(path) and path not in homes}
+            homes |= {
+                path: (emptied / path).create()
+                for path in held
+                if change.replaces(path) and path not in homes
+            }
         moved = {**layout.moved, **{path: folder.uri for path, folder in homes.items()}}
-        self._layouts[section] = replace(layout, location=moved.pop(WHOLE_TABLE, layout.location), moved=moved)
+        self._layouts[section] = replace(
+            layout, location=moved.pop(WHOLE_TABLE, layout.location), moved=moved
+        )
         return arrivals
 
     def _stored(self, section: str, condition: Column | None = None) -> DataFrame:

@@ -96,7 +96,9 @@ class LatestChangeUpsert(QueryLoad):
     def write(self, batch: DataFrame, work: Work) -> Counts:
         draft, keys = work.draft, self.keys
         draft.append(batch.where(~none_null(keys)), REJECTS)
-        changes = freeze(latest_per_key(typed_like(batch, draft.schema).where(none_null(keys)), keys, self.order))
+        changes = freeze(
+            latest_per_key(typed_like(batch, draft.schema).where(none_null(keys)), keys, self.order)
+        )
         if not draft.has(APPLIED_CHANGES):
             buckets = draft.buckets if draft.buckets and draft.buckets.follow_from(keys) else None
             draft.define(changes.select(*keys, *self.order).schema, buckets=buckets, section=APPLIED_CHANGES)

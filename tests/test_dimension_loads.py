@@ -245,7 +245,9 @@ def test_only_tracked_changes_make_versions(warehouse, table, tracking, columns)
 def test_a_repair_mends_each_fault_once_and_leaves_gaps(warehouse, run):
     spans = [("Y", 1, None), ("N", 2, 9), ("N", 4, 3), ("Y", 5, 6), ("N", 8, 7)]
     rows = [(sk, None, "a", "", flag, day(start), day(end)) for sk, (flag, start, end) in enumerate(spans)]
-    table = stored(warehouse, [*rows, (5, 1, "a", "", "N", day(1), None), (6, 2, "a", "", "N", day(1), day(2))])
+    table = stored(
+        warehouse, [*rows, (5, 1, "a", "", "N", day(1), None), (6, 2, "a", "", "N", day(1), day(2))]
+    )
     repair = RepairHistory(target="t", dimension=DIMENSION)
     assert [repair.run(warehouse, run) for _ in range(2)] == [Counts(updated=6), Counts()]
     ends = [(sk, "N" if end else "Y", day(end)) for sk, end in enumerate([2, 4, 5, 6, 8, None, 2])]

@@ -204,7 +204,9 @@ def test_the_manifest_lists_empty_files_and_whole_seconds(awkward_spark):
 
 
 def test_an_internal_stage_takes_any_name_and_keeps_it_inside(spark, warehouse, run):
-    names = ["_b.csv", ".c", "_SUCCESS", "x_2024-11-07T01:02:03.csv", "../escape", "/a//b/", "é %7E~+*._COPYING_"]
+    names = [
+        "_b.csv", ".c", "_SUCCESS", "x_2024-11-07T01:02:03.csv", "../escape", "/a//b/", "é %7E~+*._COPYING_"
+    ]
     stage = put(InternalStage(spark), *((name, str(n), day(1)) for n, name in enumerate(names)))
     inside = [path for path in Path(stage.folder.uri.removeprefix("file:")).rglob("*") if path.is_file()]
     assert len(inside) == len(names)
@@ -228,8 +230,12 @@ def test_files_that_spark_would_skip_are_listed_and_rejected_once(spark, tmp_pat
 
 
 def test_customers_are_reshaped_and_their_rejects_foretold(spark, warehouse):
-    stage = put(InternalStage(spark), ("a", "header\n1,Ada,15,1.50,\n2,,,-0.07,\nx,,,,\n3", day(1)), ("b", "", day(1)))
-    assert bag(file_jobs.load_regional_balances(warehouse, stage)) == bag([("ASIA", 1, 150), ("UNKNOWN", 2, -7)])
+    stage = put(
+        InternalStage(spark), ("a", "header\n1,Ada,15,1.50,\n2,,,-0.07,\nx,,,,\n3", day(1)), ("b", "", day(1))
+    )
+    assert bag(file_jobs.load_regional_balances(warehouse, stage)) == bag(
+        [("ASIA", 1, 150), ("UNKNOWN", 2, -7)]
+    )
     assert bag(file_jobs.preview_customer_rejects(stage)) == bag([("a", 2, 1, 1, 4), ("b", 0, 0, 0, None)])
 
 

@@ -66,7 +66,9 @@ def test_the_run_summary_counts_invocations_and_only_successful_rows(spark):
         ("m", 2, "i3", "SUCCESS", PASSED, 5),
         ("n", 1, "i1", "SUCCESS", PASSED, None),
     )
-    assert bag(audit_reports.run_summary(log)) == bag([("m", 3, 1, 15, 2, 0, "A"), ("n", 1, 0, 0, 1, 0, None)])
+    assert bag(audit_reports.run_summary(log)) == bag(
+        [("m", 3, 1, 15, 2, 0, "A"), ("n", 1, 0, 0, 1, 0, None)]
+    )
 
 
 def test_pending_runs_go_by_what_happened_last(spark):
@@ -114,4 +116,6 @@ def test_a_worked_off_backlog_reports_each_delivery(spark, warehouse, run):
     schema = f"customer_sk bigint, {CUSTOMER_SCHEMA}, {VALIDITY_SCHEMA}, hash_key string"
     warehouse.table("customer_dim2").create(schema)
     fed = warehouse.with_rows("customer_feed", local_frame(spark, feed, FEED_SCHEMA))
-    assert bag(work_off_deliveries(fed, run)) == bag([(day(1), 2, 0, 2), (day(2), 2, 1, 3), (day(3), 0, 0, 3)])
+    assert bag(work_off_deliveries(fed, run)) == bag(
+        [(day(1), 2, 0, 2), (day(2), 2, 1, 3), (day(3), 0, 0, 3)]
+    )

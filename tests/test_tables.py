@@ -81,7 +81,9 @@ def test_a_slice_value_that_would_turn_into_null_is_refused(spark, warehouse, va
 @pytest.mark.parametrize("layout", [(), ("shop",), ("shop", KeyBuckets(["id"], 4))], ids=str)
 def test_plain_sql_sees_exactly_the_current_rows_even_in_a_new_catalog(spark, warehouse, run, layout):
     warehouse.table("t").create(SHOPS, *layout)
-    for batch in ([(1, "a", "1st"), (2, None, "1st")], [(1, "b", "2nd")], [(2, None, "3rd"), (3, "c", "3rd")]):
+    for batch in (
+        [(1, "a", "1st"), (2, None, "1st")], [(1, "b", "2nd")], [(2, None, "3rd"), (3, "c", "3rd")]
+    ):
         UPSERT.run(offer(warehouse, batch, SHOPS), run)
     expected = bag([(1, "b", "2nd"), (2, None, "3rd"), (3, "c", "3rd")])
     # Another database name stands for a later process whose catalog has never seen the tables.
@@ -93,7 +95,9 @@ def test_plain_sql_sees_exactly_the_current_rows_even_in_a_new_catalog(spark, wa
 
 
 @pytest.mark.parametrize("partitioning", ["", "PARTITIONED BY (shop)"])
-def test_a_table_that_someone_else_declared_is_loaded_by_its_name(spark, warehouse, run, tmp_path, partitioning):
+def test_a_table_that_someone_else_declared_is_loaded_by_its_name(
+    spark, warehouse, run, tmp_path, partitioning
+):
     database = f"{warehouse.database}_sales"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/sales'")
     spark.sql(f"CREATE TABLE {database}.t (id int, note string, shop string) USING parquet {partitioning}")
@@ -106,11 +110,15 @@ def test_a_table_that_someone_else_declared_is_loaded_by_its_name(spark, warehou
 
 
 @pytest.mark.parametrize("step", ["set_location", "add_partitions", "set_property"])
-def test_a_publication_that_is_cut_short_is_finished_on_the_next_access(spark, warehouse, run, monkeypatch, step):
+def test_a_publication_that_is_cut_short_is_finished_on_the_next_access(
+    spark, warehouse, run, monkeypatch, step
+):
     def stop(*_arguments):
         raise Stop
 
-    table = warehouse.table("t").create_from(local_frame(spark, [(1, "a", "old"), (2, "b", "old")], SHOPS), "shop")
+    table = warehouse.table("t").create_from(
+        local_frame(spark, [(1, "a", "old"), (2, "b", "old")], SHOPS), "shop"
+    )
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(CatalogTable, step, stop)
         UPSERT.run(offer(warehouse, [(1, "b", "new")], SHOPS), run)
