@@ -103,12 +103,10 @@ class KeyedScan:
 
     Attributes:
         keys: The key columns.
-        largest_key: The number of rows of the commonest key.
         split: Whether keys are cut into blocks.
     """
 
     keys: Sequence[str]
-    largest_key: int
     split: bool
 
     @classmethod
@@ -120,7 +118,7 @@ class KeyedScan:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         largest, overall = (n or 0 for n in sizes.agg(F.max("_rows"), F.sum("_rows")).first())
         floor = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        return cls(keys, largest, largest > max(floor, overall / shuffle_partitions(rows)))
+        return cls(keys, largest > max(floor, overall / shuffle_partitions(rows)))
 
     def add(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         """Add the running columns, all from one sort. ``order`` must tell a key's rows apart."""

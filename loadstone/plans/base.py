@@ -18,9 +18,9 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import DataType, DecimalType, NullType, StringType, StructType
 
 from loadstone.audit import AuditEntry, Counts
 from loadstone.context import RunContext
@@ -238,7 +238,7 @@ def cast_exactly(batch: DataFrame, schema: StructType) -> DataFrame:
     for name in among(batch.columns, wanted):
         given, stored = batch.schema[name].dataType, wanted[name.lower()]
         if given != stored and not isinstance(given, (*NESTED_TYPES, NullType)):
-            changed = batch.where(~F.col(name).try_cast(stored).try_cast(given).eqNullSafe(F.col(name)))
+            changed = batch.where(~_survives_cast(F.col(name), given, stored))
             detail = f"values of {name} that {stored.simpleString()} cannot hold"
             controls.append(Control(Failure.LOSSY_CAST, detail, changed))
     if controls:
@@ -246,6 +246,16 @@ def cast_exactly(batch: DataFrame, schema: StructType) -> DataFrame:
     return typed_like(batch, schema)
 
 
+def _survives_cast(value: Column, given: DataType, stored: DataType) -> Column:
+    """Text need only keep its meaning, not its spelling: '1.5' may become 1.50."""
+    cast = value.try_cast(stored)
+    if not isinstance(given, StringType):
+        return cast.try_cast(given).eqNullSafe(value)
+    if isinstance(stored, DecimalType):
+        cast = F.when(cast.cast("double") == value.try_cast("double"), cast)
+    return value.isNull() | cast.isNotNull()
+
+
 def write_reconciled(
     draft: Draft, batch: DataFrame, *, spans_slices: bool = True
 ) -> tuple[Written, Control]:

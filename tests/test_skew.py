@@ -68,7 +68,7 @@ def test_running_columns_equal_brute_force(spark, split):
         so_far = (seen[-1], max(seen), sum(seen)) if seen else (None,) * 3
         neighbours = numbers[place], numbers[place + 2], numbers[-2]
         expected.append((*row, *neighbours, *so_far, sum(values) if values else None))
-    assert bag(KeyedScan(["id"], 0, split).add(frame, ["n"], **columns)) == bag(expected)
+    assert bag(KeyedScan(["id"], split).add(frame, ["n"], **columns)) == bag(expected)
 
 
 def test_point_in_time_lookup_equals_brute_force_on_tangled_history(any_spark):

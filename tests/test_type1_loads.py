@@ -117,6 +117,15 @@ def test_a_key_that_the_target_s_type_would_change_is_refused(warehouse, sliced,
     assert load.run(offer(warehouse, [(1.0,), (None,)], "id double"), run) == Counts(inserted=2, deleted=1)
 
 
+def test_text_may_change_its_spelling_but_not_its_value(warehouse, run):
+    table = warehouse.table("t").create("id int, price decimal(9,2)")
+    load, schema = Upsert(target="t", sources=["batch"], keys=["id"]), "id string, price string"
+    with refused(warehouse, "t", Failure.LOSSY_CAST, Failure.LOSSY_CAST):
+        load.run(offer(warehouse, [("1.9", "0.125")], schema), run)
+    load.run(offer(warehouse, [("007", "1.5"), (None, None)], schema), run)
+    assert bag(table.read()) == bag([(7, Decimal("1.50")), (None, None)])
+
+
 def test_a_sql_model_gets_hashes_and_keys_after_the_target_s_greatest(spark, warehouse, run):
     schema = "sk bigint, digest string, id int, note string"
     table = warehouse.table("t").create_from(local_frame(spark, [(40, "", 1, "old")], schema))
