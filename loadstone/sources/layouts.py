@@ -80,14 +80,15 @@ class Layout:
         return T.StructType([*self.schema, *extra])
 
     def checked_slices(self) -> dict[str, Column]:
-        """The text columns among the slices, failing on values that Spark would file as null."""
-        return {
-            name: F.when(
-                F.col(name).isin("", NULL_PARTITION), F.raise_error(f"a partition cannot hold this {name}")
-            ).otherwise(F.col(name))
-            for name in self.slices
-            if isinstance(self.schema[name].dataType, T.StringType)
-        }
+        """The text columns among the slices, failing on values that no folder name can stand for."""
+
+        def checked(name: str) -> Column:
+            is_unfit = F.col(name).isin("", NULL_PARTITION) | F.col(name).contains("\0")
+            refusal = F.raise_error(f"a partition cannot hold this {name}")
+            return F.when(is_unfit, refusal).otherwise(F.col(name))
+
+        texts = (name for name in self.slices if isinstance(self.schema[name].dataType, T.StringType))
+        return {name: checked(name) for name in texts}
 
     def to_note(self) -> dict:
         """The layout as JSON values."""

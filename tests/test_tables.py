@@ -60,7 +60,7 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_slices_keep_awkward_values_exactly(spark, warehouse):
-    values = [None, " ", "Y", "007", "a/b=c", "50%", "x+y", "it's ${env:HOME}\\"]
+    values = [None, " ", "Y", "007", "a/b=c", "50%", "x+y", "é😀\t", "{*}", "it's ${env:HOME}\\"]
     rows = list(enumerate(values))
     table = warehouse.table("t").create_from(local_frame(spark, rows, "id int, Flag string"), "flag")
     assert bag(table.read()) == bag(rows)
@@ -72,8 +72,8 @@ def test_slices_keep_awkward_values_exactly(spark, warehouse):
     assert bag(table.read()) == bag(rows[::2])
 
 
-@pytest.mark.parametrize("value", ["", "__HIVE_DEFAULT_PARTITION__"])
-def test_a_slice_value_that_would_turn_into_null_is_refused(spark, warehouse, value):
+@pytest.mark.parametrize("value", ["", "__HIVE_DEFAULT_PARTITION__", "é😀\0"], ids=ascii)
+def test_a_slice_value_that_no_folder_name_can_hold_is_refused(spark, warehouse, value):
     with pytest.raises(Exception, match="cannot hold this flag"):
         warehouse.table("t").create_from(local_frame(spark, [(1, value)], "id int, flag string"), "flag")
 
