@@ -7,32 +7,36 @@ The pieces are the matches of the usual pattern of byte-level vocabularies:
 Each code point gets a class, and each class is a transition function of a small automaton. Composing
 functions is associative, so a doubling scan gives the state at every position in a few array passes.
 Whether a piece starts somewhere then follows from the state before it, its class and the next class.
-Letters and numbers are those of the interpreter's Unicode database.
+Letters and numbers are those of Arrow's Unicode tables; the interpreter's own lag behind tiktoken's.
 """
 
 from __future__ import annotations
 
 import sys
-import unicodedata
 from enum import IntEnum
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from loadstone.llm.batches import binary_array
 
 Kind = IntEnum("Kind", "OTHER QUOTE NUMBER SPACE WHITE LETTER STMD RV E L END", start=0)
 State = IntEnum("State", "FRESH LETTERS NUMBERS OTHERS SPACE WHITE QUOTE QUOTE_RV QUOTE_L", start=0)
 
-# The characters that the pattern tells apart beyond their Unicode category.
+# The characters that the pattern names, and the four separators that only Arrow takes for white space.
 _SPECIAL = {
     Kind.QUOTE: "'",
     Kind.SPACE: " ",
-    Kind.WHITE: "\t\n\v\f\r\x85",
+    Kind.OTHER: "\x1c\x1d\x1e\x1f",
     Kind.STMD: "stmd",
     Kind.RV: "rv",
     Kind.E: "e",
     Kind.L: "l",
 }
 _BLANK = (Kind.SPACE, Kind.WHITE)
+_SURROGATES = slice(0xD800, 0xE000)
 
 # The steps through a contraction. FRESH means that it is complete.
 _CONTRACTIONS = {
@@ -51,7 +55,7 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if not len(data):
         return np.zeros(1, np.int64)
     functions, composed, opens = _tables()
-    places = np.flatnonzero(data & 0xC0 != 0x80)
+    places = _character_starts(data)
     kinds = _kinds().take(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), np.uint32))
     firsts = places.searchsorted(offsets[offsets < len(data)])
 
@@ -69,6 +73,11 @@ def piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.append(places[opens.take(cases)], len(data))
 
 
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    """The places of all bytes of UTF-8 but the continuation bytes."""
+    return np.flatnonzero(data & 0xC0 != 0x80)
+
+
 def _after(state: State, kind: Kind) -> State:
     """The automaton's transition."""
     if (state, kind) in _CONTRACTIONS:
@@ -110,11 +119,13 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @cache
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
-    initials = "".join(unicodedata.category(chr(point))[0] for point in range(sys.maxunicode + 1))
-    categories = np.frombuffer(initials.encode(), np.uint8)
-    kinds = np.full(len(categories), Kind.OTHER, np.uint8)
-    for initial, kind in {"L": Kind.LETTER, "N": Kind.NUMBER, "Z": Kind.WHITE}.items():
-        kinds[categories == ord(initial)] = kind
+    points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), _SURROGATES)
+    data = np.frombuffer(str(points, "utf-32-le").encode(), np.uint8)
+    alphabet = binary_array(data, np.append(_character_starts(data), len(data))).cast(pa.string())
+    tests = {Kind.LETTER: pc.utf8_is_alpha, Kind.NUMBER: pc.utf8_is_numeric, Kind.WHITE: pc.utf8_is_space}
+    kinds = np.full(sys.maxunicode + 1, Kind.OTHER, np.uint8)
+    for kind, test in tests.items():
+        kinds[points[test(alphabet).to_numpy(zero_copy_only=False)]] = kind
     for kind, characters in _SPECIAL.items():
         kinds[[ord(character) for character in characters]] = kind
     return kinds

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -23,9 +23,7 @@ from tests.helpers import bag
 from tests.llm.corpus import documents, stored, untouched, with_clashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHARACTERS = st.sampled_from("'''stredvmllS  \n\t\x1c\x85  　9²!é語😀") | st.characters(
-    exclude_categories=["Cs", "Cn"]
-)
+CHARACTERS = st.sampled_from("'''stredvmllS  \n\t\x1c\x85  　9²!é語😀") | st.characters(codec="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +55,18 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(codec, library, texts):
     assert codec.decode(ids)[0].tobytes() == "".join(texts).encode()
 
 
+@pytest.mark.parametrize(
+    ("lead", "follower"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s"), ("!", r"[^\s\p{L}\p{N}]")]
+)
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(codec, lead, follower):
+    alphabet = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    # tiktoken drops what its pattern does not match, so a round trip lists the members of one class.
+    sieve = tiktoken.Encoding("sieve", pat_str=follower, mergeable_ranks=codec.ranks, special_tokens={})
+    data, offsets = byte_view(pa.array([lead + character for character in alphabet]))
+    unsplit = np.diff(piece_bounds(data, offsets).searchsorted(offsets)) == 1
+    assert set(compress(alphabet, unsplit)) == set(sieve.decode(sieve.encode_ordinary("".join(alphabet))))
+
+
 def test_a_full_cache_forgets_without_changing_results():
     asked = []
     cache = PieceCache(lambda pieces: asked.extend(pieces) or [piece * 4 for piece in pieces], capacity=4)
