@@ -94,15 +94,14 @@ def cycling_weights(sources: Sequence[Source]) -> dict[Source, int]:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, next to its source's size and target."""
-    serial = F.monotonically_increasing_id().alias("serial")
-    sized = materialize(
-        read_table(spark, data_dir).select(serial, "doc_id", "source", word_count().alias("size"))
-    )
+    facts = ["doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("content")]
+    sized = materialize(read_table(spark, data_dir).select(*facts))
     mix = mix_sources(sized, cycling_weights, F.col("size"))
-    taken = mix.rows.groupBy("serial").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
-    rows = lookup(sized, F.broadcast(mix.sources), ["source"]).join(taken, "serial", "left")
-    return rows.fillna(0, ["taken", "copies"]).select(
-        "doc_id", "size", "source_size", "target", "taken", "copies", "source"
+    # Repeated rows fare alike, so each of them is taken once for every epoch that they are in.
+    copies = mix.rows.groupBy(*sized.columns).agg(F.count_distinct("epoch").alias("copies"))
+    rows = lookup(lookup(sized, F.broadcast(mix.sources), ["source"]), copies, sized.columns, "left")
+    return rows.fillna(0, ["copies"]).selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
     )
 
 

@@ -26,6 +26,9 @@ from loadstone.sources.scratch import local_frame
 # Weights are configuration, so one row per source is collected and broadcast. More than this is refused.
 MAX_SOURCES = 100_000
 
+# numpy draws hypergeometric samples from fewer than 10**9 items, so larger mixes get larger blocks.
+MAX_BLOCKS = 900_000_000
+
 Source = str | None
 Weights = Mapping[Source, float]
 
@@ -66,16 +69,17 @@ def mix_sources(
     Each source ends within half a document of its target, and the same seed gives the same mix.
 
     Null is a source like any other. A source without a weight or without any size gives nothing.
-    Null and negative sizes count as 0. Rows of one source that share an id, or have none, are taken
-    or left together, as one document. Texts are never cut, and no rows give no rows.
+    Null and negative sizes count as 0. Rows of one source that share an id are taken or left together,
+    as one document. Rows without an id go by all their columns instead, so only repeated ones do.
+    Texts are never cut, and no rows give no rows.
     """
     if min(max_epochs, shard_size, blocks_per_shard) < 1 or share < 0:
         raise ValueError("max_epochs, shard_size and blocks_per_shard must be positive, share not negative")
     spark = docs.sparkSession
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-    identity = [
-        F.col("source").cast("string").alias("source"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-    ]
+    content = F.when(F.isnull("doc_id"), F.to_json(packed(docs.columns)))
+    draw = F.xxhash64(F.lit(seed), "doc_id", content)
+    identity = [F.col("source").cast("string").alias("source"), draw.alias("draw")]
     units = materialize(
         docs.select(*identity, size.alias("size")).groupBy("source", "draw").agg(F.sum("size").alias("size"))
     )
@@ -84,7 +88,7 @@ def mix_sources(
     targets = capped_targets(sizes, weights, Fraction(share) * sum(sizes.values()), max_epochs)
     shards = max(1, math.ceil(sum(targets.values()) / shard_size))
 
-    offers = _offers(spark, sizes, targets, max(1, shard_size // blocks_per_shard), seed)
+    offers = _offers(spark, sizes, targets, block_size_for(targets, shard_size // blocks_per_shard), seed)
     plan = materialize(_with_quotas(offers, units))
     quotas = [row["quota"] for row in sorted(plan.select("index", "quota").collect())]
     dealt = materialize(_deal_blocks(spark, np.array(quotas, np.int64), shards, seed))
@@ -118,6 +122,11 @@ def capped_targets(
     return targets
 
 
+def block_size_for(targets: Mapping[Source, Fraction], wanted: int) -> int:
+    """The wanted size of a block, or the least with which the targets fill at most ``MAX_BLOCKS``."""
+    return max(1, wanted, math.ceil(sum(targets.values()) / MAX_BLOCKS))
+
+
 def shard_share(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """For each source, the first of its blocks that a shard gets and how many. Shares are disjoint."""
     total, first, low, high = int(quotas.sum()), np.zeros_like(quotas), 0, shards

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from loadstone.llm.jobs import source_mix
-from loadstone.llm.mixing import capped_targets, mix_sources, shard_share
+from loadstone.llm.mixing import block_size_for, capped_targets, mix_sources, shard_share
 from tests.helpers import bag
 from tests.llm.corpus import documents, prose, stored, untouched, with_clashes, words_of
 
@@ -36,6 +36,14 @@ def test_a_share_has_the_hypergeometric_mean_and_variance():
     assert np.var(drawn) == pytest.approx(250 * 0.3 * 0.7 * 750 / 999, rel=0.1)
 
 
+def test_a_mix_of_any_size_can_be_split():
+    targets = {"a": Fraction(10**14), "b": Fraction(3 * 10**14)}
+    block_size, shards = block_size_for(targets, 31_250), 2 * 10**8
+    quotas = np.array([target // block_size + 1 for target in targets.values()])
+    assert shard_share(quotas, shards, shards - 1, seed=0)[1].sum() in (4, 5)
+    assert block_size_for({"a": Fraction(10**9)}, 31_250) == 31_250
+
+
 def test_a_mix_meets_its_targets_and_does_not_depend_on_partitioning(any_spark):
     chance = random.Random(2)
     sources = ["big"] * 12 + ["mid"] * 4 + [None] * 3 + ["rare", "unwanted"]
@@ -59,6 +67,22 @@ def test_a_mix_meets_its_targets_and_does_not_depend_on_partitioning(any_spark):
     assert bag(again.rows) == bag(mixed)
 
 
+def test_rows_without_ids_spread_over_the_shards_and_meet_their_target(spark):
+    chance = random.Random(3)
+    docs = documents(spark, [(None, prose(chance, 10)) for _ in range(2000)])
+    mixed = mix_sources(docs, {"web": 1}, share=0.5, shard_size=1000).rows.collect()
+    per_shard = Counter(row.shard for row in mixed)
+    assert len(mixed) == 1000 and len(per_shard) == 10 and max(per_shard.values()) < 200
+
+
+def test_the_report_counts_each_of_several_equal_rows_on_its_own(spark, tmp_path):
+    twice = [(1, "a b", None, None), (None, "c d", None, None), (None, "e f", None, None)]
+    rows = [*twice, *twice, *((n, "g h", None, "a") for n in range(2, 14))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = source_mix(spark, str(tmp_path)).select("source", "target", "copies", "taken")
+    assert bag(report) == {(None, 24, 2, 4): 6, ("a", 12, 1, 2): 6, ("a", 12, 0, 0): 6}
+
+
 def test_odd_rows_pass_through_a_single_epoch_unchanged(spark):
     rows = [
         (None, "a b", None, None), (1, None, None, None), (2, "", None, None), (3, "w " * 300_000, None, None)
