@@ -11,17 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.columns import none_null, without
 from loadstone.functions.times import epoch_micros
-from loadstone.operators.running import KeyedScan, following, greatest_before, last_seen
+from loadstone.operators.running import (
+    KeyedScan,
+    following,
+    greatest_before,
+    last_seen,
+    sum_before,
+    sum_of_key,
+)
 from loadstone.operators.type2 import Dimension
 from loadstone.sources.scratch import freeze
 
-_TIME_BITS = 62
-_END_OF_TIME = 2**_TIME_BITS
+_END_OF_TIME = 2**62
 
 
 def with_version_at(
@@ -80,44 +86,43 @@ def _spans(
 
 
 def _untangled(intervals: DataFrame, scan: KeyedScan) -> DataFrame:
-    """Overlapping versions, cut wherever one starts or ends, with the winner of each piece."""
-    edges = F.array(
-        F.struct("_start", "_version"),
-        F.struct(F.col("_end").alias("_start"), F.lit(None).alias("_version")),
-    )
-    cuts = (
-        intervals.select(*scan.keys, F.inline(edges))
-        .unionByName(_still_valid_at_ends(intervals, scan.keys))
-        .groupBy(*scan.keys, "_start")
-        .agg(F.max("_version").alias("_version"))
-    )
-    pieces = scan.add(cuts, ["_start"], _end=following(F.col("_start")))
-    return pieces.where(F.col("_version").isNotNull())
-
+    """Overlapping versions, cut wherever one starts or ends, with the winner of each piece.
 
-def _still_valid_at_ends(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Candidates for the version that takes over where one of some overlapping versions ends.
-
-    Time is cut into cells of 1, 2, 4, ... microseconds. An interval is tiled by at most two cells
-    of each size, each cell keeps only its best version, and a moment lies in one cell of each
-    size. An equi-join on the cell thus finds the winner without pairing versions with each other.
+    A key's pieces are numbered and grouped into cells of 1, 2, 4, ... pieces. An interval is tiled by
+    at most two cells of each size, each cell keeps only its best version, and a piece lies in one cell
+    of each size. An equi-join on the cell thus finds the winner without pairing versions with each
+    other, and the rows per version grow only with the logarithm of a key's versions.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS))).alias("_level")
-    first = F.expr("shiftright(_start - 1, _level) + 1")
-    last = F.expr("shiftright(_end, _level) - 1")
-    unpaired = F.array(F.when(first % 2 != 0, first), F.when(last % 2 == 0, last))
-    best = F.max("_version").alias("_version")
-
+    keys, best = scan.keys, F.max("_version").alias("_version")
     distinct = intervals.groupBy(*keys, "_start", "_end").agg(best)
-    cells = (
-        distinct.select("*", level)
-        .where(first <= last)
-        .select(*keys, "_level", "_version", F.explode(unpaired).alias("_cell"))
-        .where(F.col("_cell").isNotNull())
-        .groupBy(*keys, "_level", "_cell")
-        .agg(best)
+    numbered = scan.add(
+        distinct.withColumn("_at", F.explode(F.array("_start", "_end"))),
+        ["_at", "_start", "_end"],
+        _piece=sum_before(F.lit(1)),
+        _pieces=sum_of_key(F.lit(1)),
+        _until=following(F.col("_at")),
+    )
+    edges = freeze(numbered.fillna(0, ["_piece"]))
+    covered = edges.groupBy(*keys, "_start", "_end").agg(
+        best, F.min("_piece").alias("_first"), F.max("_piece").alias("_stop")
     )
-    ends = distinct.where(F.col("_end") < _END_OF_TIME).select(*keys, "_end").distinct()
-    probes = ends.select("*", level).withColumn("_cell", F.expr("shiftright(_end, _level)"))
-    hits = probes.join(cells, [*keys, "_level", "_cell"])
-    return hits.select(*keys, F.col("_end").alias("_start"), "_version")
+    cells = _tiled(covered).groupBy(*keys, "_level", "_cell").agg(best)
+    probes = edges.where("_at < _until").select(*keys, "_at", "_until", "_piece", _levels("_pieces - 1"))
+    probes = probes.withColumn("_cell", F.expr("shiftright(_piece, _level)"))
+    # Spark's size estimates overlook what an explode adds, so it would broadcast sides far too large.
+    hits = probes.join(cells.hint("merge"), [*keys, "_level", "_cell"])
+    return hits.groupBy(*keys, F.col("_at").alias("_start"), F.col("_until").alias("_end")).agg(best)
+
+
+def _tiled(covered: DataFrame) -> DataFrame:
+    """A row for each of the largest cells, by ``_level`` and ``_cell``, from ``_first`` up to ``_stop``."""
+    first = F.expr("shiftright(_first - 1, _level) + 1")
+    last = F.expr("shiftright(_stop, _level) - 1")
+    unpaired = F.array_compact(F.array(F.when(first % 2 != 0, first), F.when(last % 2 == 0, last)))
+    fitting = covered.select("*", _levels("_stop - _first")).where(first <= last)
+    return fitting.withColumn("_cell", F.explode(unpaired))
+
+
+def _levels(pieces: str) -> Column:
+    """A row for every ``_level`` whose cells hold at most that many pieces."""
+    return F.expr(f"explode(sequence(0, length(bin({pieces})) - 1))").alias("_level")
