@@ -49,6 +49,53 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
 FROM docs LEFT JOIN covered USING (doc_id)
 """
 
+# DuckDB SQL for ``near_duplicate_groups``, where ids are unique. It compares all texts that share a shingle.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM docs),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR place + 5 <= n),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other_id FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS root FROM docs
+    UNION SELECT other_id, root FROM reached JOIN links USING (doc_id) WHERE root < other_id)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+    min(root) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+# DuckDB SQL for ``deduplicated_substrings``, where ids are unique. It looks up the window at every byte.
+DEDUPLICATED_SUBSTRINGS_SQL = """
+WITH docs AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS data, octet_length(data) AS n_bytes FROM documents),
+windows AS (
+    SELECT doc_id, place, data[place:place + 49] AS ahead
+    FROM (SELECT doc_id, data, unnest(generate_series(1, n_bytes)) AS place FROM docs)),
+judged AS (
+    SELECT doc_id, place, hex(ahead[1:1]) AS byte,
+        octet_length(ahead) = 50 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS copied
+    FROM windows),
+covered AS (
+    SELECT *, bool_or(copied) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM judged),
+totals AS (
+    SELECT doc_id, count(*) FILTER (gone) AS n_removed, count(*) FILTER (gone AND NOT continued) AS n_spans,
+        string_agg(byte, '' ORDER BY place) FILTER (NOT gone) AS kept
+    FROM (SELECT *, lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS continued FROM covered)
+    GROUP BY doc_id)
+SELECT doc_id, n_bytes, coalesce(n_removed, 0) AS n_removed, coalesce(n_spans, 0) AS n_spans,
+    sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+FROM docs LEFT JOIN totals USING (doc_id)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the corpus."""
