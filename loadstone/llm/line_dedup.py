@@ -139,11 +139,11 @@ def _without_runs(lines: Column, spans: Column) -> Column:
     """The struct of ``text`` and ``removed_runs``, from spans that count only the lines with a word."""
 
     def in_all_lines(numbers: Column) -> Column:
-        return F.transform(
-            spans, lambda s: F.struct(
-                numbers[s["start"]].alias("start"), (numbers[s["end"] - 1] + 1).alias("end")
-            )
-        )
+        def renumbered(span: Column) -> Column:
+            first, last = numbers[span["start"]], numbers[span["end"] - 1]
+            return F.struct(first.alias("start"), (last + 1).alias("end"))
+
+        return F.transform(spans, renumbered)
 
     def rebuilt(runs: Column) -> Column:
         gaps = outside_spans(

@@ -109,14 +109,12 @@ class ProjectionIndex:
         active = np.arange(len(queries))
         while len(active):
             reach = _WINDOW * radius[active, None]
-            lower, higher = self._places(centres[active] - reach, "left"), self._places(
-                centres[active] + reach, "right"
-            )
+            lower = self._places(centres[active] - reach, "left")
+            higher = self._places(centres[active] + reach, "right")
             for query, new_low, new_high in zip(active, lower, higher, strict=True):
                 collisions[query] += self._count(new_low, low[query]) + self._count(high[query], new_high)
-                due = (collisions[query] >= self.threshold) & np.isnan(found[query]) & (
-                    self.ids != query_ids[query]
-                )
+                unverified = np.isnan(found[query]) & (self.ids != query_ids[query])
+                due = unverified & (collisions[query] >= self.threshold)
                 found[query, due] = np.sqrt(np.square(self.vectors[due] - queries[query]).sum(axis=1))
             low[active], high[active] = lower, higher
             kth = np.partition(found[active], k - 1)[:, k - 1]
