@@ -11,6 +11,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from loadstone.llm.batches import binary_array
 from loadstone.llm.pieces import ID_TYPE, PieceCache
 
+# The bytes that cannot begin white space. Beyond ASCII, all of that has one of four lead bytes.
+_IS_SOLID = (np.arange(256) > 32) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_BARE_STARTS = frozenset(bytes([value]) for value in np.flatnonzero(_IS_SOLID))
+_SPACED_STARTS = frozenset(b" " + start for start in _BARE_STARTS)
+
 
 class LibraryTokenizer:
     """Gives the ids of whole texts without special tokens, whose spellings count as ordinary text.
@@ -34,18 +39,21 @@ class LibraryTokenizer:
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, and each text's offset among them."""
         cuts = np.zeros(len(data) + 1, bool)
+        cuts[offsets] = True
         if self.sliceable and len(data):
+            # Just before a word of the same text, a space belongs to it and a line feed stands alone.
+            before_word = _IS_SOLID[data[1:]] & ~cuts[1:-1]
+            line_feed = (data[:-1] == 10) & before_word
+            cuts[:-2] |= (data[:-1] == 32) & before_word | line_feed
             letter = (data | 32) - np.uint8(97) < 26
-            cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
-            # A space belongs to the word after it. Only these lead bytes can begin more white space.
-            solid = (data > 32) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
-            cuts[:-2] |= (data[:-1] == 32) & solid[1:]
-        cuts[offsets] = True
+            cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128) | line_feed
         return self.cache.ids(data, offsets, np.flatnonzero(cuts))
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """Words with their leading space can follow any piece, so they go to the library as one text."""
-        words = [piece for piece in pieces if self.sliceable and b" !" <= piece[:2] <= b" ~"]
+        """After a space or line feed a word can follow any piece, so the library gets words as one text."""
+        joinable = pieces if self.sliceable else []
+        words = [piece for piece in joinable if piece[:2] in _SPACED_STARTS]
+        words += [part for piece in joinable if piece[:1] in _BARE_STARTS for part in (b"\n", piece)]
         ids = np.array(self._ids(b"".join(words)), ID_TYPE)
         token_ends, word_ends = np.cumsum(self.token_bytes[ids]), np.cumsum([0, *map(len, words)])
         packs = binary_array(ids, token_ends.searchsorted(word_ends, "right")).to_numpy(False)
