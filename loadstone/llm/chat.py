@@ -7,7 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.llm.frames import let, text_or_empty
+from loadstone.llm.frames import (
+    keeps_only_result,
+    let,
+    lookup,
+    materialize,
+    ranked,
+    text_or_empty,
+    with_total_before,
+)
 
 _MESSAGES = "array<struct<role:string,parts:array<string>>>"
 _SPANS = "array<struct<start:int,end:int>>"
@@ -62,29 +70,26 @@ def format_conversations(
     loss_roles: tuple[str, ...] = ("assistant",),
     turns_per_segment: int = 1024,
 ) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text`` as ``conv_id, segment, n_messages, text, loss_spans``.
+    """From ``conv_id, turn, role, text``: ``conv_id, segment, is_whole, n_messages, text, loss_spans``.
 
     Turns are collected and sorted, neighbours of one role are folded into one message, and the
     messages are concatenated. ``loss_spans`` holds, in code points from 0 and half-open, the text
     of each turn of a loss role, without markers.
 
-    A conversation yields one row for every ``turns_per_segment`` turn numbers that it uses, so a
-    huge one is spread over many tasks. Segments in ascending order, null last, make up the whole.
+    A conversation of up to ``turns_per_segment`` turns is one row that ``is_whole``. A longer one is cut
+    after every that many, however they are numbered, and so spread over tasks. Its segments count from 0.
+    Each is a well-formed text, so a run of one role that crosses a cut opens a new message there.
 
-    A null role or text is empty. Turns without a number come last, in the segment null. Equal numbers
-    are ordered by role and text, and repeated rows all appear. Null ids form one conversation.
+    A null role or text is empty. Numbers only order the turns, and those without one come last. Equal
+    numbers are ordered by role and text, and repeated rows all appear. Null ids form one conversation.
     Other columns are ignored, texts are never shortened, and no rows give no rows.
     """
     if turns_per_segment < 1:
         raise ValueError("turns_per_segment must be positive")
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    collected = (
-        turns.select("conv_id", segment, turn.alias("entry"))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
-    )
-    merged = collected.select("conv_id", "segment", _messages(F.col("turns"), template).alias("messages"))
+    role, text = text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    entry = F.struct(F.isnull("turn").alias("late"), "turn", role, text)
+    segments = _segments(turns.select("conv_id", entry.alias("entry")), turns_per_segment)
+    merged = segments.withColumn("messages", _messages(F.col("turns"), template))
 
     def rendered(message: Column) -> Column:
         parts = F.array_join(message["parts"], template.join)
@@ -95,6 +100,7 @@ def format_conversations(
     return merged.select(
         "conv_id",
         "segment",
+        "is_whole",
         F.size("messages").alias("n_messages"),
         F.array_join(F.transform("messages", rendered), "").alias("text"),
         _loss_spans(F.col("messages"), template, loss_roles).alias("loss_spans"),
@@ -122,6 +128,34 @@ def loss_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemplat
     )
 
 
+def _segments(entries: DataFrame, size: int) -> DataFrame:
+    """``conv_id, segment, is_whole`` and at most ``size`` sorted ``turns``, from ``conv_id, entry``."""
+    long_ids = materialize(entries.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
+    short = lookup(entries, long_ids, ["conv_id"], "left_anti")
+    whole = short.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+    whole = whole.withColumns({"segment": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    if long_ids.isEmpty():
+        return whole
+    cut = _cut(lookup(entries, long_ids, ["conv_id"], "left_semi"), size)
+    return whole.unionByName(cut.withColumn("is_whole", F.lit(False)))
+
+
+@keeps_only_result
+def _cut(entries: DataFrame, size: int) -> DataFrame:
+    """Place every turn by a distributed sort, and collect the ``turns`` of each ``segment``.
+
+    No sort can spread equal rows over tasks, so they are sorted as one and repeated within their segments.
+    """
+    distinct = entries.groupBy(F.struct("conv_id", "entry").alias("key")).agg(F.count("*").alias("copies"))
+    ordered = ranked(distinct, "key").select("key.*", "copies", "block", "rank")
+    placed = with_total_before(ordered, "start", F.col("copies"), ["conv_id"], "block", ["rank"])
+    reached = F.expr(f"explode(sequence(start div {size}, (start + copies - 1) div {size}))")
+    inside = F.expr(f"int(least(start + copies, (segment + 1) * {size}) - greatest(start, segment * {size}))")
+    runs = F.sort_array(F.collect_list(F.struct("start", "entry", inside.alias("copies"))))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["entry"], run["copies"])))
+    return placed.withColumn("segment", reached).groupBy("conv_id", "segment").agg(turns.alias("turns"))
+
+
 def _messages(turns: Column, template: ChatTemplate) -> Column:
     """Escape sorted turns and fold each run of one role into a message with several parts."""
 

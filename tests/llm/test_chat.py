@@ -77,14 +77,46 @@ def test_digests_cover_odd_rows_and_the_sample_table(any_spark, small_tables):
     assert bag(found) == bag(expected_digests(rows))
 
 
-def test_a_huge_conversation_is_formatted_in_bounded_segments(spark):
+@pytest.mark.parametrize("turn", ["id", "id * 1000000 - 7"])
+def test_a_huge_conversation_is_formatted_in_bounded_segments(spark, turn):
     turns = spark.range(5000).selectExpr(
-        "0L AS conv_id", "id AS turn", "string(id % 2) AS role", "'x' AS text"
+        "0L AS conv_id", f"{turn} AS turn", "string(id % 2) AS role", "'x' AS text"
     )
     sizes = format_conversations(turns).select("segment", "n_messages")
     assert bag(sizes) == bag([(0, 1024), (1, 1024), (2, 1024), (3, 1024), (4, 904)])
 
 
+@pytest.mark.parametrize(("turn", "text"), [("NULL", "string(id)"), ("7", "'same'")])
+def test_tied_and_repeated_turns_are_bounded_too(spark, turn, text):
+    turns = spark.range(40_000).selectExpr(
+        "bigint(NULL) AS conv_id", f"bigint({turn}) AS turn", "'assistant' AS role", f"{text} AS text"
+    )
+    sizes = format_conversations(turns).select("segment", F.size("loss_spans"))
+    assert bag(sizes) == bag(enumerate([1024] * 39 + [64]))
+
+
+def test_gaps_in_the_numbers_do_not_keep_turns_apart(spark):
+    rows = [(1, -1, "user", "a"), (1, 5000, "user", "b"), (1, None, "user", "c")]
+    [row] = format_conversations(local_frame(spark, rows, TURNS)).collect()
+    assert (row.segment, row.is_whole, row.text) == (0, True, "[INST]user[/INST]a[MORE]b[MORE]c</s>")
+
+
+def test_segments_are_consecutive_slices_of_the_sorted_turns(spark):
+    session, chance = spark.newSession(), random.Random(2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = ([None, 1, 2], [None, -4, 0, 9], ["user", "assistant"], ["", "a", "é"])
+    rows = [tuple(map(chance.choice, values)) for _ in range(500)]
+    rows += [(conv_id, n, "user", "a") for conv_id in (5, 6) for n in range(conv_id)]
+    expected = []
+    for conv_id in {row[0] for row in rows}:
+        own = sorted((turn is None, turn or 0, *said) for owner, turn, *said in rows if owner == conv_id)
+        slices = [tuple(turn[2:] for turn in own[at : at + 5]) for at in range(0, len(own), 5)]
+        expected += [(conv_id, number, len(slices) == 1, turns) for number, turns in enumerate(slices)]
+    found = format_conversations(local_frame(session, rows, TURNS), turns_per_segment=5)
+    found = found.select("conv_id", "segment", "is_whole", parse_turns(F.col("text"))).collect()
+    assert bag((*row[:3], tuple(row[3])) for row in found) == bag(expected)
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(local_frame(spark, [], TURNS)).isEmpty()
 
