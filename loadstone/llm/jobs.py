@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadstone.llm.bpe import encode_texts
 from loadstone.llm.chat import format_conversations, loss_texts, parse_turns
+from loadstone.llm.digests import streamed_digests
 from loadstone.llm.frames import lookup, materialize, span_total
 from loadstone.llm.jaccard import near_duplicate_components
 from loadstone.llm.line_dedup import remove_repeated_lines
@@ -85,7 +86,8 @@ judged AS (
         octet_length(ahead) = 50 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS copied
     FROM windows),
 covered AS (
-    SELECT *, bool_or(copied) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM judged),
+    SELECT *, bool_or(copied) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone
+    FROM judged),
 totals AS (
     SELECT doc_id, count(*) FILTER (gone) AS n_removed, count(*) FILTER (gone AND NOT continued) AS n_spans,
         string_agg(byte, '' ORDER BY place) FILTER (NOT gone) AS kept
@@ -105,32 +107,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read the turns and the loss text back from the output, and digest them.
 
-    A digest is sequential, so here, unlike in formatting, a conversation's segments meet in one row.
+    A whole conversation is digested where it was formatted. One that was cut is never joined up again.
     """
     text = F.col("text")
-    segments = format_conversations(turns).withColumn("turns", parse_turns(text))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    content = F.struct(
-        F.isnull("segment"),
-        "segment",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(loss_texts(text, F.col("loss_spans")), "").alias("loss"),
-    )
-    whole = segments.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(text)).alias("formatted_chars"),
-        F.sum("n_messages").alias("n_messages"),
-        F.sort_array(F.collect_list(content)).alias("content"),
-    )
-    loss = F.array_join("content.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("content.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
+    segments = format_conversations(turns).withColumn("parsed", parse_turns(text))
+    lines = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    losses = loss_texts(text, F.col("loss_spans"))
+    texts = {"turns": F.array_join(lines, ""), "loss": F.array_join(losses, "")}
+    counts = {
+        "n_turns": F.size("parsed"),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length(text),
+        "n_messages": F.col("n_messages"),
+    }
+    parts = segments.withColumns(texts).withColumns({name: n.cast("long") for name, n in counts.items()})
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in texts]
+    whole = parts.where("is_whole").select("conv_id", *counts, *digests)
+    cut = streamed_digests(parts.where("NOT is_whole"), "conv_id", "segment", list(texts), list(counts))
+    return whole.unionByName(cut).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_messages"
     )
 
 

@@ -77,6 +77,15 @@ def test_digests_cover_odd_rows_and_the_sample_table(any_spark, small_tables):
     assert bag(found) == bag(expected_digests(rows))
 
 
+def test_digests_run_on_across_segments_and_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [([None, 1][n % 2], n // 9, ["user", "assistant"][n % 3 % 2], f"é{n}</s>") for n in range(4500)]
+    rows.append((2, 0, "assistant", "short"))
+    found = chat_digests(local_frame(session, rows, TURNS)).drop("formatted_chars", "n_messages")
+    assert bag(found) == bag(expected_digests(rows))
+
+
 @pytest.mark.parametrize("turn", ["id", "id * 1000000 - 7"])
 def test_a_huge_conversation_is_formatted_in_bounded_segments(spark, turn):
     turns = spark.range(5000).selectExpr(
