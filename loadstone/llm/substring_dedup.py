@@ -134,12 +134,14 @@ def _removed_spans(docs: DataFrame, windows: Windows) -> DataFrame:
     with working_tables() as keep:
         whole = distinct_texts(docs).withColumn("first_id", _id_or_last("first_id"))
         texts, pieces = keep(whole.drop("text")), keep(_pieces(whole, windows))
-    pieces = _split_crowded(pieces, windows)
-    distinct = pieces.groupBy("route", "piece").agg(
+    uncut, singles = _split_crowded(pieces, windows)
+    distinct = uncut.unionByName(singles).groupBy("route", "piece").agg(
         F.min("first_id").alias("least"), F.max("first_id").alias("most")
     )
     owners = materialize(_window_owners(distinct, windows.length))
-    lost = pieces.join(owners, "piece").where("owner < first_id")
+    # Spark's size estimates overlook what an explode adds, so it would broadcast far too many windows.
+    owned = uncut.join(owners, "piece").unionByName(singles.hint("merge").join(owners, "piece"))
+    lost = owned.where("owner < first_id")
     spans = merged_spans(lost.selectExpr("text_id", "at + start AS start", "at + `end` AS `end`"), "text_id")
     return texts.join(spans, "text_id", "left").select("digest", "first_id", "spans")
 
@@ -173,8 +175,8 @@ def _pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     return cut.select(*owned, F.inline(let(F.col("excerpt"), pieces)))
 
 
-def _split_crowded(pieces: DataFrame, windows: Windows) -> DataFrame:
-    """Cut the pieces of anchors that have too many into single windows, each routed by its own hash."""
+def _split_crowded(pieces: DataFrame, windows: Windows) -> tuple[DataFrame, DataFrame]:
+    """The pieces of anchors that have few, and all others as single windows, each routed by its own hash."""
     limit = windows.crowded_bytes // (windows.slack + windows.length + 1)
     kinds = pieces.groupBy("route").agg(F.count_distinct(F.xxhash64("piece")).alias("kinds"))
     crowded = materialize(kinds.where(F.col("kinds") > limit).select("route"))
@@ -184,7 +186,7 @@ def _split_crowded(pieces: DataFrame, windows: Windows) -> DataFrame:
     singles = singles.withColumns(
         {"route": F.xxhash64(window), "at": F.col("at") + F.col("shift"), "piece": window}
     )
-    return pieces.join(crowded, "route", "left_anti").unionByName(singles.drop("shift"))
+    return pieces.join(crowded, "route", "left_anti"), singles.drop("shift")
 
 
 def _window_owners(distinct: DataFrame, length: int) -> DataFrame:

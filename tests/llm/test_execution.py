@@ -13,7 +13,7 @@ from loadstone.llm import frames
 from loadstone.llm.jaccard import near_duplicate_components
 from loadstone.llm.line_dedup import remove_repeated_lines
 from loadstone.llm.quality import judge_quality
-from loadstone.llm.substring_dedup import remove_repeated_substrings
+from loadstone.llm.substring_dedup import Windows, remove_repeated_substrings
 from loadstone.sources.scratch import freeze, shared_folder
 from tests.helpers import bag
 from tests.llm.corpus import documents, prose
@@ -51,6 +51,26 @@ def test_results_survive_the_loss_of_each_step_s_first_task(spark, docs, monkeyp
     assert sorted(operator(docs).collect()) == expected
 
 
+def explodes_into_broadcast(node, broadcast: bool = False) -> bool:
+    """Whether a physical plan broadcasts generated rows, of which Spark's size estimates know nothing."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return explodes_into_broadcast(node.initialPlan())
+    children = map(node.children().apply, range(node.children().size()))
+    broadcast = broadcast or name == "BroadcastExchange"
+    return (broadcast and name == "Generate") or any(explodes_into_broadcast(c, broadcast) for c in children)
+
+
+def test_the_windows_of_crowded_anchors_are_not_broadcast_unmeasured(spark, monkeypatch):
+    chance, steps = random.Random(14), []
+    texts = [prose(chance, 100) for _ in range(100)]
+    docs = documents(spark, [(n, f"{texts[n // 2]} {n}") for n in range(200)])
+    monkeypatch.setattr(frames, "freeze", lambda rows: steps.append(rows) or freeze(rows))
+    remove_repeated_substrings(docs, Windows(crowded_bytes=1))
+    plans = [(step.columns, step._jdf.queryExecution().executedPlan()) for step in steps]
+    assert [columns for columns, plan in plans if explodes_into_broadcast(plan)] == []
+
+
 def test_running_totals_and_ranks_carry_across_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
