@@ -27,15 +27,15 @@ from loadstone.llm.suffix_array import name_suffixes, suffix_array
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, doublings_per_pass: int = 3
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 1, doublings_per_pass: int = 3
 ) -> DataFrame:
     """Rewrite ``text`` without its repeated line runs, and add ``removed_runs`` and ``n_removed_lines``.
 
     A line goes if it lies in a run of at least ``min_lines`` lines and ``min_chars`` characters that also
-    starts earlier, by ``doc_id`` and then by line. So a short line such as a closing brace goes only as
-    part of something longer. Lines end at a line feed and are compared exactly. Lines without a word are
-    ignored in comparing, and go only from inside a removed run. ``removed_runs`` lists the maximal runs
-    as half-open line numbers from 0.
+    starts earlier, by ``doc_id`` and then by line. By default that is every later copy of a line, however
+    short; raise either to spare chance matches such as a closing brace in source code. Lines end at a
+    line feed and are compared exactly. Lines without a word are ignored in comparing, and go only from
+    inside a removed run. ``removed_runs`` lists the maximal runs as half-open line numbers from 0.
 
     Every row stays. Null and empty texts are unchanged, and a full copy becomes empty. Null ids come last.
     Rows that share an id are ordered by a hash of their text; if that is equal too, they are one

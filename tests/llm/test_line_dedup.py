@@ -16,7 +16,7 @@ from tests.helpers import bag
 from tests.llm.corpus import documents, runs_of, stored, untouched, with_clashes, words_of
 
 
-def brute_force(rows, min_lines=1, min_chars=50):
+def brute_force(rows, min_lines=1, min_chars=1):
     """Look at every run of every document."""
     seen = set()
     for doc_id, text in sorted(rows):
@@ -58,7 +58,8 @@ def test_the_suffix_array_and_common_prefixes_equal_a_plain_sort(spark, doubling
 
 
 @pytest.mark.parametrize(
-    ("session", "min_lines", "min_chars"), [("spark", 1, 50), ("spark", 3, 1), ("awkward_spark", 2, 12)]
+    ("session", "min_lines", "min_chars"),
+    [("spark", 1, 1), ("spark", 1, 50), ("spark", 3, 1), ("awkward_spark", 2, 12)],
 )
 def test_random_documents_equal_brute_force(request, session, min_lines, min_chars):
     chance = random.Random(min_chars)
@@ -84,6 +85,14 @@ def test_random_documents_equal_brute_force(request, session, min_lines, min_cha
     assert bag(found) == bag(brute_force(rows, min_lines, min_chars))
 
 
+def test_a_short_footer_between_unique_lines_stays_only_in_its_first_document(spark):
+    # The footers are made up for the test.
+    footers = ["All rights reserved.", "Subscribe to our letter for more such stories", "*"]
+    rows = [(n, f"head {n}\n{footers[n % 3]}\ntail {n}") for n in range(90)]
+    expected = [(n, text if n < 3 else f"head {n}\ntail {n}") for n, text in rows]
+    assert bag(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text")) == bag(expected)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     notice, book = "n" * 60, "\n".join(f"verse {n}" for n in range(3000))
     cases = [

@@ -37,6 +37,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert bag((row.doc_id, row.decoded_sha256) for row in after[4]) == bag(digests)
 
 
+def test_the_line_stage_deletes_later_copies_of_a_short_footer(spark):
+    # The footer is made up for the test.
+    rows = [(n, f"story {n}\nShare this page with a friend") for n in range(30)]
+    found = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), "").select("doc_id", "text")
+    assert bag(found) == bag([rows[0], *((n, f"story {n}") for n in range(1, 30))])
+
+
 @pytest.mark.parametrize(
     ("name", "ids"),
     [
