@@ -77,8 +77,10 @@ def format_conversations(
     of each turn of a loss role, without markers.
 
     A conversation of up to ``turns_per_segment`` turns is one row that ``is_whole``. A longer one is cut
-    after every that many, however they are numbered, and so spread over tasks. Its segments count from 0.
-    Each is a well-formed text, so a run of one role that crosses a cut opens a new message there.
+    after every that many, however they are numbered, and so spread over tasks. Its segments count from 0,
+    and their texts in that order are exactly the uncut text. A message that crosses a cut counts where it
+    opens and goes on with the join marker; a last column, ``continued_role``, then holds its role and is
+    otherwise null. Each segment's spans refer to its own text.
 
     A null role or text is empty. Numbers only order the turns, and those without one come last. Equal
     numbers are ordered by role and text, and repeated rows all appear. Null ids form one conversation.
@@ -90,25 +92,38 @@ def format_conversations(
     entry = F.struct(F.isnull("turn").alias("late"), "turn", role, text)
     segments = _segments(turns.select("conv_id", entry.alias("entry")), turns_per_segment)
     merged = segments.withColumn("messages", _messages(F.col("turns"), template))
+    continues = F.col("role_before").eqNullSafe(F.element_at("turns", 1)["role"])
+    stays_open = F.col("role_after").eqNullSafe(F.element_at("turns", -1)["role"])
 
-    def rendered(message: Column) -> Column:
-        parts = F.array_join(message["parts"], template.join)
+    def rendered(message: Column, place: Column) -> Column:
+        header = F.concat(F.lit(template.open), message["role"], F.lit(template.body))
         return F.concat(
-            F.lit(template.open), message["role"], F.lit(template.body), parts, F.lit(template.close)
+            F.when((place == 0) & continues, template.join).otherwise(header),
+            F.array_join(message["parts"], template.join),
+            F.when((place == F.size("messages") - 1) & stays_open, "").otherwise(template.close),
         )
 
     return merged.select(
         "conv_id",
         "segment",
         "is_whole",
-        F.size("messages").alias("n_messages"),
+        (F.size("messages") - continues.cast("int")).alias("n_messages"),
         F.array_join(F.transform("messages", rendered), "").alias("text"),
-        _loss_spans(F.col("messages"), template, loss_roles).alias("loss_spans"),
+        _loss_spans(F.col("messages"), continues, template, loss_roles).alias("loss_spans"),
+        F.when(continues, F.col("role_before")).alias("continued_role"),
     )
 
 
-def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns of a formatted text as they were given: an array of ``role, text``."""
+def parse_turns(
+    text: Column, template: ChatTemplate = ChatTemplate(), continued_role: Column | None = None
+) -> Column:
+    """The turns of a formatted text as they were given: an array of ``role, text``.
+
+    A segment of a cut conversation may start inside a message, so pass its ``continued_role`` with it.
+    """
+    if continued_role is not None:
+        header = F.concat(F.lit(template.open), template.escape(continued_role), F.lit(template.body))
+        text = F.coalesce(F.overlay(text, header, 1, len(template.join)), text)
 
     def turns_of(fields: Column) -> Column:
         role = template.unescape(F.substr(fields[0], F.lit(len(template.open) + 1)))
@@ -129,11 +144,15 @@ def loss_texts(text: Column, spans: Column, template: ChatTemplate = ChatTemplat
 
 
 def _segments(entries: DataFrame, size: int) -> DataFrame:
-    """``conv_id, segment, is_whole`` and at most ``size`` sorted ``turns``, from ``conv_id, entry``."""
+    """``conv_id, segment, is_whole`` and at most ``size`` sorted ``turns``, from ``conv_id, entry``.
+
+    ``role_before`` and ``role_after`` are those of the turns next to the segment, or null if there is none.
+    """
     long_ids = materialize(entries.groupBy("conv_id").count().where(F.col("count") > size).drop("count"))
     short = lookup(entries, long_ids, ["conv_id"], "left_anti")
     whole = short.groupBy("conv_id").agg(F.sort_array(F.collect_list("entry")).alias("turns"))
     whole = whole.withColumns({"segment": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+    whole = whole.withColumns(dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string")))
     if long_ids.isEmpty():
         return whole
     cut = _cut(lookup(entries, long_ids, ["conv_id"], "left_semi"), size)
@@ -145,15 +164,19 @@ def _cut(entries: DataFrame, size: int) -> DataFrame:
     """Place every turn by a distributed sort, and collect the ``turns`` of each ``segment``.
 
     No sort can spread equal rows over tasks, so they are sorted as one and repeated within their segments.
+    A turn next to a cut also reaches the segment beyond it, with no copies, to tell its role there.
     """
     distinct = entries.groupBy(F.struct("conv_id", "entry").alias("key")).agg(F.count("*").alias("copies"))
     ordered = ranked(distinct, "key").select("key.*", "copies", "block", "rank")
     placed = with_total_before(ordered, "start", F.col("copies"), ["conv_id"], "block", ["rank"])
-    reached = F.expr(f"explode(sequence(start div {size}, (start + copies - 1) div {size}))")
+    reached = F.expr(f"explode(sequence(greatest(start - 1, 0) div {size}, (start + copies) div {size}))")
     inside = F.expr(f"int(least(start + copies, (segment + 1) * {size}) - greatest(start, segment * {size}))")
     runs = F.sort_array(F.collect_list(F.struct("start", "entry", inside.alias("copies"))))
     turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["entry"], run["copies"])))
-    return placed.withColumn("segment", reached).groupBy("conv_id", "segment").agg(turns.alias("turns"))
+    before = F.expr(f"max(entry.role) FILTER (WHERE start < segment * {size}) AS role_before")
+    after = F.expr(f"max(entry.role) FILTER (WHERE start + copies > (segment + 1) * {size}) AS role_after")
+    segments = placed.withColumn("segment", reached).groupBy("conv_id", "segment")
+    return segments.agg(turns.alias("turns"), before, after).where(F.size("turns") > 0)
 
 
 def _messages(turns: Column, template: ChatTemplate) -> Column:
@@ -172,12 +195,17 @@ def _messages(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(F.transform(turns, single), F.array().cast(_MESSAGES), fold)
 
 
-def _loss_spans(messages: Column, template: ChatTemplate, loss_roles: tuple[str, ...]) -> Column:
+def _loss_spans(
+    messages: Column, continues: Column, template: ChatTemplate, loss_roles: tuple[str, ...]
+) -> Column:
     """Walk the messages with a cursor, noting where the parts of the loss roles lie."""
 
     def cursor(at: Column, spans: Column) -> Column:
         return F.struct(at.alias("at"), spans.alias("spans"))
 
+    def header(message: Column) -> Column:
+        return len(template.open) + F.length(message["role"]) + len(template.body)
+
     def over_message(state: Column, message: Column) -> Column:
         def over_part(inner: Column, part: Column) -> Column:
             end = inner["at"] + F.length(part)
@@ -185,15 +213,16 @@ def _loss_spans(messages: Column, template: ChatTemplate, loss_roles: tuple[str,
             spans = F.when(message["role"].isin(*loss_roles), noted).otherwise(inner["spans"])
             return cursor(end + len(template.join), spans)
 
-        header = len(template.open) + F.length(message["role"]) + len(template.body)
         return F.aggregate(
             message["parts"],
-            cursor(state["at"] + header, state["spans"]),
+            cursor(state["at"] + header(message), state["spans"]),
             over_part,
             lambda done: cursor(done["at"] - len(template.join) + len(template.close), done["spans"]),
         )
 
-    return F.aggregate(messages, cursor(F.lit(0), F.array().cast(_SPANS)), over_message)["spans"]
+    # A continued message has the join marker in place of its header.
+    start = F.when(continues, len(template.join) - header(messages[0])).otherwise(0)
+    return F.aggregate(messages, cursor(start, F.array().cast(_SPANS)), over_message)["spans"]
 
 
 def _literal(text: str) -> str:

@@ -110,7 +110,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     A whole conversation is digested where it was formatted. One that was cut is never joined up again.
     """
     text = F.col("text")
-    segments = format_conversations(turns).withColumn("parsed", parse_turns(text))
+    parsed = parse_turns(text, continued_role=F.col("continued_role"))
+    segments = format_conversations(turns).withColumn("parsed", parsed)
     lines = F.transform("parsed", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     losses = loss_texts(text, F.col("loss_spans"))
     texts = {"turns": F.array_join(lines, ""), "loss": F.array_join(losses, "")}

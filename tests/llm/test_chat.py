@@ -122,10 +122,33 @@ def test_segments_are_consecutive_slices_of_the_sorted_turns(spark):
         slices = [tuple(turn[2:] for turn in own[at : at + 5]) for at in range(0, len(own), 5)]
         expected += [(conv_id, number, len(slices) == 1, turns) for number, turns in enumerate(slices)]
     found = format_conversations(local_frame(session, rows, TURNS), turns_per_segment=5)
-    found = found.select("conv_id", "segment", "is_whole", parse_turns(F.col("text"))).collect()
+    parsed = parse_turns(F.col("text"), continued_role=F.col("continued_role"))
+    found = found.select("conv_id", "segment", "is_whole", parsed).collect()
     assert bag((*row[:3], tuple(row[3])) for row in found) == bag(expected)
 
 
+@pytest.mark.parametrize("size", [1, 4])
+def test_joined_segments_equal_the_uncut_conversation(spark, size):
+    chance = random.Random(3)
+    values = ([None, 1], range(25), ["assistant", "assistant", "</s>", None], ["", "😀", "[MORE]"])
+    rows = [tuple(map(chance.choice, values)) for _ in range(200)] + [(2, 0, "assistant", "same")] * 12
+    turns = local_frame(spark, rows, TURNS)
+    joined = defaultdict(lambda: ("", 0, []))
+    for row in format_conversations(turns, turns_per_segment=size).orderBy("segment").collect():
+        text, n_messages, spans = joined[row.conv_id]
+        spans += [(len(text) + start, len(text) + end) for start, end in row.loss_spans]
+        joined[row.conv_id] = (text + row.text, n_messages + row.n_messages, spans)
+    uncut = format_conversations(turns).collect()
+    assert joined == {row.conv_id: (row.text, row.n_messages, row.loss_spans) for row in uncut}
+
+
+def test_a_run_of_one_role_over_several_segments_counts_as_one_message(spark):
+    rows = [(1, n, "assistant", "x") for n in range(2500)]
+    text = "[INST]assistant[/INST]" + "[MORE]".join("x" * 2500) + "</s>"
+    [digests] = expected_digests(rows)
+    assert bag(chat_digests(local_frame(spark, rows, TURNS))) == bag([(*digests, len(text), 1)])
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(local_frame(spark, [], TURNS)).isEmpty()
 
